@@ -19,6 +19,12 @@ CHECKPOINTS = "_chk"
 _POLL_SECONDS = 0.02
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+# On a cluster, state may outgrow the heap. So it is kept in RocksDB, and each batch uploads only its changes.
+OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Sink(Protocol):
     """Takes the numbered batches of a stream. A batch that comes again must leave no second copy."""
@@ -76,19 +82,16 @@ class Query:
 
 
 def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
-    defaults = {
-        # State lives off the heap, and each batch uploads only its changes.
-        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Each task merges its own rows into sessions, so a busy card's rows are not shuffled one by one.
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    }
+    # Each task merges its own rows into sessions, so a busy card's rows are not shuffled one by one.
+    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(checkpoint.spark):
+        defaults["spark.sql.shuffle.partitions"] = str(checkpoint.spark.sparkContext.defaultParallelism)
+    else:
+        defaults |= OFF_HEAP_STATE
     if checkpoint.is_on_local_disk():
         # Hadoop's default way of renaming starts several processes per file on a local disk.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    if is_local(checkpoint.spark):
-        defaults["spark.sql.shuffle.partitions"] = str(checkpoint.spark.sparkContext.defaultParallelism)
     return defaults
 
 
