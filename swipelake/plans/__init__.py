@@ -4,141 +4,3 @@ Each job takes a session and that folder, and returns its result as a DataFrame.
 also takes `output`; without it, it writes to a new folder under `spark.checkpoint.dir`. Running a
 streaming job again on the same `output` resumes from its checkpoint.
 """
-
-from swipelake.plans.ingest.drills import medallion_restart, sink_batch_retry
-from swipelake.plans.ingest.layers import (
-    bronze_ingest,
-    csv_mirror_export,
-    gold_card_minute,
-    live_topic_ingest,
-    medallion_stream_job,
-    quarantine_ingest,
-    silver_ingest,
-    silver_preview,
-)
-from swipelake.plans.ingest.parsing import parse_event_time, parse_messages
-from swipelake.plans.ingest.positions import stream_ingest_cap, stream_resume_after_loss, stream_start_latest
-from swipelake.plans.ingest.publishing import keyed_publish, publish_to_gold
-from swipelake.plans.maintenance.files import csv_mirror_read, silver_compaction, sink_retention
-from swipelake.plans.maintenance.merges import bronze_backfill_merge, gold_late_correction_merge, silver_upsert_latest
-from swipelake.plans.maintenance.replay import (
-    bronze_replay_gold,
-    bronze_replay_silver,
-    quarantine_recovery,
-    silver_new_field_backfill,
-)
-from swipelake.plans.models.anomalies import gold_anomaly_scores
-from swipelake.plans.models.declines import decline_model, stream_decline_scoring
-from swipelake.plans.models.forecast import traffic_forecast
-from swipelake.plans.models.segments import card_segments
-from swipelake.plans.monitoring.lateness import ingest_lag_profile, layer_reconciliation, watermark_delay_sweep
-from swipelake.plans.monitoring.offsets import bronze_offset_audit, bronze_offset_gaps
-from swipelake.plans.monitoring.partitions import partition_key_skew, partition_stalls
-from swipelake.plans.quality.messages import payload_schema_drift, quarantine_reasons, repeated_txn_report
-from swipelake.plans.quality.values import silver_column_profile, silver_value_checks
-from swipelake.plans.realtime.activity import (
-    stream_approx_active_cards,
-    stream_card_running_totals,
-    stream_card_sessions,
-)
-from swipelake.plans.realtime.alerts import (
-    stream_merchant_decline_alerts,
-    stream_new_country_alerts,
-    stream_sliding_velocity,
-)
-from swipelake.plans.realtime.gold import (
-    gold_by_currency_status,
-    gold_future_time_guard,
-    gold_late_data,
-    stream_dedup_gold,
-    stream_gold_live_upsert,
-)
-from swipelake.plans.realtime.retries import stream_decline_retry_pairs
-from swipelake.plans.reports.estimates import approx_active_cards, approx_amount_quantiles, approx_heavy_hitters
-from swipelake.plans.reports.spend import card_profile, merchant_daily_summary, spend_cube, top_cards_daily
-from swipelake.plans.reports.totals import gold_rollup, gold_usd_normalized
-from swipelake.plans.risk.hotspots import payment_hotspots
-from swipelake.plans.risk.networks import card_user_groups, decline_risk_spread
-from swipelake.plans.risk.rules import (
-    amount_outliers,
-    card_velocity,
-    decline_streaks,
-    double_charges,
-    impossible_travel,
-)
-
-__all__ = [
-    "amount_outliers",
-    "approx_active_cards",
-    "approx_amount_quantiles",
-    "approx_heavy_hitters",
-    "bronze_backfill_merge",
-    "bronze_ingest",
-    "bronze_offset_audit",
-    "bronze_offset_gaps",
-    "bronze_replay_gold",
-    "bronze_replay_silver",
-    "card_profile",
-    "card_segments",
-    "card_user_groups",
-    "card_velocity",
-    "csv_mirror_export",
-    "csv_mirror_read",
-    "decline_model",
-    "decline_risk_spread",
-    "decline_streaks",
-    "double_charges",
-    "gold_anomaly_scores",
-    "gold_by_currency_status",
-    "gold_card_minute",
-    "gold_future_time_guard",
-    "gold_late_correction_merge",
-    "gold_late_data",
-    "gold_rollup",
-    "gold_usd_normalized",
-    "impossible_travel",
-    "ingest_lag_profile",
-    "keyed_publish",
-    "layer_reconciliation",
-    "live_topic_ingest",
-    "medallion_restart",
-    "medallion_stream_job",
-    "merchant_daily_summary",
-    "parse_event_time",
-    "parse_messages",
-    "partition_key_skew",
-    "partition_stalls",
-    "payload_schema_drift",
-    "payment_hotspots",
-    "publish_to_gold",
-    "quarantine_ingest",
-    "quarantine_reasons",
-    "quarantine_recovery",
-    "repeated_txn_report",
-    "silver_column_profile",
-    "silver_compaction",
-    "silver_ingest",
-    "silver_new_field_backfill",
-    "silver_preview",
-    "silver_upsert_latest",
-    "silver_value_checks",
-    "sink_batch_retry",
-    "sink_retention",
-    "spend_cube",
-    "stream_approx_active_cards",
-    "stream_card_running_totals",
-    "stream_card_sessions",
-    "stream_decline_retry_pairs",
-    "stream_decline_scoring",
-    "stream_dedup_gold",
-    "stream_gold_live_upsert",
-    "stream_ingest_cap",
-    "stream_merchant_decline_alerts",
-    "stream_new_country_alerts",
-    "stream_resume_after_loss",
-    "stream_sliding_velocity",
-    "stream_start_latest",
-    "top_cards_daily",
-    "traffic_forecast",
-    "watermark_delay_sweep",
-]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.folders import Folder
 from swipelake.sinks.layer import Layer
-from swipelake.sources.tables import read_table, stream_table, table_path
+from swipelake.sources.tables import read_table, stream_table, table_folder
 from swipelake.sources.topics import EARLIEST, Subscription
 from swipelake.streaming.deliveries import Inbox
 from swipelake.streaming.pipeline import LAYERS, Pipeline, PipelineSettings, print_batches, to_preview
@@ -28,14 +28,14 @@ def catch_up_pipeline(root: Folder, topic: Folder | str, *layers: str, **subscri
 
 
 def _ingest(spark: SparkSession, data_dir: str, output: str | None, layer: str) -> DataFrame:
-    pipeline = catch_up_pipeline(job_folder(spark, output), table_path(data_dir, "topic_records"), layer)
+    pipeline = catch_up_pipeline(job_folder(spark, output), table_folder(spark, data_dir, "topic_records"), layer)
     pipeline.run()
     return pipeline.layers[layer].read()
 
 
 def medallion_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the topic as bronze, quarantine, silver, gold and a CSV mirror, and total up each layer."""
-    subscription = Subscription(folder=table_path(data_dir, "topic_records"), start=EARLIEST)
+    subscription = Subscription(folder=table_folder(spark, data_dir, "topic_records").path, start=EARLIEST)
     pipeline = Pipeline(spark, PipelineSettings(job_folder(spark, output).path, subscription, trigger=None))
     pipeline.run()
     return pipeline.totals()

@@ -9,7 +9,7 @@ from swipelake.operators.joins import lookup_join
 from swipelake.plans.ingest.layers import catch_up_pipeline
 from swipelake.schemas import PARTITION, POSITION
 from swipelake.sinks.layer import BATCH_ID
-from swipelake.sources.tables import read_table, table_path
+from swipelake.sources.tables import read_table, table_folder
 from swipelake.sources.topics import LATEST, offset_ranges, offsets_as_json
 from swipelake.streaming.deliveries import Inbox
 from swipelake.workspace import job_folder, materialize
@@ -55,7 +55,7 @@ def stream_resume_after_loss(
     points = materialize(resume_points(records, read_table(spark, data_dir, "bronze_archive")))
     pipeline = catch_up_pipeline(
         job_folder(spark, output),
-        table_path(data_dir, "topic_records"),
+        table_folder(spark, data_dir, "topic_records"),
         "bronze",
         start=offsets_as_json(points),
         fail_on_data_loss=fail_on_data_loss,
@@ -82,7 +82,7 @@ def stream_ingest_cap(
     """
     if cap is None:
         cap = max(math.ceil(read_table(spark, data_dir, "topic_records").count() / 5), 1)
-    topic = table_path(data_dir, "topic_records")
+    topic = table_folder(spark, data_dir, "topic_records")
     pipeline = catch_up_pipeline(job_folder(spark, output), topic, "bronze", max_records_per_batch=cap)
     pipeline.run()
     return pipeline.layers["bronze"].read_batches().select(*POSITION, BATCH_ID)

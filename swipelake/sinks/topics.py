@@ -1,15 +1,17 @@
 """Publishing payments to a topic, as gzip-compressed JSON messages keyed by card."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.folders import Folder
 from swipelake.operators.messages import to_messages
 from swipelake.schemas import RECORD
 from swipelake.sinks.numbered import NumberedFolders
-from swipelake.sources.topics import DEFAULT_TOPIC, read_records
+from swipelake.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, read_records
 
 PARTITIONS = 3
 
@@ -19,44 +21,83 @@ _PRODUCER_OPTIONS = {"kafka.compression.type": "gzip", "kafka.linger.ms": "75",
 
 @dataclass(frozen=True)
 class Publisher:
-    """Sends payments to `topic` on the broker at `servers`, or to `folder` if there is no broker.
+    """Sends payments to a topic. Equal keys share a partition, and sending a table again repeats its messages.
 
-    Equal keys share a partition either way. A broker's topic has its own number of partitions, and a
-    folder has `partitions`. Delivery is at least once: sending a table again repeats its messages.
+    Attributes:
+        folder: a folder of Parquet records. If it is not set, the messages go to `topic` on `servers`.
+        partitions: how many partitions a folder has. A broker's topic has its own number.
     """
 
     folder: str | None = None
-    servers: str | None = None
+    servers: str = DEFAULT_SERVERS
     topic: str = DEFAULT_TOPIC
     partitions: int = PARTITIONS
     key: str = "card_id"
 
     def __post_init__(self):
-        if not self.servers and not self.folder:
-            raise ValueError("publishing needs broker servers or a folder")
         if self.partitions < 1:
             raise ValueError("a topic needs at least one partition")
 
-    def send(self, payments: DataFrame) -> None:
-        """Publish every row of a table, or of one batch of a stream."""
+    def broker_options(self) -> dict[str, str]:
+        """The settings as options of Spark's Kafka sink."""
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **_PRODUCER_OPTIONS}
+
+    def send(self, payments: DataFrame, segment: int | None = None) -> None:
+        """Publish every row of a table. In a folder they become one `segment`, by default the next."""
         messages = to_messages(payments, self.key)
-        if self.servers:
-            options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **_PRODUCER_OPTIONS}
-            messages.write.format("kafka").options(**options).mode("append").save()
+        if self.folder:
+            self._append(messages, self.segments(payments.sparkSession), segment)
         else:
-            self._append(messages, Folder(payments.sparkSession, self.folder))
+            messages.write.format("kafka").options(**self.broker_options()).mode("append").save()
+
+    def sink(self, spark: SparkSession) -> TopicSink:
+        """A sink that publishes each batch of a stream of payments."""
+        return TopicSink(self, self.segments(spark) if self.folder else None)
+
+    def segments(self, spark: SparkSession) -> NumberedFolders:
+        return NumberedFolders(Folder(spark, self.folder), "segment")
 
-    def _append(self, messages: DataFrame, topic: Folder) -> None:
+    def _append(self, messages: DataFrame, segments: NumberedFolders, segment: int | None) -> None:
         """Add the messages to the folder in one step, without a shuffle.
 
         Offsets are unique and lie above all earlier ones. They have holes, as each task numbers its own rows.
         """
-        last_offset = read_records(topic).agg(F.max("offset")).first()[0] if topic.exists() else None
         placed = {
             "topic": F.lit(self.topic),
             "partition": F.pmod(F.hash(F.coalesce("key", "value")), F.lit(self.partitions)),
-            "offset": F.monotonically_increasing_id() + (0 if last_offset is None else last_offset + 1),
+            "offset": F.monotonically_increasing_id() + _next_offset(segments),
             "timestamp": F.current_timestamp(),
         }
-        records = messages.withColumns(placed).select(*RECORD.names)
-        NumberedFolders(topic, "segment").write_next(records.write.option("compression", "gzip").parquet)
+        save = messages.withColumns(placed).select(*RECORD.names).write.option("compression", "gzip").parquet
+        if segment is None:
+            segments.write_next(save)
+        else:
+            segments.write(segment, save)
+
+
+@dataclass(frozen=True)
+class TopicSink:
+    """Publishes a stream. A folder takes a retried batch once, whereas a broker gets its messages again."""
+
+    publisher: Publisher
+    segments: NumberedFolders | None
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # Subscribers may have read a segment already, so it is never replaced.
+        if not (self.segments and self.segments[batch_id].exists()):
+            self.publisher.send(rows, batch_id)
+
+    def has_batches(self) -> bool:
+        return bool(self.segments and self.segments.numbers())
+
+
+def _next_offset(segments: NumberedFolders) -> int:
+    """The offset after the greatest so far, which is in the newest segment unless that is empty."""
+    if not segments.folder.exists():
+        return 0
+    newest = [segments[number] for number in segments.numbers()[-1:]]
+    for folder in (*newest, segments.folder):
+        greatest = read_records(folder).agg(F.max("offset")).first()[0]
+        if greatest is not None:
+            return greatest + 1
+    return 0

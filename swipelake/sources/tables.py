@@ -1,4 +1,7 @@
-"""The stored input tables. Each is a Parquet file or folder named NAME.parquet in one data folder."""
+"""The stored input tables. Each is a Parquet file or folder named NAME.parquet in one data folder.
+
+The pipeline's output folder is a data folder too: its layers stand in for the tables that it lacks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +19,24 @@ TABLES = {
     "fx_rates": schemas.FX_RATE,
 }
 
+_LAYERS = {"bronze_archive": "bronze", "silver_history": "silver", "quarantine_archive": "quarantine"}
+
 
-def table_path(data_dir: str, name: str) -> str:
+def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """Where a table is stored."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    data = Folder(spark, data_dir)
+    table = data / f"{name}.parquet"
+    if name in _LAYERS and not table.exists() and (data / _LAYERS[name]).exists():
+        return data / _LAYERS[name]
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table."""
-    return read_files(spark, [table_path(data_dir, name)], TABLES[name])
+    schema = TABLES[name]
+    return read_files(spark, [table_folder(spark, data_dir, name).path], schema).select(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: what it holds now arrives together, and files added later follow."""
-    return stream_files(Folder(spark, table_path(data_dir, name)), TABLES[name])
+    return stream_files(table_folder(spark, data_dir, name), TABLES[name])

@@ -34,6 +34,7 @@ from swipelake.streaming.queries import CHECKPOINTS, EachBatch, Query, run
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "quarantine", "silver", "gold", "raw_csv")
+TRIGGER = "30 seconds"
 KEEP_BATCHES = 48
 PREVIEW_ROWS = 10
 
@@ -54,7 +55,7 @@ class PipelineSettings:
 
     output: str
     subscription: Subscription = Subscription()
-    trigger: str | None = "30 seconds"
+    trigger: str | None = TRIGGER
     keep_batches: int | None = KEEP_BATCHES
     checkpoints: str | None = None
     preview: bool = False

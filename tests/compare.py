@@ -7,14 +7,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from swipelake.sources.tables import TABLES, table_path
+from swipelake.sources.tables import TABLES
 
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table that the folder holds."""
     connection = duckdb.connect()
     for name in TABLES:
-        path = Path(table_path(data_dir, name))
+        path = Path(data_dir, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
