@@ -7,31 +7,33 @@ object is ignored.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A string in double or in single quotes, as its opening quote and the rest.
-_STRING = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
+# The kind of a value by its first character, once strings start with a space. Any other is a number.
+_KINDS = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
-# The kind of a value by its first character, once every string starts with an added "s".
-_KINDS = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+def members(text: Column | str) -> Column:
+    """The top-level members as text, in order and with repeats; null unless `text` begins with an object."""
+    return F.from_json(text, "map<string, string>")
 
-def is_object(text: Column | str) -> Column:
-    """Whether `text` begins with a complete JSON object; never null."""
-    return F.from_json(text, "map<string, string>").isNotNull()
 
+def marked_members(text: Column | str) -> Column:
+    """Like `members`, but every name and every string value starts with an added space.
 
-def member_kinds(text: Column | str) -> Column:
-    """The top-level members as an array of (field_name, kind), in order; null if there is no object.
-
-    Spark's parser returns both 7 and "7" as the same text, so strings get a mark before parsing.
+    Spark's parser returns both 7 and "7" as the same text. A space after each quote tells them apart,
+    and never changes whether a message is valid. Quotes inside a string are followed by one too.
     """
-    marked = F.regexp_replace(text, _STRING, "$1$3s$2$4")
+    for quote in "\"'":
+        text = F.replace(text, F.lit(quote), F.lit(quote + " "))
+    return members(text)
+
+
+def kind_codes(marked: Column | str) -> Column:
+    """One character for the kind of each value of `marked_members`, as one text."""
+    initials = F.array_join(F.transform(F.map_values(marked), lambda value: value.substr(1, 1)), "", "n")
+    return F.translate(initials, "-123456789", "0" * 10)
 
-    def describe(member: Column) -> Column:
-        kind = F.when(member["value"].isNull(), "null")
-        for first, name in _KINDS.items():
-            kind = kind.when(member["value"].startswith(first), name)
-        return F.struct(
-            F.substr(member["key"], F.lit(2)).alias("field_name"), kind.otherwise("number").alias("kind")
-        )
 
-    return F.transform(F.map_entries(F.from_json(marked, "map<string, string>")), describe)
+def kind_name(code: Column) -> Column:
+    """The kind that one of the `kind_codes` stands for."""
+    names = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
+    return F.coalesce(F.try_element_at(names, code), F.lit("number"))

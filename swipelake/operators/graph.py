@@ -4,33 +4,39 @@ In each pass every node joins whichever of itself and its neighbours draws the l
 edges are rewritten between the resulting clusters. The graph shrinks by a constant factor per pass,
 so even a long chain takes a number of passes that grows only with the logarithm of its length.
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+
+The last passes would be all overhead. So once a count shows that no more than `rows_per_task` edges
+are left, one task joins them up.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.operators.joins import lookup_join
+from swipelake.session import rows_per_task
 from swipelake.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected edges (`a`, `b`) with a `component`.
+    """Label each `node` of the undirected edges (`a`, `b`) with a `component`. Ids are text or integers.
 
     The label is some node of the component. Nodes that are linked only to themselves get no row.
     """
     passes = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
+    while edges.count() > rows_per_task(edges.sparkSession):
         clusters = materialize(_choose_clusters(edges, seed=len(passes)))
         passes.append(clusters)
         edges = _simplified(_relabelled(_relabelled(edges, "a", clusters), "b", clusters))
 
-    if not passes:
-        return edges.toDF("node", "component")
     # From the smallest graph back to the first, so that each pass's table is read only once.
-    labels = passes.pop()
+    labels = _joined_in_one_task(edges)
     for clusters in reversed(passes):
-        labels = materialize(_relabelled(clusters, "component", labels))
+        labels = _relabelled(clusters, "component", materialize(labels))
     return labels
 
 
@@ -57,6 +63,24 @@ def _choose_clusters(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 
+def _joined_in_one_task(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (frames := list(batches)):
+            return
+        ends, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
+        a, b = ends[0::2], ends[1::2]
+        parents = np.arange(len(nodes))
+        while (a != b).any():
+            # Hang each tree under the least tree that it touches, then flatten all of them.
+            np.minimum.at(parents, np.maximum(a, b), np.minimum(a, b))
+            while (parents != parents[parents]).any():
+                parents = parents[parents]
+            a, b = parents[a], parents[b]
+        yield pd.DataFrame({"a": nodes, "b": nodes[parents]})
+
+    return edges.coalesce(1).mapInPandas(label, edges.schema).toDF("node", "component")
+
+
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their label, where they have one."""
     labelled = lookup_join(rows, labels.toDF(column, "_label"), [column], "left")

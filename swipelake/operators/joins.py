@@ -54,8 +54,9 @@ class HotKeys:
         self._salts = F.broadcast(materialize(split.where(F.col("_salts") > 1)))
 
     def salted(self, rows: DataFrame, name: str = "_salt") -> DataFrame:
-        """Add a salt that scatters the distinct rows of hot keys, and is 0 for all other keys."""
-        salt = F.pmod(F.hash(*rows.columns), F.col("_salts"))
+        """Add a salt that scatters the rows of hot keys, and is 0 for all other keys."""
+        # The task's number scatters exact copies too, and unlike a random salt it is the same in a rerun.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.col("_salts"))
         return self._with_salts(rows).withColumn(name, salt).drop("_salts")
 
     def replicated(self, lookup: DataFrame, name: str = "_salt") -> DataFrame:

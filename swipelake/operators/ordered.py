@@ -5,23 +5,26 @@ choice of rows serves as cuts instead. They split a key into slices in proportio
 its rows bunch up in time, and windows run per slice. Most keys get no cut at all. What crosses a cut
 is handed on, so the choice of cuts affects the balance of the work but never the result.
 
-The input is read several times: pass a stored table, such as the result of `materialize`.
+The input is read several times: pass a stored table, such as the result of `materialize`. Without
+keys, all of its rows form one sequence.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipelake.functions.frequencies import frequency
 from swipelake.operators.joins import join_on
-from swipelake.session import shuffle_width
+from swipelake.session import rows_per_task, shuffle_width
 from swipelake.workspace import materialize
 
 _SLICES_PER_TASK = 12
 
 
-def with_search(rows: DataFrame, name: str, sorted_array: str, below, max_size: int) -> DataFrame:
+def with_search(
+    rows: DataFrame, name: str, sorted_array: str, below: Callable[[Column], Column], max_size: int
+) -> DataFrame:
     """Add `name`: how many leading elements of `sorted_array` pass the test `below`; 0 for null.
 
     This is a binary search over at most `max_size` elements. It is unrolled into plain projections,
@@ -36,39 +39,54 @@ def with_search(rows: DataFrame, name: str, sorted_array: str, below, max_size:
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_cuts`, the key's sorted cuts if it has any, and `_slice`. A cut ends its slice."""
-    wanted = _SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    """Add `_key_hash` and `_slice`. Unless the table is small, also add `_cuts`: the key's sorted cuts, or null.
+
+    A cut ends its slice. Keys with the same hash share their cuts, which does no harm.
+    """
+    spark = rows.sparkSession
+    count = rows.count()
+    rows = rows.withColumn("_key_hash", F.xxhash64(F.lit(0), *keys))
+    if count <= rows_per_task(spark):
+        return rows.withColumn("_slice", F.lit(0))
+
+    wanted = _SLICES_PER_TASK * shuffle_width(spark)
     most = wanted + wanted // 4
     position = F.struct(*order)
     lottery = F.xxhash64(*keys, *order) / 2.0**64 + 0.5
-    cuts = (
-        rows.where(lottery <= wanted / max(rows.count(), 1))
-        .orderBy(lottery, *keys, *order)
-        .limit(most)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
-    )
-    # The limit bounds the broadcast by the number of tasks, whatever the size of the data.
-    rows = join_on(rows, F.broadcast(cuts), keys, "left")
+    # The limit bounds the cuts by the number of tasks, whatever the size of the data.
+    drawn = rows.where(lottery <= wanted / count).orderBy(lottery, *keys, *order).limit(most)
+    cuts = F.sort_array(F.collect_set(position)).alias("_cuts")
+    if keys:
+        rows = rows.join(F.broadcast(materialize(drawn.groupBy("_key_hash").agg(cuts))), "_key_hash", "left")
+    else:
+        rows = rows.withColumn("_cuts", materialize(drawn.agg(cuts)).scalar())
     return with_search(rows, "_slice", "_cuts", lambda cut: cut < position, most)
 
 
+def _in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    # Spark sorts by the first eight bytes of the first column where it can. Ids tend to share those; hashes don't.
+    return Window.partitionBy(F.xxhash64("_key_hash", "_slice"), "_slice", *keys).orderBy(*order)
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
     """Add `previous`: a struct of `order` and `columns` from the key's preceding row, or null.
 
     No two rows may agree in both `keys` and `order`.
     """
+    previous = F.lag(F.struct(*order, *columns)).over(_in_slice(keys, order)).alias("previous")
+    sliced = _sliced(rows, keys, order)
+    if "_cuts" not in sliced.columns:
+        return sliced.select(*rows.columns, previous)
+
     # The row at a cut also visits the next slice, only to be the predecessor of its first row.
     is_cut = F.get("_cuts", F.col("_slice")).eqNullSafe(F.struct(*order))
     visits = F.when(is_cut, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
-        _sliced(rows, keys, order)
-        .withColumn("_visitor", F.explode(visits))
+        sliced.withColumn("_visitor", F.explode(visits))
         .withColumn("_slice", F.col("_slice") + F.col("_visitor"))
-        .withColumn("previous", F.lag(F.struct(*order, *columns)).over(in_slice))
+        .select(*rows.columns, "_visitor", previous)
         .where(F.col("_visitor") == 0)
-        .select(*rows.columns, "previous")
+        .drop("_visitor")
     )
 
 
@@ -95,6 +113,17 @@ def with_running(
     values = {**sums, **maxima, **totals}
     sliced = _sliced(rows, keys, order)
 
+    so_far = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = _in_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.select(
+        *rows.columns,
+        "_slice",
+        *(combine(values[name]).over(so_far).alias(name) for name, combine in running.items()),
+        *(F.sum(value).over(throughout).alias(name) for name, value in totals.items()),
+    )
+    if "_cuts" not in sliced.columns:
+        return local.drop("_slice")
+
     # One row per slice of a key that was cut: at most two per cut, so it is safe to broadcast.
     summaries = sliced.where(F.col("_cuts").isNotNull()).groupBy(*keys, "_slice")
     summaries = summaries.agg(*(running.get(name, F.sum)(value).alias(name) for name, value in values.items()))
@@ -108,16 +137,6 @@ def with_running(
             *(F.sum(name).over(all_slices).alias(name) for name in totals),
         ).alias("_carried"),
     )
-
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    throughout = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
-        *rows.columns,
-        "_slice",
-        *(combine(values[name]).over(so_far).alias(name) for name, combine in running.items()),
-        *(F.sum(value).over(throughout).alias(name) for name, value in totals.items()),
-    )
     return join_on(local, F.broadcast(carried), [*keys, "_slice"], "left").select(
         *rows.columns,
         *((F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0))).alias(name) for name in sums),

@@ -12,38 +12,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.payments import all_present
-from swipelake.functions.times import MINUTE, interval, period_start, shifted
+from swipelake.functions.times import DAY, MINUTE, interval, period_start, shifted
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat, timed_payments
 
 LATENESS = 5 * MINUTE
 
+_TWO_THOUSAND_YEARS = 730_485 * DAY
+
 
 @dataclass(frozen=True)
-class Tumbling:
-    """Back-to-back, epoch-aligned windows per key. Null is a key value like any other."""
+class Windows:
+    """Epoch-aligned windows per key. Null is a key value like any other.
+
+    Attributes:
+        every: how often a window starts, if they overlap. By default they lie back to back.
+    """
 
     keys: tuple[str, ...] = ("card_id",)
     length: timedelta = MINUTE
     lateness: timedelta = LATENESS
+    every: timedelta | None = None
 
     def __post_init__(self):
-        if self.length <= timedelta(0) or self.lateness < timedelta(0):
-            raise ValueError("windows need a positive length and a lateness of at least zero")
+        if not timedelta(0) < self.step <= self.length or self.lateness < timedelta(0):
+            raise ValueError("windows need a positive length, no gaps between them and a lateness of at least zero")
+
+    @property
+    def step(self) -> timedelta:
+        return self.length if self.every is None else self.every
 
     def start(self) -> Column:
-        """The start of the window that holds a row's `event_time`."""
-        return period_start("event_time", self.length)
+        """The start of the last window that holds a row's `event_time`."""
+        return period_start("event_time", self.step)
 
     def end(self) -> Column:
-        """The first instant after the window that holds a row's `event_time`."""
+        """The first instant after the last window that holds a row's `event_time`."""
         return shifted(self.start(), self.length)
 
 
-CARD_MINUTES = Tumbling()
+CARD_MINUTES = Windows()
 
 
 def per_window(
-    rows: DataFrame, windows: Tumbling, measures: Sequence[Column], distinct_on: Sequence[str] = ()
+    rows: DataFrame, windows: Windows, measures: Sequence[Column], distinct_on: Sequence[str] = ()
 ) -> DataFrame:
     """Aggregate the rows that have an `event_time` to keys, window_start, window_end and measures.
 
@@ -52,18 +63,34 @@ def per_window(
     `dropDuplicates`, which on a stream would send every copy of a row to the same task.
     """
     # A stream's first watermark is the epoch, so older rows would be late before anything has closed.
-    # They wait in the epoch's window instead, and are still grouped by their true one.
-    clock = F.greatest("event_time", F.timestamp_micros(F.lit(0)))
-    rows = rows.where(all_present("event_time")).withColumns({"window_start": windows.start(), "_clock": clock})
-    if rows.isStreaming:
-        rows = rows.withWatermark("_clock", interval(windows.lateness))
-        rows = rows.withColumn("_window", F.window("_clock", interval(windows.length)))
-    group = [*windows.keys, "window_start", *(["_window"] if rows.isStreaming else [])]
+    # They wait in the epoch's windows instead, grouped by how far their true windows lie before those.
+    placed = {
+        "_clock": F.greatest("event_time", F.timestamp_micros(F.lit(0))),
+        "_before_epoch": F.least(F.unix_micros(windows.start()), F.lit(0)),
+    }
+    rows = (
+        rows.where(all_present("event_time"))
+        .withColumns(placed)
+        .withWatermark("_clock", interval(windows.lateness))
+        .withColumn("_window", F.window("_clock", interval(windows.length), interval(windows.step)))
+    )
+    group = [*windows.keys, "_window", "_before_epoch"]
     if distinct_on:
         rows = rows.groupBy(*group, *distinct_on).agg(F.count("*").alias("_copies"))
     totals = rows.groupBy(*group).agg(*measures)
-    window_end = shifted("window_start", windows.length).alias("window_end")
-    return totals.select(*windows.keys, "window_start", window_end, *totals.columns[len(group) :])
+    bounds = (
+        F.timestamp_micros(F.unix_micros(f"_window.{bound}") + F.col("_before_epoch")).alias(f"window_{bound}")
+        for bound in ("start", "end")
+    )
+    return totals.select(*windows.keys, *bounds, *totals.columns[len(group) :])
+
+
+def with_clock(rows: DataFrame, name: str, lateness: timedelta) -> DataFrame:
+    """Add a watermarked clock for sessions and joins, to which only the time between rows matters.
+
+    It shows `event_time` 2,000 years on, so that rows from before the epoch are not late from the start.
+    """
+    return rows.withColumn(name, shifted("event_time", _TWO_THOUSAND_YEARS)).withWatermark(name, interval(lateness))
 
 
 def amount_measures() -> list[Column]:
@@ -93,7 +120,7 @@ def merged_measures() -> list[Column]:
 
 
 def to_gold(
-    records: DataFrame, windows: Tumbling = CARD_MINUTES, message_format: MessageFormat = PAYMENT_FORMAT
+    records: DataFrame, windows: Windows = CARD_MINUTES, message_format: MessageFormat = PAYMENT_FORMAT
 ) -> DataFrame:
     """Count, total, mean and largest amount per key and window, from records or bronze rows.
 

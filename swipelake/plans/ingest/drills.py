@@ -13,8 +13,8 @@ from swipelake.operators.messages import parse, to_bronze, to_silver
 from swipelake.plans.ingest.layers import catch_up_pipeline
 from swipelake.schemas import SILVER
 from swipelake.sinks.layer import Layer
-from swipelake.sources.tables import read_table
-from swipelake.streaming.deliveries import Inbox, hour_of_arrival
+from swipelake.sources.tables import read_table, stream_table
+from swipelake.streaming.deliveries import DELIVERY, Inbox, with_hourly_delivery
 from swipelake.streaming.queries import CHECKPOINTS, Query
 from swipelake.workspace import job_folder
 
@@ -28,14 +28,17 @@ def medallion_restart(spark: SparkSession, data_dir: str, output: str | None = N
     records = read_table(spark, data_dir, "topic_records")
     arrival = F.unix_micros("timestamp")
     twice_midpoint = records.agg(F.min(arrival) + F.max(arrival)).scalar()
+    halves = records.withColumn(DELIVERY, F.when(2 * arrival < twice_midpoint, 1).otherwise(2))
 
     inbox = Inbox(root)
     pipeline = catch_up_pipeline(root, inbox.topic)
     first = pipeline.batch_ids()
-    for run in inbox.deliver(records, F.when(2 * arrival < twice_midpoint, 1).otherwise(2)):
+    for run, delivery in inbox.split(halves).items():
+        inbox.deliver(delivery)
         pipeline.run()
         if run == 1:
             first = pipeline.batch_ids()
+    inbox.clear()
     second = {name: batch_ids - first[name] for name, batch_ids in pipeline.batch_ids().items()}
 
     def added_by(run: int, batch_ids: dict[str, set[int]]) -> DataFrame:
@@ -68,10 +71,11 @@ def sink_batch_retry(spark: SparkSession, data_dir: str, output: str | None = No
     The retried batch takes the place of its first attempt, so no row is lost or doubled.
     """
     root = job_folder(spark, output)
-    records = read_table(spark, data_dir, "topic_records")
+    deliveries = with_hourly_delivery(read_table(spark, data_dir, "topic_records")).select(DELIVERY).distinct()
+    records = stream_table(spark, data_dir, "topic_records")
     inbox = Inbox(root)
     silver = Layer(root / "silver", SILVER)
-    sink = _CrashOnce(silver, batch_id=records.select(hour_of_arrival()).distinct().count() - 1)
+    sink = _CrashOnce(silver, batch_id=deliveries.count() - 1)
     query = Query(to_silver(parse(to_bronze(inbox.stream()))), sink, root / CHECKPOINTS / "silver")
     try:
         inbox.replay_hourly(records, query)

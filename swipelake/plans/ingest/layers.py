@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.folders import Folder
 from swipelake.sinks.layer import Layer
-from swipelake.sources.tables import read_table, stream_table, table_folder
+from swipelake.sources.tables import stream_table, table_folder
 from swipelake.sources.topics import EARLIEST, Subscription
 from swipelake.streaming.deliveries import Inbox
 from swipelake.streaming.pipeline import LAYERS, Pipeline, PipelineSettings, print_batches, to_preview
@@ -99,5 +99,5 @@ def live_topic_ingest(
     else:
         inbox = Inbox(root)
         pipeline = Pipeline(spark, PipelineSettings(root.path, Subscription(folder=inbox.topic.path)))
-        inbox.replay_hourly(read_table(spark, data_dir, "topic_records"), *pipeline.queries())
+        inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), *pipeline.queries())
     return pipeline.totals()

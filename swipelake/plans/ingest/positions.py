@@ -11,7 +11,7 @@ from swipelake.schemas import PARTITION, POSITION
 from swipelake.sinks.layer import BATCH_ID
 from swipelake.sources.tables import read_table, table_folder
 from swipelake.sources.topics import LATEST, offset_ranges, offsets_as_json
-from swipelake.streaming.deliveries import Inbox
+from swipelake.streaming.deliveries import DELIVERY, Inbox
 from swipelake.workspace import job_folder, materialize
 
 
@@ -30,8 +30,10 @@ def stream_start_latest(
 
     inbox = Inbox(root)
     pipeline = catch_up_pipeline(root, inbox.topic, "bronze", start=start)
-    for _ in inbox.deliver(ranged, after_backlog.cast("int")):
+    for delivery in inbox.split(ranged.withColumn(DELIVERY, after_backlog.cast("int"))).values():
+        inbox.deliver(delivery)
         pipeline.run()
+    inbox.clear()
     return pipeline.layers["bronze"].read()
 
 

@@ -8,11 +8,11 @@ from swipelake.functions.times import shifted
 from swipelake.operators.joins import join_on, lookup_join
 from swipelake.operators.messages import parse, timed_payments, to_bronze, to_silver
 from swipelake.operators.versions import PAYMENT_PRECEDENCE, distinct_records
-from swipelake.operators.windows import CARD_MINUTES, Tumbling, mergeable_measures, merged_measures, per_window
+from swipelake.operators.windows import CARD_MINUTES, Windows, mergeable_measures, merged_measures, per_window
 from swipelake.schemas import BRONZE, PARTITION, POSITION, SILVER, extended
 from swipelake.sinks.layer import Layer
 from swipelake.sinks.tables import UpsertTable
-from swipelake.sources.tables import read_table
+from swipelake.sources.tables import read_table, stream_table
 from swipelake.sources.topics import offset_ranges
 from swipelake.streaming.deliveries import Inbox
 from swipelake.streaming.queries import CHECKPOINTS, Query
@@ -51,8 +51,8 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str, output: str | None
     table = UpsertTable(root / "payments", SILVER, keys=["txn_id"], precedence=PAYMENT_PRECEDENCE)
     table.create(read_table(spark, data_dir, "silver_history"))
     inbox = Inbox(root)
-    upserts = Query(to_silver(parse(to_bronze(inbox.stream()))), table, root / CHECKPOINTS / "payments")
-    inbox.replay_hourly(read_table(spark, data_dir, "topic_records"), upserts)
+    upserts = Query(to_silver(parse(to_bronze(inbox.stream()))), table, root / CHECKPOINTS / "payments", cache=False)
+    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), upserts)
     return table.read()
 
 
@@ -75,7 +75,7 @@ def gold_late_correction_merge(spark: SparkSession, data_dir: str, output: str |
     payments = timed_payments(read_table(spark, data_dir, "topic_records"), "card_id", "amount")
     payments = payments.withColumn("late", F.col("timestamp") >= shifted(CARD_MINUTES.end(), CARD_MINUTES.lateness))
     measures = [*mergeable_measures(), F.count_if("late").alias("late_count")]
-    totals = materialize(per_window(payments, Tumbling(keys=("card_id", "late")), measures))
+    totals = materialize(per_window(payments, Windows(keys=("card_id", "late")), measures))
     on_time, late = totals.where(~F.col("late")).drop("late"), totals.where("late").drop("late")
 
     gold = UpsertTable(job_folder(spark, output) / "gold", on_time.schema, keys=["card_id", "window_start"])

@@ -21,13 +21,13 @@ from swipelake.functions.times import (
 from swipelake.operators.joins import lookup_join
 from swipelake.operators.messages import PAYMENT_FORMAT, parse, timed_payments
 from swipelake.operators.ordered import distribution, percentile
-from swipelake.operators.windows import CARD_MINUTES, LATENESS, Tumbling
+from swipelake.operators.windows import CARD_MINUTES, LATENESS, Windows
 from swipelake.schemas import PARTITION
 from swipelake.sources.tables import read_table
 from swipelake.workspace import materialize
 
 
-def reconcile(records: DataFrame, windows: Tumbling = CARD_MINUTES) -> DataFrame:
+def reconcile(records: DataFrame, windows: Windows = CARD_MINUTES) -> DataFrame:
     """Per minute of arrival: where the records end up if all of them are processed in one batch."""
     accepted = F.col("accepted")
     parsed = parse(records, PAYMENT_FORMAT.narrowed()).withColumn("event_time", F.when(accepted, event_time("event_ts")))

@@ -1,15 +1,25 @@
 """Why messages are rejected, how their shape drifts, and which of them come more than once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.json import is_object, member_kinds
+from swipelake.functions.json import kind_codes, kind_name, marked_members, members
 from swipelake.functions.times import utc_date
 from swipelake.operators.messages import PAYMENT_FORMAT, parse
 from swipelake.schemas import PAYMENT
 from swipelake.sources.tables import read_table
 
 
+def _sightings(time: str, count: str) -> list[Column]:
+    """Aggregates: how many rows there are, as `count`, and their first and last `time`."""
+    return [F.count("*").alias(count), F.min(time).alias("first_seen"), F.max(time).alias("last_seen")]
+
+
+def _merged_sightings(count: str) -> list[Column]:
+    """Aggregates that combine rows of `_sightings`."""
+    return [F.sum(count).alias(count), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+
+
 def with_reason(quarantine: DataFrame) -> DataFrame:
     """Add the first `reason` that applies to each quarantined message."""
     text = F.col("bad_json")
@@ -17,7 +27,7 @@ def with_reason(quarantine: DataFrame) -> DataFrame:
     reason = (
         F.when(text.isNull(), "tombstone")
         .when(F.btrim(text, F.lit(" \t\r\n")) == "", "blank")
-        .when(~is_object(text), "malformed")
+        .when(members(text).isNull(), "malformed")
         .when(no_id & no_time, "missing_both")
         .when(no_id, "missing_txn_id")
         .when(no_time, "missing_event_ts")
@@ -30,35 +40,33 @@ def with_reason(quarantine: DataFrame) -> DataFrame:
 def count_reasons(quarantine: DataFrame) -> DataFrame:
     """Per UTC day and reason: the messages, their share of the day, and when they were seen."""
     reasons = with_reason(quarantine).groupBy(utc_date("bad_ingest_ts").alias("day"), "reason")
-    counts = reasons.agg(
-        F.count("*").alias("row_count"),
-        F.min("bad_ingest_ts").alias("first_seen"),
-        F.max("bad_ingest_ts").alias("last_seen"),
-    )
+    counts = reasons.agg(*_sightings("bad_ingest_ts", "row_count"))
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("day"))
     return counts.select("day", "reason", "row_count", share.alias("share"), "first_seen", "last_seen")
 
 
 def field_usage(records: DataFrame) -> DataFrame:
     """Per top-level member name and JSON kind: how many messages have it, and when they were seen."""
+    text = F.col("value").cast("string")
+    names = F.map_keys("marked")
+    # Marking alters a name that has quotes in it. The rare message with such a name is read again.
+    quoted_names = F.when(F.array_join(names, "").rlike("[\"']"), F.map_keys(members(text)))
     # Messages come in few shapes, so they are counted per shape before their members are spread out.
-    shapes = records.groupBy(member_kinds(F.col("value").cast("string")).alias("members")).agg(
-        F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    shapes = (
+        records.withColumn("marked", F.explode(F.array(marked_members(text))))
+        .groupBy(names.alias("names"), quoted_names.alias("quoted_names"), kind_codes("marked").alias("codes"))
+        .agg(*_sightings("timestamp", "messages"))
+        .withColumn("names", F.coalesce("quoted_names", F.transform("names", lambda name: F.substr(name, F.lit(2)))))
+        .withColumn("repeats", F.size("names") > F.size(F.array_distinct("names")))
     )
     # Of a name that a message repeats, the last member counts.
-    names = F.col("members.field_name")
-    last_members = F.filter(
-        "members", lambda member, index: F.array_position(F.reverse(names), member["field_name"]) + index == F.size(names)
-    )
-    members = F.when(F.size(F.array_distinct(names)) < F.size(names), last_members).otherwise(F.col("members"))
+    place = F.col("index") + 1
+    comes_again = F.array_contains(F.slice("names", place + 1, F.size("names")), F.col("field_name"))
     return (
-        shapes.select(F.inline(members), "messages", "first_seen", "last_seen")
-        .groupBy("field_name", "kind")
-        .agg(
-            F.sum("messages").alias("messages"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        shapes.select("*", F.posexplode("names").alias("index", "field_name"))
+        .where(~(F.col("repeats") & comes_again))
+        .groupBy("field_name", kind_name(F.substr("codes", place, F.lit(1))).alias("kind"))
+        .agg(*_merged_sightings("messages"))
         .withColumn("in_schema", F.col("field_name").isin(PAYMENT.names))
     )
 
@@ -66,17 +74,10 @@ def field_usage(records: DataFrame) -> DataFrame:
 def repeated_payments(records: DataFrame) -> DataFrame:
     """Each `txn_id` that was accepted more than once: a 'retry' if all its fields agree, else a 'conflict'."""
     accepted = parse(records).where("accepted")
-    versions = accepted.groupBy(*PAYMENT.names).agg(
-        F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
-    )
-    payments = versions.groupBy("txn_id").agg(
-        F.sum("records").alias("records"),
-        F.count("*").alias("versions"),
-        F.when(F.count("*") == 1, "retry").otherwise("conflict").alias("kind"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
-    return payments.where(F.col("records") > 1)
+    versions = accepted.groupBy(*PAYMENT.names).agg(*_sightings("timestamp", "records"))
+    payments = versions.groupBy("txn_id").agg(F.count("*").alias("versions"), *_merged_sightings("records"))
+    kind = F.when(F.col("versions") == 1, "retry").otherwise("conflict").alias("kind")
+    return payments.where(F.col("records") > 1).select("txn_id", "records", "versions", kind, "first_seen", "last_seen")
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

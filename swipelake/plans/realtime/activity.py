@@ -9,9 +9,9 @@ from swipelake.functions.payments import all_present, approved_amount, outcome_c
 from swipelake.functions.sketches import distinct_sketch
 from swipelake.functions.times import MINUTE, interval
 from swipelake.operators.messages import accepted_payments, timed_payments
-from swipelake.operators.windows import LATENESS, Tumbling, per_window
+from swipelake.operators.windows import LATENESS, Windows, per_window, with_clock
 from swipelake.sinks.tables import UpsertTable
-from swipelake.sources.tables import read_table, stream_table
+from swipelake.sources.tables import stream_table
 from swipelake.streaming.deliveries import Inbox
 from swipelake.streaming.queries import CHECKPOINTS, Query, run_into_layer
 from swipelake.workspace import job_folder
@@ -21,8 +21,8 @@ def card_sessions(records: DataFrame, gap: timedelta = 5 * MINUTE, lateness: tim
     """Each burst of a card's payments in which no pause is longer than `gap`."""
     payments = timed_payments(records, "card_id", "status").where(all_present("card_id"))
     return (
-        payments.withWatermark("event_time", interval(lateness))
-        .groupBy("card_id", F.session_window("event_time", interval(gap)))
+        with_clock(payments, "clock", lateness)
+        .groupBy("card_id", F.session_window("clock", interval(gap)))
         .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), *outcome_counts())
         .drop("session_window")
     )
@@ -43,7 +43,7 @@ def minute_activity(records: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(distinct_sketch("card_id")).alias("active_cards"),
         F.hll_sketch_estimate(distinct_sketch("merchant")).alias("active_merchants"),
     ]
-    return per_window(timed_payments(records, "card_id", "merchant"), Tumbling(keys=()), measures)
+    return per_window(timed_payments(records, "card_id", "merchant"), Windows(keys=()), measures)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,8 +58,8 @@ def stream_card_running_totals(spark: SparkSession, data_dir: str, output: str |
     inbox = Inbox(root)
     totals = running_totals(inbox.stream())
     table = UpsertTable(root / "totals", totals.schema, keys=["card_id", "currency"])
-    upserts = Query(totals, table, root / CHECKPOINTS / "totals", mode="update")
-    inbox.replay_hourly(read_table(spark, data_dir, "topic_records"), upserts)
+    upserts = Query(totals, table, root / CHECKPOINTS / "totals", mode="update", cache=False)
+    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), upserts)
     return table.read()
 
 

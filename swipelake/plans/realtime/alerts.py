@@ -1,44 +1,30 @@
 """Alerts on streaming payments. Each is written once, and repeated messages all count."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.payments import all_present, decline_rate, outcome_counts
-from swipelake.functions.times import MINUTE, interval
+from swipelake.functions.times import MINUTE
 from swipelake.operators.messages import accepted_payments, timed_payments
-from swipelake.operators.windows import LATENESS, Tumbling, per_window
+from swipelake.operators.windows import Windows, per_window
 from swipelake.sinks.layer import Layer
 from swipelake.sources.tables import read_table, stream_table
 from swipelake.streaming.deliveries import Inbox
 from swipelake.streaming.queries import CHECKPOINTS, Query, run_into_layer
 from swipelake.workspace import job_folder, materialize
 
-MERCHANT_QUARTERS = Tumbling(keys=("merchant",), length=15 * MINUTE)
+CARD_FIVE_MINUTES = Windows(length=5 * MINUTE, every=MINUTE)
+MERCHANT_QUARTERS = Windows(keys=("merchant",), length=15 * MINUTE)
 
 
-def velocity_alerts(
-    records: DataFrame,
-    min_payments: int = 10,
-    length: timedelta = 5 * MINUTE,
-    every: timedelta = MINUTE,
-    lateness: timedelta = LATENESS,
-) -> DataFrame:
-    """The sliding windows of `length`, one starting `every` so often, in which a card has `min_payments`."""
-    payments = timed_payments(records, "card_id", "status").where(all_present("card_id"))
-    return (
-        payments.withWatermark("event_time", interval(lateness))
-        .groupBy("card_id", F.window("event_time", interval(length), interval(every)))
-        .agg(*outcome_counts())
-        .where(F.col("txn_count") >= min_payments)
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .select("card_id", "window_start", "window_end", "txn_count", "declined_count")
-    )
+def velocity_alerts(records: DataFrame, min_payments: int = 10, windows: Windows = CARD_FIVE_MINUTES) -> DataFrame:
+    """The windows in which a card has at least `min_payments`."""
+    payments = timed_payments(records, *windows.keys, "status").where(all_present(*windows.keys))
+    return per_window(payments, windows, outcome_counts()).where(F.col("txn_count") >= min_payments)
 
 
 def merchant_alerts(
-    records: DataFrame, min_payments: int = 5, max_rate: float = 0.5, windows: Tumbling = MERCHANT_QUARTERS
+    records: DataFrame, min_payments: int = 5, max_rate: float = 0.5, windows: Windows = MERCHANT_QUARTERS
 ) -> DataFrame:
     """The windows in which a merchant has `min_payments`, and more than `max_rate` of them are declined."""
     payments = timed_payments(records, *windows.keys, "status").where(all_present(*windows.keys))
@@ -87,5 +73,5 @@ def stream_new_country_alerts(spark: SparkSession, data_dir: str, output: str |
     alerts = new_country_alerts(inbox.stream(), read_table(spark, data_dir, "silver_history"))
     layer = Layer(root / "alerts", alerts.schema)
     query = Query(alerts, layer, root / CHECKPOINTS / "alerts", mode="update")
-    inbox.replay_hourly(read_table(spark, data_dir, "topic_records"), query)
+    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), query)
     return layer.read()

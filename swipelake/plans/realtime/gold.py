@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.times import shifted
 from swipelake.operators.messages import timed_payments
-from swipelake.operators.windows import CARD_MINUTES, LATENESS, Tumbling, amount_measures, per_window, to_gold
+from swipelake.operators.windows import CARD_MINUTES, LATENESS, Windows, amount_measures, per_window, to_gold
 from swipelake.plans.ingest.layers import catch_up_pipeline
 from swipelake.schemas import SILVER
 from swipelake.sinks.layer import Layer
 from swipelake.sinks.tables import UpsertTable
-from swipelake.sources.tables import read_table, stream_table
+from swipelake.sources.tables import stream_table
 from swipelake.streaming.deliveries import Inbox
 from swipelake.streaming.queries import CHECKPOINTS, Query, run, run_into_layer
 from swipelake.workspace import job_folder
 
-BY_CURRENCY_AND_STATUS = Tumbling(keys=("card_id", "currency", "status"))
+BY_CURRENCY_AND_STATUS = Windows(keys=("card_id", "currency", "status"))
 
 
 def gold_late_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,12 +28,12 @@ def gold_late_data(spark: SparkSession, data_dir: str, output: str | None = None
     root = job_folder(spark, output)
     inbox = Inbox(root)
     pipeline = catch_up_pipeline(root, inbox.topic, "silver", "gold")
-    inbox.replay_hourly(read_table(spark, data_dir, "topic_records"), *pipeline.queries())
+    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), *pipeline.queries())
     return pipeline.layers["gold"].read()
 
 
 def gold_by_currency_status(
-    spark: SparkSession, data_dir: str, output: str | None = None, windows: Tumbling = BY_CURRENCY_AND_STATUS
+    spark: SparkSession, data_dir: str, output: str | None = None, windows: Windows = BY_CURRENCY_AND_STATUS
 ) -> DataFrame:
     """Stream per-card minute totals that keep currencies apart, and declined payments out of approved ones."""
     gold = to_gold(stream_table(spark, data_dir, "topic_records"), windows)
@@ -80,6 +80,6 @@ def stream_gold_live_upsert(spark: SparkSession, data_dir: str, output: str | No
     inbox = Inbox(root)
     totals = to_gold(inbox.stream())
     table = UpsertTable(root / "gold", totals.schema, keys=["card_id", "window_start"])
-    upserts = Query(totals, table, root / CHECKPOINTS / "gold", mode="update")
-    inbox.replay_hourly(read_table(spark, data_dir, "topic_records"), upserts)
+    upserts = Query(totals, table, root / CHECKPOINTS / "gold", mode="update", cache=False)
+    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), upserts)
     return table.read()

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.payments import APPROVED, DECLINED, all_present
-from swipelake.functions.times import MINUTE, interval, period_number
+from swipelake.functions.times import MINUTE, period_number
 from swipelake.operators.messages import timed_payments
-from swipelake.operators.windows import LATENESS
+from swipelake.operators.windows import LATENESS, with_clock
 from swipelake.sinks.layer import Layer
 from swipelake.sources.tables import stream_table
 from swipelake.streaming.queries import CHECKPOINTS, Query, run, run_into_layer
@@ -43,17 +43,18 @@ def match_retries(attempts: DataFrame, within: timedelta = 5 * MINUTE, lateness:
     def side(status: str, name: str) -> DataFrame:
         columns = {"txn_id": f"{name}_txn_id", "event_time": f"{name}_at", "copies": f"{name}_copies"}
         rows = attempts.where(F.col("status") == status).withColumn("period", period_number("event_time", within))
-        return rows.drop("status").withColumnsRenamed(columns).withWatermark(f"{name}_at", interval(lateness))
+        return with_clock(rows.drop("status"), f"{name}_clock", lateness).withColumnsRenamed(columns)
 
     declines = side(DECLINED, "declined").withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
-    declined_at, approved_at = F.col("declined_at"), F.col("approved_at")
+    declined, approved = F.col("declined_clock"), F.col("approved_clock")
     pairs = declines.join(side(APPROVED, "approved"), [*_PURCHASE, "period"]).where(
-        (approved_at > declined_at)
-        & (approved_at <= declined_at + F.lit(within))
+        (approved > declined)
+        & (approved <= declined + F.lit(within))
         & (F.col("declined_txn_id") != F.col("approved_txn_id"))
     )
     copies = (F.col("declined_copies") * F.col("approved_copies")).alias("copies")
-    return _unfolded(pairs.select(*_PURCHASE, "declined_txn_id", declined_at, "approved_txn_id", approved_at, copies))
+    attempt_columns = ("declined_txn_id", "declined_at", "approved_txn_id", "approved_at")
+    return _unfolded(pairs.select(*_PURCHASE, *attempt_columns, copies))
 
 
 def _unfolded(rows: DataFrame) -> DataFrame:

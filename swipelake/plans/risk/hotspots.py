@@ -18,32 +18,28 @@ def find_hotspots(silver: DataFrame, cells_per_degree: int = 8, min_rows: int =
     A cell is busy with at least `min_rows` and at least `one_in` so many of all located rows. Busy cells
     that touch by an edge or a corner, also across the 180th meridian, form a hotspot.
     """
-    columns = 360 * cells_per_degree
+    columns, half = 360 * cells_per_degree, 180 * cells_per_degree
 
-    def wrapped(x: Column) -> Column:
-        return F.pmod(x + columns // 2, F.lit(columns)) - columns // 2
+    def cell_at(y: Column, x: Column) -> Column:
+        """Cells are numbered row by row, so the least number is the least cell. Columns wrap around."""
+        return y * columns + F.pmod(x + half, F.lit(columns))
 
-    def cell(y: Column, x: Column) -> Column:
-        return F.struct(y.cast("int").alias("y"), wrapped(x).cast("int").alias("x"))
+    def place_of(cell: str) -> tuple[Column, Column]:
+        y, x = F.floor(F.col(cell) / columns), F.pmod(cell, F.lit(columns)) - half
+        return y.cast("int").alias(f"{cell}_y"), x.cast("int").alias(f"{cell}_x")
 
-    place = cell(F.floor(F.col("lat") * cells_per_degree), F.floor(F.col("lon") * cells_per_degree))
-    cells = materialize(silver.where(is_located()).groupBy(place.alias("cell")).agg(F.count("*").alias("cell_rows")))
+    cell = cell_at(F.floor(F.col("lat") * cells_per_degree), F.floor(F.col("lon") * cells_per_degree))
+    cells = materialize(silver.where(is_located()).groupBy(cell.alias("cell")).agg(F.count("*").alias("cell_rows")))
     rows = F.col("cell_rows")
     busy = materialize(cells.where((rows >= min_rows) & (rows * one_in >= cells.agg(F.sum(rows)).scalar())))
 
-    around = F.array(*(cell(F.col("cell.y") + north, F.col("cell.x") + east) for north, east in _NEIGHBOURS))
+    y, x = place_of("cell")
+    around = F.array(*(cell_at(y.cast("bigint") + north, x + east) for north, east in _NEIGHBOURS))
     edges = busy.select(F.col("cell").alias("a"), F.explode(around).alias("b"))
     edges = edges.join(busy.select(F.col("cell").alias("b")), "b", "left_semi")
-    totals = (F.min("cell").alias("least"), F.count("*").alias("hotspot_cells"), F.sum(rows).alias("hotspot_rows"))
-    return with_component_totals(busy, "cell", edges, *totals).select(
-        F.col("cell.y").alias("cell_y"),
-        F.col("cell.x").alias("cell_x"),
-        "cell_rows",
-        F.col("least.y").alias("hotspot_y"),
-        F.col("least.x").alias("hotspot_x"),
-        "hotspot_cells",
-        "hotspot_rows",
-    )
+    totals = (F.min("cell").alias("hotspot"), F.count("*").alias("hotspot_cells"), F.sum(rows).alias("hotspot_rows"))
+    hotspots = with_component_totals(busy, "cell", edges, *totals)
+    return hotspots.select(*place_of("cell"), "cell_rows", *place_of("hotspot"), "hotspot_cells", "hotspot_rows")
 
 
 def payment_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK = "spark.swipelake.rowsPerTask"
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session that suits these jobs. Without `master`, the one given to spark-submit applies.
@@ -33,6 +35,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """Up to this many rows are left to one task, because spreading them would take longer than the work."""
+    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those of the settings that the session's owner has not chosen."""

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructType
 from swipelake.folders import Folder
 from swipelake.schemas import extended
 from swipelake.sinks.numbered import NumberedFolders
-from swipelake.sinks.sizing import FILE_BYTES, arranged_in_files, row_bytes
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, batch_size, row_bytes
 from swipelake.sources.files import FORMAT_OPTIONS, read_files, stream_files
 
 BATCH_ID = "batch_id"
@@ -21,7 +21,7 @@ class Layer:
 
     Args:
         keep: how many of the newest batches retention keeps, or None to keep all.
-        file_bytes: how much data, before compression, goes into one file.
+        file_bytes: about the most data, before compression, that goes into one file.
     """
 
     def __init__(
@@ -50,18 +50,18 @@ class Layer:
     def has_batches(self) -> bool:
         return bool(self.batch_ids())
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, size: BatchSize | None = None) -> None:
         """Publish one batch, then apply retention. Writing a batch again leaves one copy of it.
 
-        An empty batch is skipped, so that quiet periods don't push real data out. `rows` are measured
-        before they are written, so they should be cached.
+        An empty batch is skipped, so that quiet periods don't push real data out. Unless their `size`
+        is given, `rows` are measured before they are written, so they should be cached.
         """
         rows = rows.select(*self.schema.names)
-        count, size = rows.agg(F.count("*"), F.sum(row_bytes(rows))).first()
-        if not count:
+        size = size or BatchSize(*rows.agg(batch_size(row_bytes(rows))).first()[0])
+        if not size.rows:
             return
-        files = math.ceil(size / self._file_bytes)
-        writer = self._writer(rows.coalesce(files)).option("maxRecordsPerFile", 2 * math.ceil(count / files))
+        files = size.files(self._file_bytes)
+        writer = self._writer(rows.coalesce(files)).option("maxRecordsPerFile", 2 * math.ceil(size.rows / files))
         self._batches.write(batch_id, writer.save)
         self.prune()
 

@@ -1,5 +1,8 @@
 """Choosing how many files to write: one for a little data, and parallel tasks for a lot."""
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -10,6 +13,27 @@ from swipelake.workspace import materialize
 
 FILE_BYTES = 128 << 20
 
+# A batch that fills only a few files is still shared by up to this many writers, to keep its latency down.
+_WRITERS = 8
+
+
+class BatchSize(NamedTuple):
+    """The rows of a batch, and their rough bytes before compression."""
+
+    rows: int
+    bytes: int
+
+    def files(self, file_bytes: int) -> int:
+        """How many files to write, so that each holds between an eighth and the whole of `file_bytes`."""
+        full_files = self.bytes / file_bytes
+        return max(math.ceil(full_files), min(int(full_files * _WRITERS), _WRITERS), 1)
+
+
+def batch_size(bytes_per_row: Column, included: Column | None = None) -> Column:
+    """Aggregate: the fields of a `BatchSize`, over the `included` rows or all of them."""
+    included = F.lit(True) if included is None else included
+    return F.struct(F.count_if(included), F.coalesce(F.sum(F.when(included, bytes_per_row)), F.lit(0)))
+
 
 def row_bytes(rows: DataFrame) -> Column:
     """The rough size of a row before compression."""

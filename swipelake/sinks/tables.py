@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from swipelake.folders import Folder
+from swipelake.operators.joins import fits_broadcast, join_on
 from swipelake.operators.versions import greatest_per_key
 from swipelake.schemas import extended
 from swipelake.sinks.numbered import NumberedFolders
@@ -18,6 +19,9 @@ from swipelake.sources.files import read_files
 
 _VERSION = "version"
 
+# Changes may grow to this many times the size of the snapshot before they are merged into a new one.
+_MAX_GROWTH = 4
+
 
 class SnapshotTable:
     """A table whose content is its newest subfolder `version=N`."""
@@ -47,7 +51,7 @@ class UpsertTable:
     """A table with one row per key, to which numbered batches of changes are applied.
 
     An upsert writes only its own rows, to `changes`, and `read` merges those into the newest of the
-    `snapshots`. Once the changes outweigh that snapshot, or grow many, the merged table is stored as
+    `snapshots`. Once the changes dwarf that snapshot, or grow many, the merged table is stored as
     the next one. So the cost of an upsert follows the size of the batch, not that of the table.
 
     Args:
@@ -86,18 +90,21 @@ class UpsertTable:
         return (self._version() or 0) > batch_id
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert `rows`. A batch that has been applied before changes nothing.
+        """Upsert `rows`, reading them once. A batch that has been applied before changes nothing.
 
         Unless the table has a precedence, `rows` must hold each key at most once.
         """
-        # Counting reads every partition, which a stateful stream needs in order to commit its state.
-        if not rows.count() or self.has_batch(batch_id):
-            return
-        target = self._changes if self._snapshots.numbers() else self._snapshots
-        target.write(batch_id + 1, self._one_per_key(rows).write.parquet)
-        snapshot, *pending = self._parts()
-        if len(pending) > self._max_pending or sum(part.size() for part in pending) > snapshot.size():
-            self.compact()
+        if self.has_batch(batch_id):
+            # A stateful stream commits its state only once every partition has been read.
+            rows.count()
+        elif not self._snapshots.numbers():
+            self._snapshots.write(batch_id + 1, self._one_per_key(rows).write.parquet)
+        else:
+            self._changes.write(batch_id + 1, rows.select(*self.schema.names).write.parquet)
+            snapshot, *pending = self._parts()
+            pending_bytes = sum(part.size() for part in pending)
+            if len(pending) > self._max_pending or pending_bytes > _MAX_GROWTH * snapshot.size():
+                self.compact()
 
     def compact(self) -> None:
         """Store the merged table, so that readers need not merge the changes so far."""
@@ -116,6 +123,14 @@ class UpsertTable:
             return snapshot
         numbered = extended(self.schema, version=LongType())
         changes = read_files(spark, parts[1:], numbered, basePath=self._changes.folder.path)
+        if not fits_broadcast(changes):
+            return self._merged(snapshot, changes)
+        # With few changes, only the rows that they touch are shuffled.
+        changed_keys = F.broadcast(changes.select(*self.keys))
+        touched, untouched = (join_on(snapshot, changed_keys, self.keys, how) for how in ("left_semi", "left_anti"))
+        return untouched.unionByName(self._merged(touched, changes))
+
+    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         rows = changes.unionByName(snapshot.withColumn(_VERSION, F.lit(0)))
         if self._precedence:
             rows = rows.withColumn(_VERSION, -F.col(_VERSION))

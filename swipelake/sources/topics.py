@@ -76,7 +76,7 @@ def offsets_as_json(offsets: DataFrame) -> str:
 def subscribe(spark: SparkSession, subscription: Subscription, checkpoints: Folder) -> DataFrame:
     """The subscription's records as a stream.
 
-    A broker applies the record cap itself. For a folder, see `swipelake.streaming.deliveries.capped`.
+    A broker applies the record cap itself. For a folder, the pipeline does, through an `Inbox`.
     """
     if subscription.folder:
         return _subscribe_to_folder(Folder(spark, subscription.folder), subscription, checkpoints)

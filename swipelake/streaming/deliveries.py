@@ -5,71 +5,101 @@ hour, or under a cap on records, needs other portions: deliveries, each of any n
 each fully processed before the next.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from swipelake.folders import Folder
+from swipelake.folders import Draft, Folder
 from swipelake.functions.times import HOUR, period_number
 from swipelake.operators.joins import lookup_join
+from swipelake.operators.ordered import with_running
 from swipelake.schemas import PARTITION, RECORD
 from swipelake.sources.files import stream_files
 from swipelake.streaming.queries import EachBatch, Query, run, running
-from swipelake.workspace import materialize
+from swipelake.workspace import SMALL_ROW_GROUPS, materialize
 
 DELIVERY = "delivery"
 
-# Under a cap, a delivery takes about this many blocks of offsets from each partition.
-_BLOCKS_PER_DELIVERY = 16
+# Under a cap, a delivery is put together from about this many blocks of offsets.
+_BLOCKS_PER_DELIVERY = 1024
+
+# A stream lists its whole folder for every batch, so the inbox is emptied after this many deliveries.
+_DELIVERIES_PER_START = 24
 
 
 class Inbox:
     """A folder that queries read as a topic, and into which deliveries are moved one at a time."""
 
     def __init__(self, parent: Folder):
-        self._waiting = parent / "inbox" / "waiting"
-        self.topic = parent / "inbox" / "delivered"
+        self._folder = parent / "inbox"
+        self._delivered: list[Folder] = []
+        self.topic = self._folder / "delivered"
         self.topic.create()
 
     def stream(self) -> DataFrame:
         return stream_files(self.topic, RECORD)
 
-    def deliver(self, records: DataFrame, delivery: Column, lot: int = 0) -> Iterator[int | None]:
-        """Move the records in by rising `delivery` number, and yield each number for the caller to process.
+    def split(self, records: DataFrame, lot: int = 0) -> dict[int, Folder]:
+        """Copy records that have a `delivery` number into one waiting folder per number, in rising order.
 
-        A `lot` is split up only once. If it comes again, None is yielded first, so that the delivery at
-        which it was interrupted gets finished, and then the deliveries that are still waiting.
+        A `lot` is copied only once. If it comes again, the deliveries that are still waiting are returned.
         """
-        waiting = self._waiting / f"lot={lot}"
+        waiting = self._folder / f"lot={lot}"
         if waiting.exists():
-            yield None
-            for number in waiting.numbers(DELIVERY):
-                (waiting / f"{DELIVERY}={number}").move_to(self.topic / f"lot{lot}_{number}")
-                yield number
-            return
-
-        with self._waiting.drafting() as draft:
-            records.select(*RECORD.names, delivery.alias(DELIVERY)).write.partitionBy(DELIVERY).parquet(draft.path)
+            return {number: waiting / f"{DELIVERY}={number}" for number in waiting.numbers(DELIVERY)}
+        with self._folder.drafting() as draft:
+            writer = records.select(*RECORD.names, DELIVERY).write.options(**SMALL_ROW_GROUPS)
+            writer.partitionBy(DELIVERY).parquet(draft.path)
             draft.move_to(waiting)
-        copies = {number: draft.part(DELIVERY, number) for number in draft.numbers(DELIVERY)}
-        for number, copy in copies.items():
-            copy.move_to(self.topic / f"lot{lot}_{number}")
-            yield number
-        for copy in copies.values():
-            copy.remove()
+        return {number: draft.part(DELIVERY, number) for number in draft.numbers(DELIVERY)}
+
+    def deliver(self, delivery: Folder) -> None:
+        """Let the records of one waiting folder arrive, all in the same instant."""
+        lot, number = delivery.path.split("/")[-2:]
+        delivery.move_to(self.topic / f"{lot}-{number}".replace("=", ""))
+        self._delivered.append(delivery)
+
+    def clear(self) -> None:
+        """Remove the delivered copies that this run made. Call it once their readers have stopped."""
+        while self._delivered:
+            delivery = self._delivered.pop()
+            if isinstance(delivery, Draft):
+                delivery.remove()
+
+    def feeder(
+        self, records: DataFrame, with_delivery: Callable[[DataFrame], DataFrame], consumers: Sequence[Query]
+    ) -> Query:
+        """A query that splits each batch of a stream of records, and runs the inbox's `consumers` over the parts."""
+
+        def pass_on(backlog: DataFrame, lot: int) -> None:
+            waiting = self.split(with_delivery(backlog), lot).values()
+            for deliveries in list(batched(waiting, _DELIVERIES_PER_START)) or [()]:
+                with running(consumers, trigger="0 seconds") as started:
+                    # An interrupted run may have left a delivery half done.
+                    _catch_up(started)
+                    for delivery in deliveries:
+                        self.deliver(delivery)
+                        _catch_up(started)
+                self.clear()
+
+        return Query(records, EachBatch(pass_on), self._folder / "progress", cache=False)
+
+    def replay_hourly(self, records: DataFrame, *consumers: Query) -> None:
+        """Run the consumers over what is waiting in a stream of records, one UTC hour of arrival at a time."""
+        run(self.feeder(records, with_hourly_delivery, consumers))
 
-    def replay_hourly(self, records: DataFrame, *queries: Query) -> None:
-        """Run the queries over one delivery per UTC hour of the records' timestamp."""
-        with running(queries, trigger="0 seconds") as started:
-            for _ in self.deliver(records, hour_of_arrival()):
-                for query in started:
-                    query.processAllAvailable()
 
+def _catch_up(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
 
-def hour_of_arrival() -> Column:
-    """A delivery number for each UTC hour of the record timestamp."""
-    return period_number("timestamp", HOUR)
+
+def with_hourly_delivery(records: DataFrame) -> DataFrame:
+    """Number the records' `delivery` by the UTC hour of their timestamp."""
+    return records.withColumn(DELIVERY, period_number("timestamp", HOUR))
 
 
 def with_capped_delivery(records: DataFrame, cap: int) -> DataFrame:
@@ -79,27 +109,15 @@ def with_capped_delivery(records: DataFrame, cap: int) -> DataFrame:
     partition's records would close windows that the others have yet to fill.
 
     Records are not ranked one by one. Offsets are unique, so a block of `width` offsets holds at most
-    that many records, and only the blocks are lined up: a few per partition and delivery.
+    that many records, and only the blocks are lined up.
     """
-    partitions = max(records.select(*PARTITION).distinct().count(), 1)
-    width = max(cap // (_BLOCKS_PER_DELIVERY * partitions), 1)
+    width = max(cap // _BLOCKS_PER_DELIVERY, 1)
+    block = [*PARTITION, "_block"]
     records = records.withColumn("_block", F.col("offset") - F.pmod("offset", F.lit(width)))
-    blocks = records.groupBy(*PARTITION, "_block").count()
-
-    in_partition = Window.partitionBy(*PARTITION)
-    progress = F.sum("count").over(in_partition.orderBy("_block")) / F.sum("count").over(in_partition)
-    ahead = F.sum("count").over(Window.orderBy("_progress", *PARTITION, "_block")) - F.col("count")
+    blocks = materialize(records.groupBy(*block).count())
+    blocks = with_running(blocks, PARTITION, ["_block"], sums={"done": "count"}, totals={"backlog": "count"})
+    blocks = materialize(blocks.select(*block, "count", (F.col("done") / F.col("backlog")).alias("progress")))
+    queue = with_running(blocks, [], ["progress", *block], sums={"queued": "count"})
     # A block belongs to the delivery in which it starts, so room is left for the last one to end.
-    delivery = F.call_function("div", ahead, F.lit(cap - width + 1))
-    plan = blocks.withColumn("_progress", progress).select(*PARTITION, "_block", delivery.alias(DELIVERY))
-    return lookup_join(records, materialize(plan), [*PARTITION, "_block"]).drop("_block")
-
-
-def capped(records: DataFrame, cap: int, inbox: Inbox, consumers: Sequence[Query], checkpoint: Folder) -> Query:
-    """A query that passes a stream of records on to the inbox's `consumers`, at most `cap` at a time."""
-
-    def pass_on(backlog: DataFrame, lot: int) -> None:
-        for _ in inbox.deliver(with_capped_delivery(backlog, cap), F.col(DELIVERY), lot):
-            run(*consumers)
-
-    return Query(records, EachBatch(pass_on), checkpoint)
+    delivery = F.call_function("div", F.col("queued") - F.col("count"), F.lit(cap - width + 1))
+    return lookup_join(records, materialize(queue.select(*block, delivery.alias(DELIVERY))), block).drop("_block")

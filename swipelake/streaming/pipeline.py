@@ -14,7 +14,7 @@ import logging
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +24,12 @@ from swipelake import schemas
 from swipelake.folders import Folder
 from swipelake.operators import messages
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat
-from swipelake.operators.windows import CARD_MINUTES, Tumbling, to_gold
+from swipelake.operators.windows import CARD_MINUTES, Windows, to_gold
 from swipelake.sinks.layer import Layer
+from swipelake.sinks.sizing import BatchSize, batch_size
 from swipelake.sources.files import no_rows
 from swipelake.sources.topics import Subscription, subscribe
-from swipelake.streaming.deliveries import Inbox, capped
+from swipelake.streaming.deliveries import Inbox, with_capped_delivery
 from swipelake.streaming.queries import CHECKPOINTS, EachBatch, Query, run
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ class PipelineSettings:
     preview: bool = False
     layers: tuple[str, ...] = LAYERS
     message_format: MessageFormat = PAYMENT_FORMAT
-    windows: Tumbling = CARD_MINUTES
+    windows: Windows = CARD_MINUTES
 
     def __post_init__(self):
         if not self.layers or not set(self.layers) <= set(LAYERS):
@@ -92,8 +93,8 @@ class Pipeline:
         if not (subscription.folder and subscription.max_records_per_batch):
             return self._queries_on(records)
         inbox = Inbox(self._checkpoints)
-        consumers = self._queries_on(inbox.stream())
-        return [capped(records, subscription.max_records_per_batch, inbox, consumers, self._checkpoints / "cap")]
+        with_delivery = partial(with_capped_delivery, cap=subscription.max_records_per_batch)
+        return [inbox.feeder(records, with_delivery, self._queries_on(inbox.stream()))]
 
     def batch_ids(self) -> dict[str, set[int]]:
         """The batches that each layer holds."""
@@ -143,13 +144,17 @@ class _RowLayers:
     layers: Mapping[str, Layer]
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        # One pass measures every layer's share, and fills the cache before the writers compete for it.
+        accepted = F.col("accepted")
+        shares = {"bronze": F.lit(True), "quarantine": ~accepted, "silver": accepted, "raw_csv": accepted}
+        message_bytes = F.octet_length("value")
+        sizes = rows.agg(*(batch_size(message_bytes, shares[name]).alias(name) for name in self.layers)).first()
+
         @inheritable_thread_target(rows.sparkSession)
         def write(name: str) -> None:
-            self.layers[name].write_batch(_FROM_PARSED[name](rows) if name in _FROM_PARSED else rows, batch_id)
+            shaped = _FROM_PARSED[name](rows) if name in _FROM_PARSED else rows
+            self.layers[name].write_batch(shaped, batch_id, BatchSize(*sizes[name]))
 
-        if len(self.layers) > 1:
-            # Fill the cache first. Otherwise the writers would each parse the batch on other executors.
-            rows.count()
         with ThreadPoolExecutor(len(self.layers)) as pool:
             list(pool.map(write, self.layers))
 

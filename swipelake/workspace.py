@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from swipelake.folders import Draft, Folder
 from swipelake.session import is_local, with_defaults
 
+log = logging.getLogger(__name__)
+
+# A row group is read by one task. Small ones let every core share a working copy that few tasks wrote.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The library's corner of the folder that all executors reach and that outlives each of them."""
@@ -25,7 +31,9 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def job_folder(spark: SparkSession, output: str | None) -> Folder:
     """Where a job writes: `output` if given, else a new folder in the shared space."""
-    return Folder(spark, output) if output else shared_folder(spark) / f"job-{uuid.uuid4().hex}"
+    folder = Folder(spark, output) if output else shared_folder(spark) / f"job-{uuid.uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = Draft(shared_folder(spark), prefix="step")
-    rows.write.parquet(table.path)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(table.path)
     table.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(table.path)
 
