@@ -82,6 +82,10 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     setting(show, "--output", "OUTPUT_PATH", "the folder of the layers", DEFAULT_OUTPUT)
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
+    expired = command("expired", _expired)
+    setting(expired, "--output", "OUTPUT_PATH", "the folder of the layers", DEFAULT_OUTPUT)
+    setting(expired, "--keep", "MAX_FILES_PER_SINK", "batches kept per layer, or 'all'", KEEP_BATCHES, type=_count)
+
     job = command("run", _run)
     job.add_argument("job", help="a name that `swipelake jobs` lists")
     job.add_argument("data", help="a folder of tables, or the output folder of the pipeline")
@@ -136,6 +140,14 @@ def _show(arguments: Namespace) -> None:
     layer.read(layer.batch_ids()[-1:]).show(arguments.rows, truncate=False)
 
 
+def _expired(arguments: Namespace) -> None:
+    """List the batches beyond retention that earlier runs left behind."""
+    pipeline = Pipeline(_session(arguments), PipelineSettings(arguments.output, keep_batches=arguments.keep))
+    for layer in pipeline.layers.values():
+        for batch in layer.expired():
+            print(batch)
+
+
 def _run(arguments: Namespace) -> None:
     """Run one job over a folder of tables."""
     job = find_job(arguments.job)

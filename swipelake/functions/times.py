@@ -1,5 +1,6 @@
 """Time arithmetic in UTC, on microseconds since the epoch, so the session's zone never matters."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
@@ -20,18 +21,31 @@ _UTC_ENDINGS = {
     _DATE + r"\z": "T00:00:00Z",
 }
 
+# The letters that stand for a zone or an offset in a datetime pattern.
+_ZONE_LETTERS = set("VzOXxZ")
 
-def event_time(text: Column | str) -> Column:
+
+def event_time(text: Column | str, patterns: Sequence[str] = ()) -> Column:
     """The instant that an ISO-8601 date or date and time spells; null for any other text.
 
     No zone means UTC, a bare date means its midnight, and fractions are cut to microseconds. A time
     without a date is null too, because it would mean something else on every day that it is replayed.
+
+    Args:
+        patterns: Spark datetime patterns for other spellings, such as "dd/MM/yyyy HH:mm", tried in order.
     """
     text = F.trim(text)
     zoned = F.when(text.rlike(_WITH_ZONE), text)
-    for pattern, ending in _UTC_ENDINGS.items():
-        zoned = zoned.when(text.rlike(pattern), F.concat(text, F.lit(ending)))
-    return zoned.try_cast("timestamp")
+    for spelling, ending in _UTC_ENDINGS.items():
+        zoned = zoned.when(text.rlike(spelling), F.concat(text, F.lit(ending)))
+    return F.coalesce(zoned.try_cast("timestamp"), *(_by_pattern(text, pattern) for pattern in patterns))
+
+
+def _by_pattern(text: Column, pattern: str) -> Column:
+    unquoted = "".join(pattern.split("'")[::2])
+    if _ZONE_LETTERS.isdisjoint(unquoted):
+        text, pattern = F.concat(text, F.lit(" Z")), pattern + " X"
+    return F.try_to_timestamp(text, F.lit(pattern))
 
 
 def micros(span: timedelta) -> int:

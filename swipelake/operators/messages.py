@@ -22,11 +22,13 @@ class MessageFormat:
         schema: the top-level members to read, by exact name.
         required: the fields that must not be null. Nothing else is checked, and empty text passes.
         stand_ins: for a field, the member of `schema` that is used where the field is null.
+        time_patterns: datetime patterns for the spellings of `event_ts` that are not ISO-8601.
     """
 
     schema: StructType = PAYMENT
     required: tuple[str, ...] = ("txn_id", "event_ts")
     stand_ins: Mapping[str, str] = field(default_factory=dict)
+    time_patterns: tuple[str, ...] = ()
 
     def __post_init__(self):
         unknown = self._needed() - set(self.schema.names)
@@ -39,14 +41,14 @@ class MessageFormat:
         return replace(self, schema=StructType([member for member in self.schema if member.name in wanted]))
 
     def _needed(self) -> set[str]:
-        return {*self.required, *self.stand_ins, *self.stand_ins.values()}
+        return {"event_ts", *self.required, *self.stand_ins, *self.stand_ins.values()}
 
 
 PAYMENT_FORMAT = MessageFormat()
 
 
 def parse(rows: DataFrame, message_format: MessageFormat = PAYMENT_FORMAT) -> DataFrame:
-    """Add the fields of the message in `value`, and the flag `accepted`, to records or bronze rows.
+    """Add the fields of the message in `value`, its `event_time` and the flag `accepted` to records or bronze rows.
 
     No message can fail the job: a mistyped number is null, and so is every field of a message that
     doesn't begin with a complete JSON object.
@@ -56,15 +58,15 @@ def parse(rows: DataFrame, message_format: MessageFormat = PAYMENT_FORMAT) -> Da
     parsed = rows.select("*", F.inline(F.array(message)))
     for name, stand_in in message_format.stand_ins.items():
         parsed = parsed.withColumn(name, F.coalesce(name, stand_in))
-    return parsed.withColumn("accepted", all_present(*message_format.required))
+    time = event_time("event_ts", message_format.time_patterns)
+    return parsed.withColumns({"event_time": time, "accepted": all_present(*message_format.required)})
 
 
 def accepted_payments(
     records: DataFrame, *fields: str, message_format: MessageFormat = PAYMENT_FORMAT
 ) -> DataFrame:
     """The accepted records or bronze rows, with the given payment fields and `event_time` added."""
-    accepted = parse(records, message_format.narrowed("event_ts", *fields)).where("accepted")
-    return accepted.withColumn("event_time", event_time("event_ts"))
+    return parse(records, message_format.narrowed(*fields)).where("accepted")
 
 
 def timed_payments(
@@ -94,8 +96,7 @@ def to_quarantine(parsed: DataFrame) -> DataFrame:
 
 def to_silver(parsed: DataFrame) -> DataFrame:
     """The accepted payments among parsed bronze rows, typed, with their message and event time."""
-    added = {"json_str": F.col("value"), "event_time": event_time("event_ts")}
-    return parsed.where("accepted").withColumns(added).select(*SILVER.names)
+    return parsed.where("accepted").withColumnRenamed("value", "json_str").select(*SILVER.names)
 
 
 def to_mirror(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat, timed_pa
 
 LATENESS = 5 * MINUTE
 
-_TWO_THOUSAND_YEARS = 730_485 * DAY
+# Exactly 2,000 years, which lifts every four-digit year past the epoch.
+_FAR_AHEAD = micros(730_485 * DAY)
 
 
 @dataclass(frozen=True)
@@ -62,35 +63,38 @@ def per_window(
     measures can use only these columns. That is an aggregation of its own rather than
     `dropDuplicates`, which on a stream would send every copy of a row to the same task.
     """
-    # A stream's first watermark is the epoch, so older rows would be late before anything has closed.
-    # They wait in the epoch's windows instead, grouped by how far their true windows lie before those.
-    placed = {
-        "_clock": F.greatest("event_time", F.timestamp_micros(F.lit(0))),
-        "_before_epoch": F.least(F.unix_micros(windows.start()), F.lit(0)),
-    }
-    rows = (
-        rows.where(all_present("event_time"))
-        .withColumns(placed)
-        .withWatermark("_clock", interval(windows.lateness))
-        .withColumn("_window", F.window("_clock", interval(windows.length), interval(windows.step)))
-    )
-    group = [*windows.keys, "_window", "_before_epoch"]
+    rows = rows.where(all_present("event_time")).withColumn("_ahead", _micros_ahead(windows))
+    rows = with_clock(rows, "_clock", windows.lateness, F.col("_ahead"))
+    rows = rows.withColumn("_window", F.window("_clock", interval(windows.length), interval(windows.step)))
+    group = [*windows.keys, "_window", "_ahead"]
     if distinct_on:
         rows = rows.groupBy(*group, *distinct_on).agg(F.count("*").alias("_copies"))
     totals = rows.groupBy(*group).agg(*measures)
     bounds = (
-        F.timestamp_micros(F.unix_micros(f"_window.{bound}") + F.col("_before_epoch")).alias(f"window_{bound}")
+        F.timestamp_micros(F.unix_micros(f"_window.{bound}") - F.col("_ahead")).alias(f"window_{bound}")
         for bound in ("start", "end")
     )
     return totals.select(*windows.keys, *bounds, *totals.columns[len(group) :])
 
 
-def with_clock(rows: DataFrame, name: str, lateness: timedelta) -> DataFrame:
-    """Add a watermarked clock for sessions and joins, to which only the time between rows matters.
+def with_clock(rows: DataFrame, name: str, lateness: timedelta, micros_ahead: Column | int = _FAR_AHEAD) -> DataFrame:
+    """Add the column that drives the watermark: `event_time`, set ahead.
+
+    A stream's first watermark is the epoch, so on a true clock older rows would be late from the start.
+    """
+    clock = F.timestamp_micros(F.unix_micros("event_time") + micros_ahead)
+    return rows.withColumn(name, clock).withWatermark(name, interval(lateness))
+
+
+def _micros_ahead(windows: Windows) -> Column:
+    """How far a row's clock is set ahead, in whole steps.
 
-    It shows `event_time` 2,000 years on, so that rows from before the epoch are not late from the start.
+    Rows that share overlapping windows must all move alike. Otherwise only those before the epoch move,
+    into its first window, and so the watermark that Spark reports stays true.
     """
-    return rows.withColumn(name, shifted("event_time", _TWO_THOUSAND_YEARS)).withWatermark(name, interval(lateness))
+    if windows.step < windows.length:
+        return F.lit(_FAR_AHEAD - _FAR_AHEAD % micros(windows.step))
+    return F.greatest(-F.unix_micros(windows.start()), F.lit(0))
 
 
 def amount_measures() -> list[Column]:

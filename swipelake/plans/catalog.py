@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from swipelake.plans.ingest import drills, layers, parsing, positions, publishing
 from swipelake.plans.maintenance import files, merges, replay
 from swipelake.plans.models import anomalies, declines, forecast, segments
-from swipelake.plans.monitoring import lateness, offsets, partitions
-from swipelake.plans.quality import messages, values
+from swipelake.plans.monitoring import audits, lateness, offsets, partitions
+from swipelake.plans.quality import corrections, messages, values
 from swipelake.plans.realtime import activity, alerts, gold, retries
 from swipelake.plans.reports import estimates, spend, totals
 from swipelake.plans.risk import hotspots, networks, rules
@@ -31,6 +31,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         positions.stream_resume_after_loss,
         positions.stream_ingest_cap,
         publishing.keyed_publish,
+        publishing.stream_outbox_publish,
         publishing.publish_to_gold,
         drills.medallion_restart,
         drills.sink_batch_retry,
@@ -50,18 +51,23 @@ JOBS: dict[str, tuple[Job, ...]] = {
     "monitoring": (
         offsets.bronze_offset_audit,
         offsets.bronze_offset_gaps,
+        partitions.record_key_audit,
         partitions.partition_key_skew,
         partitions.partition_stalls,
         lateness.layer_reconciliation,
         lateness.watermark_delay_sweep,
         lateness.ingest_lag_profile,
+        audits.gold_completeness_audit,
+        audits.csv_mirror_audit,
     ),
     "quality": (
         messages.quarantine_reasons,
         messages.payload_schema_drift,
+        messages.event_time_formats,
         messages.repeated_txn_report,
         values.silver_column_profile,
         values.silver_value_checks,
+        corrections.payment_corrections,
     ),
     "realtime": (
         gold.gold_late_data,

@@ -27,6 +27,14 @@ def catch_up_pipeline(root: Folder, topic: Folder | str, *layers: str, **subscri
     return Pipeline(root.spark, settings)
 
 
+def replay_pipeline(root: Folder, data_dir: str, *layers: str) -> Pipeline:
+    """Fill the layers from the stored topic, one hour of arrival at a time, and return their pipeline."""
+    inbox = Inbox(root)
+    pipeline = catch_up_pipeline(root, inbox.topic, *layers)
+    inbox.replay_hourly(stream_table(root.spark, data_dir, "topic_records"), *pipeline.queries())
+    return pipeline
+
+
 def _ingest(spark: SparkSession, data_dir: str, output: str | None, layer: str) -> DataFrame:
     pipeline = catch_up_pipeline(job_folder(spark, output), table_folder(spark, data_dir, "topic_records"), layer)
     pipeline.run()

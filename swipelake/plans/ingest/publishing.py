@@ -2,35 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.folders import Folder
-from swipelake.operators.messages import to_bronze
+from swipelake.operators.messages import parse, to_bronze
 from swipelake.plans.ingest.layers import catch_up_pipeline
+from swipelake.schemas import PAYMENT
 from swipelake.sinks.topics import PARTITIONS, Publisher
-from swipelake.sources.tables import read_table
-from swipelake.sources.topics import read_records
+from swipelake.sources.tables import read_table, stream_table
+from swipelake.sources.topics import read_broker, read_records
+from swipelake.streaming.queries import CHECKPOINTS, Query, run
 from swipelake.workspace import job_folder
 
 
-def _publish(data_dir: str, root: Folder, partitions: int = PARTITIONS) -> Folder:
-    topic = root / "topic"
-    Publisher(folder=topic.path, partitions=partitions).send(read_table(root.spark, data_dir, "outgoing_payments"))
-    return topic
-
-
 def keyed_publish(
-    spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = PARTITIONS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    partitions: int = PARTITIONS,
+    servers: str | None = None,
 ) -> DataFrame:
-    """Publish every outgoing payment to a topic folder as a JSON message keyed by card.
+    """Publish every outgoing payment as a JSON message keyed by card, and return the topic as read back.
+
+    The topic is on the broker at `servers` or, without one, in a folder with that many `partitions`.
+    """
+    payments = read_table(spark, data_dir, "outgoing_payments")
+    if servers:
+        Publisher(servers=servers).send(payments)
+        records = read_broker(spark, servers)
+    else:
+        topic = job_folder(spark, output) / "topic"
+        Publisher(topic.path, partitions=partitions).send(payments)
+        records = read_records(topic)
+    return to_bronze(records).select("topic", "partition", "key", "value")
 
-    Returns the records as read back. `swipelake publish --servers` sends them to a broker instead.
+
+def stream_outbox_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish only the outgoing payments that were added since the last run, so that none goes out twice.
+
+    Returns the key and the payment of every message on the topic, as a subscriber reads them.
     """
-    topic = _publish(data_dir, job_folder(spark, output), partitions)
-    return to_bronze(read_records(topic)).select("topic", "partition", "key", "value")
+    root = job_folder(spark, output)
+    topic = root / "topic"
+    payments = stream_table(spark, data_dir, "outgoing_payments")
+    run(Query(payments, Publisher(topic.path).sink(spark), root / CHECKPOINTS / "outbox", cache=False))
+    return parse(to_bronze(read_records(topic))).select("key", *PAYMENT.names)
 
 
 def publish_to_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the flow end to end: publish the outgoing payments, stream them back in and write gold."""
     root = job_folder(spark, output)
-    pipeline = catch_up_pipeline(root, _publish(data_dir, root), "quarantine", "gold")
+    topic = root / "topic"
+    Publisher(topic.path).send(read_table(spark, data_dir, "outgoing_payments"))
+    pipeline = catch_up_pipeline(root, topic, "quarantine", "gold")
     pipeline.run()
     return pipeline.layers["gold"].read()

@@ -7,17 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.frequencies import frequency, rows_where
-from swipelake.functions.times import (
-    HOUR,
-    MINUTE,
-    SECOND,
-    event_time,
-    micros,
-    micros_between,
-    period_number,
-    period_start,
-    shifted,
-)
+from swipelake.functions.times import HOUR, MINUTE, SECOND, micros, micros_between, period_number, period_start, shifted
 from swipelake.operators.joins import lookup_join
 from swipelake.operators.messages import PAYMENT_FORMAT, parse, timed_payments
 from swipelake.operators.ordered import distribution, percentile
@@ -30,7 +20,7 @@ from swipelake.workspace import materialize
 def reconcile(records: DataFrame, windows: Windows = CARD_MINUTES) -> DataFrame:
     """Per minute of arrival: where the records end up if all of them are processed in one batch."""
     accepted = F.col("accepted")
-    parsed = parse(records, PAYMENT_FORMAT.narrowed()).withColumn("event_time", F.when(accepted, event_time("event_ts")))
+    parsed = parse(records, PAYMENT_FORMAT.narrowed()).withColumn("event_time", F.when(accepted, F.col("event_time")))
     groups = parsed.groupBy(
         period_start("timestamp", MINUTE).alias("minute_start"), accepted, windows.end().alias("window_end")
     )

@@ -1,4 +1,4 @@
-"""How evenly, and how steadily, the partitions of a topic are loaded."""
+"""How records are keyed, and how evenly and steadily that loads the partitions of a topic."""
 
 from datetime import timedelta
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.frequencies import frequency, rows_where, top_frequency, top_value
+from swipelake.functions.payments import all_present
 from swipelake.functions.times import MINUTE, SECOND, period_number, seconds_between, shifted
 from swipelake.operators.joins import lookup_join
+from swipelake.operators.messages import accepted_payments
 from swipelake.schemas import PARTITION, POSITION
 from swipelake.sources.tables import read_table
 from swipelake.workspace import materialize
@@ -52,6 +54,24 @@ def find_stalls(records: DataFrame, silence: timedelta = 2 * MINUTE, catch_up: t
     )
 
 
+def audit_keys(records: DataFrame) -> DataFrame:
+    """The cards that have payments under a missing or wrong key, or in more than one partition of a topic."""
+    payments = accepted_payments(records, "card_id").where(all_present("card_id"))
+    per_partition = payments.groupBy(*PARTITION, "card_id").agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("key").isNull()).alias("unkeyed_records"),
+        F.count_if(F.col("key") != F.col("card_id").cast("binary")).alias("miskeyed_records"),
+    )
+    counts = (F.sum(name).alias(name) for name in ("records", "unkeyed_records", "miskeyed_records"))
+    cards = per_partition.groupBy("topic", "card_id").agg(*counts, F.count("*").alias("partitions"))
+    return cards.where((F.col("partitions") > 1) | (F.col("unkeyed_records") + F.col("miskeyed_records") > 0))
+
+
+def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cards whose payments the topic doesn't keep in order, because their keys or partitions differ."""
+    return audit_keys(read_table(spark, data_dir, "topic_records"))
+
+
 def partition_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly keying by card loads the partitions, and which key is to blame."""
     return key_skew(read_table(spark, data_dir, "topic_records"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.json import kind_codes, kind_name, marked_members, members
 from swipelake.functions.times import utc_date
-from swipelake.operators.messages import PAYMENT_FORMAT, parse
+from swipelake.operators.messages import PAYMENT_FORMAT, accepted_payments, parse
 from swipelake.schemas import PAYMENT
 from swipelake.sources.tables import read_table
 
@@ -71,6 +71,13 @@ def field_usage(records: DataFrame) -> DataFrame:
     )
 
 
+def time_spellings(records: DataFrame) -> DataFrame:
+    """Per `spelling` of an accepted `event_ts`, with 9 for every digit: its messages, and how many are unreadable."""
+    spelling = F.translate("event_ts", "012345678", "9" * 9).alias("spelling")
+    unreadable = F.count_if(F.col("event_time").isNull()).alias("unreadable")
+    return accepted_payments(records).groupBy(spelling).agg(*_sightings("timestamp", "messages"), unreadable)
+
+
 def repeated_payments(records: DataFrame) -> DataFrame:
     """Each `txn_id` that was accepted more than once: a 'retry' if all its fields agree, else a 'conflict'."""
     accepted = parse(records).where("accepted")
@@ -90,6 +97,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_usage(read_table(spark, data_dir, "topic_records"))
 
 
+def event_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ways in which senders spell times, and which of them keep payments out of gold."""
+    return time_spellings(read_table(spark, data_dir, "topic_records"))
+
+
 def repeated_txn_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments that were delivered more than once, and tell plain retries from conflicting versions."""
     return repeated_payments(read_table(spark, data_dir, "topic_records"))

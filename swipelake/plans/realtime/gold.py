@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.times import shifted
 from swipelake.operators.messages import timed_payments
 from swipelake.operators.windows import CARD_MINUTES, LATENESS, Windows, amount_measures, per_window, to_gold
-from swipelake.plans.ingest.layers import catch_up_pipeline
+from swipelake.plans.ingest.layers import replay_pipeline
 from swipelake.schemas import SILVER
 from swipelake.sinks.layer import Layer
 from swipelake.sinks.tables import UpsertTable
@@ -25,11 +25,7 @@ def gold_late_data(spark: SparkSession, data_dir: str, output: str | None = None
 
     A closed minute never changes. The rows that it missed are still in silver.
     """
-    root = job_folder(spark, output)
-    inbox = Inbox(root)
-    pipeline = catch_up_pipeline(root, inbox.topic, "silver", "gold")
-    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), *pipeline.queries())
-    return pipeline.layers["gold"].read()
+    return replay_pipeline(job_folder(spark, output), data_dir, "silver", "gold").layers["gold"].read()
 
 
 def gold_by_currency_status(

@@ -1,5 +1,6 @@
 """A layer: a folder that gains one subfolder `batch_id=N` of few, compact files per batch."""
 
+import logging
 import math
 from collections.abc import Iterable
 
@@ -13,6 +14,8 @@ from swipelake.sinks.numbered import NumberedFolders
 from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, batch_size, row_bytes
 from swipelake.sources.files import FORMAT_OPTIONS, read_files, stream_files
 
+log = logging.getLogger(__name__)
+
 BATCH_ID = "batch_id"
 
 
@@ -63,6 +66,7 @@ class Layer:
         files = size.files(self._file_bytes)
         writer = self._writer(rows.coalesce(files)).option("maxRecordsPerFile", 2 * math.ceil(size.rows / files))
         self._batches.write(batch_id, writer.save)
+        log.info("published %d rows as %s", size.rows, self._batches[batch_id])
         self.prune()
 
     def append(self, rows: DataFrame) -> None:

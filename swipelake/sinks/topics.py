@@ -11,7 +11,7 @@ from swipelake.folders import Folder
 from swipelake.operators.messages import to_messages
 from swipelake.schemas import RECORD
 from swipelake.sinks.numbered import NumberedFolders
-from swipelake.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, read_records
+from swipelake.sources.topics import BROKER_FORMAT, DEFAULT_SERVERS, DEFAULT_TOPIC, read_records
 
 PARTITIONS = 3
 
@@ -48,7 +48,7 @@ class Publisher:
         if self.folder:
             self._append(messages, self.segments(payments.sparkSession), segment)
         else:
-            messages.write.format("kafka").options(**self.broker_options()).mode("append").save()
+            messages.write.save(format=BROKER_FORMAT, mode="append", **self.broker_options())
 
     def sink(self, spark: SparkSession) -> TopicSink:
         """A sink that publishes each batch of a stream of payments."""

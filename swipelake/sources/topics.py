@@ -14,6 +14,7 @@ from swipelake.sources.files import read_files, stream_files
 
 log = logging.getLogger(__name__)
 
+BROKER_FORMAT = "kafka"
 DEFAULT_SERVERS = "kafka:9092"
 DEFAULT_TOPIC = "transactions"
 EARLIEST, LATEST = "earliest", "latest"
@@ -80,7 +81,7 @@ def subscribe(spark: SparkSession, subscription: Subscription, checkpoints: Fold
     """
     if subscription.folder:
         return _subscribe_to_folder(Folder(spark, subscription.folder), subscription, checkpoints)
-    return spark.readStream.format("kafka").options(**broker_options(subscription)).load().select(*RECORD.names)
+    return spark.readStream.load(format=BROKER_FORMAT, **broker_options(subscription)).select(*RECORD.names)
 
 
 def broker_options(subscription: Subscription) -> dict[str, str]:
@@ -97,6 +98,12 @@ def broker_options(subscription: Subscription) -> dict[str, str]:
     return options
 
 
+def read_broker(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The records that a broker's topic holds now."""
+    options = broker_options(Subscription(servers=servers, topic=topic, start=EARLIEST))
+    return spark.read.load(format=BROKER_FORMAT, **options).select(*RECORD.names)
+
+
 def read_records(topic: Folder) -> DataFrame:
     """The records that a topic folder holds now."""
     return read_files(topic.spark, [topic.path] if topic.exists() else [], RECORD, recursiveFileLookup="true")

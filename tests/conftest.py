@@ -5,6 +5,9 @@ import pytest
 
 from swipelake.folders import Folder
 from swipelake.session import build_session
+from swipelake.sources.tables import TABLES
+from tests.awkward import write_awkward_tables
+from tests.samples import AS_IF_LARGE, Topic, configured, store
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +35,44 @@ def data_root() -> Path:
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, tmp_path)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    data_dir = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        store(data_dir, name, [])
+    return str(data_dir)
+
+
+@pytest.fixture
+def topic(tmp_path) -> Topic:
+    return Topic(tmp_path / "data")
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    with configured(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+def at_any_size(spark, request):
+    """Runs a test on the paths for small data, and again on those for large data."""
+    with configured(spark, request.param):
+        yield
