@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.payments import all_present
-from swipelake.functions.times import DAY, MINUTE, interval, period_start, shifted
+from swipelake.functions.times import DAY, MINUTE, interval, micros, period_start, shifted
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat, timed_payments
 
 LATENESS = 5 * MINUTE
