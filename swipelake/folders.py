@@ -10,10 +10,34 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
+from urllib.parse import urlsplit
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+class _FileSystem:
+    """Hadoop's handle on one file system. Every call into the JVM is a round trip, so classes are looked up once."""
+
+    def __init__(self, context: SparkContext, root: str):
+        jvm = context._jvm
+        self.location = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self.api = self.location(root).getFileSystem(context._jsc.hadoopConfiguration())
+        self._locations = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+
+    def entries(self, path: str) -> list[str]:
+        """The paths inside a folder, fetched as one text rather than one by one."""
+        text = self._as_sequence(self._locations(self.api.listStatus(self.location(path)))).mkString("\0")
+        return text.split("\0") if text else []
+
+
+@lru_cache
+def _file_system(context: SparkContext, scheme: str, authority: str) -> _FileSystem:
+    return _FileSystem(context, f"{scheme}://{authority}/" if scheme else "/")
+
+
 class Folder:
     """A path, and the file system that its scheme names."""
 
@@ -41,11 +65,9 @@ class Folder:
         return file_system.getContentSummary(location).getLength()
 
     def names(self) -> list[str]:
-        """The names of the subfolders; none if the folder is missing."""
-        file_system, location = self._resolve()
-        if not file_system.exists(location):
-            return []
-        return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]
+        """The names of the files and subfolders; none if the folder is missing."""
+        entries = self._file_system().entries(self.path) if self.exists() else []
+        return [entry.rpartition("/")[2] for entry in entries]
 
     def numbers(self, label: str) -> list[int]:
         """The N of every subfolder named `label=N`, in rising order."""
@@ -76,9 +98,12 @@ class Folder:
             draft.remove()
             raise
 
+    def _file_system(self) -> _FileSystem:
+        return _file_system(self.spark.sparkContext, *urlsplit(self.path)[:2])
+
     def _resolve(self):
-        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        file_system = self._file_system()
+        return file_system.api, file_system.location(self.path)
 
 
 class Draft(Folder):

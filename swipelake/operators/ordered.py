@@ -5,8 +5,8 @@ choice of rows serves as cuts instead. They split a key into slices in proportio
 its rows bunch up in time, and windows run per slice. Most keys get no cut at all. What crosses a cut
 is handed on, so the choice of cuts affects the balance of the work but never the result.
 
-The input is read several times: pass a stored table, such as the result of `materialize`. Without
-keys, all of its rows form one sequence.
+A large input is read several times, so pass it through `materialize_if_large`. Without keys, all of
+its rows form one sequence.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from swipelake.functions.frequencies import frequency
 from swipelake.operators.joins import join_on
 from swipelake.session import rows_per_task, shuffle_width
-from swipelake.workspace import materialize
+from swipelake.sizes import fits_one_task
+from swipelake.workspace import materialize, materialize_if_large
 
 _SLICES_PER_TASK = 12
 
@@ -44,7 +45,7 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     A cut ends its slice. Keys with the same hash share their cuts, which does no harm.
     """
     spark = rows.sparkSession
-    count = rows.count()
+    count = 0 if fits_one_task(rows) else rows.count()
     rows = rows.withColumn("_key_hash", F.xxhash64(F.lit(0), *keys))
     if count <= rows_per_task(spark):
         return rows.withColumn("_slice", F.lit(0))
@@ -147,7 +148,7 @@ def with_running(
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per key and distinct value: its `frequency`, `rows_up_to` it and the key's `group_rows`."""
-    frequencies = materialize(rows.groupBy(*keys, value).agg(frequency()))
+    frequencies = materialize_if_large(rows.groupBy(*keys, value).agg(frequency()))
     return with_running(
         frequencies, keys, [value], sums={"rows_up_to": "frequency"}, totals={"group_rows": "frequency"}
     )

@@ -4,12 +4,14 @@ These are aggregations, so every task reduces its own rows before the shuffle: a
 of all rows share costs one shuffled row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.schemas import POSITION
+from swipelake.sizes import fits_broadcast, fits_one_task
+from swipelake.workspace import materialize
 
 # Of two versions of a payment the later record wins, and of simultaneous ones the greater text.
 PAYMENT_PRECEDENCE = ("kafka_ts", "json_str")
@@ -22,12 +24,31 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
+def reduce_repeats(rows: DataFrame, keys: Sequence[str], one_per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as `one_per_key(rows)`, but rows that are alone with their key skip the shuffle. For stored tables.
+
+    Nearly all keys come once, and rows carry their message text. So a first pass shuffles only eight
+    bytes of hash per row, to list the keys that repeat. If that list is too long to broadcast, all
+    rows are shuffled after all. Keys that merely share a hash are told apart by `one_per_key`.
+    """
+    if fits_one_task(rows):
+        return one_per_key(rows)
+    key_hash = F.xxhash64(*keys)
+    repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where(F.col("count") > 1).select("_hash"))
+    if not fits_broadcast(repeated):
+        return one_per_key(rows)
+    is_listed = key_hash == F.col("_hash")
+    alone, repeats = (rows.join(F.broadcast(repeated), is_listed, how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(one_per_key(repeats))
+
+
 def current_payments(silver: DataFrame, *columns: str) -> DataFrame:
     """`txn_id` and the given columns of each payment's current version."""
-    needed = dict.fromkeys(("txn_id", *PAYMENT_PRECEDENCE, *columns))
-    return greatest_per_key(silver.select(*needed), ["txn_id"], PAYMENT_PRECEDENCE).select("txn_id", *columns)
+    versions = silver.select(*dict.fromkeys(("txn_id", *PAYMENT_PRECEDENCE, *columns)))
+    current = reduce_repeats(versions, ["txn_id"], lambda rows: greatest_per_key(rows, ["txn_id"], PAYMENT_PRECEDENCE))
+    return current.select("txn_id", *columns)
 
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
     """One row per position in the log. Equal messages at different offsets all stay."""
-    return bronze.dropDuplicates(list(POSITION))
+    return reduce_repeats(bronze, POSITION, lambda rows: rows.dropDuplicates(list(POSITION)))

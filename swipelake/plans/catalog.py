@@ -11,7 +11,7 @@ from swipelake.plans.monitoring import audits, lateness, offsets, partitions
 from swipelake.plans.quality import corrections, messages, values
 from swipelake.plans.realtime import activity, alerts, gold, retries
 from swipelake.plans.reports import estimates, spend, totals
-from swipelake.plans.risk import hotspots, networks, rules
+from swipelake.plans.risk import hotspots, networks, rules, velocity
 
 Job = Callable[..., DataFrame]
 
@@ -95,7 +95,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         estimates.approx_heavy_hitters,
     ),
     "risk": (
-        rules.card_velocity,
+        velocity.card_velocity,
         rules.impossible_travel,
         rules.decline_streaks,
         rules.double_charges,

@@ -42,7 +42,7 @@ def stream_outbox_publish(spark: SparkSession, data_dir: str, output: str | None
     root = job_folder(spark, output)
     topic = root / "topic"
     payments = stream_table(spark, data_dir, "outgoing_payments")
-    run(Query(payments, Publisher(topic.path).sink(spark), root / CHECKPOINTS / "outbox", cache=False))
+    run(Query(payments, Publisher(topic.path).sink(spark), root / CHECKPOINTS / "outbox"))
     return parse(to_bronze(read_records(topic))).select("key", *PAYMENT.names)
 
 

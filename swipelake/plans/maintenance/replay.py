@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from swipelake.folders import Folder
-from swipelake.operators.messages import MessageFormat, parse, timed_payments, to_quarantine, to_silver
+from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat, parse, timed_payments, to_quarantine, to_silver
 from swipelake.operators.versions import distinct_records
 from swipelake.operators.windows import CARD_MINUTES, amount_measures, per_window
 from swipelake.schemas import PAYMENT, POSITION, extended
 from swipelake.sinks.tables import save_table
 from swipelake.sources.tables import read_table
-from swipelake.workspace import cached, job_folder
+from swipelake.workspace import job_folder
 
 # The format after some senders renamed the two required fields.
 RENAMED_FIELDS_FORMAT = MessageFormat(
@@ -24,17 +24,19 @@ _NEW_MEMBERS = "channel string, device struct<id: string, trusted: boolean>"
 _NEW_COLUMNS = {"channel": "channel", "device_id": "device.id", "device_trusted": "device.trusted"}
 
 
-def _save_silver_and_quarantine(parsed: DataFrame, root: Folder) -> DataFrame:
-    """Replace both tables from one parse, and return silver as read back."""
-    with cached(parsed):
-        save_table(to_quarantine(parsed), root / "quarantine")
-        return save_table(to_silver(parsed), root / "silver")
+def rebuild_layers(messages: DataFrame, root: Folder, message_format: MessageFormat = PAYMENT_FORMAT) -> DataFrame:
+    """Replace silver and quarantine under `root` from rows of `value` and `kafka_ts`, and return silver.
+
+    Each table reads the messages for itself. That costs no more than caching them would, and needs no space.
+    """
+    save_table(to_quarantine(parse(messages, message_format.narrowed())), root / "quarantine")
+    return save_table(to_silver(parse(messages, message_format)), root / "silver")
 
 
 def bronze_replay_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild silver and quarantine from the bronze archive. A record that was stored twice counts once."""
     bronze = distinct_records(read_table(spark, data_dir, "bronze_archive").drop("key"))
-    return _save_silver_and_quarantine(parse(bronze.select("value", "kafka_ts")), job_folder(spark, output))
+    return rebuild_layers(bronze, job_folder(spark, output))
 
 
 def bronze_replay_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +59,7 @@ def quarantine_recovery(
     """
     quarantine = read_table(spark, data_dir, "quarantine_archive")
     messages = quarantine.select(F.col("bad_json").alias("value"), F.col("bad_ingest_ts").alias("kafka_ts"))
-    return _save_silver_and_quarantine(parse(messages, message_format), job_folder(spark, output))
+    return rebuild_layers(messages, job_folder(spark, output), message_format)
 
 
 def with_new_fields(silver: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from swipelake.operators.ordered import with_previous
 from swipelake.operators.windows import CARD_MINUTES, Windows, amount_measures, per_window
 from swipelake.plans.ingest.layers import replay_pipeline
 from swipelake.sources.tables import read_table
-from swipelake.workspace import job_folder, materialize
+from swipelake.workspace import job_folder, materialize_if_large
 
 # Archived mirror files are named raw_DATE_TIME_BATCH.csv.
 _BATCH_IN_NAME = r"_(\d+)\.csv\z"
@@ -41,7 +41,7 @@ def audit_mirror(files: DataFrame) -> DataFrame:
         F.max(F.struct("modified_at", "file_name"))["file_name"].alias("newest_file"),
     )
     missing = F.coalesce(F.col("batch_id") - F.col("previous.batch_id") - 1, F.lit(0))
-    audited = with_previous(materialize(batches), [], ["batch_id"]).withColumn("missing_before", missing)
+    audited = with_previous(materialize_if_large(batches), [], ["batch_id"]).withColumn("missing_before", missing)
     is_suspect = (F.col("files") > 1) | (F.col("missing_before") > 0) | F.col("batch_id").isNull()
     return audited.where(is_suspect).drop("previous")
 

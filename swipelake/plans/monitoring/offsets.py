@@ -11,7 +11,7 @@ from swipelake.operators.joins import lookup_join
 from swipelake.operators.ordered import with_previous
 from swipelake.schemas import PARTITION, POSITION
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize
+from swipelake.workspace import materialize_if_large
 
 _WORD = 64
 
@@ -56,8 +56,9 @@ def audit_offsets(bronze: DataFrame) -> DataFrame:
 
 def find_gaps(bronze: DataFrame) -> DataFrame:
     """Each run of missing offsets inside a partition's range, with the record times on either side."""
-    words = with_previous(materialize(_offset_words(bronze)), PARTITION, ["base"], "bits")
-    unbroken = (F.col("bits") == -1) & (F.col("previous.bits") == -1) & (F.col("previous.base") + _WORD == F.col("base"))
+    words = with_previous(materialize_if_large(_offset_words(bronze)), PARTITION, ["base"], "bits")
+    adjoins = F.col("previous.base") + _WORD == F.col("base")
+    unbroken = adjoins & (F.col("bits") == -1) & (F.col("previous.bits") == -1)
     last_before = F.array_max(_stored_offsets("previous.base", "previous.bits"))
     neighbours = (
         words.where(~unbroken.eqNullSafe(True))
@@ -66,7 +67,7 @@ def find_gaps(bronze: DataFrame) -> DataFrame:
         .select(*PARTITION, F.get("stored", F.col("index") - 1).alias("below"), "above")
     )
     gaps = neighbours.where(F.col("above") - F.col("below") > 1)
-    borders = materialize(gaps.withColumn("offset", F.explode(F.array("below", "above"))))
+    borders = materialize_if_large(gaps.withColumn("offset", F.explode(F.array("below", "above"))))
 
     def time_at(border: str) -> Column:
         return F.min(F.when(F.col("offset") == F.col(border), F.col("kafka_ts")))

@@ -12,7 +12,7 @@ from swipelake.operators.joins import lookup_join
 from swipelake.operators.messages import accepted_payments
 from swipelake.schemas import PARTITION, POSITION
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize
+from swipelake.workspace import materialize_if_large
 
 
 def key_skew(records: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def find_stalls(records: DataFrame, silence: timedelta = 2 * MINUTE, catch_up: t
 
     # A catch-up overlaps two periods of its own length, which turns the range join into one on equality.
     first = period_number("stall_end", catch_up)
-    bursts = materialize(stalls.withColumn("period", F.explode(F.array(first, first + 1))))
+    bursts = materialize_if_large(stalls.withColumn("period", F.explode(F.array(first, first + 1))))
     arrivals = records.select(*POSITION, "timestamp", period_number("timestamp", catch_up).alias("period"))
     return (
         lookup_join(arrivals, bursts, [*PARTITION, "period"])

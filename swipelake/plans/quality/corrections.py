@@ -7,7 +7,7 @@ from swipelake.operators.joins import lookup_join
 from swipelake.operators.ordered import with_previous
 from swipelake.operators.versions import PAYMENT_PRECEDENCE
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize
+from swipelake.workspace import materialize, materialize_if_large
 
 _TRACKED = ("status", "amount")
 
@@ -16,7 +16,7 @@ def find_corrections(silver: DataFrame) -> DataFrame:
     """Each version of a payment whose status or amount differs from the version before it."""
     # Few payments ever change. Finding those first keeps the others' message text out of the sort.
     states = silver.select("txn_id", *_TRACKED).distinct().groupBy("txn_id").count()
-    changed = materialize(states.where(F.col("count") > 1).select("txn_id"))
+    changed = materialize_if_large(states.where(F.col("count") > 1).select("txn_id"))
     versions = lookup_join(silver.select("txn_id", *PAYMENT_PRECEDENCE, *_TRACKED), changed, ["txn_id"])
     steps = with_previous(materialize(versions.distinct()), ["txn_id"], PAYMENT_PRECEDENCE, *_TRACKED)
     before = F.struct(*(f"previous.{name}" for name in _TRACKED))

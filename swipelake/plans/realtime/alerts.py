@@ -42,13 +42,14 @@ def new_country_alerts(records: DataFrame, history: DataFrame) -> DataFrame:
     reach = materialize(known.groupBy("card_id").agg(F.count("*").alias("known_countries")))
 
     # In a stream the current time is that of the batch, and a retried batch gets the same one again.
-    # A pair's state remembers its first batch by that time, and only that batch raises the alert.
+    # A pair is new for as long as its state has seen a single such time, so only its first batch alerts.
+    is_new = F.min("batch_time") == F.max("batch_time")
     payments = accepted_payments(records, *pair).where(all_present(*pair))
     first_uses = (
         payments.withColumn("batch_time", F.current_timestamp())
         .groupBy(*pair)
-        .agg(F.min(F.struct("timestamp", "txn_id")).alias("first"), F.min("batch_time").alias("first_batch_time"))
-        .where(F.col("first_batch_time") == F.current_timestamp())
+        .agg(F.min(F.struct("timestamp", "txn_id")).alias("first"), is_new.alias("is_new"))
+        .where("is_new")
         .select(*pair, "first.txn_id", F.col("first.timestamp").alias("kafka_ts"))
     )
     return first_uses.join(known, pair, "left_anti").join(reach, "card_id", "left").fillna({"known_countries": 0})

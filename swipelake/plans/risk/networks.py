@@ -27,7 +27,11 @@ def group_cards(silver: DataFrame) -> DataFrame:
         .groupBy("card_id")
         .agg(F.sum("users").alias("users"))
     )
-    totals = (F.min("card_id").alias("group_id"), F.count("*").alias("group_cards"), F.sum("users").alias("group_users"))
+    totals = (
+        F.min("card_id").alias("group_id"),
+        F.count("*").alias("group_cards"),
+        F.sum("users").alias("group_users"),
+    )
     return with_component_totals(cards, "card_id", edges, *totals).drop("users")
 
 

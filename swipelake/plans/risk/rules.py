@@ -4,79 +4,32 @@ All of them order a card's payments through `swipelake.operators.ordered`, so a
 third of the traffic is spread over the cluster like the rest.
 """
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.geo import distance_km, is_located
 from swipelake.functions.payments import all_present, is_approved, is_charge, is_declined
-from swipelake.functions.times import DAY, HOUR, MINUTE, seconds_between, shifted
+from swipelake.functions.times import HOUR, MINUTE, seconds_between, shifted
 from swipelake.operators.joins import lookup_join
 from swipelake.operators.ordered import distribution, percentile, with_previous, with_running
 from swipelake.operators.versions import current_payments
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize
+from swipelake.workspace import materialize_if_large
 
 _CARD = ["card_id"]
 _IN_TIME = ["event_time", "txn_id"]
 
-VELOCITY_SPANS: Mapping[str, timedelta] = {"5m": 5 * MINUTE, "1h": HOUR, "24h": DAY}
-
 
 def _card_payments(silver: DataFrame, *columns: str) -> DataFrame:
     """The current payments that have a card and a time."""
     return current_payments(silver, "card_id", "event_time", *columns).where(all_present("card_id", "event_time"))
 
 
-def velocities(silver: DataFrame) -> DataFrame:
-    """For each payment: its card's payments in the 5 minutes, hour and day up to and including its instant.
-
-    A sliding frame would count a busy card's whole day again for each of its payments. Instead every
-    payment puts markers on its card's timeline, at its instant and at the start of each span. A span's
-    count is then the difference between the running counts at two markers.
-    """
-    payments = materialize(_card_payments(silver, "status"))
-    # At one instant all payments come before all markers, so simultaneous payments count each other.
-    payment, now = 0, 1
-    starts = {name: role for role, name in enumerate(VELOCITY_SPANS, start=2)}
-    spans = [timedelta(0), timedelta(0), *VELOCITY_SPANS.values()]
-    timeline = payments.select(
-        "txn_id",
-        "card_id",
-        is_declined().alias("declined"),
-        F.posexplode(F.array(*(shifted("event_time", -span) for span in spans))).alias("role", "instant"),
-    )
-    role = F.col("role")
-    counted = with_running(
-        timeline,
-        _CARD,
-        ["instant", "role", "txn_id"],
-        sums={
-            "payments": (role == payment).cast("bigint"),
-            "declines": ((role == payment) & F.col("declined")).cast("bigint"),
-        },
-        maxima={"last_passed": F.when(role == now, F.col("instant"))},
-    )
-
-    def at(marker: int, column: str) -> Column:
-        return F.max(F.when(role == marker, F.col(column)))
-
-    def within(span: str, column: str) -> Column:
-        return at(now, column) - at(starts[span], column)
-
-    return counted.groupBy("txn_id", "card_id").agg(
-        at(now, "instant").alias("event_time"),
-        *(within(span, "payments").alias(f"count_{span}") for span in VELOCITY_SPANS),
-        within("1h", "declines").alias("declined_1h"),
-        seconds_between(at(payment, "last_passed"), at(now, "instant")).alias("seconds_since_previous"),
-    )
-
-
 def find_impossible_travel(silver: DataFrame, min_km: float = 100, max_km_per_hour: float = 900) -> DataFrame:
     """Payments more than `min_km` from the card's previous one, and further than the time between allows."""
-    located = materialize(_card_payments(silver, "lat", "lon").where(is_located()))
+    located = materialize_if_large(_card_payments(silver, "lat", "lon").where(is_located()))
     hops = with_previous(located, _CARD, _IN_TIME, "lat", "lon").select(
         "txn_id",
         "card_id",
@@ -91,7 +44,7 @@ def find_impossible_travel(silver: DataFrame, min_km: float = 100, max_km_per_ho
 
 def find_decline_streaks(silver: DataFrame, min_declines: int = 3) -> DataFrame:
     """Each unbroken run of at least `min_declines` declines on a card, and whether an approval ended it."""
-    payments = materialize(_card_payments(silver, "status"))
+    payments = materialize_if_large(_card_payments(silver, "status"))
     breaks_run = (~is_declined()).cast("bigint")
     numbered = with_running(payments, _CARD, _IN_TIME, sums={"breaks": breaks_run})
     # Counting only earlier breaks puts a run of declines in one group with the payment that ends it.
@@ -109,7 +62,7 @@ def find_double_charges(silver: DataFrame, within: timedelta = MINUTE) -> DataFr
     """Approved payments that follow one with the same card, merchant, currency and amount `within` a time."""
     same = ["card_id", "merchant", "currency", "amount"]
     payments = _card_payments(silver, "merchant", "currency", "amount", "status")
-    charges = materialize(payments.where(is_approved() & is_charge() & all_present(*same)).drop("status"))
+    charges = materialize_if_large(payments.where(is_approved() & is_charge() & all_present(*same)).drop("status"))
     return (
         with_previous(charges, same, _IN_TIME)
         .where(F.col("event_time") <= shifted("previous.event_time", within))
@@ -125,22 +78,17 @@ def find_double_charges(silver: DataFrame, within: timedelta = MINUTE) -> DataFr
 def find_amount_outliers(silver: DataFrame, factor: float = 10, min_payments: int = 10) -> DataFrame:
     """Payments above `factor` times the exact median of their card and currency, given enough history."""
     group = ["card_id", "currency"]
-    charges = materialize(current_payments(silver, *group, "amount").where(all_present(*group) & is_charge()))
+    charges = materialize_if_large(current_payments(silver, *group, "amount").where(all_present(*group) & is_charge()))
     medians = (
         distribution(charges, group, "amount")
         .where(F.col("group_rows") >= min_payments)
         .groupBy(*group)
         .agg(percentile("amount", 50).alias("median_amount"), F.sum("frequency").alias("payments"))
     )
-    compared = lookup_join(charges, materialize(medians), group)
+    compared = lookup_join(charges, materialize_if_large(medians), group)
     return compared.where(F.col("amount") > factor * F.col("median_amount"))
 
 
-def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each payment its card's activity over the preceding five minutes, hour and day."""
-    return velocities(read_table(spark, data_dir, "silver_history"))
-
-
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag successive payments of a card that no airliner could connect."""
     return find_impossible_travel(read_table(spark, data_dir, "silver_history"))

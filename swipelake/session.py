@@ -19,6 +19,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         # Unlike the default INT96, this type has statistics, so that time filters skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Sinks build their plans anew for every batch, and noting each call site takes extra calls to the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(options or {}),
     }
     builder = SparkSession.builder.appName("swipelake").config(map=settings)

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from swipelake.folders import Folder
+from swipelake.folders import Draft, Folder
 from swipelake.schemas import extended
 from swipelake.sinks.numbered import NumberedFolders
-from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, batch_size, row_bytes
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, batch_size, file_count, row_bytes
 from swipelake.sources.files import FORMAT_OPTIONS, read_files, stream_files
+from swipelake.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -56,18 +57,30 @@ class Layer:
     def write_batch(self, rows: DataFrame, batch_id: int, size: BatchSize | None = None) -> None:
         """Publish one batch, then apply retention. Writing a batch again leaves one copy of it.
 
-        An empty batch is skipped, so that quiet periods don't push real data out. Unless their `size`
-        is given, `rows` are measured before they are written, so they should be cached.
+        An empty batch is skipped, so that quiet periods don't push real data out. `rows` are computed
+        once: unless their `size` is given, they are cached to be measured.
         """
         rows = rows.select(*self.schema.names)
-        size = size or BatchSize(*rows.agg(batch_size(row_bytes(rows))).first()[0])
-        if not size.rows:
-            return
-        files = size.files(self._file_bytes)
-        writer = self._writer(rows.coalesce(files)).option("maxRecordsPerFile", 2 * math.ceil(size.rows / files))
-        self._batches.write(batch_id, writer.save)
-        log.info("published %d rows as %s", size.rows, self._batches[batch_id])
-        self.prune()
+        if size is None:
+            with cached(rows):
+                self.write_batch(rows, batch_id, BatchSize(*rows.agg(batch_size(row_bytes(rows))).first()[0]))
+        elif size.rows:
+            files = size.files(self._file_bytes)
+            writer = self._writer(rows.coalesce(files)).option("maxRecordsPerFile", 2 * math.ceil(size.rows / files))
+            with self.folder.drafting() as draft:
+                writer.save(draft.path)
+            self._publish(batch_id, draft)
+
+    def write_through(self, rows: DataFrame, batch_id: int, expected_bytes: int) -> None:
+        """Like `write_batch`, but straight from the source to the files, so a batch may be of any size."""
+        files = file_count(expected_bytes, self._file_bytes)
+        with self.folder.drafting() as draft:
+            self._writer(rows.select(*self.schema.names).coalesce(files)).save(draft.path)
+            is_empty = read_files(draft.spark, [draft.path], self.schema, self._format).isEmpty()
+        if is_empty:
+            draft.remove()
+        else:
+            self._publish(batch_id, draft)
 
     def append(self, rows: DataFrame) -> None:
         """Publish the result of a batch job as the next batch, in the files that its tasks produce."""
@@ -119,5 +132,10 @@ class Layer:
         """The stored batches beyond retention. After `prune`, these are leftovers of earlier runs."""
         return [self._batches[batch_id] for batch_id in self.batch_ids()[: -self._keep]] if self._keep else []
 
+    def _publish(self, batch_id: int, draft: Draft) -> None:
+        self._batches.publish(batch_id, draft)
+        log.info("published %s", self._batches[batch_id])
+        self.prune()
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])

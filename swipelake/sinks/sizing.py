@@ -3,12 +3,13 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from swipelake.operators.joins import lookup_join
 from swipelake.session import shuffle_width
+from swipelake.sizes import stored_bytes
 from swipelake.workspace import materialize
 
 FILE_BYTES = 128 << 20
@@ -16,6 +17,12 @@ FILE_BYTES = 128 << 20
 # A batch that fills only a few files is still shared by up to this many writers, to keep its latency down.
 _WRITERS = 8
 
+# Parquet shrinks payment messages by about this factor.
+_COMPRESSION = 4
+
+# A large rewrite gets about a task per file, but at most this many for each of the session's shuffle tasks.
+_MAX_WAVES = 16
+
 
 class BatchSize(NamedTuple):
     """The rows of a batch, and their rough bytes before compression."""
@@ -24,9 +31,19 @@ class BatchSize(NamedTuple):
     bytes: int
 
     def files(self, file_bytes: int) -> int:
-        """How many files to write, so that each holds between an eighth and the whole of `file_bytes`."""
-        full_files = self.bytes / file_bytes
-        return max(math.ceil(full_files), min(int(full_files * _WRITERS), _WRITERS), 1)
+        return file_count(self.bytes, file_bytes)
+
+
+def file_count(batch_bytes: int, file_bytes: int) -> int:
+    """How many files to write, so that each holds between an eighth and the whole of `file_bytes`."""
+    full_files = batch_bytes / file_bytes
+    return max(math.ceil(full_files), min(int(full_files * _WRITERS), _WRITERS), 1)
+
+
+def expected_bytes(records: DataFrame) -> int | None:
+    """The rough size before compression of records that come from files; None for those from a broker."""
+    size = stored_bytes(records)
+    return None if size is None else size * _COMPRESSION
 
 
 def batch_size(bytes_per_row: Column, included: Column | None = None) -> Column:
@@ -57,9 +74,13 @@ def arranged_in_files(rows: DataFrame, by: str, sizes: DataFrame, scatter: Colum
         scatter: an integer that tells the rows of a value apart, and is the same when a task is rerun.
     """
     files = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
-    plan = materialize(sizes.select(by, files.alias("_files")))
-    tasks = max(shuffle_width(rows.sparkSession), plan.agg(F.max("_files")).first()[0] or 1)
-    # A value's files go to consecutive tasks, so no two of them meet and merge.
-    task = F.pmod(F.hash(by) + F.pmod("_scatter", "_files"), F.lit(tasks))
-    planned = lookup_join(rows.withColumn("_scatter", scatter), plan, [by])
+    # Files are dealt out to the tasks in turn. The window lines up one row per value, whatever its size.
+    dealt = F.sum(files).over(Window.orderBy(by))
+    plan = materialize(sizes.select(by, "bytes", files.alias("_files"), dealt.alias("_dealt")))
+    total_bytes, most_files = (value or 0 for value in plan.agg(F.sum("bytes"), F.max("_files")).first())
+    width = shuffle_width(rows.sparkSession)
+    # With fewer tasks than a value has files, two of those would meet and merge.
+    tasks = max(width, min(int(total_bytes // file_bytes), _MAX_WAVES * width), most_files)
+    task = F.pmod(F.col("_dealt") - F.pmod("_scatter", "_files"), F.lit(tasks))
+    planned = lookup_join(rows.withColumn("_scatter", scatter), plan.drop("bytes"), [by])
     return planned.repartitionById(tasks, task.cast("int")).select(*rows.columns)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from swipelake.folders import Folder
-from swipelake.operators.joins import fits_broadcast, join_on
-from swipelake.operators.versions import greatest_per_key
+from swipelake.operators.joins import join_on
+from swipelake.operators.versions import greatest_per_key, reduce_repeats
 from swipelake.schemas import extended
 from swipelake.sinks.numbered import NumberedFolders
+from swipelake.sizes import fits_broadcast
 from swipelake.sources.files import read_files
 
 _VERSION = "version"
@@ -78,9 +79,11 @@ class UpsertTable:
         self._changes = NumberedFolders(folder / "changes", _VERSION)
 
     def create(self, rows: DataFrame) -> None:
-        """Write the starting table, unless the table exists already."""
+        """Write the starting table from stored `rows`, unless the table exists already."""
         if self._version() is None:
-            self._snapshots.write(0, self._one_per_key(rows).write.parquet)
+            rows = rows.select(*self.schema.names)
+            start = reduce_repeats(rows, self.keys, self._one_per_key) if self._precedence else rows
+            self._snapshots.write(0, start.write.parquet)
 
     def has_batches(self) -> bool:
         return self.has_batch(0)
@@ -123,18 +126,18 @@ class UpsertTable:
             return snapshot
         numbered = extended(self.schema, version=LongType())
         changes = read_files(spark, parts[1:], numbered, basePath=self._changes.folder.path)
+        snapshot = snapshot.withColumn(_VERSION, F.lit(0))
         if not fits_broadcast(changes):
-            return self._merged(snapshot, changes)
-        # With few changes, only the rows that they touch are shuffled.
+            return reduce_repeats(changes.unionByName(snapshot), self.keys, self._winners).drop(_VERSION)
+        # With few changes, their own keys tell which rows have to be shuffled.
         changed_keys = F.broadcast(changes.select(*self.keys))
         touched, untouched = (join_on(snapshot, changed_keys, self.keys, how) for how in ("left_semi", "left_anti"))
-        return untouched.unionByName(self._merged(touched, changes))
+        return untouched.unionByName(self._winners(changes.unionByName(touched))).drop(_VERSION)
 
-    def _merged(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        rows = changes.unionByName(snapshot.withColumn(_VERSION, F.lit(0)))
+    def _winners(self, rows: DataFrame) -> DataFrame:
         if self._precedence:
             rows = rows.withColumn(_VERSION, -F.col(_VERSION))
-        return greatest_per_key(rows, self.keys, [*self._precedence, _VERSION]).drop(_VERSION)
+        return greatest_per_key(rows, self.keys, [*self._precedence, _VERSION])
 
     def _version(self) -> int | None:
         return max(self._snapshots.numbers() + self._changes.numbers(), default=None)

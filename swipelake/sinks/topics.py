@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ class Publisher:
     Attributes:
         folder: a folder of Parquet records. If it is not set, the messages go to `topic` on `servers`.
         partitions: how many partitions a folder has. A broker's topic has its own number.
+        options: further options of the Kafka sink, such as `kafka.security.protocol`.
     """
 
     folder: str | None = None
@@ -33,6 +35,7 @@ class Publisher:
     topic: str = DEFAULT_TOPIC
     partitions: int = PARTITIONS
     key: str = "card_id"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         if self.partitions < 1:
@@ -40,7 +43,7 @@ class Publisher:
 
     def broker_options(self) -> dict[str, str]:
         """The settings as options of Spark's Kafka sink."""
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **_PRODUCER_OPTIONS}
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **_PRODUCER_OPTIONS, **self.options}
 
     def send(self, payments: DataFrame, segment: int | None = None) -> None:
         """Publish every row of a table. In a folder they become one `segment`, by default the next."""

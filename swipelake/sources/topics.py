@@ -2,7 +2,8 @@
 
 import json
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ class Subscription:
             applies to the first start only; after that the checkpoint decides.
         fail_on_data_loss: whether to fail, rather than go on, when wanted records have expired.
         max_records_per_batch: a cap over all partitions together, or None for no cap.
+        options: further options of the Kafka source, such as `kafka.security.protocol` or `minPartitions`.
     """
 
     folder: str | None = None
@@ -50,6 +52,7 @@ class Subscription:
     start: str = LATEST
     fail_on_data_loss: bool = False
     max_records_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         if self.start not in (EARLIEST, LATEST) and not _is_offset_json(self.start):
@@ -95,7 +98,7 @@ def broker_options(subscription: Subscription) -> dict[str, str]:
     }
     if subscription.max_records_per_batch:
         options["maxOffsetsPerTrigger"] = str(subscription.max_records_per_batch)
-    return options
+    return options | dict(subscription.options)
 
 
 def read_broker(spark: SparkSession, servers: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -131,8 +134,8 @@ def _subscribe_to_folder(topic: Folder, subscription: Subscription, checkpoints:
         return records
     # One row per partition of the topic, however many records it holds.
     starts = F.broadcast(read_files(topic.spark, [pinned.path], _START_OFFSETS))
-    wanted = F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
-    return records.join(starts, list(PARTITION), "left").where(wanted).select(*RECORD.names)
+    same_partition = [records[name] == starts[name] for name in PARTITION]
+    return records.join(starts, [*same_partition, F.col("offset") < F.col("start_offset")], "left_anti")
 
 
 def _start_offsets(topic: Folder, subscription: Subscription) -> DataFrame:

@@ -19,7 +19,7 @@ from swipelake.operators.ordered import with_running
 from swipelake.schemas import PARTITION, RECORD
 from swipelake.sources.files import stream_files
 from swipelake.streaming.queries import EachBatch, Query, run, running
-from swipelake.workspace import SMALL_ROW_GROUPS, materialize
+from swipelake.workspace import SMALL_ROW_GROUPS, materialize_if_large
 
 DELIVERY = "delivery"
 
@@ -85,7 +85,7 @@ class Inbox:
                         _catch_up(started)
                 self.clear()
 
-        return Query(records, EachBatch(pass_on), self._folder / "progress", cache=False)
+        return Query(records, EachBatch(pass_on), self._folder / "progress")
 
     def replay_hourly(self, records: DataFrame, *consumers: Query) -> None:
         """Run the consumers over what is waiting in a stream of records, one UTC hour of arrival at a time."""
@@ -114,10 +114,12 @@ def with_capped_delivery(records: DataFrame, cap: int) -> DataFrame:
     width = max(cap // _BLOCKS_PER_DELIVERY, 1)
     block = [*PARTITION, "_block"]
     records = records.withColumn("_block", F.col("offset") - F.pmod("offset", F.lit(width)))
-    blocks = materialize(records.groupBy(*block).count())
+    blocks = materialize_if_large(records.groupBy(*block).count())
     blocks = with_running(blocks, PARTITION, ["_block"], sums={"done": "count"}, totals={"backlog": "count"})
-    blocks = materialize(blocks.select(*block, "count", (F.col("done") / F.col("backlog")).alias("progress")))
+    progress = (F.col("done") / F.col("backlog")).alias("progress")
+    blocks = materialize_if_large(blocks.select(*block, "count", progress))
     queue = with_running(blocks, [], ["progress", *block], sums={"queued": "count"})
     # A block belongs to the delivery in which it starts, so room is left for the last one to end.
     delivery = F.call_function("div", F.col("queued") - F.col("count"), F.lit(cap - width + 1))
-    return lookup_join(records, materialize(queue.select(*block, delivery.alias(DELIVERY))), block).drop("_block")
+    schedule = materialize_if_large(queue.select(*block, delivery.alias(DELIVERY)))
+    return lookup_join(records, schedule, block).drop("_block")

@@ -5,13 +5,13 @@
              │                                └─ raw_csv
              └─ parse ── closed windows ── gold
 
-One query writes the four row layers from a single read and parse, so their batch N always covers the
-same records. Gold is a second query, as it alone has state. It reads the topic rather than silver, so
-that retention can never remove rows that it has yet to see.
+One query writes the four row layers, so their batch N always covers the same records. Gold is a second
+query, as it alone has state. It reads the topic rather than silver, so that retention can never remove
+rows that it has yet to see.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -26,11 +26,12 @@ from swipelake.operators import messages
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat
 from swipelake.operators.windows import CARD_MINUTES, Windows, to_gold
 from swipelake.sinks.layer import Layer
-from swipelake.sinks.sizing import BatchSize, batch_size
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, batch_size, expected_bytes
 from swipelake.sources.files import no_rows
 from swipelake.sources.topics import Subscription, subscribe
 from swipelake.streaming.deliveries import Inbox, with_capped_delivery
 from swipelake.streaming.queries import CHECKPOINTS, EachBatch, Query, run
+from swipelake.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,9 @@ TRIGGER = "30 seconds"
 KEEP_BATCHES = 48
 PREVIEW_ROWS = 10
 
+# A backlog in a folder that is larger than this is read once per layer instead of being cached.
+CACHE_BYTES_PER_CORE = 128 << 20
+
 _FROM_PARSED = {"quarantine": messages.to_quarantine, "silver": messages.to_silver, "raw_csv": messages.to_mirror}
 
 
@@ -52,6 +56,7 @@ class PipelineSettings:
         keep_batches: how many batches each layer keeps, or None to keep all.
         checkpoints: where progress and open windows are kept; by default `_chk` under `output`.
         preview: whether to print a few accepted payments of every batch.
+        file_bytes: about the most data, before compression, that goes into one file.
     """
 
     output: str
@@ -63,6 +68,7 @@ class PipelineSettings:
     layers: tuple[str, ...] = LAYERS
     message_format: MessageFormat = PAYMENT_FORMAT
     windows: Windows = CARD_MINUTES
+    file_bytes: int = FILE_BYTES
 
     def __post_init__(self):
         if not self.layers or not set(self.layers) <= set(LAYERS):
@@ -112,10 +118,8 @@ class Pipeline:
     def _queries_on(self, records: DataFrame) -> list[Query]:
         queries = []
         if row_layers := {name: layer for name, layer in self.layers.items() if name != "gold"}:
-            rows = messages.to_bronze(records)
-            if row_layers.keys() & _FROM_PARSED.keys():
-                rows = messages.parse(rows, self._settings.message_format)
-            queries.append(Query(rows, _RowLayers(row_layers), self._checkpoints / "rows"))
+            sink = _RowLayers(row_layers, self._settings.message_format)
+            queries.append(Query(records, sink, self._checkpoints / "rows"))
         if "gold" in self.layers:
             queries.append(Query(self._gold(records), self.layers["gold"], self._checkpoints / "gold"))
         if self._settings.preview:
@@ -134,32 +138,64 @@ class Pipeline:
             "raw_csv": schemas.PAYMENT,
         }
         schema = self._gold(no_rows(self._spark, schemas.RECORD)).schema if name == "gold" else fixed[name]
-        return Layer(root / name, schema, "csv" if name == "raw_csv" else "parquet", self._settings.keep_batches)
+        file_format = "csv" if name == "raw_csv" else "parquet"
+        return Layer(root / name, schema, file_format, self._settings.keep_batches, self._settings.file_bytes)
 
 
 @dataclass(frozen=True)
 class _RowLayers:
-    """A sink that writes one batch of parsed bronze rows to several layers at the same time."""
+    """A sink that writes one batch of records to several layers at the same time, without a shuffle."""
 
     layers: Mapping[str, Layer]
+    message_format: MessageFormat
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # One pass measures every layer's share, and fills the cache before the writers compete for it.
+        size = expected_bytes(rows)
+        cache_bytes = CACHE_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        # A broker's batch is of unknown size, but its trigger or cap bounds it, and it should be fetched only once.
+        if size is None or (len(self.layers) > 1 and size <= cache_bytes):
+            self._write_from_cache(messages.to_bronze(rows), batch_id)
+        else:
+            self._write_through(messages.to_bronze(rows), batch_id, size)
+
+    def has_batches(self) -> bool:
+        return any(layer.has_batches() for layer in self.layers.values())
+
+    def _write_from_cache(self, bronze: DataFrame, batch_id: int) -> None:
+        """Read and parse the batch once for all layers."""
+        rows = messages.parse(bronze, self.message_format) if self.layers.keys() & _FROM_PARSED else bronze
         accepted = F.col("accepted")
         shares = {"bronze": F.lit(True), "quarantine": ~accepted, "silver": accepted, "raw_csv": accepted}
-        message_bytes = F.octet_length("value")
-        sizes = rows.agg(*(batch_size(message_bytes, shares[name]).alias(name) for name in self.layers)).first()
 
-        @inheritable_thread_target(rows.sparkSession)
         def write(name: str) -> None:
             shaped = _FROM_PARSED[name](rows) if name in _FROM_PARSED else rows
             self.layers[name].write_batch(shaped, batch_id, BatchSize(*sizes[name]))
 
-        with ThreadPoolExecutor(len(self.layers)) as pool:
-            list(pool.map(write, self.layers))
+        with cached(rows):
+            # One pass measures every layer's share, and fills the cache before the writers compete for it.
+            message_bytes = F.octet_length("value")
+            sizes = rows.agg(*(batch_size(message_bytes, shares[name]).alias(name) for name in self.layers)).first()
+            self._for_each_layer(rows.sparkSession, write)
 
-    def has_batches(self) -> bool:
-        return any(layer.has_batches() for layer in self.layers.values())
+    def _write_through(self, bronze: DataFrame, batch_id: int, size: int) -> None:
+        """Let each layer read the batch for itself, so that only the rejected messages are ever held."""
+
+        def write(name: str) -> None:
+            if name == "quarantine":
+                rejected = messages.to_quarantine(messages.parse(bronze, self.message_format.narrowed()))
+                self.layers[name].write_batch(rejected, batch_id)
+            else:
+                rows = bronze if name == "bronze" else _FROM_PARSED[name](messages.parse(bronze, self.message_format))
+                self.layers[name].write_through(rows, batch_id, size)
+
+        self._for_each_layer(bronze.sparkSession, write)
+
+    def _for_each_layer(self, spark: SparkSession, write: Callable[[str], None]) -> None:
+        with ThreadPoolExecutor(len(self.layers)) as pool:
+            # Each thread needs its own copy of the query's properties, by which stopping it cancels their jobs.
+            outcomes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in self.layers]
+        for outcome in outcomes:
+            outcome.result()
 
 
 def to_preview(records: DataFrame, message_format: MessageFormat = PAYMENT_FORMAT) -> DataFrame:
@@ -171,7 +207,7 @@ def to_preview(records: DataFrame, message_format: MessageFormat = PAYMENT_FORMA
 def print_batches(stream: DataFrame, checkpoint: Folder) -> Query:
     """A query that prints a few rows of each batch. Spark's console sink would gather all of them first."""
     show = EachBatch(lambda rows, _: rows.show(PREVIEW_ROWS, truncate=False))
-    return Query(stream, show, checkpoint, cache=False)
+    return Query(stream, show, checkpoint)
 
 
 def _layer_totals(name: str, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from swipelake.folders import Folder
 from swipelake.session import is_local, with_defaults
 from swipelake.sinks.layer import Layer
-from swipelake.workspace import cached
 
 CHECKPOINTS = "_chk"
 
@@ -53,7 +52,6 @@ class Query:
 
     Attributes:
         per_batch: a last step that is applied to each batch as a table, and so keeps no state.
-        cache: whether each batch is computed only once, however often the sink reads it.
     """
 
     stream: DataFrame
@@ -61,7 +59,6 @@ class Query:
     checkpoint: Folder
     mode: str = "append"
     per_batch: Callable[[DataFrame], DataFrame] | None = None
-    cache: bool = True
 
     def start(self, trigger: str | None = None) -> StreamingQuery:
         """Run a batch at every `trigger` interval or, without one, until nothing is waiting."""
@@ -73,12 +70,10 @@ class Query:
         writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
         # A query takes a copy of the session's settings when it starts.
         with with_defaults(self.stream.sparkSession, _stream_defaults(self.checkpoint)):
-            return writer.foreachBatch(self._write).start()
+            return writer.queryName(self.checkpoint.path).foreachBatch(self._write).start()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.per_batch(batch) if self.per_batch else batch
-        with cached(rows) if self.cache else nullcontext():
-            self.sink.write_batch(rows, batch_id)
+        self.sink.write_batch(self.per_batch(batch) if self.per_batch else batch, batch_id)
 
 
 def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
@@ -92,6 +87,8 @@ def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
         # Hadoop's default way of renaming starts several processes per file on a local disk.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
+        # There, Hadoop also keeps a checksum beside each file already.
+        defaults["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
     return defaults
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.folders import Draft, Folder
 from swipelake.session import is_local, with_defaults
+from swipelake.sizes import fits_one_task
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, unless the input is so small that computing it again is quicker than storing it."""
+    return rows if fits_one_task(rows) else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within the block. What a lost executor held is computed again."""

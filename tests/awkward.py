@@ -79,7 +79,8 @@ def _sent(chance: random.Random, fields: dict) -> str:
     """One of the ways in which senders write an acceptable message."""
     extras = [{"channel": "app", "device": {"id": "d", "trusted": True}}, {"device": "none", "tags": [1], "it's": "7"}]
     extras += [{"device": {"id": 5, "trusted": "yes"}, "channel": None}, {}, {}, {}]
-    text = json.dumps(fields | chance.choice(extras), ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1]))
+    members = fields | chance.choice(extras)
+    text = json.dumps(members, ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1]))
     return text + chance.choice(["", "", "", " and more"])
 
 
@@ -140,7 +141,8 @@ def _mirror_files(chance: random.Random) -> list[tuple]:
         return "\n".join([",".join(PAYMENT.names), *(",".join(map(field, row.values())) for row in payments), *lines])
 
     retried = text(5, "")
-    files = {"raw_1_1_0.csv": text(0, ""), "raw_1_2_1.csv": retried, "raw_1_3_1.csv": retried, "raw_1_4_9.csv": text(20)}
+    files = {"raw_1_1_0.csv": text(0, ""), "raw_1_2_1.csv": retried, "raw_1_3_1.csv": retried}
+    files |= {"raw_1_4_9.csv": text(20)}
     files |= {"raw_1_5_10.csv": text(2, "", "short,row", "a,b,c,d,e,f,1.5E9,h,i,j,k,north,2,surplus", "#hash", "")}
     files |= {"_odd name=50%:é.csv": text(3, ""), "empty.csv": ""}
     return [(name, _START, csv_text) for name, csv_text in files.items()]

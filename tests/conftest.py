@@ -7,7 +7,7 @@ from swipelake.folders import Folder
 from swipelake.session import build_session
 from swipelake.sources.tables import TABLES
 from tests.awkward import write_awkward_tables
-from tests.samples import AS_IF_LARGE, Topic, configured, store
+from tests.samples import AS_IF_LARGE, AS_IF_MEDIUM, Topic, configured, store
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        # The tests run the same plans over and over. These let them share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # Far from UTC and not a whole hour off, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -55,6 +59,12 @@ def empty_dir(tmp_path_factory) -> str:
     return str(data_dir)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_tables(request) -> str:
+    """Runs a test on each of the three data folders."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def topic(tmp_path) -> Topic:
     return Topic(tmp_path / "data")
@@ -71,8 +81,8 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "large"])
+@pytest.fixture(params=[{}, AS_IF_MEDIUM, AS_IF_LARGE], ids=["small", "medium", "large"])
 def at_any_size(spark, request):
-    """Runs a test on the paths for small data, and again on those for large data."""
+    """Runs a test on the paths for small data, and again on those for larger data."""
     with configured(spark, request.param):
         yield

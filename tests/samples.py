@@ -20,6 +20,9 @@ from swipelake.sources.tables import TABLES
 # With these settings, even a few rows take the paths that are meant for large data.
 AS_IF_LARGE = {ROWS_PER_TASK: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# And with these, the paths for data that is spread over many tasks while its summaries still fit a broadcast.
+AS_IF_MEDIUM = {ROWS_PER_TASK: "12"}
+
 
 def at(time: str) -> datetime:
     """A UTC time, on the first day of 2025 unless a date is given."""
@@ -34,7 +37,8 @@ def message(time: str = "10:00:00", card_id: str | None = "a", amount: float | N
 
 def record(value: str | bytes | None, offset: int = 0, arrival: str = "10:00:00", **columns) -> dict:
     value = value.encode() if isinstance(value, str) else value
-    return {"value": value, "topic": "transactions", "partition": 0, "offset": offset, "timestamp": at(arrival)} | columns
+    position = {"topic": "transactions", "partition": 0, "offset": offset}
+    return {"value": value, "timestamp": at(arrival)} | position | columns
 
 
 def payment(txn_id: str, time: str = "10:00:00", **columns) -> dict:

@@ -21,8 +21,8 @@ def stand_in_connector(topic_file: Path) -> type[datasource.DataSource]:
     arrival = at("10:00:00")
 
     def stored(topic: str) -> list[tuple]:
-        sent = json.loads(topic_file.read_text())["messages"]
-        return [(key.encode(), value.encode(), topic, 0, offset, arrival, 0) for offset, (key, value) in enumerate(sent)]
+        sent = enumerate(json.loads(topic_file.read_text())["messages"])
+        return [(key.encode(), value.encode(), topic, 0, offset, arrival, 0) for offset, (key, value) in sent]
 
     class Connector(datasource.DataSource):
         def schema(self):
@@ -106,12 +106,14 @@ def test_by_default_a_subscription_starts_at_the_end_tolerates_loss_and_has_no_c
 
 
 def test_every_setting_of_a_subscription_reaches_the_connector():
-    subscription = Subscription(None, "a:1,b:2", "refunds", "earliest", fail_on_data_loss=True, max_records_per_batch=50)
+    settings = {"fail_on_data_loss": True, "max_records_per_batch": 50, "options": {"minPartitions": "64"}}
+    subscription = Subscription(None, "a:1,b:2", "refunds", "earliest", **settings)
     expected = {
         "kafka.bootstrap.servers": "a:1,b:2",
         "subscribe": "refunds",
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
         "maxOffsetsPerTrigger": "50",
+        "minPartitions": "64",
     }
     assert broker_options(subscription).items() >= expected.items()

@@ -62,7 +62,8 @@ TIMES = {
     "2025-09-28 03:00:00": "2025-09-28 03:00:00",
 }
 
-NO_TIMES = ["2025-02-30T00:00:00Z", "2025-01-01T25:00:00", "01/02/2025 10:00", "1735725605", "10:00:05", "now", "", None]
+NO_TIMES = ["2025-02-30T00:00:00Z", "2025-01-01T25:00:00", "01/02/2025 10:00", "1735725605", "10:00:05"]
+NO_TIMES += ["now", "", None]
 
 
 def records(spark, *values):

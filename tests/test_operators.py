@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from swipelake.operators.asof import asof_join
 from swipelake.operators.graph import connected_components
-from swipelake.operators.joins import HotKeys, fits_broadcast, lookup_join
+from swipelake.operators.joins import HotKeys, lookup_join, split_off_hot_keys
 from swipelake.operators.ordered import distribution, percentile, with_previous, with_running
-from swipelake.operators.versions import current_payments
+from swipelake.operators.versions import current_payments, greatest_per_key, reduce_repeats
+from swipelake.sizes import fits_broadcast
 from swipelake.workspace import materialize
 from tests.compare import assert_rows, in_order, rows
-from tests.samples import configured, payment, silver, table
+from tests.samples import AS_IF_MEDIUM, configured, payment, silver, table
 
 EVERY_TASK = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -43,7 +44,9 @@ def largest_task_share(result) -> float:
 def test_each_row_gets_the_previous_one_of_its_key(stored, skewed, at_any_size):
     result = with_previous(stored, ["key"], ["step"], "value").select("step", "previous.value")
     expected = [
-        (row[1], before and before[2]) for sequence in sequences(skewed) for before, row in zip([None, *sequence], sequence)
+        (row[1], before and before[2])
+        for sequence in sequences(skewed)
+        for before, row in zip([None, *sequence], sequence)
     ]
     assert_rows(result, expected)
 
@@ -138,3 +141,22 @@ def test_the_current_version_is_the_latest_and_then_the_greatest_text(spark):
         payment("b", json_str="😀", amount=2.0),
     )
     assert_rows(current_payments(versions, "amount"), [("a", None), ("b", 2.0)])
+
+
+def test_only_keys_beyond_one_task_are_split_off(spark, stored, skewed):
+    assert split_off_hot_keys(stored, ["key"])[1] is None
+    with configured(spark, AS_IF_MEDIUM):
+        assert split_off_hot_keys(stored, ["step"])[1] is None
+        ordinary, hot = split_off_hot_keys(stored, ["key"])
+    assert_rows(ordinary.union(hot), skewed)
+    assert ("hot",) in set(rows(hot.select("key"))) - set(rows(ordinary.select("key")))
+
+
+def test_reducing_only_the_repeats_gives_the_same_rows(spark, at_any_size):
+    # A hash skips nulls, so these two keys share theirs.
+    alike = [("x", None, 1), (None, "x", 2)]
+    single = [(str(number), "", number) for number in range(500)]
+    repeated = [(key, key, value) for key in ("often", None) for value in range(200)]
+    stored = materialize(table(spark, "a string, b string, value int", alike + single + repeated))
+    result = reduce_repeats(stored, ["a", "b"], lambda some: greatest_per_key(some, ["a", "b"], ["value"]))
+    assert_rows(result, [*alike, *single, ("often", "often", 199), (None, None, 199)])

@@ -2,9 +2,10 @@
 
 import pytest
 
-from swipelake.plans.catalog import all_jobs
+from swipelake.plans.catalog import all_jobs, find_job
 from swipelake.plans.statements import sql_for
 from tests.compare import assert_same_table, connect
+from tests.samples import AS_IF_MEDIUM, configured
 
 stated_jobs = pytest.mark.parametrize("job", [job for job in all_jobs() if sql_for(job)])
 
@@ -27,3 +28,9 @@ def test_on_awkward_tables_as_if_they_were_large(spark, awkward_dir, as_if_large
 @stated_jobs
 def test_on_empty_tables(spark, empty_dir, job):
     check(job, spark, empty_dir)
+
+
+@pytest.mark.parametrize("name", ["bronze_replay_silver", "silver_upsert_latest", "card_velocity", "amount_outliers"])
+def test_on_awkward_tables_when_only_repeated_keys_are_shuffled(spark, awkward_dir, name):
+    with configured(spark, AS_IF_MEDIUM):
+        check(find_job(name), spark, awkward_dir)
