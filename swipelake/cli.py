@@ -5,17 +5,22 @@ import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from swipelake.folders import Folder
+from swipelake.operators.windows import CARD_MINUTES, Windows
 from swipelake.plans.catalog import JOBS, find_job, purpose
+from swipelake.plans.maintenance.files import compact_by_day
 from swipelake.schemas import PAYMENT
 from swipelake.session import build_session
+from swipelake.sinks.sizing import FILE_BYTES
 from swipelake.sinks.topics import PARTITIONS, Publisher
 from swipelake.sources.files import read_files, stream_files
 from swipelake.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, LATEST, Subscription
 from swipelake.streaming.pipeline import KEEP_BATCHES, LAYERS, TRIGGER, Pipeline, PipelineSettings
+from swipelake.streaming.progress import progress_logged
 from swipelake.streaming.queries import Query, run
 
 DEFAULT_OUTPUT = "/opt/spark-output/parquet"
@@ -23,6 +28,51 @@ DEFAULT_OUTPUT = "/opt/spark-output/parquet"
 _SWITCHES = {"1": True, "true": True, "0": False, "false": False}
 
 
+def _switch(text: str) -> bool:
+    if text.lower() not in _SWITCHES:
+        raise ArgumentTypeError(f"expected one of {', '.join(_SWITCHES)}, not {text!r}")
+    return _SWITCHES[text.lower()]
+
+
+def _count(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _megabytes(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError("expected at least 1")
+    return int(text) << 20
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+_AS_SWITCH = {"type": _switch, "nargs": "?", "const": True, "metavar": "BOOL"}
+
+# The options that the environment can supply: their variable, meaning, default and details for argparse.
+_SETTINGS = {
+    "--servers": ("KAFKA_BOOTSTRAP_SERVERS", "the broker", DEFAULT_SERVERS, {}),
+    "--topic": ("KAFKA_TOPIC", "the topic's name", DEFAULT_TOPIC, {}),
+    "--start": ("STARTING_OFFSETS", "earliest, latest or offsets as JSON", LATEST, {}),
+    "--fail-on-data-loss": ("FAIL_ON_DATA_LOSS", "fail if records have expired", False, _AS_SWITCH),
+    "--cap": ("MAX_OFFSETS_PER_TRIGGER", "the most records in a batch", None, {"type": int}),
+    "--trigger": ("TRIGGER_INTERVAL", "the time between batches", TRIGGER, {}),
+    "--output": ("OUTPUT_PATH", "the folder of the layers", DEFAULT_OUTPUT, {}),
+    "--checkpoints": ("SPARK_CHECKPOINT_DIR", "where progress is kept, if not in OUTPUT/_chk", None, {}),
+    "--keep": ("MAX_FILES_PER_SINK", "batches kept per layer, or 'all'", KEEP_BATCHES, {"type": _count}),
+    "--preview": ("SHOW_PREVIEWS", "print some payments of each batch", False, _AS_SWITCH),
+    "--shuffle-partitions": ("SPARK_SQL_SHUFFLE_PARTITIONS", "tasks after a shuffle", None, {"type": int}),
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Settings that make no sense end it with a usage message."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -40,51 +90,52 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     parser = ArgumentParser("swipelake", description="Land, repair and analyse streams of card payments.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, handler: Callable[[Namespace], None]) -> ArgumentParser:
+    def add_settings(options: ArgumentParser, *flags: str) -> None:
+        for flag in flags:
+            variable, meaning, default, details = _SETTINGS[flag]
+            help_text = f"{meaning} [${variable}, {default}]"
+            options.add_argument(flag, default=environment.get(variable) or default, help=help_text, **details)
+
+    def command(name: str, handler: Callable[[Namespace], None], *settings: str) -> ArgumentParser:
         options = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         options.set_defaults(command=handler)
+        add_settings(options, *settings)
         return options
 
-    def setting(options: ArgumentParser, flag: str, variable: str, meaning: str, default=None, **details) -> None:
-        options.add_argument(
-            flag, default=environment.get(variable) or default, help=f"{meaning} [${variable}, {default}]", **details
-        )
-
-    switch = {"type": _switch, "nargs": "?", "const": True, "metavar": "BOOL"}
-    setting(parser, "--shuffle-partitions", "SPARK_SQL_SHUFFLE_PARTITIONS", "tasks after a shuffle", type=int)
-
-    ingest = command("ingest", _ingest)
-    setting(ingest, "--servers", "KAFKA_BOOTSTRAP_SERVERS", "the broker", DEFAULT_SERVERS)
-    setting(ingest, "--topic", "KAFKA_TOPIC", "the broker's topic", DEFAULT_TOPIC)
-    setting(ingest, "--output", "OUTPUT_PATH", "the folder of the layers", DEFAULT_OUTPUT)
-    setting(ingest, "--start", "STARTING_OFFSETS", "earliest, latest or offsets as JSON", LATEST)
-    setting(ingest, "--fail-on-data-loss", "FAIL_ON_DATA_LOSS", "fail if records have expired", False, **switch)
-    setting(ingest, "--preview", "SHOW_PREVIEWS", "print some payments of each batch", False, **switch)
-    setting(ingest, "--trigger", "TRIGGER_INTERVAL", "the time between batches", TRIGGER)
-    setting(ingest, "--keep", "MAX_FILES_PER_SINK", "batches kept per layer, or 'all'", KEEP_BATCHES, type=_count)
-    setting(ingest, "--cap", "MAX_OFFSETS_PER_TRIGGER", "the most records in a batch", type=int)
-    setting(ingest, "--checkpoints", "SPARK_CHECKPOINT_DIR", "where progress is kept, if not in OUTPUT/_chk")
+    add_settings(parser, "--shuffle-partitions")
+    broker_option = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    gold_keys = {"nargs": "*", "default": CARD_MINUTES.keys, "metavar": "FIELD"}
+    seconds = {"type": _seconds, "metavar": "SECONDS"}
+    file_size = {"type": _megabytes, "default": FILE_BYTES, "dest": "file_bytes", "metavar": "MB"}
+
+    ingest = command("ingest", _ingest, "--servers", "--topic", "--start", "--fail-on-data-loss", "--cap")
+    add_settings(ingest, "--trigger", "--output", "--checkpoints", "--keep", "--preview")
+    ingest.add_argument("--broker-option", help="a further option of Spark's Kafka source", **broker_option)
     ingest.add_argument("--folder", help="read this folder of Parquet records instead of a broker")
-    ingest.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="write only these layers")
     ingest.add_argument("--once", action="store_true", help="work off what is waiting, then stop")
+    ingest.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="write only these layers")
+    ingest.add_argument("--file-size", help="about the most data in a file, before compression", **file_size)
+    ingest.add_argument("--gold-keys", help="what gold groups by", **gold_keys)
+    ingest.add_argument("--window", default=CARD_MINUTES.length, help="the length of gold's windows", **seconds)
+    ingest.add_argument("--lateness", default=CARD_MINUTES.lateness, help="how long a window stays open", **seconds)
 
-    publish = command("publish", _publish)
+    publish = command("publish", _publish, "--servers", "--topic", "--trigger")
     publish.add_argument("payments", help="a Parquet file or folder with the 13 payment fields")
-    setting(publish, "--servers", "KAFKA_BOOTSTRAP_SERVERS", "the broker", DEFAULT_SERVERS)
-    setting(publish, "--topic", "KAFKA_TOPIC", "the topic's name", DEFAULT_TOPIC)
-    setting(publish, "--trigger", "TRIGGER_INTERVAL", "with --follow, the time between batches", TRIGGER)
+    publish.add_argument("--broker-option", help="a further option of Spark's Kafka sink", **broker_option)
     publish.add_argument("--folder", help="write to this folder of Parquet records instead of a broker")
     publish.add_argument("--partitions", type=int, default=PARTITIONS, help="how many partitions a folder has")
     publish.add_argument("--follow", metavar="CHECKPOINT", help="go on publishing new files, noting progress here")
 
-    show = command("show", _show)
+    show = command("show", _show, "--output")
     show.add_argument("layer", choices=LAYERS)
-    setting(show, "--output", "OUTPUT_PATH", "the folder of the layers", DEFAULT_OUTPUT)
+    show.add_argument("--gold-keys", help="what gold was grouped by", **gold_keys)
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
-    expired = command("expired", _expired)
-    setting(expired, "--output", "OUTPUT_PATH", "the folder of the layers", DEFAULT_OUTPUT)
-    setting(expired, "--keep", "MAX_FILES_PER_SINK", "batches kept per layer, or 'all'", KEEP_BATCHES, type=_count)
+    compact = command("compact", _compact, "--output")
+    compact.add_argument("target", help="the folder that gets the rewritten layer, as its next version")
+    compact.add_argument("--file-size", help="about how large the new files are", **file_size)
+
+    command("expired", _expired, "--output", "--keep")
 
     job = command("run", _run)
     job.add_argument("job", help="a name that `swipelake jobs` lists")
@@ -108,25 +159,31 @@ def pipeline_settings(arguments: Namespace) -> PipelineSettings:
             start=arguments.start,
             fail_on_data_loss=arguments.fail_on_data_loss,
             max_records_per_batch=arguments.cap,
+            options=dict(arguments.broker_option),
         ),
         trigger=None if arguments.once else arguments.trigger,
         keep_batches=arguments.keep,
         checkpoints=arguments.checkpoints,
         preview=arguments.preview,
         layers=tuple(arguments.layers),
+        windows=Windows(tuple(arguments.gold_keys), arguments.window, arguments.lateness),
+        file_bytes=arguments.file_bytes,
     )
 
 
 def _ingest(arguments: Namespace) -> None:
     """Stream a topic into bronze, quarantine, silver, gold and a CSV mirror."""
     settings = pipeline_settings(arguments)
-    Pipeline(_session(arguments), settings).run()
+    spark = _session(arguments)
+    with progress_logged(spark):
+        Pipeline(spark, settings).run()
 
 
 def _publish(arguments: Namespace) -> None:
     """Send stored payments to a topic, as JSON messages keyed by card."""
     spark = _session(arguments)
-    publisher = Publisher(arguments.folder, arguments.servers, arguments.topic, arguments.partitions)
+    options = dict(arguments.broker_option)
+    publisher = Publisher(arguments.folder, arguments.servers, arguments.topic, arguments.partitions, options=options)
     if arguments.follow:
         payments = stream_files(Folder(spark, arguments.payments), PAYMENT)
         run(Query(payments, publisher.sink(spark), Folder(spark, arguments.follow)), trigger=arguments.trigger)
@@ -136,10 +193,19 @@ def _publish(arguments: Namespace) -> None:
 
 def _show(arguments: Namespace) -> None:
     """Print rows of a layer's newest batch."""
-    layer = Pipeline(_session(arguments), PipelineSettings(arguments.output)).layers[arguments.layer]
+    settings = PipelineSettings(arguments.output, windows=Windows(tuple(arguments.gold_keys)))
+    layer = Pipeline(_session(arguments), settings).layers[arguments.layer]
     layer.read(layer.batch_ids()[-1:]).show(arguments.rows, truncate=False)
 
 
+def _compact(arguments: Namespace) -> None:
+    """Copy the silver layer into few large files, arranged by event day."""
+    spark = _session(arguments)
+    # Without retention, a batch that expires during the copy is an error rather than a silent hole.
+    silver = Pipeline(spark, PipelineSettings(arguments.output, keep_batches=None)).layers["silver"]
+    compact_by_day(silver, Folder(spark, arguments.target), arguments.file_bytes)
+
+
 def _expired(arguments: Namespace) -> None:
     """List the batches beyond retention that earlier runs left behind."""
     pipeline = Pipeline(_session(arguments), PipelineSettings(arguments.output, keep_batches=arguments.keep))
@@ -172,13 +238,3 @@ def _jobs(arguments: Namespace) -> None:
 def _session(arguments: Namespace) -> SparkSession:
     width = arguments.shuffle_partitions
     return build_session(options={"spark.sql.shuffle.partitions": str(width)} if width else None)
-
-
-def _switch(text: str) -> bool:
-    if text.lower() not in _SWITCHES:
-        raise ArgumentTypeError(f"expected one of {', '.join(_SWITCHES)}, not {text!r}")
-    return _SWITCHES[text.lower()]
-
-
-def _count(text: str) -> int | None:
-    return None if text == "all" else int(text)

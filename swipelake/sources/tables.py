@@ -1,9 +1,11 @@
 """The stored input tables. Each is a Parquet file or folder named NAME.parquet in one data folder.
 
-The pipeline's output folder is a data folder too: its layers stand in for the tables that it lacks.
+The pipeline's output folder is a data folder too: its layers stand in for the tables that it lacks,
+and bronze also for the records of the topic.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipelake import schemas
 from swipelake.folders import Folder
@@ -33,10 +35,24 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table."""
+    if _is_kept_as_bronze(spark, data_dir, name):
+        return _as_records(read_table(spark, data_dir, "bronze_archive"))
     schema = TABLES[name]
     return read_files(spark, [table_folder(spark, data_dir, name).path], schema).select(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream: what it holds now arrives together, and files added later follow."""
+    if _is_kept_as_bronze(spark, data_dir, name):
+        return _as_records(stream_table(spark, data_dir, "bronze_archive"))
     return stream_files(table_folder(spark, data_dir, name), TABLES[name])
+
+
+def _is_kept_as_bronze(spark: SparkSession, data_dir: str, name: str) -> bool:
+    data = Folder(spark, data_dir)
+    return name == "topic_records" and (data / "bronze").exists() and not table_folder(spark, data_dir, name).exists()
+
+
+def _as_records(bronze: DataFrame) -> DataFrame:
+    as_bytes = (F.col(name).cast("binary") for name in ("key", "value"))
+    return bronze.select(*as_bytes, *schemas.POSITION, F.col("kafka_ts").alias("timestamp"))

@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from swipelake.functions.times import HOUR, MINUTE
 from swipelake.operators.windows import Windows
 from swipelake.sources.topics import EARLIEST, LATEST, DataLossError, Subscription
-from swipelake.streaming.pipeline import Pipeline, PipelineSettings
+from swipelake.streaming.pipeline import CACHE_BYTES_PER_CORE, Pipeline, PipelineSettings
+from swipelake.streaming.progress import describe
 from swipelake.streaming.queries import OFF_HEAP_STATE, running
 from tests.compare import assert_rows
 from tests.samples import at, configured, message, record
@@ -39,7 +40,9 @@ def wait_until(condition) -> None:
         time.sleep(0.1)
 
 
-def test_all_layers_are_written_and_a_rerun_adds_nothing(pipeline, topic):
+@pytest.mark.parametrize("cache_bytes", [CACHE_BYTES_PER_CORE, 0], ids=["cached", "too large to cache"])
+def test_all_layers_are_written_and_a_rerun_adds_nothing(pipeline, topic, monkeypatch, cache_bytes):
+    monkeypatch.setattr("swipelake.streaming.pipeline.CACHE_BYTES_PER_CORE", cache_bytes)
     topic.send(message("10:00:01", amount=2), message("10:06:00", amount=3), message(event_ts="soon"), "broken", None)
     expected = [("bronze", 5, 5, None), ("quarantine", 2, 2, None), ("silver", 3, 3, 6.0), ("raw_csv", 3, 3, 6.0)]
     for _ in range(2):
@@ -80,6 +83,15 @@ def test_closed_windows_leave_the_state(pipeline, topic):
         assert query.lastProgress.eventTime["watermark"] == "2025-01-01T10:55:00.000Z"
 
 
+def test_progress_tells_of_late_rows(pipeline, topic):
+    topic.send(message("11:00:00"))
+    pipeline(layers=("gold",)).run()
+    topic.send(message("10:00:00"))
+    with running(pipeline(layers=("gold",)).queries()) as (query,):
+        query.awaitTermination()
+        assert describe(query.lastProgress).endswith("1 rows in state, 1 late totals dropped")
+
+
 def test_keys_length_and_lateness_of_gold_are_settings(pipeline, topic):
     topic.send(message("09:00:00", currency="USD"), message("09:59:00", "b", currency="USD"), message("10:01:00"))
     gold = after_running(pipeline(layers=("gold",), windows=Windows(("currency",), HOUR, MINUTE)), "gold")
