@@ -47,7 +47,9 @@ def score_windows(gold: DataFrame, baselines: DataFrame, unusual_score: float =
     `count_deviation` and `amount_deviation` are in standard deviations. `anomaly_score` is their
     combined length, where a quiet minute counts as normal but a tiny amount, as in card testing, doesn't.
     """
-    deviations = {f"{name}_deviation": _deviation(value, f"usual_{name}", baselines) for name, value in _measures().items()}
+    deviations = {
+        f"{name}_deviation": _deviation(value, f"usual_{name}", baselines) for name, value in _measures().items()
+    }
     score = F.hypot(F.greatest("count_deviation", F.lit(0.0)), F.coalesce("amount_deviation", F.lit(0.0)))
     # Gold has one row per card and minute, so even the busiest card is no hot key here.
     return (
@@ -60,9 +62,8 @@ def score_windows(gold: DataFrame, baselines: DataFrame, unusual_score: float =
 
 def _deviation(value: Column, baseline: str, baselines: DataFrame) -> Column:
     minutes, mean, variance = (F.coalesce(f"{baseline}.{name}", F.lit(0)) for name in ("minutes", "mean", "variance"))
-    all_mean, all_square = baselines.agg(
-        *(F.coalesce(F.try_divide(F.sum(minutes * moment), F.sum(minutes)), F.lit(0.0)) for moment in (mean, variance + mean**2))
-    ).first()
+    pooled = (F.try_divide(F.sum(minutes * moment), F.sum(minutes)) for moment in (mean, variance + mean**2))
+    all_mean, all_square = (moment or 0.0 for moment in baselines.agg(*pooled).first())
 
     def blended(own: Column, overall: float) -> Column:
         return (minutes * own + _PRIOR_MINUTES * overall) / (minutes + _PRIOR_MINUTES)

@@ -34,6 +34,9 @@ _HASH_BUCKETS = 1 << 14
 # The precision of a normal prior on each weight. It holds back rare values and fades as data grows.
 _PRIOR_PRECISION = 4.0
 
+# Each pass of the optimizer is a Spark job, and later ones no longer improve the held-out scores.
+_PASSES = 20
+
 
 def _with_amount_band(payments: DataFrame) -> DataFrame:
     """Bands grow by a factor of e, as both tiny and huge amounts are suspect."""
@@ -60,6 +63,7 @@ def train(payments: DataFrame) -> LogisticRegressionModel:
         weightCol="count",
         regParam=_PRIOR_PRECISION / examples.agg(F.sum("count")).first()[0],
         standardization=False,
+        maxIter=_PASSES,
         tol=1e-5,
     )
     return learner.fit(_hashed(examples))
@@ -92,10 +96,11 @@ def quality(scored: DataFrame) -> DataFrame:
     # Rounding leaves at most 100,001 levels to line up. A decline outranks half of the approvals that it ties with.
     levels = levels.withColumn("outranked", F.sum(approvals).over(Window.orderBy(score)) - approvals / 2)
     payments = F.sum(declines + approvals)
+    outranked_per_decline = F.try_divide(F.sum(declines * F.col("outranked")), F.sum(declines))
     return levels.agg(
         payments.alias("payments"),
         (F.sum(declines) / payments).alias("decline_rate"),
-        F.try_divide(F.try_divide(F.sum(declines * F.col("outranked")), F.sum(declines)), F.sum(approvals)).alias("auc"),
+        F.try_divide(outranked_per_decline, F.sum(approvals)).alias("auc"),
         (F.sum(declines * (1 - score) ** 2 + approvals * score**2) / payments).alias("brier_score"),
     )
 

@@ -26,8 +26,8 @@ def forecast_last_day(silver: DataFrame) -> DataFrame:
     """Forecast the 24 hours of the history's last UTC day from the days before, beside what really came."""
     hour = F.pmod(period_number("kafka_ts", HOUR), F.lit(_HOURS)).alias("hour")
     counts = materialize(silver.groupBy("category", utc_date("kafka_ts").alias("day"), hour).count())
-    # One row per day of history.
-    daily = dict(counts.groupBy("day").agg(F.sum("count")).collect()) or {date.min: 0}
+    # One row per day of history. Without any, every day gives the same empty forecast.
+    daily = dict(counts.groupBy("day").agg(F.sum("count")).collect()) or {date(1970, 1, 1): 0}
     first_day, last_day = min(daily), max(daily)
     training_days = [first_day + age * DAY for age in range((last_day - first_day).days)]
 

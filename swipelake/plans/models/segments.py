@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.payments import all_present, decline_rate
@@ -29,16 +29,21 @@ def segment_cards(silver: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     """
     cards = materialize(card_usage(silver))
     measures = [F.log("txn_count"), F.log1p("merchants"), F.log1p("countries"), F.col("decline_rate")]
-    count, *scales = cards.agg(F.count("*"), *(F.struct(F.avg(m), F.stddev_pop(m)) for m in measures)).first()
-    if not count:
+    scales = cards.agg(*(F.struct(F.avg(measure), _spread(measure)) for measure in measures)).first()
+    standardized = [(measure - mean) / spread for measure, (mean, spread) in zip(measures, scales) if spread]
+    if not standardized:
         return cards.withColumn("segment", F.lit(0))
 
-    standardized = [(m - mean) / spread if spread else F.lit(0.0) for m, (mean, spread) in zip(measures, scales)]
     points = cards.withColumn("features", array_to_vector(F.array(*standardized)))
     learner = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="count", predictionCol="segment")
     return learner.fit(points.groupBy("features").count()).transform(points).drop("features")
 
 
+def _spread(measure: Column) -> Column:
+    """Aggregate: the standard deviation, or null for a constant, where it would be only rounding error."""
+    return F.when(F.min(measure) < F.max(measure), F.stddev_pop(measure))
+
+
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster cards into five segments by their volume, reach and decline rate."""
     return segment_cards(read_table(spark, data_dir, "silver_history"))

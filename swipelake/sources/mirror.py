@@ -17,7 +17,9 @@ from swipelake.sources.files import read_files
 def read_mirror(folder: Folder) -> DataFrame:
     """`file_name` and the 13 payment fields of every record in the CSV files below `folder`."""
     records = _read_csv(folder, PAYMENT, recursiveFileLookup="true")
-    return records.select("_metadata.file_name", *PAYMENT.names)
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return records.select(file_name.alias("file_name"), *PAYMENT.names)
 
 
 def restore_mirror(files: DataFrame, folder: Folder) -> None:

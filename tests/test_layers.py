@@ -36,6 +36,16 @@ def test_a_large_batch_is_shared_by_as_many_files_as_it_needs(spark, folder, ids
     assert len(data_files(folder)) == 10
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_writing_through_sizes_files_by_the_estimate_and_skips_an_empty_batch(spark, folder, ids, file_format):
+    layer = Layer(folder, ids, file_format, file_bytes=800)
+    layer.write_through(spark.range(1000, numPartitions=20), 0, expected_bytes=8000)
+    layer.write_through(spark.range(1000).where("id < 0"), 1, expected_bytes=8000)
+    assert folder.names() == ["batch_id=0"]
+    assert len(data_files(folder, f"**/*.{file_format}")) == 10
+    assert layer.read().count() == 1000
+
+
 @pytest.mark.parametrize(("size", "files"), [(0, 1), (31, 1), (32, 2), (128, 8), (1024, 8), (1025, 9), (12_800, 100)])
 def test_the_number_of_files_follows_the_size(size, files):
     assert BatchSize(rows=1, bytes=size).files(file_bytes=128) == files
@@ -127,8 +137,8 @@ def test_mirror_files_have_a_header_and_escape_quotes_with_a_backslash(spark, fo
 
 
 def test_the_mirror_reader_skips_a_file_that_expires_during_the_read(folder, tmp_path):
-    for name in ("old", "new one"):
+    for name in ("old", "new one", "1+1=100%"):
         (tmp_path / f"{name}.csv").write_text(f"header\n{name}\n")
     mirror = read_mirror(folder)
     (tmp_path / "old.csv").unlink()
-    assert_rows(mirror.select("file_name", "txn_id"), [("new one.csv", "new one")])
+    assert_rows(mirror.select("file_name", "txn_id"), [("new one.csv", "new one"), ("1+1=100%.csv", "1+1=100%")])
