@@ -1,12 +1,13 @@
 """The command line, from its settings to a whole round of publishing, ingesting and reporting."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from swipelake import cli
 from swipelake.operators.windows import Windows
-from swipelake.plans.catalog import all_jobs
+from swipelake.plans.catalog import all_jobs, purpose
 from swipelake.sources.topics import Subscription
 from swipelake.streaming.pipeline import PipelineSettings
 from tests.compare import assert_rows
@@ -73,8 +74,8 @@ def test_mistakes_end_with_a_usage_message(command, words):
 
 
 def test_every_job_is_listed_with_its_purpose(command):
-    listing = command("jobs")
-    assert all(job.__name__ in listing and job.__doc__.splitlines()[0] in listing for job in all_jobs())
+    for listing in (command("jobs"), (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()):
+        assert [job for job in all_jobs() if job.__name__ not in listing or purpose(job) not in listing] == []
 
 
 def test_from_publishing_to_jobs_over_the_layers(spark, command, tmp_path):
