@@ -55,9 +55,11 @@ class Folder:
         file_system, location = self._resolve()
         return file_system.exists(location)
 
-    def is_on_local_disk(self) -> bool:
-        file_system, _ = self._resolve()
-        return file_system.getUri().getScheme() == "file"
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows the folder, unless it is on HDFS or an object store."""
+        file_system, location = self._resolve()
+        uri = file_system.makeQualified(location).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
 
     def size(self) -> int:
         """The bytes stored below this folder."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from swipelake.operators.joins import lookup_join
 from swipelake.session import rows_per_task
-from swipelake.workspace import materialize
+from swipelake.workspace import materialize, materialize_if_large
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, *totals
     """
     labelled = nodes.join(connected_components(edges).toDF(node, "_component"), node, "left")
     labelled = materialize(labelled.withColumn("_component", F.coalesce("_component", node)))
-    components = materialize(labelled.groupBy("_component").agg(*totals))
+    components = materialize_if_large(labelled.groupBy("_component").agg(*totals))
     return lookup_join(labelled, components, ["_component"]).drop("_component")
 
 

@@ -16,7 +16,7 @@ from swipelake.sinks.layer import BATCH_ID, Layer
 from swipelake.sinks.numbered import NumberedFolders
 from swipelake.sinks.sizing import FILE_BYTES, arranged_in_files, stored_position
 from swipelake.sinks.tables import SnapshotTable
-from swipelake.sources.mirror import read_restored_mirror, restore_mirror
+from swipelake.sources.mirror import read_mirror, restore_mirror
 from swipelake.sources.tables import read_table
 from swipelake.streaming.pipeline import KEEP_BATCHES
 from swipelake.workspace import job_folder, materialize
@@ -83,4 +83,4 @@ def csv_mirror_read(spark: SparkSession, data_dir: str, output: str | None = Non
     """Unpack the archived files of a CSV mirror, and read every record back with its types and file name."""
     files = read_table(spark, data_dir, "mirror_files")
     copies = NumberedFolders(job_folder(spark, output) / "raw_csv", "version")
-    return read_restored_mirror(copies.write_next(lambda path: restore_mirror(files, Folder(spark, path))))
+    return read_mirror(copies.write_next(lambda path: restore_mirror(files, Folder(spark, path))))

@@ -11,7 +11,7 @@ from swipelake.operators.joins import lookup_join
 from swipelake.operators.ordered import with_previous
 from swipelake.schemas import PARTITION, POSITION
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize_if_large
+from swipelake.workspace import materialize, materialize_if_large
 
 _WORD = 64
 
@@ -67,7 +67,8 @@ def find_gaps(bronze: DataFrame) -> DataFrame:
         .select(*PARTITION, F.get("stored", F.col("index") - 1).alias("below"), "above")
     )
     gaps = neighbours.where(F.col("above") - F.col("below") > 1)
-    borders = materialize_if_large(gaps.withColumn("offset", F.explode(F.array("below", "above"))))
+    # A few words can hold very many gaps, so only their stored size tells whether they may be broadcast.
+    borders = materialize(gaps.withColumn("offset", F.explode(F.array("below", "above"))))
 
     def time_at(border: str) -> Column:
         return F.min(F.when(F.col("offset") == F.col(border), F.col("kafka_ts")))

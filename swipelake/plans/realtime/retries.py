@@ -10,14 +10,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelake.functions.payments import APPROVED, DECLINED, all_present
-from swipelake.functions.times import MINUTE, period_number
+from swipelake.functions.payments import APPROVED, DECLINED, all_present, is_approved, is_declined
+from swipelake.functions.times import MINUTE, SECOND, period_number, period_start, shifted
+from swipelake.operators.joins import lookup_join
 from swipelake.operators.messages import timed_payments
 from swipelake.operators.windows import LATENESS, with_clock
 from swipelake.sinks.layer import Layer
+from swipelake.sizes import fits_one_task
 from swipelake.sources.tables import stream_table
 from swipelake.streaming.queries import CHECKPOINTS, Query, run, run_into_layer
-from swipelake.workspace import job_folder
+from swipelake.workspace import job_folder, materialize
+
+RETRY_SPAN = 5 * MINUTE
 
 _PURCHASE = ["card_id", "merchant", "currency", "amount"]
 
@@ -25,14 +29,35 @@ _PURCHASE = ["card_id", "merchant", "currency", "amount"]
 _PIECE = 100_000
 
 
-def count_attempts(records: DataFrame) -> DataFrame:
-    """The distinct approved and declined attempts among a batch of records, each with its number of `copies`."""
-    payments = timed_payments(records, *_PURCHASE, "status")
-    decided = payments.where(all_present(*_PURCHASE) & F.col("status").isin(APPROVED, DECLINED))
-    return decided.groupBy(*_PURCHASE, "status", "txn_id", "event_time").agg(F.count("*").alias("copies"))
+def decided_payments(records: DataFrame) -> DataFrame:
+    """The approved and declined payments that say what was bought, and when."""
+    payments = timed_payments(records, *_PURCHASE, "status").select(*_PURCHASE, "status", "txn_id", "event_time")
+    return payments.where(all_present(*_PURCHASE) & F.col("status").isin(APPROVED, DECLINED))
+
+
+def count_attempts(payments: DataFrame) -> DataFrame:
+    """The distinct attempts among decided payments, each with its number of `copies`."""
+    return payments.groupBy(*payments.columns).agg(F.count("*").alias("copies"))
+
 
+def still_matchable(backlog: DataFrame, within: timedelta = RETRY_SPAN, lateness: timedelta = LATENESS) -> DataFrame:
+    """Those of a stream's first decided payments that can be part of a pair, now or later.
 
-def match_retries(attempts: DataFrame, within: timedelta = 5 * MINUTE, lateness: timedelta = LATENESS) -> DataFrame:
+    Most purchases have only one outcome, and a backlog is mostly too old to wait for the other. Such
+    payments would enter the state of the join only to be released by the first watermark.
+    """
+    payments = materialize(backlog.withColumn("_purchase", F.xxhash64(*_PURCHASE)))
+    both_outcomes = (F.bool_or(is_declined()) & F.bool_or(is_approved())).alias("_both")
+    contested = materialize(payments.groupBy("_purchase").agg(both_outcomes).where("_both"))
+    # The join's watermark follows the slower side, and stands still until both have a row.
+    newest = F.least(*(F.max(F.when(side, F.col("event_time"))) for side in (is_declined(), is_approved())))
+    horizon = payments.agg(F.when(both_outcomes, shifted(period_start(newest, SECOND), -lateness - within))).scalar()
+    is_waiting = F.coalesce(F.col("event_time") >= horizon, F.lit(True))
+    marked = lookup_join(payments, contested, ["_purchase"], "left")
+    return marked.where(F.col("_both") | is_waiting).select(*backlog.columns)
+
+
+def match_retries(attempts: DataFrame, within: timedelta = RETRY_SPAN, lateness: timedelta = LATENESS) -> DataFrame:
     """Pair each decline with every approval of the same purchase, under another id, up to `within` later.
 
     The join key holds a period of time besides the purchase. So a purchase that recurs all day is
@@ -68,6 +93,12 @@ def stream_decline_retry_pairs(spark: SparkSession, data_dir: str, output: str |
     """Match declined payments with the approved attempt that follows within five minutes, as both stream in."""
     root = job_folder(spark, output)
     records = stream_table(spark, data_dir, "topic_records")
-    attempts = Layer(root / "attempts", count_attempts(records).schema)
-    run(Query(records, attempts, root / CHECKPOINTS / "attempts", per_batch=count_attempts))
+    attempts = Layer(root / "attempts", count_attempts(decided_payments(records)).schema)
+
+    def attempts_in(batch: DataFrame) -> DataFrame:
+        payments = decided_payments(batch)
+        is_backlog = not (attempts.has_batches() or fits_one_task(batch))
+        return count_attempts(still_matchable(payments) if is_backlog else payments)
+
+    run(Query(records, attempts, root / CHECKPOINTS / "attempts", per_batch=attempts_in))
     return run_into_layer(match_retries(attempts.stream()), root, "pairs")

@@ -1,7 +1,5 @@
 """Who spends what, and where. Every payment counts once, in its current version."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,9 @@ from swipelake.functions.times import utc_date
 from swipelake.operators.versions import current_payments
 from swipelake.sources.tables import read_table
 
-CUBE_DIMENSIONS = ("category", "country", "status")
+# The dimensions of the cube, and what each adds to `totalled` where it is left out.
+CUBE_DIMENSIONS = {"category": 4, "country": 2, "status": 1}
+_SUBSETS = 2 ** len(CUBE_DIMENSIONS)
 
 
 def rank_cards(silver: DataFrame, top: int = 10) -> DataFrame:
@@ -64,15 +64,19 @@ def cube_per_currency(silver: DataFrame) -> DataFrame:
     cards = payments.groupBy("currency", *CUBE_DIMENSIONS, "card_id").agg(
         F.count("*").alias("payments"), F.count("amount").alias("amounts"), F.sum("amount").alias("total")
     )
-    subsets = [("currency", *subset) for size in range(4) for subset in combinations(CUBE_DIMENSIONS, size)]
-    cube = cards.groupingSets(subsets, "currency", *CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("totalled"),
+    # A card now has at most one row per cell. With those in one task, its copies are counted as one card
+    # without another shuffle. Spark's own grouping sets would forget that they lie together.
+    copies = cards.repartition("card_id").withColumn("totalled", F.explode(F.lit(list(range(_SUBSETS)))))
+    dimensions = (
+        F.when(F.col("totalled").bitwiseAND(flag) == 0, F.col(name)).alias(name)
+        for name, flag in CUBE_DIMENSIONS.items()
+    )
+    return copies.groupBy("currency", "totalled", *dimensions).agg(
         F.sum("payments").alias("payments"),
         F.count_distinct("card_id").alias("cards"),
         F.sum("total").alias("sum_amount"),
         F.try_divide(F.sum("total"), F.sum("amounts")).alias("avg_amount"),
     )
-    return cube.select("currency", "totalled", *CUBE_DIMENSIONS, "payments", "cards", "sum_amount", "avg_amount")
 
 
 def profile_cards(silver: DataFrame) -> DataFrame:
@@ -84,20 +88,22 @@ def profile_cards(silver: DataFrame) -> DataFrame:
         frequency(),
         F.count_if(is_declined()).alias("declines"),
         F.min("event_time").alias("first_time"),
-        F.max(F.struct("event_time", "txn_id")).alias("latest"),
+        F.max("event_time").alias("last_time"),
     )
-    visit = F.when(all_present("country", "latest.event_time"), F.struct("latest", "country"))
-    return values.groupBy("card_id").agg(
+    profiles = values.groupBy("card_id").agg(
         (F.sum("frequency") / len(facets)).cast("bigint").alias("payments"),
         F.count("user_id").alias("users"),
         F.count("merchant").alias("merchants"),
         F.count("country").alias("countries"),
         (F.sum("declines") / F.sum("frequency")).alias("decline_rate"),
         F.min("first_time").alias("first_time"),
-        F.max("latest.event_time").alias("last_time"),
+        F.max("last_time").alias("last_time"),
         top_value("merchant").alias("top_merchant"),
-        F.max(visit)["country"].alias("last_country"),
     )
+    # An aggregate over text makes Spark sort its input, so this one is kept apart from the three copies above.
+    last_country = F.max(F.struct("event_time", "txn_id", "country"))["country"].alias("last_country")
+    visits = payments.where(all_present("event_time", "country")).groupBy("card_id").agg(last_country)
+    return profiles.join(visits, "card_id", "left")
 
 
 def top_cards_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelake.functions.payments import all_present, decline_rate
+from swipelake.functions.payments import all_present, outcome_counts
 from swipelake.operators.graph import with_component_totals
 from swipelake.operators.joins import HotKeys, lookup_join
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize
+from swipelake.workspace import materialize, materialize_if_large
 
 # Steps in one plan share the shuffles of the links, but a longer plan takes longer to optimize and to recover.
 _STEPS_PER_PLAN = 5
@@ -18,7 +18,7 @@ def group_cards(silver: DataFrame) -> DataFrame:
     pairs = materialize(silver.where(all_present("card_id")).select("card_id", "user_id").distinct())
     links = pairs.where(all_present("user_id"))
     # Tying a user's cards to one of them connects the same cards as all their pairs would.
-    anchors = materialize(links.groupBy("user_id").agg(F.min("card_id").alias("anchor")))
+    anchors = materialize_if_large(links.groupBy("user_id").agg(F.min("card_id").alias("anchor")))
     edges = lookup_join(links, anchors, ["user_id"]).select(F.col("card_id").alias("a"), F.col("anchor").alias("b"))
     # Each user is counted at their anchor, and so exactly once in their group.
     cards = (
@@ -41,9 +41,10 @@ def spread_risk(silver: DataFrame, steps: int = 10, own_weight: float = 0.5) ->
     In each step a user takes the mean score of their cards, and a card then blends its own rate with
     the mean of its users. A card without users keeps its own rate.
     """
-    rows = silver.where(all_present("card_id"))
-    cards = materialize(rows.groupBy("card_id").agg(decline_rate().alias("own_rate")))
-    links = materialize(rows.where(all_present("user_id")).select("card_id", "user_id").distinct())
+    pairs = materialize(silver.where(all_present("card_id")).groupBy("card_id", "user_id").agg(*outcome_counts()))
+    own_rate = (F.sum("declined_count") / F.sum("txn_count")).alias("own_rate")
+    cards = materialize_if_large(pairs.groupBy("card_id").agg(own_rate))
+    links = pairs.where(all_present("user_id")).select("card_id", "user_id")
     # The links of busy cards and users are salted once, for the joins of all steps.
     hot_cards, hot_users = HotKeys(links, ["card_id"]), HotKeys(links, ["user_id"])
     links = lookup_join(links, cards, ["card_id"])

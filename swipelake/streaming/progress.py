@@ -33,7 +33,7 @@ class _ProgressLog(StreamingQueryListener):
 
 
 def describe(progress: StreamingQueryProgress) -> str:
-    """A batch's size and duration and, for a query with state, what that holds and turned away.
+    """A batch's size and duration and, for a query with state, what became of its totals.
 
     Each task adds up its rows per group before they reach the state, so one late total may be many rows.
     """
@@ -41,6 +41,7 @@ def describe(progress: StreamingQueryProgress) -> str:
     if watermark := progress.eventTime.get("watermark"):
         facts.append(f"watermark {watermark}")
     if states := progress.stateOperators:
-        facts.append(f"{sum(state.numRowsTotal for state in states)} rows in state")
-        facts.append(f"{sum(state.numRowsDroppedByWatermark for state in states)} late totals dropped")
+        facts.append(f"{sum(state.numRowsUpdated for state in states)} totals updated")
+        facts.append(f"{sum(state.numRowsRemoved for state in states)} closed")
+        facts.append(f"{sum(state.numRowsDroppedByWatermark for state in states)} dropped as late")
     return f"{progress.name} batch {progress.batchId}: {', '.join(facts)}"

@@ -22,6 +22,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 OFF_HEAP_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would take an extra lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -83,8 +85,8 @@ def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
         defaults["spark.sql.shuffle.partitions"] = str(checkpoint.spark.sparkContext.defaultParallelism)
     else:
         defaults |= OFF_HEAP_STATE
-    if checkpoint.is_on_local_disk():
-        # Hadoop's default way of renaming starts several processes per file on a local disk.
+    if checkpoint.mounted_path():
+        # Hadoop's default way of renaming starts several processes per file on a mounted disk.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
         # There, Hadoop also keeps a checksum beside each file already.

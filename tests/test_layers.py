@@ -7,10 +7,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swipelake.schemas import PAYMENT
+from swipelake.schemas import MIRROR_FILE, PAYMENT
 from swipelake.sinks.layer import BATCH_ID, Layer
 from swipelake.sinks.sizing import BatchSize
-from swipelake.sources.mirror import read_mirror
+from swipelake.sources.mirror import read_mirror, restore_mirror
 from tests.compare import assert_rows
 from tests.samples import table
 
@@ -142,3 +142,15 @@ def test_the_mirror_reader_skips_a_file_that_expires_during_the_read(folder, tmp
     mirror = read_mirror(folder)
     (tmp_path / "old.csv").unlink()
     assert_rows(mirror.select("file_name", "txn_id"), [("new one.csv", "new one"), ("1+1=100%.csv", "1+1=100%")])
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_archived_files_keep_their_names_and_stay_inside_the_folder(spark, folder, monkeypatch, is_mounted):
+    names = ["plain.csv", "_hidden.csv", "../outside.csv", "a+b %20:é.csv", "not-zipped.gz"]
+    mirror = folder / "mirror"
+    if not is_mounted:
+        monkeypatch.setattr(mirror, "mounted_path", lambda: None)
+    restore_mirror(table(spark, MIRROR_FILE, [(name, None, f"header\n{name}\n") for name in names]), mirror)
+    assert_rows(read_mirror(mirror).select("file_name", "txn_id"), [(name, name) for name in names])
+    assert folder.names() == ["mirror"]
+    assert (mirror / "plain.csv").exists() == is_mounted

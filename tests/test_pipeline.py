@@ -86,10 +86,10 @@ def test_closed_windows_leave_the_state(pipeline, topic):
 def test_progress_tells_of_late_rows(pipeline, topic):
     topic.send(message("11:00:00"))
     pipeline(layers=("gold",)).run()
-    topic.send(message("10:00:00"))
+    topic.send(message("10:00:00"), message("11:00:00"))
     with running(pipeline(layers=("gold",)).queries()) as (query,):
         query.awaitTermination()
-        assert describe(query.lastProgress).endswith("1 rows in state, 1 late totals dropped")
+        assert describe(query.lastProgress).endswith("1 totals updated, 0 closed, 1 dropped as late")
 
 
 def test_keys_length_and_lateness_of_gold_are_settings(pipeline, topic):

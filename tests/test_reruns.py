@@ -61,16 +61,28 @@ def test_a_retry_counts_once_even_after_a_restart(after):
     assert_rows(totals.select("card_id", "txn_count", "sum_amount"), [("a", 2, 4.0)])
 
 
-def test_a_decline_finds_an_approval_that_arrived_in_an_earlier_run(after):
-    def attempt(txn_id: str, time: str, status: str) -> str:
-        return message(time, txn_id=txn_id, status=status, merchant="shop", currency="USD")
+def attempt(txn_id: str, time: str, status: str, merchant: str = "shop") -> str:
+    return message(time, txn_id=txn_id, status=status, merchant=merchant, currency="USD")
 
+
+def test_a_decline_finds_an_approval_that_arrived_in_an_earlier_run(after, at_any_size):
     assert after(retries.stream_decline_retry_pairs, attempt("approved", "10:05:00", "APPROVED")).isEmpty()
     declines = [attempt("declined", "10:04:00", "DECLINED")] * 2 + [attempt("same instant", "10:05:00", "DECLINED")]
     pairs = after(retries.stream_decline_retry_pairs, *declines)
     assert_rows(pairs.select("declined_txn_id", "approved_txn_id"), 2 * [("declined", "approved")])
 
 
+def test_of_a_backlog_only_the_attempts_that_can_match_reach_the_join(spark, after, output, as_if_large):
+    old = [attempt("paired", "08:00:00", "DECLINED", "inn"), attempt("its retry", "08:01:00", "APPROVED", "inn")]
+    alone = [attempt("hopeless", "09:49:59", "DECLINED"), attempt("waiting", "09:50:01", "DECLINED")]
+    newest = [attempt("newest", "10:00:00", status, merchant=status) for status in ("APPROVED", "DECLINED")]
+    after(retries.stream_decline_retry_pairs, *old, *alone, *newest)
+    assert ("hopeless",) not in rows(spark.read.parquet(f"{output}/attempts").select("txn_id"))
+    pairs = after(retries.stream_decline_retry_pairs, attempt("just in time", "09:55:01", "APPROVED"))
+    expected = [("paired", "its retry"), ("waiting", "just in time")]
+    assert_rows(pairs.select("declined_txn_id", "approved_txn_id"), expected)
+
+
 def test_a_new_country_alerts_only_in_the_run_that_first_sees_it(after, topic):
     store(Path(topic.data_dir), "silver_history", [payment("known", country="US")])
     after(alerts.stream_new_country_alerts, message(country="US"), message(country="DE", txn_id="first"))
