@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 
 class _FileSystem:
-    """Hadoop's handle on one file system. Every call into the JVM is a round trip, so classes are looked up once."""
+    """Hadoop's handle on one file system. Calls into the JVM are slow, so its classes are looked up once."""
 
     def __init__(self, context: SparkContext, root: str):
         jvm = context._jvm

@@ -6,16 +6,19 @@ of all rows share costs one shuffled row per task.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.schemas import POSITION
+from swipelake.schemas import PARTITION, POSITION
 from swipelake.sizes import fits_broadcast, fits_one_task
 from swipelake.workspace import materialize
 
 # Of two versions of a payment the later record wins, and of simultaneous ones the greater text.
 PAYMENT_PRECEDENCE = ("kafka_ts", "json_str")
 
+# Offsets that agree in all but this many bits form a stretch of the log.
+_STRETCH_BITS = 14
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest by `order`; the other columns break ties."""
@@ -24,21 +27,30 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*keys, "_winner.*").select(*rows.columns)
 
 
-def reduce_repeats(rows: DataFrame, keys: Sequence[str], one_per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_repeats(
+    rows: DataFrame, keys: Sequence[str], one_per_key: Callable[[DataFrame], DataFrame], region: Column | None = None
+) -> DataFrame:
     """The same as `one_per_key(rows)`, but rows that are alone with their key skip the shuffle. For stored tables.
 
-    Nearly all keys come once, and rows carry their message text. So a first pass shuffles only eight
-    bytes of hash per row, to list the keys that repeat. If that list is too long to broadcast, all
-    rows are shuffled after all. Keys that merely share a hash are told apart by `one_per_key`.
+    Nearly all keys come once, and rows carry their message text. So a first pass shuffles only a hash
+    per row, to list the keys that repeat. If that list is too long to broadcast, all rows are shuffled
+    after all. Keys that merely share a hash are told apart by `one_per_key`.
+
+    Args:
+        region: a number that follows from the keys, if repeats cluster by it. Where the repeated keys
+            are too many, their regions are listed instead.
     """
     if fits_one_task(rows):
         return one_per_key(rows)
-    key_hash = F.xxhash64(*keys)
-    repeated = materialize(rows.groupBy(key_hash.alias("_hash")).count().where(F.col("count") > 1).select("_hash"))
-    if not fits_broadcast(repeated):
+    label = F.xxhash64(*keys)
+    labels = [label.alias("_listed")] + ([] if region is None else [region.alias("_region")])
+    listed = materialize(rows.groupBy(*labels).count().where(F.col("count") > 1).drop("count"))
+    if region is not None and not fits_broadcast(listed):
+        label, listed = region, materialize(listed.select(F.col("_region").alias("_listed")).distinct())
+    if not fits_broadcast(listed):
         return one_per_key(rows)
-    is_listed = key_hash == F.col("_hash")
-    alone, repeats = (rows.join(F.broadcast(repeated), is_listed, how) for how in ("left_anti", "left_semi"))
+    is_listed = label == F.col("_listed")
+    alone, repeats = (rows.join(F.broadcast(listed), is_listed, how) for how in ("left_anti", "left_semi"))
     return alone.unionByName(one_per_key(repeats))
 
 
@@ -51,4 +63,6 @@ def current_payments(silver: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_records(bronze: DataFrame) -> DataFrame:
     """One row per position in the log. Equal messages at different offsets all stay."""
-    return reduce_repeats(bronze, POSITION, lambda rows: rows.dropDuplicates(list(POSITION)))
+    # Records are stored twice by the batch, so even billions of them lie in few stretches of the log.
+    stretch = F.xxhash64(*PARTITION, F.shiftright("offset", _STRETCH_BITS))
+    return reduce_repeats(bronze, POSITION, lambda rows: rows.dropDuplicates(list(POSITION)), stretch)

@@ -5,29 +5,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from swipelake.functions.times import shifted
-from swipelake.operators.joins import join_on, lookup_join
+from swipelake.operators.joins import join_on
 from swipelake.operators.messages import parse, timed_payments, to_bronze, to_silver
 from swipelake.operators.versions import PAYMENT_PRECEDENCE, distinct_records
 from swipelake.operators.windows import CARD_MINUTES, Windows, mergeable_measures, merged_measures, per_window
 from swipelake.schemas import BRONZE, PARTITION, POSITION, SILVER, extended
 from swipelake.sinks.layer import Layer
 from swipelake.sinks.tables import UpsertTable
+from swipelake.sizes import fits_broadcast
 from swipelake.sources.tables import read_table, stream_table
 from swipelake.sources.topics import offset_ranges
 from swipelake.streaming.deliveries import Inbox
 from swipelake.streaming.queries import CHECKPOINTS, Query
-from swipelake.workspace import cached, job_folder, materialize
+from swipelake.workspace import job_folder, materialize, materialize_if_large
 
 
 def missing_records(records: DataFrame, bronze: DataFrame) -> DataFrame:
     """The records whose position `bronze` doesn't hold.
 
-    Only stored positions within the records' own offset range can match. They are usually few, and
-    then Spark broadcasts them, by their stored size, and no message is shuffled.
+    Positions can match only where the offset ranges of the two overlap. If the stored ones there are few,
+    no message is shuffled, and otherwise only the messages of the overlap are.
     """
-    stored = lookup_join(bronze.select(*POSITION), materialize(offset_ranges(records)), PARTITION)
-    overlap = stored.where(F.col("offset").between(F.col("least_offset"), F.col("greatest_offset")))
-    return records.join(materialize(overlap.select(*POSITION)), list(POSITION), "left_anti")
+    stored, _ = _split_by_ranges(bronze.select(*POSITION), records)
+    stored = materialize(stored)
+    if fits_broadcast(stored):
+        return records.join(F.broadcast(stored), list(POSITION), "left_anti")
+    overlapping, beyond = _split_by_ranges(records, stored)
+    return beyond.unionByName(overlapping.join(stored.distinct(), list(POSITION), "left_anti"))
+
+
+def _split_by_ranges(rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows within the offset range that `other` has in their partition, and the rest."""
+    # One row per partition of the topic, however many records it holds.
+    ranged = rows.join(F.broadcast(materialize_if_large(offset_ranges(other))), list(PARTITION), "left")
+    is_within = F.col("offset").between(F.col("least_offset"), F.col("greatest_offset")).eqNullSafe(True)
+    return ranged.where(is_within).select(*rows.columns), ranged.where(~is_within).select(*rows.columns)
 
 
 def bronze_backfill_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,8 +75,7 @@ def merge_late_totals(gold: UpsertTable, late: DataFrame, correction: int) -> No
     """
     touched = join_on(gold.read(), late.select(*gold.keys), gold.keys, "left_semi")
     windows = touched.unionByName(late).groupBy(*gold.keys, "window_end")
-    with cached(windows.agg(*merged_measures(), F.sum("late_count").alias("late_count"))) as repaired:
-        gold.write_batch(repaired, correction)
+    gold.write_batch(windows.agg(*merged_measures(), F.sum("late_count").alias("late_count")), correction)
 
 
 def gold_late_correction_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Profiling and checking silver's values, which the ingest accepts as they come."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +35,9 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> D
     )
 
 
-def failed_checks() -> Column:
-    """The names of the checks that a silver row fails, joined by commas. A null fails its check."""
-    checks = {
+def value_checks() -> dict[str, Column]:
+    """The tests that a plausible silver row passes, by name."""
+    return {
         "time": F.col("event_time").isNotNull(),
         "card": F.col("card_id") != "",
         "amount": is_charge(),
@@ -43,7 +45,13 @@ def failed_checks() -> Column:
         "status": F.col("status").isin(APPROVED, DECLINED),
         "place": is_on_globe(),
     }
-    return F.concat_ws(",", *(F.when(passes, None).otherwise(name) for name, passes in checks.items()))
+
+
+def split_by_checks(rows: DataFrame, checks: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass every check, and the others with the names of their `failed_checks`. A null fails."""
+    passes_all = reduce(and_, checks.values())
+    failed = F.concat_ws(",", *(F.when(passes, None).otherwise(name) for name, passes in checks.items()))
+    return rows.where(passes_all), rows.where(~passes_all.eqNullSafe(True)).withColumn("failed_checks", failed)
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +62,6 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_value_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split silver into clean rows and rows with missing or implausible values, and list the latter."""
     root = job_folder(spark, output)
-    checked = read_table(spark, data_dir, "silver_history").withColumn("failed_checks", failed_checks())
-    passes = F.col("failed_checks") == ""
-    save_table(checked.where(passes).drop("failed_checks"), root / "clean")
-    failing = save_table(checked.where(~passes), root / "failed")
-    return failing.select("txn_id", "card_id", "kafka_ts", "failed_checks")
+    clean, failing = split_by_checks(read_table(spark, data_dir, "silver_history"), value_checks())
+    save_table(clean, root / "clean")
+    return save_table(failing, root / "failed").select("txn_id", "card_id", "kafka_ts", "failed_checks")

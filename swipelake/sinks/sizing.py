@@ -17,6 +17,9 @@ FILE_BYTES = 128 << 20
 # A batch that fills only a few files is still shared by up to this many writers, to keep its latency down.
 _WRITERS = 8
 
+# The same for writers that also read and parse the batch, and so have several times as much to do.
+PARSING_WRITERS = 64
+
 # Parquet shrinks payment messages by about this factor.
 _COMPRESSION = 4
 
@@ -34,10 +37,10 @@ class BatchSize(NamedTuple):
         return file_count(self.bytes, file_bytes)
 
 
-def file_count(batch_bytes: int, file_bytes: int) -> int:
-    """How many files to write, so that each holds between an eighth and the whole of `file_bytes`."""
+def file_count(batch_bytes: int, file_bytes: int, writers: int = _WRITERS) -> int:
+    """How many files to write: full ones, or down to an eighth full if that puts up to `writers` tasks to work."""
     full_files = batch_bytes / file_bytes
-    return max(math.ceil(full_files), min(int(full_files * _WRITERS), _WRITERS), 1)
+    return max(math.ceil(full_files), min(int(8 * full_files), writers), 1)
 
 
 def expected_bytes(records: DataFrame) -> int | None:

@@ -1,4 +1,4 @@
-"""The command line, from its settings to a whole round of publishing, ingesting and reporting."""
+"""The command line, from its settings to publishing, ingesting and reporting in turn."""
 
 from datetime import timedelta
 from pathlib import Path

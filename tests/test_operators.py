@@ -10,7 +10,7 @@ from swipelake.operators.asof import asof_join
 from swipelake.operators.graph import connected_components
 from swipelake.operators.joins import HotKeys, lookup_join, split_off_hot_keys
 from swipelake.operators.ordered import distribution, percentile, with_previous, with_running
-from swipelake.operators.versions import current_payments, greatest_per_key, reduce_repeats
+from swipelake.operators.versions import current_payments, distinct_records, greatest_per_key, reduce_repeats
 from swipelake.sizes import fits_broadcast
 from swipelake.workspace import materialize
 from tests.compare import assert_rows, in_order, rows
@@ -160,3 +160,14 @@ def test_reducing_only_the_repeats_gives_the_same_rows(spark, at_any_size):
     stored = materialize(table(spark, "a string, b string, value int", alike + single + repeated))
     result = reduce_repeats(stored, ["a", "b"], lambda some: greatest_per_key(some, ["a", "b"], ["value"]))
     assert_rows(result, [*alike, *single, ("often", "often", 199), (None, None, 199)])
+
+
+def test_of_a_long_log_only_the_stretches_with_doubled_records_are_shuffled(spark, capsys):
+    offsets = spark.range(100_000).union(spark.range(15_000, 18_000))
+    bronze = materialize(offsets.selectExpr("'t' AS topic", "0 AS partition", "id AS offset"))
+    # The 3,000 doubled positions exceed this threshold, whereas their two stretches don't.
+    with configured(spark, AS_IF_MEDIUM | {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        records = distinct_records(bronze)
+    records.explain()
+    assert "LeftAnti" in capsys.readouterr().out
+    assert_rows(records.agg(F.count("*"), F.count_distinct("offset")), [(100_000, 100_000)])

@@ -1,4 +1,4 @@
-"""The five-layer job as a whole: where it starts, how it resumes and how it ends."""
+"""The five-layer job as a whole: where it starts, how it resumes and how it ends. All messages are made up."""
 
 import time
 from concurrent.futures import ThreadPoolExecutor
