@@ -20,7 +20,7 @@ from swipelake.sinks.topics import PARTITIONS, Publisher
 from swipelake.sources.files import read_files, stream_files
 from swipelake.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, LATEST, Subscription
 from swipelake.streaming.pipeline import KEEP_BATCHES, LAYERS, TRIGGER, Pipeline, PipelineSettings
-from swipelake.streaming.progress import progress_logged
+from swipelake.streaming.progress import log_progress
 from swipelake.streaming.queries import Query, run
 
 DEFAULT_OUTPUT = "/opt/spark-output/parquet"
@@ -174,44 +174,48 @@ def pipeline_settings(arguments: Namespace) -> PipelineSettings:
 def _ingest(arguments: Namespace) -> None:
     """Stream a topic into bronze, quarantine, silver, gold and a CSV mirror."""
     settings = pipeline_settings(arguments)
-    spark = _session(arguments)
-    with progress_logged(spark):
+    with _session(arguments) as spark:
+        log_progress(spark)
         Pipeline(spark, settings).run()
 
 
 def _publish(arguments: Namespace) -> None:
     """Send stored payments to a topic, as JSON messages keyed by card."""
-    spark = _session(arguments)
     options = dict(arguments.broker_option)
     publisher = Publisher(arguments.folder, arguments.servers, arguments.topic, arguments.partitions, options=options)
-    if arguments.follow:
-        payments = stream_files(Folder(spark, arguments.payments), PAYMENT)
-        run(Query(payments, publisher.sink(spark), Folder(spark, arguments.follow)), trigger=arguments.trigger)
-    else:
-        publisher.send(read_files(spark, [arguments.payments], PAYMENT))
+    with _session(arguments) as spark:
+        if arguments.follow:
+            log_progress(spark)
+            payments = stream_files(Folder(spark, arguments.payments), PAYMENT)
+            run(Query(payments, publisher.sink(spark), Folder(spark, arguments.follow)), trigger=arguments.trigger)
+        else:
+            publisher.send(read_files(spark, [arguments.payments], PAYMENT))
 
 
 def _show(arguments: Namespace) -> None:
     """Print rows of a layer's newest batch."""
     settings = PipelineSettings(arguments.output, windows=Windows(tuple(arguments.gold_keys)))
-    layer = Pipeline(_session(arguments), settings).layers[arguments.layer]
-    layer.read(layer.batch_ids()[-1:]).show(arguments.rows, truncate=False)
+    with _session(arguments) as spark:
+        layer = Pipeline(spark, settings).layers[arguments.layer]
+        layer.read(layer.batch_ids()[-1:]).show(arguments.rows, truncate=False)
 
 
 def _compact(arguments: Namespace) -> None:
     """Copy the silver layer into few large files, arranged by event day."""
-    spark = _session(arguments)
     # Without retention, a batch that expires during the copy is an error rather than a silent hole.
-    silver = Pipeline(spark, PipelineSettings(arguments.output, keep_batches=None)).layers["silver"]
-    compact_by_day(silver, Folder(spark, arguments.target), arguments.file_bytes)
+    settings = PipelineSettings(arguments.output, keep_batches=None)
+    with _session(arguments) as spark:
+        silver = Pipeline(spark, settings).layers["silver"]
+        compact_by_day(silver, Folder(spark, arguments.target), arguments.file_bytes)
 
 
 def _expired(arguments: Namespace) -> None:
     """List the batches beyond retention that earlier runs left behind."""
-    pipeline = Pipeline(_session(arguments), PipelineSettings(arguments.output, keep_batches=arguments.keep))
-    for layer in pipeline.layers.values():
-        for batch in layer.expired():
-            print(batch)
+    settings = PipelineSettings(arguments.output, keep_batches=arguments.keep)
+    with _session(arguments) as spark:
+        for layer in Pipeline(spark, settings).layers.values():
+            for batch in layer.expired():
+                print(batch)
 
 
 def _run(arguments: Namespace) -> None:
@@ -220,11 +224,12 @@ def _run(arguments: Namespace) -> None:
     options = {"output": arguments.output} if arguments.output else {}
     if not options.keys() <= inspect.signature(job).parameters.keys():
         raise ValueError(f"{arguments.job} writes no tables of its own; use --save to keep its result")
-    result = job(_session(arguments), arguments.data, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.rows, truncate=60)
+    with _session(arguments) as spark:
+        result = job(spark, arguments.data, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.rows, truncate=60)
 
 
 def _jobs(arguments: Namespace) -> None:

@@ -1,8 +1,6 @@
 """One log line per batch, for those who watch a running job."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming.listener import StreamingQueryListener, StreamingQueryProgress
@@ -10,15 +8,9 @@ from pyspark.sql.streaming.listener import StreamingQueryListener, StreamingQuer
 log = logging.getLogger(__name__)
 
 
-@contextmanager
-def progress_logged(spark: SparkSession) -> Iterator[None]:
-    """Log the batches of the session's queries within the block."""
-    listener = _ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
+def log_progress(spark: SparkSession) -> None:
+    """Log the batches of the session's queries from now on. Stopping the session flushes the last lines."""
+    spark.streams.addListener(_ProgressLog())
 
 
 class _ProgressLog(StreamingQueryListener):

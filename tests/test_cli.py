@@ -1,5 +1,6 @@
 """The command line, from its settings to publishing, ingesting and reporting in turn."""
 
+from contextlib import nullcontext
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,8 +17,8 @@ from tests.samples import store
 
 @pytest.fixture
 def command(spark, monkeypatch, capsys):
-    """Runs a command on the tests' session, and returns what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda options: spark)
+    """Runs a command without stopping the tests' Spark, and returns what it printed."""
+    monkeypatch.setattr(cli, "build_session", lambda options: nullcontext(spark.newSession()))
 
     def printed(*words) -> str:
         cli.main([str(word) for word in words])
