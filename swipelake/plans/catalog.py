@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from swipelake.plans.ingest import drills, layers, parsing, positions, publishing
 from swipelake.plans.maintenance import files, merges, replay
 from swipelake.plans.models import anomalies, declines, forecast, segments
-from swipelake.plans.monitoring import audits, lateness, offsets, partitions
+from swipelake.plans.monitoring import audits, capacity, lateness, offsets, partitions
 from swipelake.plans.quality import corrections, messages, values
 from swipelake.plans.realtime import activity, alerts, gold, retries
 from swipelake.plans.reports import estimates, spend, totals
@@ -43,6 +43,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         replay.bronze_replay_silver,
         replay.bronze_replay_gold,
         replay.quarantine_recovery,
+        replay.quarantine_redrive,
         replay.silver_new_field_backfill,
         merges.bronze_backfill_merge,
         merges.silver_upsert_latest,
@@ -57,6 +58,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         lateness.layer_reconciliation,
         lateness.watermark_delay_sweep,
         lateness.ingest_lag_profile,
+        capacity.trigger_interval_sweep,
         audits.gold_completeness_audit,
         audits.csv_mirror_audit,
     ),

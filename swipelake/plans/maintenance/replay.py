@@ -5,14 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from swipelake.folders import Folder
-from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat, parse, timed_payments, to_quarantine, to_silver
+from swipelake.operators.messages import (
+    PAYMENT_FORMAT,
+    MessageFormat,
+    parse,
+    timed_payments,
+    to_bronze,
+    to_mirror,
+    to_quarantine,
+    to_silver,
+)
 from swipelake.operators.versions import distinct_records
 from swipelake.operators.windows import CARD_MINUTES, amount_measures, per_window
 from swipelake.schemas import PAYMENT, POSITION, extended
 from swipelake.sinks.tables import save_table
-from swipelake.sources.tables import read_table
+from swipelake.sinks.topics import Publisher
+from swipelake.sources.tables import read_table, stream_table
+from swipelake.sources.topics import read_records
+from swipelake.streaming.queries import CHECKPOINTS, Query, run
 from swipelake.workspace import job_folder
 
+RETRY_TOPIC = "transactions-retry"
+
 # The format after some senders renamed the two required fields.
 RENAMED_FIELDS_FORMAT = MessageFormat(
     schema=extended(PAYMENT, transaction_id=StringType(), occurred_at=StringType()),
@@ -57,11 +71,32 @@ def quarantine_recovery(
 
     They are written as silver and returned. The others go, unchanged, to a new quarantine.
     """
-    quarantine = read_table(spark, data_dir, "quarantine_archive")
-    messages = quarantine.select(F.col("bad_json").alias("value"), F.col("bad_ingest_ts").alias("kafka_ts"))
+    messages = _as_messages(read_table(spark, data_dir, "quarantine_archive"))
     return rebuild_layers(messages, job_folder(spark, output), message_format)
 
 
+def quarantine_redrive(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    message_format: MessageFormat = RENAMED_FIELDS_FORMAT,
+) -> DataFrame:
+    """Publish the quarantined payments that a revised format accepts to a retry topic, in the standard form.
+
+    The unchanged ingest can then land them in every layer. Each goes out once, however often the job
+    runs, and with the 13 payment fields only. Returns the retry topic as the ingest reads it.
+    """
+    root = job_folder(spark, output)
+    topic = root / "topic"
+    payments = to_mirror(parse(_as_messages(stream_table(spark, data_dir, "quarantine_archive")), message_format))
+    run(Query(payments, Publisher(topic.path, topic=RETRY_TOPIC).sink(spark), root / CHECKPOINTS / "redrive"))
+    return parse(to_bronze(read_records(topic))).select("key", *PAYMENT.names, "accepted")
+
+
+def _as_messages(quarantine: DataFrame) -> DataFrame:
+    return quarantine.select(F.col("bad_json").alias("value"), F.col("bad_ingest_ts").alias("kafka_ts"))
+
+
 def with_new_fields(silver: DataFrame) -> DataFrame:
     """Add `channel`, `device_id` and `device_trusted` from the kept message; null where absent or mistyped."""
     members = silver.withColumn("_members", F.from_json("json_str", _NEW_MEMBERS))
