@@ -45,9 +45,8 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     A cut ends its slice. Keys with the same hash share their cuts, which does no harm.
     """
     spark = rows.sparkSession
-    count = 0 if fits_one_task(rows) else rows.count()
     rows = rows.withColumn("_key_hash", F.xxhash64(F.lit(0), *keys))
-    if count <= rows_per_task(spark):
+    if fits_one_task(rows) or (count := rows.count()) <= rows_per_task(spark):
         return rows.withColumn("_slice", F.lit(0))
 
     wanted = _SLICES_PER_TASK * shuffle_width(spark)

@@ -6,16 +6,17 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.folders import Folder
-from swipelake.session import is_local, with_defaults
+from swipelake.session import is_local, shuffle_width, with_defaults
 from swipelake.sinks.layer import Layer
 
 CHECKPOINTS = "_chk"
 
 _POLL_SECONDS = 0.02
+_MIN_STATE_PARTITIONS = 32
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # On a cluster, state may outgrow the heap. So it is kept in RocksDB, and each batch uploads only its changes.
@@ -79,11 +80,12 @@ class Query:
 
 
 def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
-    # Each task merges its own rows into sessions, so a busy card's rows are not shuffled one by one.
-    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    if is_local(checkpoint.spark):
-        defaults["spark.sql.shuffle.partitions"] = str(checkpoint.spark.sparkContext.defaultParallelism)
-    else:
+    defaults = {
+        "spark.sql.shuffle.partitions": str(_state_partitions(checkpoint.spark)),
+        # Each task merges its own rows into sessions, so a busy card's rows are not shuffled one by one.
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    }
+    if not is_local(checkpoint.spark):
         defaults |= OFF_HEAP_STATE
     if checkpoint.mounted_path():
         # Hadoop's default way of renaming starts several processes per file on a mounted disk.
@@ -94,6 +96,15 @@ def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
     return defaults
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One for each core. The checkpoint fixes the number, so a cluster gets room for executors yet to join."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    may_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, shuffle_width(spark) if may_grow else _MIN_STATE_PARTITIONS)
+
+
 @contextmanager
 def running(queries: Sequence[Query], trigger: str | None = None) -> Iterator[list[StreamingQuery]]:
     """Start the queries, and stop all of them when the block ends."""

@@ -77,6 +77,12 @@ def test_each_message_goes_to_silver_or_to_quarantine_unchanged(spark):
     assert_rows(messages.to_quarantine(parsed), [(text, at("10:00:00")) for text in REJECTED])
 
 
+def test_a_message_that_is_cut_off_anywhere_gives_no_field(spark):
+    whole = message(merchant='é "}" 😀', lat="north", device={"id": "d", "tags": [1, {}]}, lon=-1.5e-3)
+    parsed = parse(records(spark, *(whole[:length] for length in range(len(whole)))))
+    assert_rows(parsed.select(*PAYMENT.names, "accepted").distinct(), [(*[None] * len(PAYMENT), False)])
+
+
 def test_reading_fewer_fields_accepts_the_same_messages(spark):
     accepted = messages.accepted_payments(to_bronze(records(spark, *ACCEPTED, *REJECTED)))
     assert_rows(accepted.select("value"), [(text,) for text in ACCEPTED])
