@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.session import rows_per_task, shuffle_width
+from swipelake.session import shuffle_width
 from swipelake.sizes import fits_broadcast
 from swipelake.workspace import materialize
 
-_PARTS_PER_TASK = 4
+PARTS_PER_TASK = 4
 
 
 def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,7 +41,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        parts = _PARTS_PER_TASK * shuffle_width(rows.sparkSession)
+        parts = PARTS_PER_TASK * shuffle_width(rows.sparkSession)
         salts = F.ceil(F.col("count") * parts / max(rows.count(), 1)).cast("int")
         split = rows.groupBy(*keys).count().select(*keys, salts.alias("_salts"))
         self._keys = keys
@@ -60,20 +60,3 @@ class HotKeys:
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
         return join_on(rows, self._salts, self._keys, "left").fillna({"_salts": 1})
-
-
-def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys that one task can take, and the rows of all other keys, if there are any.
-
-    The rows are read several times, so pass a stored table.
-    """
-    spark = rows.sparkSession
-    count = rows.count()
-    most = max(rows_per_task(spark), count // (_PARTS_PER_TASK * shuffle_width(spark)))
-    if count <= most:
-        return rows, None
-    # As for `HotKeys`, the number of tasks bounds how many keys can be this large.
-    hot = materialize(rows.groupBy(*keys).count().where(F.col("count") > most).select(*keys))
-    if hot.isEmpty():
-        return rows, None
-    return join_on(rows, F.broadcast(hot), keys, "left_anti"), join_on(rows, F.broadcast(hot), keys, "left_semi")

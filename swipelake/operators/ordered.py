@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from swipelake.functions.frequencies import frequency
-from swipelake.operators.joins import join_on
+from swipelake.operators.joins import join_on, lookup_join
+from swipelake.operators.skew import by_key_size
 from swipelake.session import rows_per_task, shuffle_width
 from swipelake.sizes import fits_one_task
 from swipelake.workspace import materialize, materialize_if_large
@@ -156,3 +157,21 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def percentile(value: str, percent: int) -> Column:
     """Aggregate over a `distribution`: the least value that `percent` of the rows don't exceed."""
     return F.min(F.when(F.col("rows_up_to") * 100 >= F.col("group_rows") * percent, F.col(value)))
+
+
+def with_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the key's exact `median` of a non-null value, the lower one of an even number, and its `group_rows`."""
+    rising = Window.partitionBy(*keys).orderBy(value)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    median = percentile(value, 50)
+
+    def in_one_window(part: DataFrame) -> DataFrame:
+        ranked = part.withColumns({"rows_up_to": F.row_number().over(rising), "group_rows": F.count("*").over(whole)})
+        return ranked.select(*rows.columns, median.over(whole).alias("median"), "group_rows")
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        groups = distribution(part, keys, value).groupBy(*keys)
+        medians = groups.agg(median.alias("median"), F.sum("frequency").alias("group_rows"))
+        return lookup_join(part, materialize(medians), keys)
+
+    return by_key_size(rows, keys, ordinary=in_one_window, hot=in_slices)

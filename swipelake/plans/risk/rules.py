@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.geo import distance_km, is_located
 from swipelake.functions.payments import all_present, is_approved, is_charge, is_declined
 from swipelake.functions.times import HOUR, MINUTE, seconds_between, shifted
-from swipelake.operators.joins import lookup_join
-from swipelake.operators.ordered import distribution, percentile, with_previous, with_running
+from swipelake.operators.ordered import with_median, with_previous, with_running
 from swipelake.operators.versions import current_payments
 from swipelake.sources.tables import read_table
 from swipelake.workspace import materialize_if_large
@@ -78,15 +77,12 @@ def find_double_charges(silver: DataFrame, within: timedelta = MINUTE) -> DataFr
 def find_amount_outliers(silver: DataFrame, factor: float = 10, min_payments: int = 10) -> DataFrame:
     """Payments above `factor` times the exact median of their card and currency, given enough history."""
     group = ["card_id", "currency"]
-    charges = materialize_if_large(current_payments(silver, *group, "amount").where(all_present(*group) & is_charge()))
-    medians = (
-        distribution(charges, group, "amount")
-        .where(F.col("group_rows") >= min_payments)
-        .groupBy(*group)
-        .agg(percentile("amount", 50).alias("median_amount"), F.sum("frequency").alias("payments"))
+    charges = current_payments(silver, *group, "amount").where(all_present(*group) & is_charge())
+    return (
+        with_median(charges, group, "amount")
+        .where((F.col("group_rows") >= min_payments) & (F.col("amount") > factor * F.col("median")))
+        .withColumnsRenamed({"median": "median_amount", "group_rows": "payments"})
     )
-    compared = lookup_join(charges, materialize_if_large(medians), group)
-    return compared.where(F.col("amount") > factor * F.col("median_amount"))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.payments import all_present, is_declined
 from swipelake.functions.times import DAY, HOUR, MINUTE, micros, seconds_between, shifted
-from swipelake.operators.joins import split_off_hot_keys
 from swipelake.operators.ordered import with_running
+from swipelake.operators.skew import by_key_size
 from swipelake.operators.versions import current_payments
-from swipelake.sizes import fits_one_task
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize
 
 SPANS: Mapping[str, timedelta] = {"5m": 5 * MINUTE, "1h": HOUR, "24h": DAY}
 
@@ -29,10 +27,7 @@ def velocities(silver: DataFrame) -> DataFrame:
         .where(all_present("card_id", "event_time"))
         .select("txn_id", "card_id", "event_time", is_declined().alias("declined"))
     )
-    if fits_one_task(silver):
-        return _per_card(payments)
-    ordinary, hot = split_off_hot_keys(materialize(payments), ["card_id"])
-    return _per_card(ordinary) if hot is None else _per_card(ordinary).union(_across_tasks(hot))
+    return by_key_size(payments, ["card_id"], ordinary=_per_card, hot=_across_tasks)
 
 
 def _per_card(payments: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from swipelake.operators.asof import asof_join
 from swipelake.operators.graph import connected_components
-from swipelake.operators.joins import HotKeys, lookup_join, split_off_hot_keys
+from swipelake.operators.joins import HotKeys, lookup_join
 from swipelake.operators.ordered import distribution, percentile, with_previous, with_running
+from swipelake.operators.skew import split_off_hot_keys
 from swipelake.operators.versions import current_payments, distinct_records, greatest_per_key, reduce_repeats
 from swipelake.sizes import fits_broadcast
 from swipelake.workspace import materialize
