@@ -11,15 +11,7 @@ from pyspark.sql.types import LongType, StructType
 from swipelake.folders import Draft, Folder
 from swipelake.schemas import extended
 from swipelake.sinks.numbered import NumberedFolders
-from swipelake.sinks.sizing import (
-    FILE_BYTES,
-    PARSING_WRITERS,
-    BatchSize,
-    arranged_in_files,
-    batch_size,
-    file_count,
-    row_bytes,
-)
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, batch_size, parsing_file_count, row_bytes
 from swipelake.sources.files import FORMAT_OPTIONS, read_files, stream_files
 from swipelake.workspace import cached
 
@@ -81,7 +73,7 @@ class Layer:
 
     def write_through(self, rows: DataFrame, batch_id: int, expected_bytes: int) -> None:
         """Like `write_batch`, but straight from the source to the files, so a batch may be of any size."""
-        files = file_count(expected_bytes, self._file_bytes, PARSING_WRITERS)
+        files = parsing_file_count(expected_bytes, self._file_bytes)
         with self.folder.drafting() as draft:
             self._writer(rows.select(*self.schema.names).coalesce(files)).save(draft.path)
             is_empty = read_files(draft.spark, [draft.path], self.schema, self._format).isEmpty()

@@ -17,8 +17,10 @@ FILE_BYTES = 128 << 20
 # A batch that fills only a few files is still shared by up to this many writers, to keep its latency down.
 _WRITERS = 8
 
-# The same for writers that also read and parse the batch, and so have several times as much to do.
-PARSING_WRITERS = 64
+# Writers that also read and parse the batch have several times as much to do. So there may be more of
+# them, as long as each gets enough bytes to be worth a task.
+_PARSING_WRITERS = 64
+_MIN_PARSING_BYTES = 16 << 20
 
 # Parquet shrinks payment messages by about this factor.
 _COMPRESSION = 4
@@ -43,6 +45,11 @@ def file_count(batch_bytes: int, file_bytes: int, writers: int = _WRITERS) -> in
     return max(math.ceil(full_files), min(int(8 * full_files), writers), 1)
 
 
+def parsing_file_count(batch_bytes: int, file_bytes: int) -> int:
+    """Like `file_count`, where the tasks that write the files also read and parse the batch."""
+    return file_count(batch_bytes, file_bytes, min(batch_bytes // _MIN_PARSING_BYTES, _PARSING_WRITERS))
+
+
 def expected_bytes(records: DataFrame) -> int | None:
     """The rough size before compression of records that come from files; None for those from a broker."""
     size = stored_bytes(records)

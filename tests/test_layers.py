@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from swipelake.schemas import MIRROR_FILE, PAYMENT
 from swipelake.sinks.layer import BATCH_ID, Layer
-from swipelake.sinks.sizing import BatchSize
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, parsing_file_count
 from swipelake.sources.mirror import read_mirror, restore_mirror
 from tests.compare import assert_rows
 from tests.samples import table
@@ -51,6 +51,11 @@ def test_the_number_of_files_follows_the_size(size, files):
     assert BatchSize(rows=1, bytes=size).files(file_bytes=128) == files
 
 
+@pytest.mark.parametrize(("megabytes", "files"), [(1, 1), (32, 2), (512, 32), (4096, 64), (12_800, 100)])
+def test_more_tasks_share_a_batch_that_they_also_parse(megabytes, files):
+    assert parsing_file_count(megabytes << 20, FILE_BYTES) == files
+
+
 def test_retention_keeps_the_greatest_numbers_and_ignores_empty_batches(spark, folder, ids):
     layer = Layer(folder, ids, keep=3)
     for batch_id in range(7, 12):
