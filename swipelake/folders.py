@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import lru_cache
 from urllib.parse import urlsplit
 
@@ -61,6 +61,11 @@ class Folder:
         uri = file_system.makeQualified(location).toUri()
         return uri.getPath() if uri.getScheme() == "file" else None
 
+    def uri(self) -> str:
+        """The path in full, with its scheme."""
+        file_system, location = self._resolve()
+        return file_system.makeQualified(location).toUri().toString()
+
     def size(self) -> int:
         """The bytes stored below this folder."""
         file_system, location = self._resolve()
@@ -80,6 +85,12 @@ class Folder:
         file_system, location = self._resolve()
         file_system.mkdirs(location)
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small new file. Never replaces anything."""
+        file_system, location = (self / name)._resolve()
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder in one step; this object follows it. Never replaces anything."""
         file_system, location = self._resolve()

@@ -3,8 +3,10 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,11 @@ log = logging.getLogger(__name__)
 # A row group is read by one task. Small ones let every core share a working copy that few tasks wrote.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
 
+# Once rows are stored, nothing reads the shuffle files that led to them.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_working_tables: ContextVar[list[Draft]] = ContextVar("working_tables")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The library's corner of the folder that all executors reach and that outlives each of them."""
@@ -41,15 +48,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared space, and read them from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives later steps column
-    pruning and the true size of the data. The table lasts until the Spark application ends.
+    pruning and the true size of the data. The table lasts until the Spark application ends, or the
+    `self_cleaning` function that asked for it.
     """
     spark = rows.sparkSession
     table = Draft(shared_folder(spark), prefix="step")
-    rows.write.options(**SMALL_ROW_GROUPS).parquet(table.path)
+    with with_defaults(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(table.path)
     table.remove_at_exit()
+    _working_tables.get([]).append(table)
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+@contextmanager
+def working_tables() -> Iterator[list[Draft]]:
+    """Remove the tables that are materialized within the block when it ends."""
+    tables: list[Draft] = []
+    outer = _working_tables.set(tables)
+    try:
+        yield tables
+    finally:
+        _working_tables.reset(outer)
+        for table in tables:
+            table.remove()
+
+
+def self_cleaning[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result, and remove the other tables that it materialized on the way."""
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        callers_tables = _working_tables.get([])
+        with working_tables() as tables:
+            result = materialize(step(*args, **kwargs))
+            callers_tables.append(tables.pop())
+        return result
+
+    return run
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Like `materialize`, unless the input is so small that computing it again is quicker than storing it."""
     return rows if fits_one_task(rows) else materialize(rows)
