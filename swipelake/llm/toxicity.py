@@ -28,6 +28,9 @@ THRESHOLD = 0.5
 # Counts are divided by the root of a text's length in these units, if it is longer than one.
 _USUAL_WORDS = 200
 
+# Before any evidence, a text is most likely harmless.
+_FIRST_BIAS = -3.0
+
 
 @dataclass(frozen=True)
 class Training:
@@ -37,14 +40,16 @@ class Training:
         max_confirmed, max_unlabelled: the most documents of each kind that are learned from. If there are more,
             they are drawn by a hash of their id.
         max_words: the most words that get a weight.
-        sparsity: the penalty on each unit of weight, which keeps words that merely accompany insults at 0.
+        sparsity: the penalty on each unit of weight, which keeps words that merely accompany insults at 0. It is
+            divided by the number of confirmed documents.
+        steps, rate: of the gradient descent on each of the two losses.
     """
 
     max_confirmed: int = 4_000
     max_unlabelled: int = 16_000
-    max_words: int = 512
-    sparsity: float = 1e-4
-    steps: int = 400
+    max_words: int = 256
+    sparsity: float = 2e-3
+    steps: int = 200
     rate: float = 0.2
 
 
@@ -87,7 +92,7 @@ def train_toxicity_model(
     with working_tables():
         examples = materialize(_examples(documents, confirmed, training))
         words = _telling_words(examples, training.max_words)
-        model = ToxicityModel(pd.Index(words, dtype=np.int64), np.zeros(len(words) + 1))
+        model = ToxicityModel(pd.Index(words, dtype=np.int64), np.append(np.zeros(len(words)), _FIRST_BIAS))
 
         def listed_features(texts: pa.Array) -> list[pa.Array]:
             rows, *cells = model.features(texts)
@@ -161,26 +166,40 @@ def _telling_words(examples: DataFrame, most: int) -> list[int]:
 
 
 def _fitted(model: ToxicityModel, sample: pa.Table, prior: float, training: Training) -> ToxicityModel:
-    """Minimize the non-negative estimate of the logistic risk."""
+    """Minimize the non-negative risk estimate.
+
+    The logistic loss comes first, as it never gives up on an example. The bounded sigmoid loss then finishes
+    the fit, as it is not led astray by the toxic texts among the unlabelled ones.
+    """
     rows = pc.list_parent_indices(sample["columns"].combine_chunks()).to_numpy()
     columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    # Each example's weight in the mean over the confirmed examples, and in that over the unlabelled ones.
-    confirmed, unlabelled = (
-        flags / max(flags.sum(), 1) for flags in (sample[name].to_numpy() for name in ("confirmed", "unlabelled"))
-    )
-    toxic = prior * confirmed
-    harmless = unlabelled - toxic
+    confirmed, unlabelled = (sample[name].to_numpy() for name in ("confirmed", "unlabelled"))
+    penalty = training.sparsity / max(confirmed.sum(), 1)
+    # Each example's weight in the risk of the toxic class, and in the corrected risk of the harmless one.
+    toxic = prior * confirmed / max(confirmed.sum(), 1)
+    harmless = unlabelled / max(unlabelled.sum(), 1) - toxic
 
     model = replace(model, weights=model.weights.copy())
-    optimizer = Adam(model.weights, training.rate)
-    for step in range(training.steps):
-        margins = model.margins(rows, columns, values, len(sample))
-        scores = sigmoid(margins)
-        if harmless @ np.logaddexp(0, margins) >= 0:
-            by_margin = toxic * (scores - 1) + harmless * scores
-        else:
-            by_margin = -harmless * scores
-        by_word = np.bincount(columns, by_margin[rows] * values, len(model.words)) + training.sparsity
-        optimizer.step(np.append(by_word, by_margin.sum()), scale=1 - step / training.steps)
-        np.maximum(model.weights[:-1], 0, out=model.weights[:-1])
+    for loss in (_logistic_loss, _sigmoid_loss):
+        optimizer = Adam(model.weights, training.rate)
+        for step in range(training.steps):
+            margins = model.margins(rows, columns, values, len(sample))
+            (as_harmless, harmless_slope), (_, toxic_slope) = loss(margins), loss(-margins)
+            if (harmless * as_harmless).sum() >= 0:
+                by_margin = harmless * harmless_slope - toxic * toxic_slope
+            else:
+                by_margin = -harmless * harmless_slope
+            by_word = np.bincount(columns, by_margin[rows] * values, len(model.words)) + penalty
+            optimizer.step(np.append(by_word, by_margin.sum()), scale=1 - step / training.steps)
+            np.maximum(model.weights[:-1], 0, out=model.weights[:-1])
     return model
+
+
+def _logistic_loss(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss of margins that point the wrong way by so much, and its slope."""
+    return np.logaddexp(0, errors), sigmoid(errors)
+
+
+def _sigmoid_loss(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    loss = sigmoid(errors)
+    return loss, loss * (1 - loss)
