@@ -11,7 +11,7 @@ Where a result can be stated exactly, the `.sql` file of the same name does so i
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.llm.common.rows import fold
@@ -20,6 +20,10 @@ from swipelake.llm.language import identify_languages, train_language_model
 from swipelake.llm.likelihood.scoring import score_likelihood, train_masked_model
 from swipelake.llm.mixing import Recipe, rotating_weights, schedule
 from swipelake.llm.search.top_k import build_index, quantize, top_k
+from swipelake.llm.sensitive.personal import train_personal_data_scanner
+from swipelake.llm.sensitive.scanning import Scanner, find_spans
+from swipelake.llm.sensitive.secrets import train_secret_scanner
+from swipelake.llm.sensitive.starter import starter_personal_data, starter_secrets
 from swipelake.llm.similarity.join import similarity_groups
 from swipelake.llm.similarity.prefixes import Similarity
 from swipelake.llm.tokens.files import checksum_token_files, write_token_files
@@ -44,6 +48,37 @@ def standard_tokenizer() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in each document."""
+    scanner = train_personal_data_scanner(starter_personal_data(spark))
+    return findings_report(read_corpus_table(spark, data_dir, "documents"), scanner)
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the passwords, keys and tokens in each document."""
+    scanner = train_secret_scanner(starter_secrets(spark))
+    return findings_report(read_corpus_table(spark, data_dir, "documents"), scanner)
+
+
+def findings_report(documents: DataFrame, scanner: Scanner) -> DataFrame:
+    """Per document: the count of each strict rule's findings, a digest of those, and all findings as text."""
+
+    def listed(spans: Column | str) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    strict = F.filter("spans", lambda span: span["strict"])
+    return find_spans(documents, scanner).select(
+        "doc_id",
+        *(count(rule.kind) for rule in scanner.search.strict),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, with a third of them held out from training to measure it on."""
     documents = read_corpus_table(spark, data_dir, "documents")
