@@ -2,7 +2,8 @@
 
 The most frequent words have a symbol each. All others share symbols by their ending, which tells much about a
 word's language and role. The probability of a word is that of its symbol, times the word's share of the
-symbol's occurrences in the corpus.
+symbol's occurrences in the corpus. Words too rare to be listed have one share together, and each must then be
+spelled out. So a word never vouches for itself by its single occurrence, and gibberish is costly.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from swipelake.workspace import materialize, working_tables
 ENDINGS = 256
 EDGE = ENDINGS
 
+# About the entropy of a letter in running text.
+_NATS_PER_SPELLED_BYTE = 3
+
 
 def word_keys(words: Words) -> np.ndarray:
     """A hash of each word, whose lowest byte depends only on the word's last two bytes."""
@@ -47,36 +51,30 @@ class Vocabulary:
 
     @classmethod
     def counted_over(cls, documents: DataFrame, symbols: int, max_words: int) -> Vocabulary:
-        """Count all words of all texts, and list the at most `max_words` most frequent.
-
-        Any other word gets the mean count of the unlisted words with its ending.
-        """
+        """Count all words of all texts, and list the at most `max_words` most frequent of those that repeat."""
         with working_tables():
             counts = materialize(_word_counts(documents))
             is_listed = F.col("count") >= _least_listed_count(counts, max_words)
             listed = counts.where(is_listed).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
             by_ending = counts.where(~is_listed).groupBy(F.pmod("key", F.lit(ENDINGS)))
-            unlisted = by_ending.agg(F.sum("count"), F.count("*")).collect()
+            unlisted = dict(by_ending.sum("count").collect())
 
         # Each ending has one occurrence to spare, for the words that the corpus lacks.
-        unlisted_total, unlisted_words = np.ones(ENDINGS), np.ones(ENDINGS)
-        for ending, total, words in unlisted:
-            unlisted_total[ending] += total
-            unlisted_words[ending] += words
-
-        keys, frequencies = listed["key"].to_numpy(), listed["count"].to_numpy()
+        frequencies = np.append(listed["count"], [unlisted.get(ending, 0) + 1 for ending in range(ENDINGS)])
+        keys = listed["key"].to_numpy()
         own = EDGE + 1 + np.arange(len(keys))
         assigned = np.append(np.where(own < symbols, own, keys % ENDINGS), np.arange(ENDINGS))
-        symbol_counts = np.bincount(assigned, np.append(frequencies, unlisted_total), symbols)
-        shares = np.append(frequencies, unlisted_total / unlisted_words) / symbol_counts[assigned]
+        symbol_counts = np.bincount(assigned, frequencies, symbols)
+        shares = frequencies / symbol_counts[assigned]
         return cls(pd.Index(keys), assigned.astype(np.int32), np.log(shares).astype(np.float32), symbol_counts)
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The symbol and the log-share of each word."""
         keys = word_keys(words)
         rows = self.keys.get_indexer(keys)
-        rows = np.where(rows >= 0, rows, len(self.keys) + (keys & ENDINGS - 1))
-        return self.symbols[rows], self.log_shares[rows]
+        spelled_bytes = (words.ends - words.starts) * (rows < 0)
+        rows = np.where(rows < 0, len(self.keys) + (keys & (ENDINGS - 1)), rows)
+        return self.symbols[rows], self.log_shares[rows] - _NATS_PER_SPELLED_BYTE * spelled_bytes
 
 
 def _word_counts(documents: DataFrame) -> DataFrame:
@@ -99,4 +97,4 @@ def _least_listed_count(counts: DataFrame, max_words: int) -> int:
         room -= words
         if room < 0:
             return count + 1
-    return 1
+    return 2
