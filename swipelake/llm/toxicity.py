@@ -31,6 +31,9 @@ _USUAL_WORDS = 200
 # Before any evidence, a text is most likely harmless.
 _FIRST_BIAS = -3.0
 
+# The log-likelihood ratio that chance alone exceeds once in a hundred times.
+_SIGNIFICANT = 3.3
+
 
 @dataclass(frozen=True)
 class Training:
@@ -42,14 +45,14 @@ class Training:
         max_words: the most words that get a weight.
         sparsity: the penalty on each unit of weight, which keeps words that merely accompany insults at 0. It is
             divided by the number of confirmed documents.
-        steps, rate: of the gradient descent on each of the two losses.
+        steps, rate: of the gradient descent.
     """
 
     max_confirmed: int = 4_000
     max_unlabelled: int = 16_000
     max_words: int = 256
     sparsity: float = 2e-3
-    steps: int = 200
+    steps: int = 300
     rate: float = 0.2
 
 
@@ -58,25 +61,34 @@ DEFAULT_TRAINING = Training()
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the weighted words, a non-negative weight for each, and last the bias."""
+    """A linear classifier of texts.
+
+    Attributes:
+        words: the hashes of the weighted words.
+        weights: a non-negative weight for each, and last the bias.
+        drift: the weight that a word of harmless text may carry on average. It is taken off again beyond the
+            usual length, so that no text becomes toxic by its length alone.
+    """
 
     words: pd.Index
     weights: np.ndarray
+    drift: float = 0.0
 
-    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of texts by words, as the rows, columns and values of its non-zero cells."""
-        words = _words(texts)
+    def features(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sparse matrix of texts by words, as the rows, columns and counts of its non-zero cells."""
         columns = self.words.get_indexer(words.hashes().view(np.int64))
         cells, counts = tally((words.owners() * len(self.weights) + columns)[columns >= 0])
         rows, columns = np.divmod(cells, len(self.weights))
-        return rows, columns, counts / np.sqrt(np.maximum(words.counts[rows] / _USUAL_WORDS, 1))
+        return rows, columns, counts
 
-    def margins(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
-        """The log-odds of so many texts, given their `features`."""
-        return np.bincount(rows, values * self.weights[columns], texts) + self.weights[-1]
+    def margins(self, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The log-odds of texts, given their `features` and their numbers of words."""
+        evidence = np.bincount(rows, counts * self.weights[columns], len(lengths))
+        return (evidence - self.drift * np.maximum(lengths - _USUAL_WORDS, 0)) / _damping(lengths) + self.weights[-1]
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
-        return [sigmoid(self.margins(*self.features(texts), len(texts)))]
+        words = _words(texts)
+        return [sigmoid(self.margins(*self.features(words), words.counts))]
 
 
 def train_toxicity_model(
@@ -84,8 +96,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is among the `confirmed` toxic ones, and from all as unlabelled.
 
-    `prior` is the toxic share of `documents`. Copies of a text count once, and rows with a null id are not learned
-    from. Without a confirmed document, every text scores close to 0.
+    `prior` is the toxic share of `documents`. Rows with a null id are not learned from. Without a confirmed
+    document, every text scores close to 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share, from 0 to 1")
@@ -94,13 +106,14 @@ def train_toxicity_model(
         words = _telling_words(examples, training.max_words)
         model = ToxicityModel(pd.Index(words, dtype=np.int64), np.append(np.zeros(len(words)), _FIRST_BIAS))
 
-        def listed_features(texts: pa.Array) -> list[pa.Array]:
-            rows, *cells = model.features(texts)
+        def listed_features(texts: pa.Array) -> list:
+            text_words = _words(texts)
+            rows, *cells = model.features(text_words)
             offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-            return [pa.ListArray.from_arrays(offsets, values) for values in cells]
+            return [text_words.counts, *(pa.ListArray.from_arrays(offsets, values) for values in cells)]
 
-        sample = annotate(examples, listed_features, "columns array<long>, values array<double>").drop("text")
-        return _fitted(model, sample.toArrow().sort_by("digest"), prior, training)
+        sample = annotate(examples, listed_features, "length long, columns array<long>, counts array<long>")
+        return _fitted(model, sample.drop("text").toArrow().sort_by("digest"), prior, training)
 
 
 def train_on_labels(documents: DataFrame, labels: DataFrame, training: Training = DEFAULT_TRAINING) -> ToxicityModel:
@@ -128,8 +141,12 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
+def _damping(lengths: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(lengths / _USUAL_WORDS, 1))
+
+
 def _examples(documents: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
-    """Each distinct `text` of the two samples, and whether it is in the `confirmed` and in the `unlabelled` one."""
+    """Each distinct `text` of the two samples, and its copies in the `confirmed` and in the `unlabelled` one."""
 
     def drawn(rows: DataFrame, most: int, name: str) -> DataFrame:
         ids = rows.select("doc_id").dropna().distinct().orderBy(F.xxhash64(F.lit(name), "doc_id")).limit(most)
@@ -142,64 +159,60 @@ def _examples(documents: DataFrame, confirmed: DataFrame, training: Training) ->
         .where(F.col("confirmed") | F.col("unlabelled"))
         .select("confirmed", "unlabelled", whole_text())
     )
-    flags = ((F.count(name) > 0).alias(name) for name in ("confirmed", "unlabelled"))
-    return flagged.groupBy(F.xxhash64("text").alias("digest"), "text").agg(*flags)
+    copies = (F.count(name).alias(name) for name in ("confirmed", "unlabelled"))
+    return flagged.groupBy(F.xxhash64("text").alias("digest"), "text").agg(*copies)
 
 
 def _telling_words(examples: DataFrame, most: int) -> list[int]:
-    """The words whose excess among the confirmed examples is the least likely to be chance, by a G-test."""
+    """The words whose excess among the confirmed examples is the least likely to be chance, by a G-test.
+
+    Copies of a text count once here, as they are no further evidence.
+    """
 
     def distinct_words(texts: pa.Array) -> list[list[np.ndarray]]:
         words = _words(texts)
         return [[tally(own)[0] for own in np.split(words.hashes().view(np.int64), words.offsets[1:-1])]]
 
-    share = examples.agg(F.avg(F.col("confirmed").cast("double"))).first()[0]
+    is_confirmed = F.col("confirmed") > 0
+    share = examples.agg(F.avg(is_confirmed.cast("double"))).first()[0]
     if not share or share == 1:
         return []
     occurrences = annotate(examples, distinct_words, "words array<long>").withColumn("word", F.explode("words"))
-    counts = occurrences.groupBy("word").agg(F.count_if("confirmed").alias("hits"), F.count("*").alias("texts"))
+    counts = occurrences.groupBy("word").agg(F.count_if(is_confirmed).alias("hits"), F.count("*").alias("texts"))
     hits, texts = F.col("hits"), F.col("texts")
     sides = (hits, texts * share), (texts - hits, texts * (1 - share))
     surprise = sum(F.coalesce(seen * F.log(seen / expected), F.lit(0)) for seen, expected in sides)
-    telling = counts.where(hits > texts * share).orderBy(surprise.desc(), "word").limit(most)
-    return [row.word for row in telling.collect()]
+    telling = counts.where((hits > texts * share) & (surprise > _SIGNIFICANT))
+    return [row.word for row in telling.orderBy(surprise.desc(), "word").limit(most).collect()]
 
 
 def _fitted(model: ToxicityModel, sample: pa.Table, prior: float, training: Training) -> ToxicityModel:
     """Minimize the non-negative risk estimate.
 
-    The logistic loss comes first, as it never gives up on an example. The bounded sigmoid loss then finishes
-    the fit, as it is not led astray by the toxic texts among the unlabelled ones.
+    Missing a toxic text costs the logistic loss, which never gives up on an example. Flagging a harmless one costs
+    the sigmoid loss, which is bounded, so that the toxic texts among the unlabelled ones cannot lead the fit astray.
     """
     rows = pc.list_parent_indices(sample["columns"].combine_chunks()).to_numpy()
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    confirmed, unlabelled = (sample[name].to_numpy() for name in ("confirmed", "unlabelled"))
+    columns, counts = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "counts"))
+    confirmed, unlabelled, lengths = (sample[name].to_numpy() for name in ("confirmed", "unlabelled", "length"))
+    values = counts / _damping(lengths)[rows]
     penalty = training.sparsity / max(confirmed.sum(), 1)
     # Each example's weight in the risk of the toxic class, and in the corrected risk of the harmless one.
     toxic = prior * confirmed / max(confirmed.sum(), 1)
     harmless = unlabelled / max(unlabelled.sum(), 1) - toxic
 
     model = replace(model, weights=model.weights.copy())
-    for loss in (_logistic_loss, _sigmoid_loss):
-        optimizer = Adam(model.weights, training.rate)
-        for step in range(training.steps):
-            margins = model.margins(rows, columns, values, len(sample))
-            (as_harmless, harmless_slope), (_, toxic_slope) = loss(margins), loss(-margins)
-            if (harmless * as_harmless).sum() >= 0:
-                by_margin = harmless * harmless_slope - toxic * toxic_slope
-            else:
-                by_margin = -harmless * harmless_slope
-            by_word = np.bincount(columns, by_margin[rows] * values, len(model.words)) + penalty
-            optimizer.step(np.append(by_word, by_margin.sum()), scale=1 - step / training.steps)
-            np.maximum(model.weights[:-1], 0, out=model.weights[:-1])
-    return model
-
-
-def _logistic_loss(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The loss of margins that point the wrong way by so much, and its slope."""
-    return np.logaddexp(0, errors), sigmoid(errors)
-
-
-def _sigmoid_loss(errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    loss = sigmoid(errors)
-    return loss, loss * (1 - loss)
+    optimizer = Adam(model.weights, training.rate)
+    for step in range(training.steps):
+        scores = sigmoid(model.margins(rows, columns, counts, lengths))
+        harmless_slope = harmless * scores * (1 - scores)
+        is_memorizing = (harmless * scores).sum() < 0
+        by_margin = -harmless_slope if is_memorizing else harmless_slope - toxic * (1 - scores)
+        by_word = np.bincount(columns, by_margin[rows] * values, len(model.words)) + penalty
+        optimizer.step(np.append(by_word, by_margin.sum()), scale=1 - step / training.steps)
+        np.maximum(model.weights[:-1], 0, out=model.weights[:-1])
+
+    is_harmless = model.margins(rows, columns, counts, lengths) < 0
+    stray_weight = (counts * model.weights[columns])[is_harmless[rows]].sum()
+    # Doubled, because the words were chosen for being scarce in these very texts.
+    return replace(model, drift=2 * stray_weight / max(lengths[is_harmless].sum(), 1))
