@@ -1,4 +1,4 @@
-"""Looking into JSON messages whose members are not known beforehand.
+"""Reading JSON messages, under a schema or with members that are not known beforehand.
 
 These follow the rules of the ingest: single quotes may replace double ones, and text after the
 object is ignored.
@@ -6,6 +6,11 @@ object is ignored.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from swipelake.schemas import extended
+
+_FLAWED = "_flawed_text"
 
 # The kind of a value by its first character, once strings start with a space. Any other is a number.
 _KINDS = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
@@ -16,6 +21,21 @@ def members(text: Column | str) -> Column:
     return F.from_json(text, "map<string, string>")
 
 
+def whole_object(text: Column | str, schema: StructType) -> Column:
+    """An array of one struct: the members that `schema` names, or null unless `text` begins with a complete object.
+
+    Spark's parser takes a syntax error inside a member that it reads for a mere wrong type, and keeps the other
+    members. So the few texts in which it finds any flaw are checked once more, without types. That makes the
+    verdict on a text the same under every schema.
+    """
+
+    def checked(read: Column) -> Column:
+        return F.when(read[_FLAWED].isNull() | members(read[_FLAWED]).isNotNull(), read.dropFields(_FLAWED))
+
+    flagged = extended(schema, **{_FLAWED: StringType()})
+    return F.transform(F.array(F.from_json(text, flagged, {"columnNameOfCorruptRecord": _FLAWED})), checked)
+
+
 def marked_members(text: Column | str) -> Column:
     """Like `members`, but every name and every string value starts with an added space.
 

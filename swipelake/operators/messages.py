@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipelake.functions.json import whole_object
 from swipelake.functions.payments import all_present
 from swipelake.functions.times import event_time
 from swipelake.schemas import PAYMENT, POSITION, SILVER
@@ -53,9 +54,8 @@ def parse(rows: DataFrame, message_format: MessageFormat = PAYMENT_FORMAT) -> Da
     No message can fail the job: a mistyped number is null, and so is every field of a message that
     doesn't begin with a complete JSON object.
     """
-    message = F.from_json(F.col("value").cast("string"), message_format.schema)
     # Behind a generator the text is parsed once. As a plain column it is parsed again by each filter.
-    parsed = rows.select("*", F.inline(F.array(message)))
+    parsed = rows.select("*", F.inline(whole_object(F.col("value").cast("string"), message_format.schema)))
     for name, stand_in in message_format.stand_ins.items():
         parsed = parsed.withColumn(name, F.coalesce(name, stand_in))
     time = event_time("event_ts", message_format.time_patterns)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from swipelake.folders import Folder
+from swipelake.functions.json import whole_object
 from swipelake.operators.messages import (
     PAYMENT_FORMAT,
     MessageFormat,
@@ -99,10 +100,9 @@ def _as_messages(quarantine: DataFrame) -> DataFrame:
 
 def with_new_fields(silver: DataFrame) -> DataFrame:
     """Add `channel`, `device_id` and `device_trusted` from the kept message; null where absent or mistyped."""
-    members = silver.withColumn("_members", F.from_json("json_str", _NEW_MEMBERS))
-    return members.withColumns({name: F.col(f"_members.{path}") for name, path in _NEW_COLUMNS.items()}).drop(
-        "_members"
-    )
+    members = F.explode(whole_object("json_str", StructType.fromDDL(_NEW_MEMBERS)))
+    new_columns = (F.col(f"_members.{path}").alias(name) for name, path in _NEW_COLUMNS.items())
+    return silver.withColumn("_members", members).select(*silver.columns, *new_columns)
 
 
 def silver_new_field_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

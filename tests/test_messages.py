@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ ACCEPTED = {
     '{"txn_id": "", "event_ts": ""}': ("", None),
     '{"txn_id": " \\u00e9\\n", "event_ts": "t"}': (" é\n", None),
     '{"txn_id": "a", "txn_id": "b", "event_ts": "t"}': ("b", None),
+    '{"txn_id": 1.50, "event_ts": "t", "amount": 5, "amount": "x"}': ("1.5", 5.0),
     "{'txn_id': 'a', 'event_ts': 't'}": ("a", None),
     ' \n{"txn_id": "a", "event_ts": "t"} and more': ("a", None),
 }
@@ -38,6 +40,9 @@ REJECTED = [
     '{"payment": {"txn_id": "a", "event_ts": "t"}}',
     '{"txn_id": "a", "event_ts": "t"',
     '{"txn_id": "a", "event_ts": "t", "amount": "x", "city": "cut',
+    '{"txn_id": "a", "event_ts": "t", "city": "x\\q}',
+    '{"txn_id": "a", "event_ts": "t", "city": "x\n}',
+    '{"txn_id": "a", "event_ts": "t", "city": {"Pune", "country": "IN"}',
     '[{"txn_id": "a", "event_ts": "t"}]',
     "{}",
     "not json",
@@ -88,6 +93,23 @@ def test_reading_fewer_fields_accepts_the_same_messages(spark):
     assert_rows(accepted.select("value"), [(text,) for text in ACCEPTED])
 
 
+def test_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark):
+    draw, whole = random.Random(0), message(txn_id="t", merchant='a "b"', city="Pune", device={"tags": [1]}, lat="x")
+    cuts = (draw.randrange(len(whole)) for _ in range(5000))
+    texts = {whole[:cut] + draw.choice([*'{}[]",:\\\n1e-', "\\q}", ""]) + whole[cut + draw.randrange(9) :] for cut in cuts}
+
+    def is_acceptable(text: str) -> bool:
+        try:
+            fields, _ = json.JSONDecoder().raw_decode(text.lstrip())
+        except ValueError:
+            return False
+        return isinstance(fields, dict) and None not in (fields.get("txn_id"), fields.get("event_ts"))
+
+    for message_format in (MessageFormat(), MessageFormat().narrowed(), MessageFormat().narrowed("city", "amount")):
+        judged = parse(to_bronze(records(spark, *texts)), message_format).select("value", "accepted")
+        assert_rows(judged, [(text, is_acceptable(text)) for text in texts])
+
+
 def test_the_layers_have_their_fixed_schemas(spark):
     bronze = to_bronze(records(spark))
     shapes = [bronze, *(shape(parse(bronze)) for shape in (messages.to_quarantine, to_silver, messages.to_mirror))]
@@ -143,4 +165,4 @@ def test_encoded_payments_parse_back_exactly(spark):
 def test_filters_do_not_parse_a_message_again(spark, topic):
     topic.send(message())
     payments = messages.timed_payments(spark.read.parquet(str(topic.path)), "card_id").where(F.col("card_id") == "a")
-    assert str(payments._jdf.queryExecution().optimizedPlan()).count("from_json(") == 1
+    assert str(payments._jdf.queryExecution().optimizedPlan()).count("from_json(StructField(txn_id") == 1
