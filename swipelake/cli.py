@@ -135,6 +135,11 @@ def build_parser(environment: Mapping[str, str]) -> ArgumentParser:
     compact.add_argument("target", help="the folder that gets the rewritten layer, as its next version")
     compact.add_argument("--file-size", help="about how large the new files are", **file_size)
 
+    replay = command("replay", _replay, "--output", "--checkpoints")
+    replay.add_argument("--gold-keys", help="what gold groups by", **gold_keys)
+    replay.add_argument("--window", default=CARD_MINUTES.length, help="the length of gold's windows", **seconds)
+    add_settings(replay, "--keep")
+
     command("expired", _expired, "--output", "--keep")
 
     job = command("run", _run)
@@ -209,8 +214,16 @@ def _compact(arguments: Namespace) -> None:
         compact_by_day(silver, Folder(spark, arguments.target), arguments.file_bytes)
 
 
+def _replay(arguments: Namespace) -> None:
+    """Rebuild silver, quarantine and gold in place from bronze, for a stopped job that runs with --keep all."""
+    windows = Windows(tuple(arguments.gold_keys), arguments.window)
+    options = {"keep_batches": arguments.keep, "checkpoints": arguments.checkpoints, "windows": windows}
+    with _session(arguments) as spark:
+        Pipeline(spark, PipelineSettings(arguments.output, **options)).replay()
+
+
 def _expired(arguments: Namespace) -> None:
-    """List the batches beyond retention that earlier runs left behind."""
+    """List the folders that earlier runs left behind, and that are beyond retention or were replaced."""
     settings = PipelineSettings(arguments.output, keep_batches=arguments.keep)
     with _session(arguments) as spark:
         for layer in Pipeline(spark, settings).layers.values():

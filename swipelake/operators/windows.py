@@ -50,6 +50,11 @@ class Windows:
         """The first instant after the last window that holds a row's `event_time`."""
         return shifted(self.start(), self.length)
 
+    def is_closed_by(self, watermark: Column) -> Column:
+        """Whether a stream whose clock has reached `watermark` has written the window at a row's `window_start`."""
+        end = F.unix_micros("window_start") + micros(self.length) + _micros_ahead(self, F.col("window_start"))
+        return end <= F.unix_micros(watermark)
+
 
 CARD_MINUTES = Windows()
 
@@ -63,7 +68,7 @@ def per_window(
     measures can use only these columns. That is an aggregation of its own rather than
     `dropDuplicates`, which on a stream would send every copy of a row to the same task.
     """
-    rows = rows.where(all_present("event_time")).withColumn("_ahead", _micros_ahead(windows))
+    rows = rows.where(all_present("event_time")).withColumn("_ahead", _micros_ahead(windows, windows.start()))
     rows = with_clock(rows, "_clock", windows.lateness, F.col("_ahead"))
     rows = rows.withColumn("_window", F.window("_clock", interval(windows.length), interval(windows.step)))
     group = [*windows.keys, "_window", "_ahead"]
@@ -86,15 +91,15 @@ def with_clock(rows: DataFrame, name: str, lateness: timedelta, micros_ahead: Co
     return rows.withColumn(name, clock).withWatermark(name, interval(lateness))
 
 
-def _micros_ahead(windows: Windows) -> Column:
-    """How far a row's clock is set ahead, in whole steps.
+def _micros_ahead(windows: Windows, start: Column) -> Column:
+    """How far the clock is set ahead for a row whose window begins at `start`, in whole steps.
 
     Rows that share overlapping windows must all move alike. Otherwise only those before the epoch move,
     into its first window, and so the watermark that Spark reports stays true.
     """
     if windows.step < windows.length:
         return F.lit(_FAR_AHEAD - _FAR_AHEAD % micros(windows.step))
-    return F.greatest(-F.unix_micros(windows.start()), F.lit(0))
+    return F.greatest(-F.unix_micros(start), F.lit(0))
 
 
 def amount_measures() -> list[Column]:

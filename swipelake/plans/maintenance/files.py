@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from swipelake.batches import BATCH_ID
 from swipelake.folders import Folder
 from swipelake.functions.payments import control_totals
 from swipelake.functions.times import HOUR, SECOND, period_number, period_start, utc_date
 from swipelake.operators.joins import join_on, lookup_join
 from swipelake.operators.messages import to_bronze
 from swipelake.schemas import BRONZE, POSITION, SILVER, extended
-from swipelake.sinks.layer import BATCH_ID, Layer
-from swipelake.sinks.numbered import NumberedFolders
+from swipelake.sinks.layer import Layer
+from swipelake.sinks.numbered import VERSION, NumberedFolders
 from swipelake.sinks.sizing import FILE_BYTES, arranged_in_files, stored_position
 from swipelake.sinks.tables import SnapshotTable
 from swipelake.sources.mirror import read_mirror, restore_mirror
@@ -82,5 +83,5 @@ def silver_compaction(
 def csv_mirror_read(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the archived files of a CSV mirror, and read every record back with its types and file name."""
     files = read_table(spark, data_dir, "mirror_files")
-    copies = NumberedFolders(job_folder(spark, output) / "raw_csv", "version")
+    copies = NumberedFolders(job_folder(spark, output) / "raw_csv", VERSION)
     return read_mirror(copies.write_next(lambda path: restore_mirror(files, Folder(spark, path))))

@@ -68,6 +68,16 @@ SILVER = extended(
     event_time=_TIME,
 )
 
+GOLD = _columns(
+    card_id=_TEXT,
+    window_start=_TIME,
+    window_end=_TIME,
+    txn_count=LongType(),
+    sum_amount=_NUMBER,
+    avg_amount=_NUMBER,
+    max_amount=_NUMBER,
+)
+
 MIRROR_FILE = _columns(file_name=_TEXT, modified_at=_TIME, csv_text=_TEXT)
 
 FX_RATE = _columns(currency=_TEXT, valid_from=_TIME, usd_rate=_NUMBER)

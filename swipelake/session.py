@@ -1,7 +1,7 @@
 """Spark sessions and their settings."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,13 +43,21 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 @contextmanager
-def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, within the block, those of the settings that the session's owner has not chosen."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings within the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, within the block, those of the settings that the session's owner has not chosen."""
+    return with_settings(spark, {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None})

@@ -1,24 +1,21 @@
 """A layer: a folder that gains one subfolder `batch_id=N` of few, compact files per batch."""
 
 import logging
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
+from swipelake.batches import BATCH_ID, Batches
 from swipelake.folders import Draft, Folder
-from swipelake.schemas import extended
-from swipelake.sinks.numbered import NumberedFolders
-from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, batch_size, parsing_file_count, row_bytes
+from swipelake.sinks.numbered import VERSION
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, measured, parsing_file_count, row_bytes
 from swipelake.sources.files import FORMAT_OPTIONS, read_files, stream_files
-from swipelake.workspace import cached
+from swipelake.workspace import staged
 
 log = logging.getLogger(__name__)
 
-BATCH_ID = "batch_id"
-
 
 class Layer:
     """Writes, reads and prunes the batches of one layer.
@@ -45,11 +42,11 @@ class Layer:
         self._format = file_format
         self._keep = keep
         self._file_bytes = file_bytes
-        self._batches = NumberedFolders(folder, BATCH_ID)
+        self._batches = Batches(folder)
 
     def batch_ids(self) -> list[int]:
         """The stored batches, oldest first."""
-        return self._batches.numbers()
+        return list(self._batches.current())
 
     def has_batches(self) -> bool:
         return bool(self.batch_ids())
@@ -58,34 +55,34 @@ class Layer:
         """Publish one batch, then apply retention. Writing a batch again leaves one copy of it.
 
         An empty batch is skipped, so that quiet periods don't push real data out. `rows` are computed
-        once: unless their `size` is given, they are cached to be measured.
+        once: unless their `size` is given, they are staged in a hidden folder to be measured.
         """
-        rows = rows.select(*self.schema.names)
         if size is None:
-            with cached(rows):
-                self.write_batch(rows, batch_id, BatchSize(*rows.agg(batch_size(row_bytes(rows))).first()[0]))
+            with staged(rows.select(*self.schema.names), self.folder) as stored:
+                self.write_batch(stored, batch_id, measured(stored, row_bytes(stored)))
         elif size.rows:
-            files = size.files(self._file_bytes)
-            writer = self._writer(rows.coalesce(files)).option("maxRecordsPerFile", 2 * math.ceil(size.rows / files))
-            with self.folder.drafting() as draft:
-                writer.save(draft.path)
-            self._publish(batch_id, draft)
+            self._publish(batch_id, self._drafted(rows.coalesce(size.files(self._file_bytes)), size))
 
-    def write_through(self, rows: DataFrame, batch_id: int, expected_bytes: int) -> None:
-        """Like `write_batch`, but straight from the source to the files, so a batch may be of any size."""
-        files = parsing_file_count(expected_bytes, self._file_bytes)
-        with self.folder.drafting() as draft:
-            self._writer(rows.select(*self.schema.names).coalesce(files)).save(draft.path)
-            is_empty = read_files(draft.spark, [draft.path], self.schema, self._format).isEmpty()
-        if is_empty:
+    def write_through(self, rows: DataFrame, batch_id: int, at_most: BatchSize) -> None:
+        """Like `write_batch`, for rows that are parsed on their way to the files, from records of a known size."""
+        draft = self._drafted(rows.coalesce(parsing_file_count(at_most.bytes, self._file_bytes)), at_most)
+        if read_files(draft.spark, [draft.path], self.schema, self._format).isEmpty():
             draft.remove()
         else:
             self._publish(batch_id, draft)
 
     def append(self, rows: DataFrame) -> None:
         """Publish the result of a batch job as the next batch, in the files that its tasks produce."""
-        self._batches.write_next(self._writer(rows.select(*self.schema.names)).save)
-        self.prune()
+        self._publish(max(self.batch_ids(), default=-1) + 1, self._drafted(rows))
+
+    def replace(self, rows: DataFrame, through: int | None = None) -> None:
+        """Let `rows` take the place of all batches, or of those `through` a number. A stream may then add more.
+
+        What they replace stays in storage, for readers that are under way, and is listed by `expired`.
+        """
+        if self.folder.numbers(VERSION):
+            raise FileExistsError(f"{self.folder} holds a table with versions, not a layer")
+        self._batches.replace_all(self._drafted(rows), through)
 
     def backfill(self, rows: DataFrame, scatter: Column) -> None:
         """Publish all batches of rows that carry a `batch_id` in one write, then apply retention.
@@ -103,20 +100,16 @@ class Layer:
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all. A missing layer is an empty one."""
-        return self.read_batches(batch_ids).drop(BATCH_ID)
+        current = self._batches.current()
+        paths = [current[batch_id].path for batch_id in (current if batch_ids is None else batch_ids)]
+        # Under retention a batch may expire while it is read. Otherwise a missing file is an error.
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": str(self._keep is not None)}
+        return read_files(self.folder.spark, paths, self.schema, self._format, **options)
 
     def read_batches(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """Like `read`, with each row's `batch_id`."""
-        batch_ids = self.batch_ids() if batch_ids is None else batch_ids
-        return read_files(
-            self.folder.spark,
-            [self._batches[batch_id].path for batch_id in batch_ids],
-            extended(self.schema, batch_id=LongType()),
-            self._format,
-            basePath=self.folder.path,
-            # Under retention a batch may expire while it is read. Otherwise a missing file is an error.
-            ignoreMissingFiles=str(self._keep is not None),
-        )
+        number = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]+\z", 1)
+        return self.read(batch_ids).withColumn(BATCH_ID, number.cast("bigint"))
 
     def stream(self) -> DataFrame:
         """The rows of a Parquet layer's present and future batches, as a stream."""
@@ -126,15 +119,23 @@ class Layer:
     def prune(self) -> None:
         """Remove the expired batches that this run wrote. Anything else in the folder stays."""
         if self._keep:
-            self._batches.keep_newest(self._keep)
+            self._batches.remove_own(self.expired())
 
     def expired(self) -> list[Folder]:
-        """The stored batches beyond retention. After `prune`, these are leftovers of earlier runs."""
-        return [self._batches[batch_id] for batch_id in self.batch_ids()[: -self._keep]] if self._keep else []
+        """The stored folders that are beyond retention or were replaced. They can be removed by hand."""
+        return self._batches.expired(self._keep)
+
+    def _drafted(self, rows: DataFrame, size: BatchSize | None = None) -> Draft:
+        writer = self._writer(rows.select(*self.schema.names))
+        if size:
+            writer = writer.option("maxRecordsPerFile", size.rows_per_file(self._file_bytes))
+        with self.folder.drafting() as draft:
+            writer.save(draft.path)
+        return draft
 
     def _publish(self, batch_id: int, draft: Draft) -> None:
         self._batches.publish(batch_id, draft)
-        log.info("published %s", self._batches[batch_id])
+        log.info("published batch %d of %s", batch_id, self.folder)
         self.prune()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -1,9 +1,11 @@
-"""Numbered subfolders that appear whole or not at all: the batches of a layer, the versions of a table."""
+"""Numbered subfolders that appear whole or not at all: the versions of a table, the segments of a topic."""
 
 from collections.abc import Callable
 
 from swipelake.folders import Draft, Folder
 
+VERSION = "version"
+
 
 class NumberedFolders:
     """The subfolders `label=N` of one folder, which has a single writer at a time.

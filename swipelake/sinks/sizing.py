@@ -9,7 +9,6 @@ from pyspark.sql.types import BinaryType, StringType
 
 from swipelake.operators.joins import lookup_join
 from swipelake.session import shuffle_width
-from swipelake.sizes import stored_bytes
 from swipelake.workspace import materialize
 
 FILE_BYTES = 128 << 20
@@ -22,9 +21,6 @@ _WRITERS = 8
 _PARSING_WRITERS = 64
 _MIN_PARSING_BYTES = 16 << 20
 
-# Parquet shrinks payment messages by about this factor.
-_COMPRESSION = 4
-
 # A large rewrite gets about a task per file, but at most this many for each of the session's shuffle tasks.
 _MAX_WAVES = 16
 
@@ -38,6 +34,10 @@ class BatchSize(NamedTuple):
     def files(self, file_bytes: int) -> int:
         return file_count(self.bytes, file_bytes)
 
+    def rows_per_file(self, file_bytes: int) -> int:
+        """How many rows of the mean size fill a file."""
+        return max(self.rows * file_bytes // max(self.bytes, 1), 1)
+
 
 def file_count(batch_bytes: int, file_bytes: int, writers: int = _WRITERS) -> int:
     """How many files to write: full ones, or down to an eighth full if that puts up to `writers` tasks to work."""
@@ -50,18 +50,17 @@ def parsing_file_count(batch_bytes: int, file_bytes: int) -> int:
     return file_count(batch_bytes, file_bytes, min(batch_bytes // _MIN_PARSING_BYTES, _PARSING_WRITERS))
 
 
-def expected_bytes(records: DataFrame) -> int | None:
-    """The rough size before compression of records that come from files; None for those from a broker."""
-    size = stored_bytes(records)
-    return None if size is None else size * _COMPRESSION
-
-
 def batch_size(bytes_per_row: Column, included: Column | None = None) -> Column:
     """Aggregate: the fields of a `BatchSize`, over the `included` rows or all of them."""
     included = F.lit(True) if included is None else included
     return F.struct(F.count_if(included), F.coalesce(F.sum(F.when(included, bytes_per_row)), F.lit(0)))
 
 
+def measured(rows: DataFrame, bytes_per_row: Column) -> BatchSize:
+    """The size of stored rows."""
+    return BatchSize(*rows.agg(batch_size(bytes_per_row)).first()[0])
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """The rough size of a row before compression."""
     size = F.lit(8 * len(rows.columns)).cast("bigint")

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from swipelake.batches import BATCH_ID
 from swipelake.folders import Folder
 from swipelake.operators.joins import join_on
 from swipelake.operators.versions import greatest_per_key, reduce_repeats
 from swipelake.schemas import extended
-from swipelake.sinks.numbered import NumberedFolders
+from swipelake.sinks.numbered import VERSION, NumberedFolders
 from swipelake.sizes import fits_broadcast
 from swipelake.sources.files import read_files
 
-_VERSION = "version"
-
 # Changes may grow to this many times the size of the snapshot before they are merged into a new one.
 _MAX_GROWTH = 4
 
@@ -29,10 +28,12 @@ class SnapshotTable:
 
     def __init__(self, folder: Folder, schema: StructType):
         self.schema = schema
-        self._versions = NumberedFolders(folder, _VERSION)
+        self._versions = NumberedFolders(folder, VERSION)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the table's content. The version before stays, for readers that are under way."""
+        if self._versions.folder.numbers(BATCH_ID):
+            raise FileExistsError(f"{self._versions.folder} holds the batches of a layer, not a table with versions")
         self._versions.write_next(rows.select(*self.schema.names).write.partitionBy(*partition_by).parquet)
         self._versions.keep_newest(2)
 
@@ -75,8 +76,8 @@ class UpsertTable:
         self._precedence = list(precedence)
         self._max_pending = max_pending
         # Version 0 is the starting table, and batch N makes version N + 1.
-        self._snapshots = NumberedFolders(folder / "snapshots", _VERSION)
-        self._changes = NumberedFolders(folder / "changes", _VERSION)
+        self._snapshots = NumberedFolders(folder / "snapshots", VERSION)
+        self._changes = NumberedFolders(folder / "changes", VERSION)
 
     def create(self, rows: DataFrame) -> None:
         """Write the starting table from stored `rows`, unless the table exists already."""
@@ -126,18 +127,18 @@ class UpsertTable:
             return snapshot
         numbered = extended(self.schema, version=LongType())
         changes = read_files(spark, parts[1:], numbered, basePath=self._changes.folder.path)
-        snapshot = snapshot.withColumn(_VERSION, F.lit(0))
+        snapshot = snapshot.withColumn(VERSION, F.lit(0))
         if not fits_broadcast(changes):
-            return reduce_repeats(changes.unionByName(snapshot), self.keys, self._winners).drop(_VERSION)
+            return reduce_repeats(changes.unionByName(snapshot), self.keys, self._winners).drop(VERSION)
         # With few changes, their own keys tell which rows have to be shuffled.
         changed_keys = F.broadcast(changes.select(*self.keys))
         touched, untouched = (join_on(snapshot, changed_keys, self.keys, how) for how in ("left_semi", "left_anti"))
-        return untouched.unionByName(self._winners(changes.unionByName(touched))).drop(_VERSION)
+        return untouched.unionByName(self._winners(changes.unionByName(touched))).drop(VERSION)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         if self._precedence:
-            rows = rows.withColumn(_VERSION, -F.col(_VERSION))
-        return greatest_per_key(rows, self.keys, [*self._precedence, _VERSION])
+            rows = rows.withColumn(VERSION, -F.col(VERSION))
+        return greatest_per_key(rows, self.keys, [*self._precedence, VERSION])
 
     def _version(self) -> int | None:
         return max(self._snapshots.numbers() + self._changes.numbers(), default=None)

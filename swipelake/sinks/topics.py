@@ -12,7 +12,7 @@ from swipelake.folders import Folder
 from swipelake.operators.messages import to_messages
 from swipelake.schemas import RECORD
 from swipelake.sinks.numbered import NumberedFolders
-from swipelake.sources.topics import BROKER_FORMAT, DEFAULT_SERVERS, DEFAULT_TOPIC, read_records
+from swipelake.sources.topics import BROKER_FORMAT, DEFAULT_SERVERS, DEFAULT_TOPIC, read_broker, read_records
 
 PARTITIONS = 3
 
@@ -41,6 +41,11 @@ class Publisher:
         if self.partitions < 1:
             raise ValueError("a topic needs at least one partition")
 
+    @classmethod
+    def to_broker_or_folder(cls, servers: str | None, folder: Folder, **settings) -> Publisher:
+        """A publisher to the broker at `servers` or, without one, to `folder`."""
+        return cls(servers=servers, **settings) if servers else cls(folder.path, **settings)
+
     def broker_options(self) -> dict[str, str]:
         """The settings as options of Spark's Kafka sink."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.topic, **_PRODUCER_OPTIONS, **self.options}
@@ -53,6 +58,10 @@ class Publisher:
         else:
             messages.write.save(format=BROKER_FORMAT, mode="append", **self.broker_options())
 
+    def read_back(self, spark: SparkSession) -> DataFrame:
+        """The records that the topic holds now."""
+        return read_records(Folder(spark, self.folder)) if self.folder else read_broker(spark, self.servers, self.topic)
+
     def sink(self, spark: SparkSession) -> TopicSink:
         """A sink that publishes each batch of a stream of payments."""
         return TopicSink(self, self.segments(spark) if self.folder else None)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake import schemas
+from swipelake.batches import Batches
 from swipelake.folders import Folder
 from swipelake.sources.files import read_files, stream_files
 
@@ -18,10 +19,17 @@ TABLES = {
     "quarantine_archive": schemas.QUARANTINE,
     "outgoing_payments": schemas.PAYMENT,
     "mirror_files": schemas.MIRROR_FILE,
+    "mirror_archive": schemas.MIRROR_FILE,
+    "gold_history": schemas.GOLD,
     "fx_rates": schemas.FX_RATE,
 }
 
-_LAYERS = {"bronze_archive": "bronze", "silver_history": "silver", "quarantine_archive": "quarantine"}
+_LAYERS = {
+    "bronze_archive": "bronze",
+    "silver_history": "silver",
+    "quarantine_archive": "quarantine",
+    "gold_history": "gold",
+}
 
 
 def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -34,11 +42,13 @@ def table_folder(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table."""
+    """A whole table. Of a layer that was rebuilt, that is the rebuilt rows."""
     if _is_kept_as_bronze(spark, data_dir, name):
         return _as_records(read_table(spark, data_dir, "bronze_archive"))
-    schema = TABLES[name]
-    return read_files(spark, [table_folder(spark, data_dir, name).path], schema).select(*schema.names)
+    folder, schema = table_folder(spark, data_dir, name), TABLES[name]
+    if batches := Batches(folder).current():
+        return read_files(spark, [batch.path for batch in batches.values()], schema, recursiveFileLookup="true")
+    return read_files(spark, [folder.path], schema).select(*schema.names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,8 +5,10 @@ hour, or under a cap on records, needs other portions: deliveries, each of any n
 each fully processed before the next.
 """
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,24 @@ _BLOCKS_PER_DELIVERY = 1024
 _DELIVERIES_PER_START = 24
 
 
+class Arrival(NamedTuple):
+    """A delivery that has arrived. They arrive in the order of lot and number."""
+
+    lot: int
+    number: int
+    folder: Folder
+
+
 class Inbox:
-    """A folder that queries read as a topic, and into which deliveries are moved one at a time."""
+    """A folder that queries read as a topic, and into which deliveries are moved one at a time.
+
+    Attributes:
+        after_each: called whenever the consumers have caught up. It may add records to `topic`, which they then
+            take before the next delivery. After an interruption it is called again, so it must be safe to repeat.
+    """
 
     def __init__(self, parent: Folder):
+        self.after_each: Callable[[], None] | None = None
         self._folder = parent / "inbox"
         self._delivered: list[Folder] = []
         self.topic = self._folder / "delivered"
@@ -62,6 +78,22 @@ class Inbox:
         delivery.move_to(self.topic / f"{lot}-{number}".replace("=", ""))
         self._delivered.append(delivery)
 
+    def latest(self) -> Arrival | None:
+        """The delivery that arrived last, unless it has been cleared."""
+        names = filter(None, (re.fullmatch(r"lot(\d+)-delivery(-?\d+)", name) for name in self.topic.names()))
+        return max((Arrival(int(name[1]), int(name[2]), self.topic / name[0]) for name in names), default=None)
+
+    def feed(self, waiting: Iterable[Folder], consumers: Sequence[Query]) -> None:
+        """Run the inbox's consumers over waiting deliveries, each fully processed before the next."""
+        for deliveries in list(batched(waiting, _DELIVERIES_PER_START)) or [()]:
+            with running(consumers, trigger="0 seconds") as started:
+                # An interrupted run may have left a delivery half done.
+                self._settle(started)
+                for delivery in deliveries:
+                    self.deliver(delivery)
+                    self._settle(started)
+            self.clear()
+
     def clear(self) -> None:
         """Remove the delivered copies that this run made. Call it once their readers have stopped."""
         while self._delivered:
@@ -75,15 +107,7 @@ class Inbox:
         """A query that splits each batch of a stream of records, and runs the inbox's `consumers` over the parts."""
 
         def pass_on(backlog: DataFrame, lot: int) -> None:
-            waiting = self.split(with_delivery(backlog), lot).values()
-            for deliveries in list(batched(waiting, _DELIVERIES_PER_START)) or [()]:
-                with running(consumers, trigger="0 seconds") as started:
-                    # An interrupted run may have left a delivery half done.
-                    _catch_up(started)
-                    for delivery in deliveries:
-                        self.deliver(delivery)
-                        _catch_up(started)
-                self.clear()
+            self.feed(self.split(with_delivery(backlog), lot).values(), consumers)
 
         return Query(records, EachBatch(pass_on), self._folder / "progress")
 
@@ -91,6 +115,12 @@ class Inbox:
         """Run the consumers over what is waiting in a stream of records, one UTC hour of arrival at a time."""
         run(self.feeder(records, with_hourly_delivery, consumers))
 
+    def _settle(self, consumers: Sequence[StreamingQuery]) -> None:
+        _catch_up(consumers)
+        if self.after_each:
+            self.after_each()
+            _catch_up(consumers)
+
 
 def _catch_up(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:

@@ -26,12 +26,13 @@ from swipelake.operators import messages
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat
 from swipelake.operators.windows import CARD_MINUTES, Windows, to_gold
 from swipelake.sinks.layer import Layer
-from swipelake.sinks.sizing import FILE_BYTES, BatchSize, batch_size, expected_bytes
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, batch_size, measured
+from swipelake.sizes import stored_bytes
 from swipelake.sources.files import no_rows
 from swipelake.sources.topics import Subscription, subscribe
 from swipelake.streaming.deliveries import Inbox, with_capped_delivery
-from swipelake.streaming.queries import CHECKPOINTS, EachBatch, Query, run
-from swipelake.workspace import cached
+from swipelake.streaming.queries import CHECKPOINTS, EachBatch, Query, last_committed, run
+from swipelake.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +41,6 @@ TRIGGER = "30 seconds"
 KEEP_BATCHES = 48
 PREVIEW_ROWS = 10
 
-# A backlog in a folder that is larger than this is read once per layer instead of being cached.
-CACHE_BYTES_PER_CORE = 128 << 20
-
 _FROM_PARSED = {"quarantine": messages.to_quarantine, "silver": messages.to_silver, "raw_csv": messages.to_mirror}
 
 
@@ -57,6 +55,7 @@ class PipelineSettings:
         checkpoints: where progress and open windows are kept; by default `_chk` under `output`.
         preview: whether to print a few accepted payments of every batch.
         file_bytes: about the most data, before compression, that goes into one file.
+        stop_when_idle: whether a run with a trigger ends once a trigger finds nothing new.
     """
 
     output: str
@@ -69,6 +68,7 @@ class PipelineSettings:
     message_format: MessageFormat = PAYMENT_FORMAT
     windows: Windows = CARD_MINUTES
     file_bytes: int = FILE_BYTES
+    stop_when_idle: bool = False
 
     def __post_init__(self):
         if not self.layers or not set(self.layers) <= set(LAYERS):
@@ -89,8 +89,25 @@ class Pipeline:
         """Run the job, from the checkpoint if there is one. It ends as soon as any output fails."""
         for layer in self.layers.values():
             if expired := layer.expired():
-                log.warning("%s holds %d expired batches of earlier runs", layer.folder, len(expired))
-        run(*self.queries(), trigger=self._settings.trigger)
+                log.warning("%s holds %d expired folders of earlier runs", layer.folder, len(expired))
+        run(*self.queries(), trigger=self._settings.trigger, stop_when_idle=self._settings.stop_when_idle)
+
+    def replay(self) -> None:
+        """Rebuild silver, quarantine and gold in place from bronze, once the job has caught up and stopped.
+
+        Gold gets every row of the windows that the stream has closed, the late ones too. Open windows stay in
+        the checkpoint, so the job can go on afterwards. Bronze and the CSV mirror are not touched.
+        """
+        if self._settings.keep_batches or "bronze" not in self.layers:
+            raise ValueError("a replay needs a bronze layer from which retention removes nothing")
+        bronze, message_format = self.layers["bronze"], self._settings.message_format
+        if not bronze.has_batches():
+            return
+        for name in self.layers.keys() & {"quarantine", "silver"}:
+            self.layers[name].replace(_rows_of(name, bronze.read(), message_format), through=bronze.batch_ids()[-1])
+        if "gold" in self.layers and (done := last_committed(self._checkpoints / "gold")):
+            is_closed = self._settings.windows.is_closed_by(F.timestamp_millis(F.lit(done.watermark_millis)))
+            self.layers["gold"].replace(self._gold(bronze.read()).where(is_closed), through=done.batch_id)
 
     def queries(self) -> list[Query]:
         """Subscribe to the topic, and describe the queries that make up the job."""
@@ -118,7 +135,7 @@ class Pipeline:
     def _queries_on(self, records: DataFrame) -> list[Query]:
         queries = []
         if row_layers := {name: layer for name, layer in self.layers.items() if name != "gold"}:
-            sink = _RowLayers(row_layers, self._settings.message_format)
+            sink = _RowLayers(row_layers, self._settings.message_format, self._checkpoints)
             queries.append(Query(records, sink, self._checkpoints / "rows"))
         if "gold" in self.layers:
             queries.append(Query(self._gold(records), self.layers["gold"], self._checkpoints / "gold"))
@@ -144,26 +161,27 @@ class Pipeline:
 
 @dataclass(frozen=True)
 class _RowLayers:
-    """A sink that writes one batch of records to several layers at the same time, without a shuffle."""
+    """A sink that writes one batch of records to several layers at the same time, without a shuffle.
+
+    Whatever its size, a batch is parsed once, fetched from a broker once, and never held in memory.
+    """
 
     layers: Mapping[str, Layer]
     message_format: MessageFormat
+    staging: Folder
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        size = expected_bytes(rows)
-        cache_bytes = CACHE_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-        # A broker's batch is of unknown size, but its trigger or cap bounds it, and it should be fetched only once.
-        if size is None or (len(self.layers) > 1 and size <= cache_bytes):
-            self._write_from_cache(messages.to_bronze(rows), batch_id)
+        if len(self.layers) == 1 and stored_bytes(rows) is not None:
+            self._write_only_layer(rows, batch_id)
         else:
-            self._write_through(messages.to_bronze(rows), batch_id, size)
+            self._write_from_stage(messages.to_bronze(rows), batch_id)
 
     def has_batches(self) -> bool:
         return any(layer.has_batches() for layer in self.layers.values())
 
-    def _write_from_cache(self, bronze: DataFrame, batch_id: int) -> None:
-        """Read and parse the batch once for all layers."""
-        rows = messages.parse(bronze, self.message_format) if self.layers.keys() & _FROM_PARSED else bronze
+    def _write_from_stage(self, bronze: DataFrame, batch_id: int) -> None:
+        """Store the parsed batch, and let each layer read the columns that it needs."""
+        parsed = messages.parse(bronze, self.message_format) if self.layers.keys() & _FROM_PARSED else bronze
         accepted = F.col("accepted")
         shares = {"bronze": F.lit(True), "quarantine": ~accepted, "silver": accepted, "raw_csv": accepted}
 
@@ -171,24 +189,18 @@ class _RowLayers:
             shaped = _FROM_PARSED[name](rows) if name in _FROM_PARSED else rows
             self.layers[name].write_batch(shaped, batch_id, BatchSize(*sizes[name]))
 
-        with cached(rows):
-            # One pass measures every layer's share, and fills the cache before the writers compete for it.
-            message_bytes = F.octet_length("value")
-            sizes = rows.agg(*(batch_size(message_bytes, shares[name]).alias(name) for name in self.layers)).first()
+        with staged(parsed.withColumn("_bytes", F.octet_length("value")), self.staging) as rows:
+            sizes = rows.agg(*(batch_size(F.col("_bytes"), shares[name]).alias(name) for name in self.layers)).first()
             self._for_each_layer(rows.sparkSession, write)
 
-    def _write_through(self, bronze: DataFrame, batch_id: int, size: int) -> None:
-        """Let each layer read the batch for itself, so that only the rejected messages are ever held."""
-
-        def write(name: str) -> None:
-            if name == "quarantine":
-                rejected = messages.to_quarantine(messages.parse(bronze, self.message_format.narrowed()))
-                self.layers[name].write_batch(rejected, batch_id)
-            else:
-                rows = bronze if name == "bronze" else _FROM_PARSED[name](messages.parse(bronze, self.message_format))
-                self.layers[name].write_through(rows, batch_id, size)
-
-        self._for_each_layer(bronze.sparkSession, write)
+    def _write_only_layer(self, records: DataFrame, batch_id: int) -> None:
+        """Records in files can be measured where they are, and a single layer has nobody to share a parse with."""
+        ((name, layer),) = self.layers.items()
+        rows = _rows_of(name, messages.to_bronze(records), self.message_format)
+        if name == "quarantine":
+            layer.write_batch(rows, batch_id)
+        else:
+            layer.write_through(rows, batch_id, measured(records, F.octet_length("value")))
 
     def _for_each_layer(self, spark: SparkSession, write: Callable[[str], None]) -> None:
         with ThreadPoolExecutor(len(self.layers)) as pool:
@@ -210,6 +222,14 @@ def print_batches(stream: DataFrame, checkpoint: Folder) -> Query:
     return Query(stream, show, checkpoint)
 
 
+def _rows_of(name: str, bronze: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """What one row layer holds of bronze rows, with a parse of its own that reads no more than it needs."""
+    if name == "bronze":
+        return bronze
+    needed = message_format.narrowed() if name == "quarantine" else message_format
+    return _FROM_PARSED[name](messages.parse(bronze, needed))
+
+
 def _layer_totals(name: str, rows: DataFrame) -> DataFrame:
     amounts = [column for column in ("amount", "sum_amount") if column in rows.columns]
     records = F.coalesce(F.sum("txn_count"), F.lit(0)) if name == "gold" else F.count("*")

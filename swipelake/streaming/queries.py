@@ -1,10 +1,11 @@
 """Starting streaming queries, waiting for them and stopping them together."""
 
+import json
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,10 @@ from swipelake.sinks.layer import Layer
 
 CHECKPOINTS = "_chk"
 
+# Whether checkpoints on a mounted disk are written by plain renames and without Spark's own checksums. That is
+# much quicker there. It is the default only where all of Spark runs on one machine.
+PLAIN_CHECKPOINTS = "spark.swipelake.plainCheckpoints"
+
 _POLL_SECONDS = 0.02
 _MIN_STATE_PARTITIONS = 32
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -79,6 +84,22 @@ class Query:
         self.sink.write_batch(self.per_batch(batch) if self.per_batch else batch, batch_id)
 
 
+class CommittedBatch(NamedTuple):
+    """A batch that a query has finished, and the watermark up to which it has written its windows."""
+
+    batch_id: int
+    watermark_millis: int
+
+
+def last_committed(checkpoint: Folder) -> CommittedBatch | None:
+    """Where the query with this checkpoint stands, if it has finished any batch."""
+    batch_id = max((int(name) for name in (checkpoint / "commits").names() if name.isdecimal()), default=None)
+    if batch_id is None:
+        return None
+    _version, details, *_ = checkpoint.spark.read.text((checkpoint / f"offsets/{batch_id}").path).collect()
+    return CommittedBatch(batch_id, json.loads(details.value)["batchWatermarkMs"])
+
+
 def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
     defaults = {
         "spark.sql.shuffle.partitions": str(_state_partitions(checkpoint.spark)),
@@ -87,7 +108,8 @@ def _stream_defaults(checkpoint: Folder) -> dict[str, str]:
     }
     if not is_local(checkpoint.spark):
         defaults |= OFF_HEAP_STATE
-    if checkpoint.mounted_path():
+    is_plain = checkpoint.spark.conf.get(PLAIN_CHECKPOINTS, str(is_local(checkpoint.spark))).lower() == "true"
+    if is_plain and checkpoint.mounted_path():
         # Hadoop's default way of renaming starts several processes per file on a mounted disk.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = manager
@@ -116,10 +138,11 @@ def running(queries: Sequence[Query], trigger: str | None = None) -> Iterator[li
         yield started
 
 
-def run(*queries: Query, trigger: str | None = None) -> None:
+def run(*queries: Query, trigger: str | None = None, stop_when_idle: bool = False) -> None:
     """Run the queries side by side, until nothing is waiting or, with a `trigger`, until one is stopped.
 
-    The first failure stops the others and is raised.
+    With `stop_when_idle`, they also end once the last trigger of each has found nothing new. The first failure
+    stops the others and is raised.
     """
     with running(queries, trigger) as started:
         while True:
@@ -128,7 +151,14 @@ def run(*queries: Query, trigger: str | None = None) -> None:
                 query.awaitTermination()
             if len(ended) == len(started) or (ended and trigger):
                 return
-            time.sleep(1 if trigger else _POLL_SECONDS)
+            if stop_when_idle and all(map(_is_idle, started)):
+                return
+            time.sleep(1 if trigger and not stop_when_idle else _POLL_SECONDS)
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    status = query.status
+    return status["message"].startswith("Waiting") and not (status["isDataAvailable"] or status["isTriggerActive"])
 
 
 def run_into_layer(stream: DataFrame, root: Folder, name: str) -> DataFrame:
@@ -136,3 +166,14 @@ def run_into_layer(stream: DataFrame, root: Folder, name: str) -> DataFrame:
     layer = Layer(root / name, stream.schema)
     run(Query(stream, layer, root / CHECKPOINTS / name))
     return layer.read()
+
+
+def once_each(
+    stream: DataFrame, one_per_key: Callable[[DataFrame], DataFrame], keys: Sequence[str], root: Folder, name: str
+) -> tuple[Query, DataFrame]:
+    """A query that reduces each batch into the layer `name`, and the stream of its rows whose keys are new.
+
+    `dropDuplicates` alone would send every copy of a row to the same task, and keep an arbitrary one.
+    """
+    layer = Layer(root / name, one_per_key(stream).schema)
+    return Query(stream, layer, root / CHECKPOINTS / name, per_batch=one_per_key), layer.stream().dropDuplicates(keys)

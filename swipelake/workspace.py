@@ -11,7 +11,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.folders import Draft, Folder
-from swipelake.session import is_local, with_defaults
+from swipelake.session import is_local, shuffle_width, with_defaults, with_settings
 from swipelake.sizes import fits_one_task
 
 log = logging.getLogger(__name__)
@@ -92,12 +92,26 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if fits_one_task(rows) else materialize(rows)
 
 
+def materialize_for_joins(rows: DataFrame, key: str) -> DataFrame:
+    """Store `rows` in the shared space, partitioned and sorted by `key`, in a way that Spark remembers.
+
+    A stream can then join each of its batches with them on that key, and only the batch is shuffled.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder.path)
+    # An adaptive plan doesn't tell how its result is partitioned.
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        return rows.repartition(shuffle_width(spark), key).sortWithinPartitions(key).checkpoint()
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors within the block. What a lost executor held is computed again."""
-    # The rows are read only a few times, so compressing them costs more than it saves.
-    with with_defaults(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
-        try:
-            yield rows.persist()
-        finally:
-            rows.unpersist()
+def staged(rows: DataFrame, parent: Folder) -> Iterator[DataFrame]:
+    """Like `materialize`, into a hidden folder below `parent` that lasts only as long as the block."""
+    table = Draft(parent)
+    try:
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(table.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    finally:
+        table.remove()

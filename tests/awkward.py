@@ -35,8 +35,19 @@ def write_awkward_tables(data_dir: Path) -> str:
     store(data_dir, "quarantine_archive", [(text, _later(chance, 50, hours=1)) for text in rejected + rejected[:9]])
     store(data_dir, "outgoing_payments", [_payment(chance, _later(chance, 40, seconds=30))[0] for _ in range(150)])
     store(data_dir, "outgoing_payments", [{}, {}, {"txn_id": "no time"}])
-    store(data_dir, "mirror_files", _mirror_files(chance))
-    return store(data_dir, "fx_rates", _quotes(chance))
+    mirror = _mirror_files(chance)
+    store(data_dir, "mirror_files", mirror)
+    store(data_dir, "mirror_archive", mirror)
+    store(data_dir, "fx_rates", _quotes(chance))
+    return store(data_dir, "gold_history", _gold_pieces(chance, history))
+
+
+def _gold_pieces(chance: random.Random, history: list[dict]) -> list[tuple]:
+    """A row per payment, of which some are lost and some doubled, and one that no payment accounts for."""
+    payments = [row for row in history if row["event_time"]]
+    stray = {"card_id": "unknown", "event_time": _START, "amount": None}
+    starts = ((row, row["event_time"].replace(second=0, microsecond=0)) for row in [*chance.choices(payments, k=600), stray])
+    return [(row["card_id"], start, start + timedelta(minutes=1), 1, *[row["amount"]] * 3) for row, start in starts]
 
 
 def _later(chance: random.Random, steps: int, **step) -> datetime:

@@ -6,11 +6,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from swipelake.functions.times import HOUR, MINUTE
+from swipelake.operators import messages
 from swipelake.operators.windows import Windows
+from swipelake.sources.tables import read_table
 from swipelake.sources.topics import EARLIEST, LATEST, DataLossError, Subscription
-from swipelake.streaming.pipeline import CACHE_BYTES_PER_CORE, Pipeline, PipelineSettings
+from swipelake.streaming.pipeline import LAYERS, Pipeline, PipelineSettings
 from swipelake.streaming.progress import describe
 from swipelake.streaming.queries import OFF_HEAP_STATE, running
 from tests.compare import assert_rows
@@ -40,15 +43,41 @@ def wait_until(condition) -> None:
         time.sleep(0.1)
 
 
-@pytest.mark.parametrize("cache_bytes", [CACHE_BYTES_PER_CORE, 0], ids=["cached", "too large to cache"])
-def test_all_layers_are_written_and_a_rerun_adds_nothing(pipeline, topic, monkeypatch, cache_bytes):
-    monkeypatch.setattr("swipelake.streaming.pipeline.CACHE_BYTES_PER_CORE", cache_bytes)
-    topic.send(message("10:00:01", amount=2), message("10:06:00", amount=3), message(event_ts="soon"), "broken", None)
+@pytest.mark.parametrize("layers", [LAYERS, *([name] for name in LAYERS)], ids=" ".join)
+def test_layers_get_the_same_rows_together_or_alone_and_a_rerun_adds_nothing(pipeline, topic, layers):
+    broken = message(city="x")[:-2] + "\\q}"
+    topic.send(message("10:00:01", amount=2), message("10:06:00", amount=3), message(event_ts="soon"), broken, None)
     expected = [("bronze", 5, 5, None), ("quarantine", 2, 2, None), ("silver", 3, 3, 6.0), ("raw_csv", 3, 3, 6.0)]
     for _ in range(2):
-        job = pipeline()
+        job = pipeline(layers=layers)
         job.run()
-        assert_rows(job.totals(), [*expected, ("gold", 1, 1, 2.0)])
+        assert_rows(job.totals(), [row for row in (*expected, ("gold", 1, 1, 2.0)) if row[0] in layers])
+
+
+def test_the_row_layers_share_one_read_and_one_parse_of_a_batch(spark, pipeline, topic, output, monkeypatch):
+    topic.send(message(), "broken")
+    reads, parses, parse = spark.sparkContext.accumulator(0), [], messages.parse
+    counted = F.udf(lambda value: reads.add(1) or value, "binary").asNondeterministic()
+    monkeypatch.setattr(messages, "parse", lambda *arguments: parses.append(arguments) or parse(*arguments))
+    job = pipeline(layers=("bronze", "quarantine", "silver", "raw_csv"))
+    (query,) = job.queries()
+    query.sink.write_batch(spark.read.parquet(str(topic.path)).withColumn("value", counted("value")), 0)
+    assert (reads.value, len(parses)) == (2, 1)
+    assert all(job.batch_ids().values()) and not list(Path(output).glob("**/_draft-*"))
+
+
+def test_a_replay_brings_late_rows_into_gold_and_leaves_open_windows_to_the_stream(spark, pipeline, topic, output):
+    for values in ([message("10:00:00"), message("10:06:00")], [message("10:00:30")]):
+        topic.send(*values)
+        pipeline(keep_batches=None).run()
+    with pytest.raises(ValueError, match="retention"):
+        pipeline().replay()
+    pipeline(keep_batches=None).replay()
+    topic.send(message("10:12:00"))
+    pipeline(keep_batches=None).run()
+    gold = read_table(spark, output, "gold_history").select("window_start", "txn_count")
+    assert_rows(gold, [(at("10:00:00"), 2), (at("10:06:00"), 1)])
+    assert read_table(spark, output, "silver_history").count() == 4
 
 
 @pytest.mark.parametrize("state", [{}, OFF_HEAP_STATE], ids=["heap", "rocksdb"])

@@ -7,7 +7,7 @@ import pytest
 from swipelake.session import with_defaults
 from swipelake.sources.tables import stream_table
 from swipelake.streaming import queries
-from swipelake.workspace import materialize, shared_folder
+from swipelake.workspace import materialize, self_cleaning, shared_folder, working_tables
 from tests.samples import configured
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -18,6 +18,15 @@ def test_working_tables_are_stored_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_self_cleaning_step_leaves_only_its_result(spark):
+    shared_folder(spark).create()
+    before = set(shared_folder(spark).names())
+    with working_tables():
+        result = self_cleaning(lambda: materialize(materialize(spark.range(3)).where("id > 0")))()
+        assert result.count() == 2 and len(set(shared_folder(spark).names()) - before) == 1
+    assert set(shared_folder(spark).names()) == before
+
+
 def test_a_cluster_gets_no_local_stand_in_for_that_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
