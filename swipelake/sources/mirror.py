@@ -1,48 +1,48 @@
 """Reading a CSV mirror back as a typed table, and unpacking an archived one."""
 
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from swipelake.folders import Folder
 from swipelake.schemas import PAYMENT
 from swipelake.session import shuffle_width
 from swipelake.sources.files import read_files
 
-# Spark skips or trips over many other names, such as those with a leading underscore or a colon.
-_PLAIN_NAME = r"^[A-Za-z0-9][\w.-]*\.csv\z"
+_AS_TEXT = StructType([StructField(name, StringType()) for name in PAYMENT.names])
+
+# A cast alone would also take Java's spellings, such as 12f and 0x1p3.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def read_mirror(folder: Folder) -> DataFrame:
     """`file_name` and the 13 payment fields of every record in the CSV files below `folder`.
 
-    Fields are taken by position: missing ones and unreadable numbers are null, and surplus ones are
-    ignored. Files that retention removes during the read are skipped.
+    Fields are taken by position: missing ones and numbers that are not decimal are null, and surplus ones
+    are ignored. Files that retention removes during the read are skipped.
     """
     paths = [folder.path] if folder.exists() else []
-    records = read_files(folder.spark, paths, PAYMENT, "csv", ignoreMissingFiles="true", recursiveFileLookup="true")
+    records = read_files(folder.spark, paths, _AS_TEXT, "csv", ignoreMissingFiles="true", recursiveFileLookup="true")
     subfolder = F.nullif(F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1), F.lit(""))
     # A subfolder's name is escaped twice: once on disk, and once more as part of a URI.
     file_name = F.coalesce(_unescaped(_unescaped(subfolder)), _unescaped(F.col("_metadata.file_name")))
-    return records.select(file_name.alias("file_name"), *PAYMENT.names)
+    return records.select(file_name.alias("file_name"), *map(_typed, PAYMENT))
 
 
 def restore_mirror(files: DataFrame, folder: Folder) -> None:
     """Unpack archived mirror files, given as rows of `file_name` and `csv_text`, into a new folder.
 
-    On a mounted file system, the tasks write each plainly named file under its name. All others are
-    left to Spark's writer, which names files itself, so each gets a subfolder `file_name=NAME`.
+    Spark's writer names files itself, so each gets a subfolder `file_name=NAME`.
     """
-    mount = folder.mounted_path()
-    is_direct = F.col("file_name").rlike(_PLAIN_NAME) if mount else F.lit(False)
     # The text writer ends each file with a line feed of its own.
-    others = files.where(~is_direct).select("file_name", F.regexp_replace("csv_text", r"\n\z", ""))
-    spread = others.repartition(shuffle_width(folder.spark), "file_name")
+    texts = files.select("file_name", F.regexp_replace("csv_text", r"\n\z", ""))
+    spread = texts.repartition(shuffle_width(folder.spark), "file_name")
     spread.write.partitionBy("file_name").text(folder.path, lineSep="\n")
-    if mount:
-        direct = files.where(is_direct).select("file_name", F.col("csv_text").cast("binary"))
-        direct.foreach(lambda file: Path(mount, file.file_name).write_bytes(file.csv_text))
+
+
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
+    return F.when(text.rlike(_DECIMAL), text.cast("double")).alias(field.name) if field.dataType == DoubleType() else text
 
 
 def _unescaped(text: Column) -> Column:

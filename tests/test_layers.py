@@ -7,9 +7,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipelake.batches import BATCH_ID
 from swipelake.schemas import MIRROR_FILE, PAYMENT
-from swipelake.sinks.layer import BATCH_ID, Layer
+from swipelake.sinks.layer import Layer
 from swipelake.sinks.sizing import FILE_BYTES, BatchSize, parsing_file_count
+from swipelake.sinks.tables import save_table
 from swipelake.sources.mirror import read_mirror, restore_mirror
 from tests.compare import assert_rows
 from tests.samples import table
@@ -37,10 +39,11 @@ def test_a_large_batch_is_shared_by_as_many_files_as_it_needs(spark, folder, ids
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_writing_through_sizes_files_by_the_estimate_and_skips_an_empty_batch(spark, folder, ids, file_format):
-    layer = Layer(folder, ids, file_format, file_bytes=800)
-    layer.write_through(spark.range(1000, numPartitions=20), 0, expected_bytes=8000)
-    layer.write_through(spark.range(1000).where("id < 0"), 1, expected_bytes=8000)
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_writing_through_keeps_files_to_size_and_skips_an_empty_batch(spark, folder, ids, file_format, tasks):
+    layer, size = Layer(folder, ids, file_format, file_bytes=800), BatchSize(rows=1000, bytes=8000)
+    layer.write_through(spark.range(1000, numPartitions=tasks), 0, size)
+    layer.write_through(spark.range(1000).where("id < 0"), 1, size)
     assert folder.names() == ["batch_id=0"]
     assert len(data_files(folder, f"**/*.{file_format}")) == 10
     assert layer.read().count() == 1000
@@ -82,15 +85,34 @@ def test_a_missing_layer_is_empty_and_has_nothing_to_prune(folder, ids):
     assert layer.read().isEmpty()
 
 
-def test_a_retried_batch_is_stored_once_in_this_run_and_the_next(spark, folder, ids):
+def test_a_retried_batch_replaces_its_first_attempt_in_this_run_and_the_next(spark, folder, ids):
     layer = Layer(folder, ids)
-    layer.write_batch(spark.range(3), 0)
-    first_attempt = data_files(folder)
-    layer.write_batch(spark.range(3), 0)
-    assert data_files(folder) != first_attempt
-    Layer(folder, ids).write_batch(spark.range(3), 0)
+    layer.write_batch(spark.range(1), 0)
+    layer.write_batch(spark.range(2), 0)
     assert folder.names() == ["batch_id=0"]
-    assert_rows(layer.read(), [(0,), (1,), (2,)])
+    assert_rows(layer.read(), [(0,), (1,)])
+    Layer(folder, ids).write_batch(spark.range(3), 0)
+    assert_rows(layer.read_batches(), [(0, 0), (1, 0), (2, 0)])
+    assert [batch.path for batch in layer.expired()] == [f"{folder}/batch_id=0"]
+
+
+def test_a_replacement_stands_in_for_the_batches_so_far_and_survives_a_retry_of_the_last(spark, folder, ids):
+    for batch_id in (0, 1):
+        Layer(folder, ids).write_batch(spark.range(1), batch_id)
+    Layer(folder, ids).replace(spark.range(7, 9))
+    for batch_id in (1, 2):
+        Layer(folder, ids).write_batch(spark.range(1), batch_id)
+    assert_rows(Layer(folder, ids).read_batches(), [(7, 1), (8, 1), (0, 2)])
+    assert [batch.path for batch in Layer(folder, ids).expired()] == [f"{folder}/batch_id={n}" for n in (0, 1)]
+
+
+def test_layers_and_versioned_tables_refuse_each_others_folders(spark, folder, ids):
+    Layer(folder / "layer", ids).replace(spark.range(1))
+    save_table(spark.range(1), folder / "table")
+    with pytest.raises(FileExistsError):
+        save_table(spark.range(1), folder / "layer")
+    with pytest.raises(FileExistsError):
+        Layer(folder / "table", ids).replace(spark.range(1))
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, folder, ids):
@@ -149,13 +171,15 @@ def test_the_mirror_reader_skips_a_file_that_expires_during_the_read(folder, tmp
     assert_rows(mirror.select("file_name", "txn_id"), [("new one.csv", "new one"), ("1+1=100%.csv", "1+1=100%")])
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_archived_files_keep_their_names_and_stay_inside_the_folder(spark, folder, monkeypatch, is_mounted):
+def test_the_mirror_reader_takes_only_decimal_numbers(folder, tmp_path):
+    amounts = {"1.5E3": 1500.0, "-.5": -0.5, "+7.": 7.0, "12f": None, "1.5d": None, "0x1p3": None, "NaN": None}
+    (tmp_path / "file.csv").write_text("header\n" + "".join(f"{text},,,,,,{text}\n" for text in amounts))
+    assert_rows(read_mirror(folder).select("txn_id", "amount"), amounts.items())
+
+
+def test_archived_files_keep_their_names_and_stay_inside_the_folder(spark, folder):
     names = ["plain.csv", "_hidden.csv", "../outside.csv", "a+b %20:é.csv", "not-zipped.gz"]
     mirror = folder / "mirror"
-    if not is_mounted:
-        monkeypatch.setattr(mirror, "mounted_path", lambda: None)
     restore_mirror(table(spark, MIRROR_FILE, [(name, None, f"header\n{name}\n") for name in names]), mirror)
     assert_rows(read_mirror(mirror).select("file_name", "txn_id"), [(name, name) for name in names])
     assert folder.names() == ["mirror"]
-    assert (mirror / "plain.csv").exists() == is_mounted
