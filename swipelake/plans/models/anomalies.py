@@ -13,7 +13,7 @@ from swipelake.operators.windows import CARD_MINUTES, amount_measures, per_windo
 from swipelake.sinks.tables import save_table
 from swipelake.sources.tables import read_table, stream_table
 from swipelake.streaming.queries import run_into_layer
-from swipelake.workspace import job_folder
+from swipelake.workspace import job_folder, materialize_for_joins
 
 UNUSUAL_SCORE = 4.0
 
@@ -76,5 +76,6 @@ def gold_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None =
     """Learn each card's normal minute from the history, and score streamed gold windows as they close."""
     root = job_folder(spark, output)
     baselines = save_table(learn_baselines(read_table(spark, data_dir, "silver_history")), root / "baselines")
-    scores = score_windows(to_gold(stream_table(spark, data_dir, "topic_records")), baselines)
+    gold = to_gold(stream_table(spark, data_dir, "topic_records"))
+    scores = score_windows(gold, materialize_for_joins(baselines, "card_id"))
     return run_into_layer(scores, root, "scores")

@@ -1,5 +1,7 @@
 """Alerts on streaming payments. Each is written once, and repeated messages all count."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +12,14 @@ from swipelake.operators.windows import Windows, per_window
 from swipelake.sinks.layer import Layer
 from swipelake.sources.tables import read_table, stream_table
 from swipelake.streaming.deliveries import Inbox
-from swipelake.streaming.queries import CHECKPOINTS, Query, run_into_layer
-from swipelake.workspace import job_folder, materialize
+from swipelake.streaming.queries import CHECKPOINTS, Query, once_each, run_into_layer
+from swipelake.workspace import job_folder, materialize_for_joins
 
 CARD_FIVE_MINUTES = Windows(length=5 * MINUTE, every=MINUTE)
 MERCHANT_QUARTERS = Windows(keys=("merchant",), length=15 * MINUTE)
 
+_CARD_AND_COUNTRY = ["card_id", "country"]
+
 
 def velocity_alerts(records: DataFrame, min_payments: int = 10, windows: Windows = CARD_FIVE_MINUTES) -> DataFrame:
     """The windows in which a card has at least `min_payments`."""
@@ -32,27 +36,26 @@ def merchant_alerts(
     return rates.where((F.col("txn_count") >= min_payments) & (F.col("decline_rate") > max_rate))
 
 
-def new_country_alerts(records: DataFrame, history: DataFrame) -> DataFrame:
-    """The first payment of each pair of card and country that `history` lacks. Stream it in update mode.
+def known_countries(history: DataFrame) -> DataFrame:
+    """Each card's `countries`, stored so that no batch has to shuffle them."""
+    cards = history.where(all_present(*_CARD_AND_COUNTRY)).groupBy("card_id")
+    return materialize_for_joins(cards.agg(F.collect_set("country").alias("countries")), "card_id")
+
+
+def unknown_uses(records: DataFrame, known: DataFrame) -> DataFrame:
+    """The first payment, among one batch of records, of each pair of card and country that is not `known`.
 
-    The stream is reduced to one row per pair before anything is joined, so a busy card is no hot key.
+    The batch is reduced to one row per pair before the join, so a busy card is no hot key.
     """
-    pair = ["card_id", "country"]
-    known = materialize(history.where(all_present(*pair)).select(*pair).distinct())
-    reach = materialize(known.groupBy("card_id").agg(F.count("*").alias("known_countries")))
-
-    # In a stream the current time is that of the batch, and a retried batch gets the same one again.
-    # A pair is new for as long as its state has seen a single such time, so only its first batch alerts.
-    is_new = F.min("batch_time") == F.max("batch_time")
-    payments = accepted_payments(records, *pair).where(all_present(*pair))
-    first_uses = (
-        payments.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*pair)
-        .agg(F.min(F.struct("timestamp", "txn_id")).alias("first"), is_new.alias("is_new"))
-        .where("is_new")
-        .select(*pair, "first.txn_id", F.col("first.timestamp").alias("kafka_ts"))
+    payments = accepted_payments(records, *_CARD_AND_COUNTRY).where(all_present(*_CARD_AND_COUNTRY))
+    uses = payments.groupBy(*_CARD_AND_COUNTRY).agg(F.min(F.struct("timestamp", "txn_id")).alias("first"))
+    countries = F.coalesce("countries", F.array())
+    return (
+        uses.join(known, "card_id", "left")
+        .where(~F.array_contains(countries, F.col("country")))
+        .withColumns({"kafka_ts": F.col("first.timestamp"), "known_countries": F.size(countries).cast("bigint")})
+        .select(*_CARD_AND_COUNTRY, "first.txn_id", "kafka_ts", "known_countries")
     )
-    return first_uses.join(known, pair, "left_anti").join(reach, "card_id", "left").fillna({"known_countries": 0})
 
 
 def stream_sliding_velocity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,8 +74,9 @@ def stream_new_country_alerts(spark: SparkSession, data_dir: str, output: str |
     """Alert, hour by hour, the first time that a card is used in a country that its history doesn't show."""
     root = job_folder(spark, output)
     inbox = Inbox(root)
-    alerts = new_country_alerts(inbox.stream(), read_table(spark, data_dir, "silver_history"))
+    in_batch = partial(unknown_uses, known=known_countries(read_table(spark, data_dir, "silver_history")))
+    spotting, alerts = once_each(inbox.stream(), in_batch, _CARD_AND_COUNTRY, root, "unknown_uses")
     layer = Layer(root / "alerts", alerts.schema)
-    query = Query(alerts, layer, root / CHECKPOINTS / "alerts", mode="update")
-    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), query)
+    alerting = Query(alerts, layer, root / CHECKPOINTS / "alerts")
+    inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), spotting, alerting)
     return layer.read()

@@ -10,76 +10,62 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipelake.functions.payments import APPROVED, DECLINED, all_present, is_approved, is_declined
-from swipelake.functions.times import MINUTE, SECOND, period_number, period_start, shifted
-from swipelake.operators.joins import lookup_join
+from swipelake.functions.payments import APPROVED, DECLINED, all_present
+from swipelake.functions.times import MINUTE, period_number
 from swipelake.operators.messages import timed_payments
 from swipelake.operators.windows import LATENESS, with_clock
 from swipelake.sinks.layer import Layer
-from swipelake.sizes import fits_one_task
 from swipelake.sources.tables import stream_table
-from swipelake.streaming.queries import CHECKPOINTS, Query, run, run_into_layer
-from swipelake.workspace import job_folder, materialize
+from swipelake.streaming.queries import CHECKPOINTS, Query, run
+from swipelake.workspace import job_folder
 
 RETRY_SPAN = 5 * MINUTE
 
+# The state of the join holds each attempt this many times. A checkpoint fixes the number.
+SALTS = 2
+
 _PURCHASE = ["card_id", "merchant", "currency", "amount"]
 
 # A row is repeated in pieces of this many copies, which different tasks can take.
 _PIECE = 100_000
 
 
-def decided_payments(records: DataFrame) -> DataFrame:
-    """The approved and declined payments that say what was bought, and when."""
+def count_attempts(records: DataFrame) -> DataFrame:
+    """The distinct approved and declined payments that say what was bought and when, each with its `copies`."""
     payments = timed_payments(records, *_PURCHASE, "status").select(*_PURCHASE, "status", "txn_id", "event_time")
-    return payments.where(all_present(*_PURCHASE) & F.col("status").isin(APPROVED, DECLINED))
-
-
-def count_attempts(payments: DataFrame) -> DataFrame:
-    """The distinct attempts among decided payments, each with its number of `copies`."""
-    return payments.groupBy(*payments.columns).agg(F.count("*").alias("copies"))
+    decided = payments.where(all_present(*_PURCHASE) & F.col("status").isin(APPROVED, DECLINED))
+    return decided.groupBy(*decided.columns).agg(F.count("*").alias("copies"))
 
 
-def still_matchable(backlog: DataFrame, within: timedelta = RETRY_SPAN, lateness: timedelta = LATENESS) -> DataFrame:
-    """Those of a stream's first decided payments that can be part of a pair, now or later.
-
-    Most purchases have only one outcome, and a backlog is mostly too old to wait for the other. Such
-    payments would enter the state of the join only to be released by the first watermark.
-    """
-    payments = materialize(backlog.withColumn("_purchase", F.xxhash64(*_PURCHASE)))
-    both_outcomes = (F.bool_or(is_declined()) & F.bool_or(is_approved())).alias("_both")
-    contested = materialize(payments.groupBy("_purchase").agg(both_outcomes).where("_both"))
-    # The join's watermark follows the slower side, and stands still until both have a row.
-    newest = F.least(*(F.max(F.when(side, F.col("event_time"))) for side in (is_declined(), is_approved())))
-    horizon = payments.agg(F.when(both_outcomes, shifted(period_start(newest, SECOND), -lateness - within))).scalar()
-    is_waiting = F.coalesce(F.col("event_time") >= horizon, F.lit(True))
-    marked = lookup_join(payments, contested, ["_purchase"], "left")
-    return marked.where(F.col("_both") | is_waiting).select(*backlog.columns)
-
-
-def match_retries(attempts: DataFrame, within: timedelta = RETRY_SPAN, lateness: timedelta = LATENESS) -> DataFrame:
+def match_retries(
+    attempts: DataFrame, within: timedelta = RETRY_SPAN, lateness: timedelta = LATENESS, salts: int = SALTS
+) -> DataFrame:
     """Pair each decline with every approval of the same purchase, under another id, up to `within` later.
 
-    The join key holds a period of time besides the purchase. So a purchase that recurs all day is
-    spread over many tasks, and an approval is compared only with the declines of two periods. The
-    time bounds let Spark release rows that can no longer match.
+    Each pair comes once, with its number of `copies`. The join key holds a period of time besides the purchase, so
+    an approval is compared only with the declines of two periods, and Spark can release rows that are too old to
+    match. Each side is also split by id into `salts` parts, and every two parts meet under a key of their own. So
+    a burst of attempts at one purchase is shared by up to the square of that many tasks.
     """
 
-    def side(status: str, name: str) -> DataFrame:
+    def side(status: str, name: str, other: str) -> DataFrame:
         columns = {"txn_id": f"{name}_txn_id", "event_time": f"{name}_at", "copies": f"{name}_copies"}
-        rows = attempts.where(F.col("status") == status).withColumn("period", period_number("event_time", within))
-        return with_clock(rows.drop("status"), f"{name}_clock", lateness).withColumnsRenamed(columns)
+        keys = {"period": period_number("event_time", within), f"{name}_salt": F.pmod(F.hash("txn_id"), F.lit(salts))}
+        rows = attempts.where(F.col("status") == status).drop("status").withColumns(keys)
+        rows = rows.withColumn(f"{other}_salt", F.explode(F.lit(list(range(salts)))))
+        return with_clock(rows, f"{name}_clock", lateness).withColumnsRenamed(columns)
 
-    declines = side(DECLINED, "declined").withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
+    declines, approvals = side(DECLINED, "declined", "approved"), side(APPROVED, "approved", "declined")
+    declines = declines.withColumn("period", F.explode(F.array("period", F.col("period") + 1)))
     declined, approved = F.col("declined_clock"), F.col("approved_clock")
-    pairs = declines.join(side(APPROVED, "approved"), [*_PURCHASE, "period"]).where(
+    pairs = declines.join(approvals, [*_PURCHASE, "period", "declined_salt", "approved_salt"]).where(
         (approved > declined)
         & (approved <= declined + F.lit(within))
         & (F.col("declined_txn_id") != F.col("approved_txn_id"))
     )
     copies = (F.col("declined_copies") * F.col("approved_copies")).alias("copies")
     attempt_columns = ("declined_txn_id", "declined_at", "approved_txn_id", "approved_at")
-    return _unfolded(pairs.select(*_PURCHASE, *attempt_columns, copies))
+    return pairs.select(*_PURCHASE, *attempt_columns, copies)
 
 
 def _unfolded(rows: DataFrame) -> DataFrame:
@@ -89,16 +75,23 @@ def _unfolded(rows: DataFrame) -> DataFrame:
     return spread.withColumn("copies", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(_PIECE))))).drop("copies")
 
 
-def stream_decline_retry_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Match declined payments with the approved attempt that follows within five minutes, as both stream in."""
+def stream_decline_retry_pairs(
+    spark: SparkSession, data_dir: str, output: str | None = None, trigger: str | None = None, salts: int = SALTS
+) -> DataFrame:
+    """Match declined payments with the approved attempt that follows within five minutes, as both stream in.
+
+    With a `trigger`, the two streams run side by side until they are stopped. Without, they work off what is waiting.
+    """
     root = job_folder(spark, output)
     records = stream_table(spark, data_dir, "topic_records")
-    attempts = Layer(root / "attempts", count_attempts(decided_payments(records)).schema)
-
-    def attempts_in(batch: DataFrame) -> DataFrame:
-        payments = decided_payments(batch)
-        is_backlog = not (attempts.has_batches() or fits_one_task(batch))
-        return count_attempts(still_matchable(payments) if is_backlog else payments)
-
-    run(Query(records, attempts, root / CHECKPOINTS / "attempts", per_batch=attempts_in))
-    return run_into_layer(match_retries(attempts.stream()), root, "pairs")
+    attempts = Layer(root / "attempts", count_attempts(records).schema)
+    matches = _unfolded(match_retries(attempts.stream(), salts=salts))
+    pairs = Layer(root / "pairs", matches.schema)
+    counting = Query(records, attempts, root / CHECKPOINTS / "attempts", per_batch=count_attempts)
+    matching = Query(matches, pairs, root / CHECKPOINTS / "pairs")
+    if trigger:
+        run(counting, matching, trigger=trigger)
+    else:
+        run(counting)
+        run(matching)
+    return pairs.read()

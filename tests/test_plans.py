@@ -1,19 +1,25 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from swipelake.operators.messages import parse, to_bronze, to_silver
 from swipelake.operators.versions import current_payments
 from swipelake.operators.windows import to_gold
+from swipelake.plans.models.anomalies import learn_baselines, score_windows
 from swipelake.plans.monitoring.offsets import bronze_offset_audit
+from swipelake.plans.realtime.alerts import known_countries, unknown_uses
+from swipelake.plans.realtime.retries import count_attempts, match_retries
 from swipelake.plans.reports.spend import top_cards_daily
 from swipelake.plans.reports.totals import gold_usd_normalized
-from swipelake.sinks.sizing import expected_bytes
-from swipelake.sources.tables import read_table, stream_table
+from swipelake.sinks.layer import Layer
+from swipelake.sources.tables import read_table
 from swipelake.streaming.queries import EachBatch, Query, run
-from tests.samples import AS_IF_MEDIUM, configured
+from swipelake.workspace import materialize_for_joins
+from tests.samples import AS_IF_MEDIUM, configured, message
 
 
 @pytest.fixture
@@ -66,9 +72,22 @@ def test_rates_are_found_without_comparing_each_payment_to_each_quote(spark, sam
     assert not re.search("NestedLoop|CartesianProduct|SortMergeJoin", text)
 
 
-def test_the_size_of_a_batch_from_a_folder_is_known_before_it_is_read(spark, sample_dir, folder):
-    sizes = []
-    note_size = EachBatch(lambda batch, _: sizes.append(expected_bytes(batch)))
-    run(Query(stream_table(spark, sample_dir, "topic_records"), note_size, folder))
-    (message_bytes,) = read_table(spark, sample_dir, "topic_records").selectExpr("sum(length(value))").first()
-    assert sizes == [pytest.approx(message_bytes, rel=0.5)]
+def test_a_batch_is_joined_with_the_history_without_shuffling_that(spark, sample_dir, plan, as_if_large):
+    records, history = (read_table(spark, sample_dir, name) for name in ("topic_records", "silver_history"))
+    baselines = materialize_for_joins(learn_baselines(history), "card_id")
+    for joined in (unknown_uses(records, known_countries(history)), score_windows(to_gold(records), baselines)):
+        text = plan(joined)
+        # Both are the batch's: one for its aggregation, and one for the join.
+        assert "SortMergeJoin" in text and shuffles(text) == 2
+
+
+def test_a_burst_of_attempts_at_one_purchase_is_shared_by_several_tasks(spark, topic, folder):
+    purchase = {"merchant": "shop", "currency": "USD"}
+    for time, status in (("10:00:00", "DECLINED"), ("10:01:00", "APPROVED")):
+        topic.send(*(message(time, txn_id=f"{status}{n}", status=status, **purchase) for n in range(30)))
+    attempts = count_attempts(read_table(spark, topic.data_dir, "topic_records"))
+    layer, tasks = Layer(folder / "attempts", attempts.schema), Counter()
+    layer.append(attempts)
+    note_tasks = EachBatch(lambda batch, _: tasks.update(batch.select(F.spark_partition_id()).collect()))
+    run(Query(match_retries(layer.stream()), note_tasks, folder / "progress"))
+    assert tasks.total() == 900 and len(tasks) > 1
