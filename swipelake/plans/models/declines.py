@@ -18,7 +18,7 @@ from swipelake.functions.payments import APPROVED, DECLINED, is_charge, is_decli
 from swipelake.operators.messages import accepted_payments
 from swipelake.operators.versions import current_payments
 from swipelake.schemas import POSITION
-from swipelake.sinks.numbered import NumberedFolders
+from swipelake.sinks.numbered import VERSION, NumberedFolders
 from swipelake.sinks.tables import save_table
 from swipelake.sources.tables import read_table, stream_table
 from swipelake.streaming.queries import run_into_layer
@@ -34,9 +34,6 @@ _HASH_BUCKETS = 1 << 14
 # The precision of a normal prior on each weight. It holds back rare values and fades as data grows.
 _PRIOR_PRECISION = 4.0
 
-# Each pass of the optimizer is a Spark job, and later ones no longer improve the held-out scores.
-_PASSES = 20
-
 
 def _with_amount_band(payments: DataFrame) -> DataFrame:
     """Bands grow by a factor of e, as both tiny and huge amounts are suspect."""
@@ -48,11 +45,12 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS).transform(rows)
 
 
-def train(payments: DataFrame) -> LogisticRegressionModel:
+def train(payments: DataFrame, tolerance: float = 1e-5, max_passes: int = 500) -> LogisticRegressionModel:
     """Learn from the approved and declined payments.
 
     Payments with equal features and outcome become one weighted example. So the history is read once,
-    and the optimizer iterates over a table that hardly grows with it.
+    and the optimizer iterates over a table that hardly grows with it. It stops when the loss changes
+    by less than `tolerance`, and warns if `max_passes` were not enough for that.
     """
     decided = _with_amount_band(payments.where(F.col("status").isin(APPROVED, DECLINED)))
     examples = decided.groupBy(*_FEATURES, is_declined().cast("bigint").alias("label")).count()
@@ -63,10 +61,13 @@ def train(payments: DataFrame) -> LogisticRegressionModel:
         weightCol="count",
         regParam=_PRIOR_PRECISION / examples.agg(F.sum("count")).first()[0],
         standardization=False,
-        maxIter=_PASSES,
-        tol=1e-5,
+        maxIter=max_passes,
+        tol=tolerance,
     )
-    return learner.fit(_hashed(examples))
+    model = learner.fit(_hashed(examples))
+    if model.summary.totalIterations >= max_passes:
+        log.warning("the decline model has not converged after %d passes", max_passes)
+    return model
 
 
 def with_score(payments: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -77,12 +78,12 @@ def with_score(payments: DataFrame, model: LogisticRegressionModel) -> DataFrame
 
 def save_model(model: LogisticRegressionModel, folder: Folder) -> None:
     """Store the model as the newest version in `folder`."""
-    NumberedFolders(folder, "version").write_next(model.save)
+    NumberedFolders(folder, VERSION).write_next(model.save)
 
 
 def load_model(folder: Folder) -> LogisticRegressionModel | None:
     """The newest model in `folder`, if there is one."""
-    versions = NumberedFolders(folder, "version")
+    versions = NumberedFolders(folder, VERSION)
     numbers = versions.numbers()
     return LogisticRegressionModel.load(versions[numbers[-1]].path) if numbers else None
 

@@ -7,7 +7,7 @@ from swipelake.functions.payments import all_present, outcome_counts
 from swipelake.operators.graph import with_component_totals
 from swipelake.operators.joins import HotKeys, lookup_join
 from swipelake.sources.tables import read_table
-from swipelake.workspace import materialize, materialize_if_large
+from swipelake.workspace import materialize, materialize_if_large, self_cleaning
 
 # Steps in one plan share the shuffles of the links, but a longer plan takes longer to optimize and to recover.
 _STEPS_PER_PLAN = 5
@@ -35,6 +35,7 @@ def group_cards(silver: DataFrame) -> DataFrame:
     return with_component_totals(cards, "card_id", edges, *totals).drop("users")
 
 
+@self_cleaning
 def spread_risk(silver: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
     """Each card's `own_rate` of declines, and its `risk_score` after that has spread through shared users.
 
