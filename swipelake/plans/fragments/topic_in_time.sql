@@ -1,10 +1,3 @@
 -- Those of the timed records whose minute is still open when their hour of arrival is delivered.
-WITH timed AS (SELECT *, date_trunc('hour', kafka_ts) AS delivery FROM $topic_timed),
-limits AS (
-    SELECT delivery,
-        max(max(event_time)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
-    FROM timed
-    GROUP BY delivery
-)
-SELECT timed.* FROM timed JOIN limits USING (delivery)
-WHERE newest IS NULL OR window_end > newest - INTERVAL 5 MINUTE
+WITH parsed AS (SELECT *, date_trunc('hour', kafka_ts) AS delivery FROM $topic_parsed)
+FROM $in_time

@@ -7,7 +7,7 @@ from swipelake.sinks.layer import Layer
 from swipelake.sources.tables import stream_table, table_folder
 from swipelake.sources.topics import EARLIEST, Subscription
 from swipelake.streaming.deliveries import Inbox
-from swipelake.streaming.pipeline import LAYERS, Pipeline, PipelineSettings, print_batches, to_preview
+from swipelake.streaming.pipeline import LAYERS, TRIGGER, Pipeline, PipelineSettings, print_batches, to_preview
 from swipelake.streaming.queries import CHECKPOINTS, Query, run
 from swipelake.workspace import job_folder
 
@@ -92,20 +92,26 @@ def silver_preview(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def live_topic_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, servers: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    servers: str | None = None,
+    trigger: str = TRIGGER,
+    stop_when_idle: bool = False,
 ) -> DataFrame:
     """Run the five-layer job as in production: from the latest offsets, every 30 seconds, keeping 48 batches.
 
-    With `servers` it follows the broker's topic until it is stopped. Without, it is a rehearsal: the job
-    subscribes to an empty topic folder, and the stored records arrive hour by hour while it runs. Only
-    the pause between batches is left out. Either way it returns the totals of each layer.
+    It follows the topic on the broker at `servers` until it is stopped or, with `stop_when_idle`, until a trigger
+    finds nothing new. Without a broker it follows the stored topic instead. As that gets no new records, it is
+    read from its start, and the job always stops when idle. Returns the totals of each layer.
     """
-    root = job_folder(spark, output)
-    if servers:
-        pipeline = Pipeline(spark, PipelineSettings(root.path, Subscription(servers=servers)))
-        pipeline.run()
-    else:
-        inbox = Inbox(root)
-        pipeline = Pipeline(spark, PipelineSettings(root.path, Subscription(folder=inbox.topic.path)))
-        inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), *pipeline.queries())
+    stored = Subscription(folder=table_folder(spark, data_dir, "topic_records").path, start=EARLIEST)
+    settings = PipelineSettings(
+        output=job_folder(spark, output).path,
+        subscription=Subscription(servers=servers) if servers else stored,
+        trigger=trigger,
+        stop_when_idle=stop_when_idle or not servers,
+    )
+    pipeline = Pipeline(spark, settings)
+    pipeline.run()
     return pipeline.totals()

@@ -7,7 +7,6 @@ from swipelake.plans.ingest.layers import catch_up_pipeline
 from swipelake.schemas import PAYMENT
 from swipelake.sinks.topics import PARTITIONS, Publisher
 from swipelake.sources.tables import read_table, stream_table
-from swipelake.sources.topics import read_broker, read_records
 from swipelake.streaming.queries import CHECKPOINTS, Query, run
 from swipelake.workspace import job_folder
 
@@ -23,27 +22,24 @@ def keyed_publish(
 
     The topic is on the broker at `servers` or, without one, in a folder with that many `partitions`.
     """
-    payments = read_table(spark, data_dir, "outgoing_payments")
-    if servers:
-        Publisher(servers=servers).send(payments)
-        records = read_broker(spark, servers)
-    else:
-        topic = job_folder(spark, output) / "topic"
-        Publisher(topic.path, partitions=partitions).send(payments)
-        records = read_records(topic)
-    return to_bronze(records).select("topic", "partition", "key", "value")
-
-
-def stream_outbox_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    publisher = Publisher.to_broker_or_folder(servers, job_folder(spark, output) / "topic", partitions=partitions)
+    publisher.send(read_table(spark, data_dir, "outgoing_payments"))
+    return to_bronze(publisher.read_back(spark)).select("topic", "partition", "key", "value")
+
+
+def stream_outbox_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, servers: str | None = None
+) -> DataFrame:
     """Publish only the outgoing payments that were added since the last run, so that none goes out twice.
 
-    Returns the key and the payment of every message on the topic, as a subscriber reads them.
+    The topic is on the broker at `servers` or, without one, in a folder. Returns the key and the payment of every
+    message on it, as a subscriber reads them.
     """
     root = job_folder(spark, output)
-    topic = root / "topic"
+    publisher = Publisher.to_broker_or_folder(servers, root / "topic")
     payments = stream_table(spark, data_dir, "outgoing_payments")
-    run(Query(payments, Publisher(topic.path).sink(spark), root / CHECKPOINTS / "outbox"))
-    return parse(to_bronze(read_records(topic))).select("key", *PAYMENT.names)
+    run(Query(payments, publisher.sink(spark), root / CHECKPOINTS / "outbox"))
+    return parse(to_bronze(publisher.read_back(spark))).select("key", *PAYMENT.names)
 
 
 def publish_to_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

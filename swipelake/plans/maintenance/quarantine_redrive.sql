@@ -1,12 +1,4 @@
-WITH messages AS (SELECT bad_json AS value FROM quarantine_archive),
-revised AS (
-    SELECT * REPLACE (
-        coalesce(txn_id, document ->> 'transaction_id') AS txn_id,
-        coalesce(event_ts, document ->> 'occurred_at') AS event_ts
-    )
-    FROM $with_fields
-)
-SELECT card_id AS key, txn_id, event_ts, user_id, card_id, merchant, category, amount, currency, status, city, country,
-    lat, lon, true AS accepted
-FROM revised
-WHERE txn_id IS NOT NULL AND event_ts IS NOT NULL
+WITH messages AS (SELECT bad_json AS value FROM quarantine_archive)
+SELECT DISTINCT card_id AS key, txn_id, event_ts, user_id, card_id, merchant, category, amount, currency, status,
+    city, country, lat, lon, true AS accepted
+FROM $recovered

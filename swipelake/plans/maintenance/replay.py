@@ -18,12 +18,15 @@ from swipelake.operators.messages import (
 )
 from swipelake.operators.versions import distinct_records
 from swipelake.operators.windows import CARD_MINUTES, amount_measures, per_window
+from swipelake.plans.ingest.layers import catch_up_pipeline
 from swipelake.schemas import PAYMENT, POSITION, extended
-from swipelake.sinks.tables import save_table
+from swipelake.sinks.layer import Layer
 from swipelake.sinks.topics import Publisher
 from swipelake.sources.tables import read_table, stream_table
-from swipelake.sources.topics import read_records
-from swipelake.streaming.queries import CHECKPOINTS, Query, run
+from swipelake.sources.topics import DEFAULT_TOPIC, EARLIEST, Subscription
+from swipelake.streaming.deliveries import Inbox
+from swipelake.streaming.pipeline import Pipeline, PipelineSettings
+from swipelake.streaming.queries import CHECKPOINTS, Query, once_each, run
 from swipelake.workspace import job_folder
 
 RETRY_TOPIC = "transactions-retry"
@@ -39,13 +42,20 @@ _NEW_MEMBERS = "channel string, device struct<id: string, trusted: boolean>"
 _NEW_COLUMNS = {"channel": "channel", "device_id": "device.id", "device_trusted": "device.trusted"}
 
 
+def _replaced(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Make `rows` the content of the layer in `folder`, and return it as read back."""
+    layer = Layer(folder, rows.schema)
+    layer.replace(rows)
+    return layer.read()
+
+
 def rebuild_layers(messages: DataFrame, root: Folder, message_format: MessageFormat = PAYMENT_FORMAT) -> DataFrame:
     """Replace silver and quarantine under `root` from rows of `value` and `kafka_ts`, and return silver.
 
     Each table reads the messages for itself. That costs no more than caching them would, and needs no space.
     """
-    save_table(to_quarantine(parse(messages, message_format.narrowed())), root / "quarantine")
-    return save_table(to_silver(parse(messages, message_format)), root / "silver")
+    _replaced(to_quarantine(parse(messages, message_format.narrowed())), root / "quarantine")
+    return _replaced(to_silver(parse(messages, message_format)), root / "silver")
 
 
 def bronze_replay_silver(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,7 +69,7 @@ def bronze_replay_gold(spark: SparkSession, data_dir: str, output: str | None =
     # Parsing comes first, so that removing doubly stored records shuffles a few numbers and no messages.
     payments = timed_payments(read_table(spark, data_dir, "bronze_archive"), "card_id", "amount")
     gold = per_window(payments, CARD_MINUTES, amount_measures(), distinct_on=[*POSITION, "amount"])
-    return save_table(gold, job_folder(spark, output) / "gold")
+    return _replaced(gold, job_folder(spark, output) / "gold")
 
 
 def quarantine_recovery(
@@ -76,22 +86,69 @@ def quarantine_recovery(
     return rebuild_layers(messages, job_folder(spark, output), message_format)
 
 
+def redrive(quarantine: DataFrame, message_format: MessageFormat, publisher: Publisher, root: Folder) -> None:
+    """Publish the payments that a revised format finds in what is waiting in a stream of quarantined messages.
+
+    Payments that agree in all 13 fields go out once, however often they were rejected and however often this runs.
+    """
+
+    def recovered(batch: DataFrame) -> DataFrame:
+        return to_mirror(parse(_as_messages(batch), message_format)).distinct()
+
+    recovery, payments = once_each(quarantine, recovered, PAYMENT.names, root, "recovered")
+    run(recovery)
+    run(Query(payments, publisher.sink(root.spark), root / CHECKPOINTS / "redrive"))
+
+
 def quarantine_redrive(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     message_format: MessageFormat = RENAMED_FIELDS_FORMAT,
+    servers: str | None = None,
 ) -> DataFrame:
     """Publish the quarantined payments that a revised format accepts to a retry topic, in the standard form.
 
-    The unchanged ingest can then land them in every layer. Each goes out once, however often the job
-    runs, and with the 13 payment fields only. Returns the retry topic as the ingest reads it.
+    The unchanged ingest can then land them in every layer. Each goes out once, with the 13 payment fields only.
+    The topic is on the broker at `servers` or, without one, in a folder. Returns it as the ingest reads it.
+    """
+    root = job_folder(spark, output)
+    publisher = Publisher.to_broker_or_folder(servers, root / "topic", topic=RETRY_TOPIC)
+    redrive(stream_table(spark, data_dir, "quarantine_archive"), message_format, publisher, root)
+    return parse(to_bronze(publisher.read_back(spark))).select("key", *PAYMENT.names, "accepted")
+
+
+def stream_recovery_loop(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    message_format: MessageFormat = RENAMED_FIELDS_FORMAT,
+    servers: str | None = None,
+) -> DataFrame:
+    """Feed the payments that can be recovered from the job's own quarantine back in, and total up each layer.
+
+    The unchanged five-layer job reads them from the retry topic, so gold counts one only while its minute is open.
+    With `servers`, a run ingests what the broker holds, recovers, and ingests again. Without, that happens for each
+    hour of the stored topic, and the retry topic is a folder.
     """
     root = job_folder(spark, output)
-    topic = root / "topic"
-    payments = to_mirror(parse(_as_messages(stream_table(spark, data_dir, "quarantine_archive")), message_format))
-    run(Query(payments, Publisher(topic.path, topic=RETRY_TOPIC).sink(spark), root / CHECKPOINTS / "redrive"))
-    return parse(to_bronze(read_records(topic))).select("key", *PAYMENT.names, "accepted")
+    inbox = Inbox(root)
+    publisher = Publisher.to_broker_or_folder(servers, inbox.topic / "retry", topic=RETRY_TOPIC)
+
+    def recover() -> None:
+        redrive(pipeline.layers["quarantine"].stream(), message_format, publisher, root)
+
+    if servers:
+        both_topics = Subscription(servers=servers, topic=f"{DEFAULT_TOPIC},{RETRY_TOPIC}", start=EARLIEST)
+        pipeline = Pipeline(spark, PipelineSettings(root.path, both_topics, trigger=None, keep_batches=None))
+        pipeline.run()
+        recover()
+        pipeline.run()
+    else:
+        pipeline = catch_up_pipeline(root, inbox.topic)
+        inbox.after_each = recover
+        inbox.replay_hourly(stream_table(spark, data_dir, "topic_records"), *pipeline.queries())
+    return pipeline.totals()
 
 
 def _as_messages(quarantine: DataFrame) -> DataFrame:
@@ -108,5 +165,5 @@ def with_new_fields(silver: DataFrame) -> DataFrame:
 def silver_new_field_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite silver with three fields that senders introduced later, and list them for each row."""
     widened = with_new_fields(read_table(spark, data_dir, "silver_history"))
-    stored = save_table(widened, job_folder(spark, output) / "silver")
+    stored = _replaced(widened, job_folder(spark, output) / "silver")
     return stored.select("txn_id", "card_id", "kafka_ts", *_NEW_COLUMNS)

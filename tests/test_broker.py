@@ -5,15 +5,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import datasource
+from pyspark.sql import functions as F
 
-from swipelake.plans.ingest.publishing import keyed_publish
+from swipelake.plans.ingest.layers import live_topic_ingest
+from swipelake.plans.ingest.publishing import keyed_publish, stream_outbox_publish
+from swipelake.plans.maintenance.replay import RETRY_TOPIC, quarantine_redrive
 from swipelake.sinks import topics as topic_sinks
 from swipelake.sources import topics as topic_sources
 from swipelake.sources.topics import Subscription, broker_options
+from swipelake.streaming import pipeline
 from swipelake.streaming.pipeline import Pipeline, PipelineSettings
 from swipelake.streaming.queries import running
 from tests.compare import assert_rows
-from tests.samples import at, store
+from tests.samples import at, message, store
 
 
 def stand_in_connector(topic_file: Path) -> type[datasource.DataSource]:
@@ -35,7 +39,7 @@ def stand_in_connector(topic_file: Path) -> type[datasource.DataSource]:
             return Reader(self.options["subscribe"])
 
         def simpleStreamReader(self, schema):
-            return StreamReader(self.options["subscribe"])
+            return StreamReader(self.options["subscribe"], self.options["startingOffsets"])
 
         def writer(self, schema, overwrite):
             return Writer(dict(self.options))
@@ -48,11 +52,12 @@ def stand_in_connector(topic_file: Path) -> type[datasource.DataSource]:
             return iter(stored(self.topic))
 
     class StreamReader(datasource.SimpleDataSourceStreamReader):
-        def __init__(self, topic):
+        def __init__(self, topic, start):
             self.topic = topic
+            self.first_offset = len(stored(topic)) if start == "latest" else 0
 
         def initialOffset(self):
-            return {"offset": 0}
+            return {"offset": self.first_offset}
 
         def read(self, start):
             end = {"offset": len(stored(self.topic))}
@@ -66,8 +71,8 @@ def stand_in_connector(topic_file: Path) -> type[datasource.DataSource]:
             self.options = options
 
         def write(self, rows):
-            sent = [(row.key.decode(), row.value.decode()) for row in rows]
-            topic_file.write_text(json.dumps({"options": self.options, "messages": sent}))
+            if sent := [(row.key.decode(), row.value.decode()) for row in rows]:
+                topic_file.write_text(json.dumps({"options": self.options, "messages": sent}))
             return datasource.WriterCommitMessage()
 
     return Connector
@@ -91,7 +96,7 @@ def test_payments_travel_through_a_broker_into_the_layers(spark, tmp_path, topic
     producer = {"kafka.bootstrap.servers": "broker:9092", "topic": "transactions", "kafka.compression.type": "gzip"}
     assert json.loads(topic_file.read_text())["options"].items() >= producer.items()
 
-    job = Pipeline(spark, PipelineSettings(output, Subscription(servers="broker:9092")))
+    job = Pipeline(spark, PipelineSettings(output, Subscription(servers="broker:9092", start="earliest")))
     with running(job.queries(), trigger="100 milliseconds") as started:
         for query in started:
             query.processAllAvailable()
@@ -99,6 +104,46 @@ def test_payments_travel_through_a_broker_into_the_layers(spark, tmp_path, topic
     assert_rows(job.totals().select("layer", "row_count"), counts)
 
 
+def test_the_outbox_and_the_redrive_publish_to_a_broker(spark, tmp_path, topic_file):
+    store(tmp_path, "outgoing_payments", [{"txn_id": "new", "card_id": "a"}])
+    renamed = message(txn_id="recovered").replace("txn_id", "transaction_id")
+    data_dir = store(tmp_path, "quarantine_archive", 2 * [(renamed, at("10:00:00"))])
+    for job, txn_id, topic in ((stream_outbox_publish, "new", "transactions"), (quarantine_redrive, "recovered", RETRY_TOPIC)):
+        assert_rows(job(spark, data_dir, servers="broker:9092").select("txn_id"), [(txn_id,)])
+        assert json.loads(topic_file.read_text())["options"]["topic"] == topic
+
+
+def test_the_live_job_skips_the_backlog_and_passes_on_its_trigger_and_retention(spark, topic_file, output, monkeypatch):
+    def send(*txn_ids: str) -> None:
+        draft = topic_file.with_suffix(".draft")
+        draft.write_text(json.dumps({"messages": [("a", message(txn_id=txn_id)) for txn_id in txn_ids]}))
+        draft.replace(topic_file)
+
+    def run_without_pauses(*queries, trigger, stop_when_idle):
+        assert (trigger, stop_when_idle) == ("30 seconds", False)
+        with running(queries, "100 milliseconds") as started:
+            for sent in (["backlog"], ["backlog", "live"]):
+                send(*sent)
+                for query in started:
+                    query.processAllAvailable()
+        layers.update(queries[0].sink.layers)
+
+    layers = {}
+    send("backlog")
+    monkeypatch.setattr(pipeline, "run", run_without_pauses)
+    live_topic_ingest(spark, "unused", output, servers="broker:9092")
+    silver = layers["silver"]
+    assert_rows(silver.read().select("txn_id"), [("live",)])
+    silver.backfill(silver.read().selectExpr("*", "explode(sequence(100, 149)) AS batch_id"), F.lit(0))
+    assert silver.batch_ids() == list(range(102, 150))
+
+
+def test_without_a_broker_the_live_job_works_off_the_stored_topic_and_stops(spark, topic):
+    topic.send(message("10:00:00"), message("10:06:00"), "broken")
+    totals = live_topic_ingest(spark, topic.data_dir, trigger="200 milliseconds").select("layer", "row_count")
+    assert_rows(totals, [("bronze", 3), ("quarantine", 1), ("silver", 2), ("raw_csv", 2), ("gold", 1)])
+
+
 def test_by_default_a_subscription_starts_at_the_end_tolerates_loss_and_has_no_cap():
     options = broker_options(Subscription())
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("latest", "false")
