@@ -1,5 +1,7 @@
 """Merging new rows into stored tables. Every merge can be repeated without changing the result."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -16,8 +18,8 @@ from swipelake.sizes import fits_broadcast
 from swipelake.sources.tables import read_table, stream_table
 from swipelake.sources.topics import offset_ranges
 from swipelake.streaming.deliveries import Inbox
-from swipelake.streaming.queries import CHECKPOINTS, Query
-from swipelake.workspace import job_folder, materialize, materialize_if_large
+from swipelake.streaming.queries import CHECKPOINTS, Query, run
+from swipelake.workspace import job_folder, materialize, materialize_if_large, staged
 
 
 def missing_records(records: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -68,30 +70,49 @@ def silver_upsert_latest(spark: SparkSession, data_dir: str, output: str | None
     return table.read()
 
 
-def merge_late_totals(gold: UpsertTable, late: DataFrame, correction: int) -> None:
-    """Add the window totals of late rows to stored gold. Only the windows that they touch are written.
+def totals_by_lateness(records: DataFrame) -> DataFrame:
+    """Mergeable gold totals, apart for the rows that came `late`: five minutes or more after their minute's end."""
+    payments = timed_payments(records, "card_id", "amount")
+    payments = payments.withColumn("late", F.col("timestamp") >= shifted(CARD_MINUTES.end(), CARD_MINUTES.lateness))
+    measures = [*mergeable_measures(), F.count_if("late").alias("late_count")]
+    return per_window(payments, Windows(keys=("card_id", "late")), measures)
+
 
-    Corrections are numbered from 0, and one that has been applied already is ignored.
+def merge_totals(gold: UpsertTable, totals: DataFrame, number: int) -> None:
+    """Add window totals to stored gold. Only the windows that they touch are written.
+
+    Merges are numbered from 0, and one that has been applied already is ignored.
     """
-    touched = join_on(gold.read(), late.select(*gold.keys), gold.keys, "left_semi")
-    windows = touched.unionByName(late).groupBy(*gold.keys, "window_end")
-    gold.write_batch(windows.agg(*merged_measures(), F.sum("late_count").alias("late_count")), correction)
+    touched = join_on(gold.read(), totals.select(*gold.keys), gold.keys, "left_semi")
+    windows = touched.unionByName(totals).groupBy(*gold.keys, "window_end")
+    gold.write_batch(windows.agg(*merged_measures(), F.sum("late_count").alias("late_count")), number)
+
+
+@dataclass(frozen=True)
+class _CorrectedGold:
+    """A sink that merges each batch of records into gold: first the rows that were on time, then the late ones."""
+
+    gold: UpsertTable
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with staged(totals_by_lateness(rows), self.gold.folder) as totals:
+            for late in (False, True):
+                merge_totals(self.gold, totals.where(F.col("late") == late).drop("late"), 2 * batch_id + late)
+
+    def has_batches(self) -> bool:
+        return self.gold.has_batches()
 
 
 def gold_late_correction_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write gold from the rows that were on time, then repair it with those that came five minutes late.
 
-    `change` tells whether the repair kept, updated or inserted a window.
+    `change` tells whether repairs kept, updated or inserted a window. A checkpoint notes the records that have been
+    merged, so a later run adds those that came since, and a repeated run nothing.
     """
-    payments = timed_payments(read_table(spark, data_dir, "topic_records"), "card_id", "amount")
-    payments = payments.withColumn("late", F.col("timestamp") >= shifted(CARD_MINUTES.end(), CARD_MINUTES.lateness))
-    measures = [*mergeable_measures(), F.count_if("late").alias("late_count")]
-    totals = materialize(per_window(payments, Windows(keys=("card_id", "late")), measures))
-    on_time, late = totals.where(~F.col("late")).drop("late"), totals.where("late").drop("late")
-
-    gold = UpsertTable(job_folder(spark, output) / "gold", on_time.schema, keys=["card_id", "window_start"])
-    gold.create(on_time)
-    merge_late_totals(gold, late, correction=0)
+    root = job_folder(spark, output)
+    records = stream_table(spark, data_dir, "topic_records")
+    gold = UpsertTable(root / "gold", totals_by_lateness(records).drop("late").schema, keys=["card_id", "window_start"])
+    run(Query(records, _CorrectedGold(gold), root / CHECKPOINTS / "corrections"))
 
     late_count = F.col("late_count")
     change = F.when(late_count == 0, "kept").when(late_count == F.col("txn_count"), "inserted").otherwise("updated")
