@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from swipelake.plans.ingest import drills, layers, parsing, positions, publishing
 from swipelake.plans.maintenance import files, merges, replay
 from swipelake.plans.models import anomalies, declines, forecast, segments
-from swipelake.plans.monitoring import audits, capacity, lateness, offsets, partitions
+from swipelake.plans.monitoring import audits, capacity, lateness, offsets, partitions, progress
 from swipelake.plans.quality import corrections, messages, values
 from swipelake.plans.realtime import activity, alerts, gold, retries
 from swipelake.plans.reports import estimates, spend, totals
@@ -35,6 +35,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         publishing.publish_to_gold,
         drills.medallion_restart,
         drills.sink_batch_retry,
+        drills.lake_replay_repair,
     ),
     "maintenance": (
         files.sink_retention,
@@ -44,6 +45,7 @@ JOBS: dict[str, tuple[Job, ...]] = {
         replay.bronze_replay_gold,
         replay.quarantine_recovery,
         replay.quarantine_redrive,
+        replay.stream_recovery_loop,
         replay.silver_new_field_backfill,
         merges.bronze_backfill_merge,
         merges.silver_upsert_latest,
@@ -60,7 +62,9 @@ JOBS: dict[str, tuple[Job, ...]] = {
         lateness.ingest_lag_profile,
         capacity.trigger_interval_sweep,
         audits.gold_completeness_audit,
+        audits.gold_history_audit,
         audits.csv_mirror_audit,
+        progress.stream_progress_log,
     ),
     "quality": (
         messages.quarantine_reasons,

@@ -3,6 +3,8 @@
 Run them against new storage or a new Spark version before trusting it with the live job.
 """
 
+from functools import reduce
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from swipelake.schemas import SILVER
 from swipelake.sinks.layer import Layer
 from swipelake.sources.tables import read_table, stream_table
 from swipelake.streaming.deliveries import DELIVERY, Inbox, with_hourly_delivery
+from swipelake.streaming.pipeline import Pipeline
 from swipelake.streaming.queries import CHECKPOINTS, Query
 from swipelake.workspace import job_folder
 
@@ -74,15 +77,39 @@ def sink_batch_retry(spark: SparkSession, data_dir: str, output: str | None = No
     deliveries = with_hourly_delivery(read_table(spark, data_dir, "topic_records")).select(DELIVERY).distinct()
     records = stream_table(spark, data_dir, "topic_records")
     inbox = Inbox(root)
+    payments, checkpoint = to_silver(parse(to_bronze(inbox.stream()))), root / CHECKPOINTS / "silver"
+    doomed = _CrashOnce(Layer(root / "silver", SILVER), batch_id=deliveries.count() - 1)
+    # Like a new process, the restarted sink knows the first attempt only from storage.
     silver = Layer(root / "silver", SILVER)
-    sink = _CrashOnce(silver, batch_id=deliveries.count() - 1)
-    query = Query(to_silver(parse(to_bronze(inbox.stream()))), sink, root / CHECKPOINTS / "silver")
     try:
-        inbox.replay_hourly(records, query)
+        inbox.replay_hourly(records, Query(payments, doomed, checkpoint))
     except StreamingQueryException:
-        if not sink.crashed:
+        if not doomed.crashed:
             raise
-        inbox.replay_hourly(records, query)
+        inbox.replay_hourly(records, Query(payments, silver, checkpoint))
 
     hours = silver.read().groupBy(period_start("kafka_ts", HOUR).alias("hour_start"))
     return hours.agg(*control_totals())
+
+
+def lake_replay_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Repair a lake by replaying its own bronze in place, let the stream carry on, and total it after each stage.
+
+    Stage 1 ingests all hours of the topic but the last, and gold drops its late rows. Stage 2 replays bronze, which
+    brings them in. Stage 3 replays again, which changes nothing. Stage 4 resumes the stream with the last hour.
+    """
+    root = job_folder(spark, output)
+    inbox = Inbox(root)
+    hours = list(inbox.split(with_hourly_delivery(read_table(spark, data_dir, "topic_records"))).values())
+    stages = (
+        lambda job: inbox.feed(hours[:-1], job.queries()),
+        Pipeline.replay,
+        Pipeline.replay,
+        lambda job: inbox.feed(hours[-1:], job.queries()),
+    )
+    totals = []
+    for number, stage in enumerate(stages, 1):
+        pipeline = catch_up_pipeline(root, inbox.topic)
+        stage(pipeline)
+        totals.append(pipeline.totals().select(F.lit(number).alias("stage"), "*"))
+    return reduce(DataFrame.union, totals)

@@ -1,11 +1,3 @@
 WITH parsed AS $topic_parsed,
-used AS (SELECT * FROM parsed WHERE accepted)
-SELECT 'bronze' AS layer, count(*) AS row_count, count(*) AS record_count, NULL::DOUBLE AS sum_amount FROM parsed
-UNION ALL
-SELECT 'quarantine', count(*), count(*), NULL FROM parsed WHERE NOT accepted
-UNION ALL
-SELECT unnest(['silver', 'raw_csv']), count(*), count(*), sum(amount) FROM used
-UNION ALL
-SELECT 'gold', count(*), coalesce(sum(txn_count), 0)::BIGINT, sum(sum_amount)
-FROM $card_minutes
-WHERE window_end <= $watermark
+used AS (FROM parsed WHERE accepted)
+FROM $layer_totals

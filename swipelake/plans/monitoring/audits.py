@@ -1,10 +1,9 @@
 """Checking the layers that readers rely on: gold against silver, and the CSV mirror against itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.times import shifted
-from swipelake.operators.joins import join_on
 from swipelake.operators.ordered import with_previous
 from swipelake.operators.windows import CARD_MINUTES, Windows, amount_measures, per_window
 from swipelake.plans.ingest.layers import replay_pipeline
@@ -15,17 +14,24 @@ from swipelake.workspace import job_folder, materialize_if_large
 _BATCH_IN_NAME = r"_(\d+)\.csv\z"
 
 
-def compare_gold(gold: DataFrame, silver: DataFrame, windows: Windows = CARD_MINUTES) -> DataFrame:
-    """The closed windows for which gold counts other payments than silver holds, with the totals of both."""
+def compare_gold(gold: DataFrame, silver: DataFrame, closed_until: Column, windows: Windows = CARD_MINUTES) -> DataFrame:
+    """The closed windows for which gold counts other payments than silver holds, with the totals of both.
+
+    A window that gold holds in several pieces is added up.
+    """
     keys = [*windows.keys, "window_start", "window_end"]
 
     def totals(rows: DataFrame, layer: str) -> DataFrame:
         return rows.select(*keys, "txn_count", "sum_amount").toDF(*keys, f"{layer}_count", f"{layer}_amount")
 
-    watermark = silver.agg(shifted(F.max("event_time"), -windows.lateness)).scalar()
-    complete = per_window(silver, windows, amount_measures()).where(F.col("window_end") <= watermark)
-    both = join_on(totals(complete, "silver"), totals(gold, "gold"), keys, "left").fillna({"gold_count": 0})
-    return both.where(F.col("silver_count") != F.col("gold_count"))
+    def added_up(layer: str) -> list[Column]:
+        count = F.coalesce(F.sum(f"{layer}_count"), F.lit(0))
+        return [count.alias(f"{layer}_count"), F.sum(f"{layer}_amount").alias(f"{layer}_amount")]
+
+    complete = per_window(silver, windows, amount_measures()).where(F.col("window_end") <= closed_until)
+    both = totals(complete, "silver").unionByName(totals(gold, "gold"), allowMissingColumns=True)
+    compared = both.groupBy(*keys).agg(*added_up("silver"), *added_up("gold"))
+    return compared.where(F.col("silver_count") != F.col("gold_count"))
 
 
 def audit_mirror(files: DataFrame) -> DataFrame:
@@ -49,9 +55,20 @@ def audit_mirror(files: DataFrame) -> DataFrame:
 def gold_completeness_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the topic hour by hour, and list the gold windows that closed before all of their payments came."""
     layers = replay_pipeline(job_folder(spark, output), data_dir, "silver", "gold").layers
-    return compare_gold(layers["gold"].read(), layers["silver"].read())
+    silver = layers["silver"].read()
+    watermark = silver.agg(shifted(F.max("event_time"), -CARD_MINUTES.lateness)).scalar()
+    return compare_gold(layers["gold"].read(), silver, watermark)
+
+
+def gold_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the windows that stored gold counts too low or too high, through late rows, lost or doubled batches.
+
+    Gold is taken as a reader finds it, repeated rows included. Windows after its newest may still be open.
+    """
+    gold, silver = (read_table(spark, data_dir, name) for name in ("gold_history", "silver_history"))
+    return compare_gold(gold, silver, gold.agg(F.max("window_end")).scalar())
 
 
 def csv_mirror_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the batches that the archived CSV mirror holds twice or not at all, before anyone adds it up."""
-    return audit_mirror(read_table(spark, data_dir, "mirror_files"))
+    return audit_mirror(read_table(spark, data_dir, "mirror_archive"))

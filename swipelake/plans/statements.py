@@ -12,9 +12,12 @@ from string import Template
 _FRAGMENTS = Path(__file__).with_name("fragments")
 
 
-def sql_for(job: Callable) -> str | None:
-    """The statement of a job's result, or None if the job has no single right result."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def sql_for(job: Callable, name: str | None = None) -> str | None:
+    """The statement of a job's result, or None if the job has no single right result.
+
+    A statement of only a part of the result has a `name` of its own.
+    """
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return _expanded(path) if path.exists() else None
 
 

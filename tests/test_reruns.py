@@ -6,13 +6,16 @@ import pytest
 
 from swipelake.folders import Folder
 from swipelake.plans.maintenance import merges, replay
+from swipelake.plans.monitoring.progress import stream_progress_log
 from swipelake.plans.quality.values import silver_value_checks
 from swipelake.plans.realtime import activity, alerts, gold, retries
+from swipelake.plans.statements import sql_for
 from swipelake.schemas import QUARANTINE, SILVER
 from swipelake.sinks.layer import Layer
 from swipelake.sinks.tables import SnapshotTable
 from swipelake.sources.tables import read_table
-from tests.compare import assert_rows, rows
+from swipelake.streaming.queries import run
+from tests.compare import assert_rows, connect, rows
 from tests.samples import at, message, payment, store
 
 
@@ -72,15 +75,42 @@ def test_a_decline_finds_an_approval_that_arrived_in_an_earlier_run(after, at_an
     assert_rows(pairs.select("declined_txn_id", "approved_txn_id"), 2 * [("declined", "approved")])
 
 
-def test_of_a_backlog_only_the_attempts_that_can_match_reach_the_join(spark, after, output, as_if_large):
-    old = [attempt("paired", "08:00:00", "DECLINED", "inn"), attempt("its retry", "08:01:00", "APPROVED", "inn")]
-    alone = [attempt("hopeless", "09:49:59", "DECLINED"), attempt("waiting", "09:50:01", "DECLINED")]
+def test_no_attempt_is_lost_by_a_stop_between_counting_and_matching(after, monkeypatch, as_if_large):
     newest = [attempt("newest", "10:00:00", status, merchant=status) for status in ("APPROVED", "DECLINED")]
-    after(retries.stream_decline_retry_pairs, *old, *alone, *newest)
-    assert ("hopeless",) not in rows(spark.read.parquet(f"{output}/attempts").select("txn_id"))
-    pairs = after(retries.stream_decline_retry_pairs, attempt("just in time", "09:55:01", "APPROVED"))
-    expected = [("paired", "its retry"), ("waiting", "just in time")]
-    assert_rows(pairs.select("declined_txn_id", "approved_txn_id"), expected)
+    with monkeypatch.context() as patched:
+        patched.setattr(retries, "run", lambda query: run(query) if query.per_batch else None)
+        after(retries.stream_decline_retry_pairs, attempt("old", "08:00:00", "DECLINED"), *newest)
+    pairs = after(retries.stream_decline_retry_pairs, attempt("its retry", "08:01:00", "APPROVED"))
+    assert_rows(pairs.select("declined_txn_id", "approved_txn_id"), [("old", "its retry")])
+
+
+def test_readers_find_one_copy_however_often_bronze_is_replayed(spark, awkward_dir, output):
+    for _ in range(3):
+        replayed = replay.bronze_replay_silver(spark, awkward_dir, output)
+    assert_rows(read_table(spark, output, "silver_history"), rows(replayed))
+
+
+def test_each_run_merges_the_late_rows_that_came_since_and_rewrites_only_their_windows(spark, after, output):
+    after(merges.gold_late_correction_merge, message(), message(card_id="untouched"))
+    for arrival in ("10:10:00", "10:20:00"):
+        merged = after(merges.gold_late_correction_merge, message(), arrival=arrival)
+    assert_rows(merged.select("card_id", "txn_count", "late_count"), [("a", 3, 2), ("untouched", 1, 0)])
+    assert_rows(spark.read.parquet(f"{output}/gold/changes").select("card_id"), [("a",), ("a",)])
+
+
+def test_a_recovered_payment_lands_once_however_often_it_is_rejected(after):
+    renamed = message(amount=5).replace("txn_id", "transaction_id")
+    after(replay.stream_recovery_loop, renamed, renamed)
+    totals = after(replay.stream_recovery_loop, renamed, message("10:06:00"), arrival="11:00:00")
+    counts = [("bronze", 5), ("quarantine", 3), ("silver", 2), ("raw_csv", 2), ("gold", 1)]
+    assert_rows(totals.select("layer", "row_count"), counts)
+
+
+def test_the_progress_log_is_exact_and_a_rerun_logs_nothing(spark, any_tables, output):
+    with connect(any_tables) as connection:
+        expected = rows(connection.sql(sql_for(stream_progress_log, "progress_without_durations")))
+    for _ in range(2):
+        assert_rows(stream_progress_log(spark, any_tables, output).where("duration_ms >= 0").drop("duration_ms"), expected)
 
 
 def test_a_new_country_alerts_only_in_the_run_that_first_sees_it(after, topic):
@@ -108,7 +138,7 @@ def test_a_clock_that_runs_ahead_closes_no_windows(spark, tmp_path, output):
 
 def test_recovery_keeps_every_message_on_one_side_or_the_other(spark, awkward_dir, output):
     recovered = replay.quarantine_recovery(spark, awkward_dir, output).select("json_str", "kafka_ts")
-    remaining = SnapshotTable(Folder(spark, output) / "quarantine", QUARANTINE).read()
+    remaining = Layer(Folder(spark, output) / "quarantine", QUARANTINE).read()
     assert_rows(recovered.union(remaining), rows(read_table(spark, awkward_dir, "quarantine_archive")))
 
 
