@@ -39,7 +39,11 @@ def find_contamination(
     A window is `window` consecutive words of an item, or all of them if it has fewer. The added columns are
     `n_words`; `n_hit`, the words inside any occurrence of a window; `item_ids`, the items that occur, as
     sorted strings; and `spans`, the runs of hit words, from `start` to `end` in code points and from word
-    `first` to word `last`. Null texts have no words. An item without an id hits words but is not listed.
+    `first` to word `last`. They replace columns of the same names.
+
+    Texts of any length are read whole, and null ones have no words. Every row gets its result, repeated ones too.
+    Rows of the benchmark with one id are one item, and one without an id hits words but is not listed. An empty
+    benchmark hits nothing.
 
     Windows that exceed `broadcast_bytes` are split into sets of about that size, with a pass for each.
     """
@@ -93,8 +97,8 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
         hashes, per_text = words.hashes(), []
         for first, count in zip(words.offsets.tolist(), words.counts.tolist()):
             width = min(window, max(count, 1))
-            own = window_hashes(hashes[first : first + count], width).view(np.int64).tolist()
-            per_text.append([(value, width, _spelled(words, at, at + width - 1)) for at, value in enumerate(own, first)])
+            own = enumerate(window_hashes(hashes[first : first + count], width).view(np.int64).tolist(), first)
+            per_text.append([(value, width, _spelled(words, at, at + width - 1)) for at, value in own])
         return [per_text]
 
     items = benchmark.select(F.col("item_id").cast("string"), "text")
@@ -137,10 +141,9 @@ class _WindowSet:
             low, high = (np.searchsorted(self._hashes, hashes[firsts], side) for side in ("left", "right"))
             hits, places = expand(high - low)
             firsts, entries = firsts[hits], low[hits] + places
-            expected = self._words.take(entries).to_pylist()
-            for text, first, entry, spelling in zip(owners[firsts].tolist(), firsts.tolist(), entries.tolist(), expected):
+            for first, entry, spelling in zip(firsts.tolist(), entries.tolist(), self._words.take(entries).to_pylist()):
                 if _spelled(words, first, first + width - 1) == spelling:
-                    yield text, first, first + width - 1, entry
+                    yield owners[first], first, first + width - 1, entry
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
         return hashes & (len(self._filter) - 1)

@@ -53,10 +53,10 @@ class CharacterGrams:
             hashes += symbols[last : last + size]
             hashes *= _MULTIPLIER
             # Each length has its own odd factor, or leading blanks would leave no trace.
-            cells[last] = first_cells | (hashes * (2 * last + 1)) >> (32 - self.bits)
+            cells[last] = first_cells | ((hashes * (2 * last + 1)) >> (32 - self.bits))
 
         cells, counts = tally(cells.ravel())
-        rows, buckets = (cells >> self.bits).astype(np.intp), (cells & (1 << self.bits) - 1).astype(np.intp)
+        rows, buckets = (cells >> self.bits).astype(np.intp), (cells & ((1 << self.bits) - 1)).astype(np.intp)
         # Bucket 0 gets the n-grams of nothing but blanks, which say nothing about the language.
         return rows, buckets, np.where(buckets == 0, 0, counts)
 
@@ -105,7 +105,7 @@ def train_language_model(
             totals[:, 0] += np.bincount(language, minlength=len(languages))
             for chunk in chunks(batch["text"], CHUNK_BYTES // longest):
                 rows, buckets, counts = grams.count(batch["text"][chunk])
-                np.add.at(totals.ravel(), language[chunk][rows] << grams.bits | buckets, counts)
+                np.add.at(totals.ravel(), language[chunk][rows] * shape[1] + buckets, counts)
         return totals
 
     totals = summed(labelled, count, shape[0] * shape[1]).reshape(shape)
@@ -118,7 +118,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its posterior probability `score`, from the text alone.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model had no labelled
-    rows. Of equally likely languages, the first by code point wins.
+    rows. Of equally likely languages, the first by code point wins. Texts of any length are read whole. Every row
+    gets its result, repeated ones too, and columns of the same names are replaced.
     """
     return annotate(documents, model.predict, "lang_pred string, score double")
 

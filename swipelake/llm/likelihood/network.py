@@ -36,9 +36,9 @@ class Shape:
 
     def parts(self) -> tuple[tuple[int, ...], ...]:
         """The shapes of the embeddings, the hidden layer, its bias, and the two output layers with their biases."""
+        embeddings, hidden = (self.symbols, self.dimensions), (self.hidden, 2 * self.radius * self.dimensions)
         outputs = (self.groups, self.hidden + 1)
-        inputs = 2 * self.radius * self.dimensions
-        return (self.symbols, self.dimensions), (self.hidden, inputs), (self.hidden, 1), outputs, (self.groups, *outputs)
+        return embeddings, hidden, (self.hidden, 1), outputs, (self.groups, *outputs)
 
 
 @dataclass(frozen=True)

@@ -102,7 +102,8 @@ def train_masked_model(
 def score_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """Add `n_tokens`, `pseudo_log_likelihood`, and `pseudo_perplexity`, which is higher for odder texts.
 
-    A text that is null or has no words gets 0, 0 and null.
+    Texts of any length are read whole. One that is null or has no words gets 0, 0 and null. Every row gets its
+    result, repeated ones too, and columns of the same names are replaced.
     """
     scored = annotate(documents, model.score, "n_tokens long, pseudo_log_likelihood double")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))

@@ -62,7 +62,8 @@ def schedule(documents: DataFrame, recipe: Recipe) -> DataFrame:
     Returns a row for each row of `documents`: `row_key`, `doc_id`, `source`, its `size` in words, the
     `source_size` and `target` of its source, and `positions`: the words of the mix before each copy of it.
     A source falls short of its target by less than one document. Documents without words are never taken,
-    and repeated rows are separate documents. Equal finish times go by source, so reruns agree.
+    repeated rows are separate documents, and a null id is an id like any other. Equal finish times go by source,
+    so reruns agree. Other columns play no part, and an empty table gives an empty schedule.
     """
     sized = materialize(spread(documents).select(row_key(), "doc_id", "source", word_count().alias("size")))
     sources = materialize(_sources(sized, recipe.weights))

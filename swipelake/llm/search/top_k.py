@@ -65,7 +65,7 @@ def top_k(
 
     The score is the inner product, with shorter vectors filled up with zeros. Ties go to the smaller id. With
     `skip_own`, a query doesn't find vectors of its own id. Repeated queries count once, and different ones with
-    the same id share one ranking. An empty index gives no rows.
+    the same id share one ranking. Other columns play no part, and an empty index or table of queries gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -159,7 +159,8 @@ def find_spans(documents: DataFrame, scanner: Scanner) -> DataFrame:
     """Add `spans`: each finding's `kind`, `start`, `end`, `probability`, and whether a `strict` rule found it.
 
     Places are code points, with the end excluded. Findings are sorted by start, and then by kind in the order of
-    the rules. A null or empty text has none.
+    the rules. Texts of any length are read whole, and a null or empty one has no findings. Every row gets its
+    result, repeated ones too, and a column of the same name is replaced.
     """
     return annotate(documents, scanner.scan, _SPANS)
 

@@ -80,7 +80,10 @@ def _word(random: Random, accents: bool = False) -> str:
 
 
 def _words(separators: Sequence[str], least: int, most: int, spell: Callable[[str], str] = str) -> Draw:
-    return lambda random: random.choice(separators).join(spell(_word(random)) for _ in range(random.randint(least, most)))
+    def draw(random: Random) -> str:
+        return random.choice(separators).join(spell(_word(random)) for _ in range(random.randint(least, most)))
+
+    return draw
 
 
 def _layout(*layouts: str) -> Draw:
@@ -95,6 +98,10 @@ def _any_of(*draws: Draw) -> Draw:
     return lambda random: random.choice(draws)(random)
 
 
+def _joined(*draws: Draw) -> Draw:
+    return lambda random: "".join(draw(random) for draw in draws)
+
+
 def _after(cues: str, joints: Sequence[str] = (" {}", ": {}")) -> list[str]:
     return [cue + joint for cue in cues.split(", ") for joint in joints]
 
@@ -132,18 +139,25 @@ def _web_token(random: Random) -> str:
     return ".".join(_characters(_ALPHANUMERIC + "-_", 20, 44, [prefix])(random) for prefix in ("eyJ", "eyJ", ""))
 
 
+def _uuid(random: Random) -> str:
+    return str(uuid.UUID(int=random.getrandbits(128)))
+
+
 def _password(random: Random) -> str:
-    chosen = random.choice((str, str.capitalize))(_words([""], 2, 2)(random)) + _layout("##", "####", "#!", "###$")(random)
+    word = random.choice((str, str.capitalize))(_words([""], 2, 2)(random))
+    chosen = word + _layout("##", "####", "#!", "###$")(random)
     return random.choice((chosen, _characters(_ALPHANUMERIC + "!#$%&*", 8, 20)(random)))
 
 
 def _placeholder(random: Random) -> str:
     name = random.choice(("api_key", "password", "token", "secret", _word(random)))
-    layouts = "${{{1}}}", "${1}", "<your-{0}>", "YOUR_{1}_HERE", "os.environ[{1}]", "self.{0}", "get_{0}()", "config.{0}"
+    blanks = "${{{1}}}", "${1}", "<your-{0}>", "YOUR_{1}_HERE"
+    lookups = "os.environ[{1}]", "self.{0}", "get_{0}()", "config.{0}"
     fixed = "x" * random.randint(8, 24), "*" * 8, "REDACTED", "required", "string", "example"
-    return random.choice((*layouts, *fixed)).format(name, name.upper())
+    return random.choice((*blanks, *lookups, *fixed)).format(name, name.upper())
 
 
+# A wording is drawn from a list, so one that is repeated there comes up more often.
 _BARE = ["{}"]
 _PHONE_CUES = _after("phone, tel., call, call me on, mobile, fax, Telefon, Handy, tél., appelez le, teléfono, móvil")
 _CARD_CUES = _after("card, card number, credit card, Visa, Kreditkarte, carte, tarjeta", (" {}", ": {}", " {} 12/29"))
@@ -181,12 +195,14 @@ _KEY_CUES = _after("api_key, apiKey, client_secret, secret_key, access_token, au
 _PASSWORD_CUES = _after("password, db_password, passwd, pwd, db_pass, passphrase, Passwort", _ASSIGNED)
 _HARMLESS_CUES = _after("id, request_id, uuid, checksum, sha256, integrity, etag, commit, hash, digest", _ASSIGNED)
 _SETTING_CUES = _after("name, path, class, type, host, file, title, note, user, model, date, size, label", _ASSIGNED)
+_IN_URL = [f"{scheme}://{user}:{{}}@db" for scheme in ("https", "mysql") for user in ("app", "root")]
+_IN_ASSET = ["image/png;base64,{}", "https://cdn.test/files/{}"]
 
 _RANDOM_KEY = _any_of(_characters(_ALPHANUMERIC, 20, 48), _characters(_ALPHANUMERIC + "-_", 24, 48), _base64)
-_DIGEST = _any_of(
-    _characters(_HEX, 32, 64), _characters(_HEX.upper(), 32, 64), lambda random: str(uuid.UUID(int=random.getrandbits(128)))
+_DIGEST = _any_of(_characters(_HEX, 32, 64), _characters(_HEX.upper(), 32, 64), _uuid)
+_NAME = _any_of(
+    _words([""], 3, 5, str.capitalize), _words("_-/.", 2, 5), _words(["_"], 2, 4, str.upper), _words([""], 1, 4)
 )
-_NAME = _any_of(_words([""], 3, 5, str.capitalize), _words("_-/.", 2, 5), _words(["_"], 2, 4, str.upper), _words([""], 1, 4))
 
 _SECRET_PHRASES = (
     # The prefixes by which several services mark their keys.
@@ -198,10 +214,10 @@ _SECRET_PHRASES = (
     Phrase("secret", _any_of(_RANDOM_KEY, _RANDOM_KEY, _DIGEST), _KEY_CUES),
     Phrase("secret", _RANDOM_KEY, ["Authorization: Bearer {}", "Bearer {}", "Basic {}", "the key is {}", "--token {}"]),
     Phrase("secret", _password, _PASSWORD_CUES + ["the password is {}", "--password {}"] * 5),
-    Phrase("secret", _password, [f"{scheme}://{user}:{{}}@db" for scheme in ("https", "mysql") for user in ("app", "root")]),
+    Phrase("secret", _password, _IN_URL),
     Phrase(None, _placeholder, _KEY_CUES + _PASSWORD_CUES + ["mysql://app:{}@db", "Bearer {}"] * 5),
-    Phrase(None, _any_of(_RANDOM_KEY, _DIGEST), _HARMLESS_CUES + ["image/png;base64,{}", "https://cdn.test/files/{}"] * 8),
+    Phrase(None, _any_of(_RANDOM_KEY, _DIGEST), _HARMLESS_CUES + _IN_ASSET * 8),
     Phrase(None, _any_of(_DIGEST, _NUMBER, _CARD_SHAPED, _date, _email), _BARE * 90 + _SETTING_CUES),
     Phrase(None, _NAME, _BARE * 30 + _SETTING_CUES + ["the password {}", "new {}()", "see: {}"] * 8),
-    Phrase(None, lambda random: _NAME(random) + _layout("#", "_v#", "-20##", "/##")(random), _BARE * 60 + _SETTING_CUES),
+    Phrase(None, _joined(_NAME, _layout("#", "_v#", "-20##", "/##")), _BARE * 60 + _SETTING_CUES),
 )

@@ -54,7 +54,7 @@ def encode(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[np.ndarr
     data[place_at] = places
     for byte in range(4):
         has_it = patch_bytes > byte
-        data[patch_at[has_it] + byte] = patches[owners[has_it], places[has_it]] >> 8 * byte & 0xFF
+        data[patch_at[has_it] + byte] = (patches[owners[has_it], places[has_it]] >> 8 * byte) & 0xFF
     return data, sizes
 
 
@@ -77,13 +77,13 @@ def decode(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _packed(blocks: np.ndarray, width: int) -> np.ndarray:
     """The low bits of the values, end to end. Any 32 values fill `width` words, so all such runs go at once."""
-    lanes = np.ascontiguousarray(blocks.reshape(-1, 32).T) & (1 << width) - 1
+    lanes = np.ascontiguousarray(blocks.reshape(-1, 32).T) & ((1 << width) - 1)
     words = np.zeros((width, lanes.shape[1]), "<u4")
     for lane, values in enumerate(lanes):
         word, shift = divmod(lane * width, 32)
         words[word] |= values << shift
         if shift + width > 32:
-            words[word + 1] |= values >> 32 - shift
+            words[word + 1] |= values >> (32 - shift)
     return words.T.ravel().view(np.uint8).reshape(len(blocks), -1)
 
 
@@ -94,8 +94,8 @@ def _unpacked(packed: np.ndarray, width: int) -> np.ndarray:
         word, shift = divmod(lane * width, 32)
         lanes[lane] = words[word] >> shift
         if shift + width > 32:
-            lanes[lane] |= words[word + 1] << 32 - shift
-    return (lanes & (1 << width) - 1).T.reshape(len(packed), BLOCK)
+            lanes[lane] |= words[word + 1] << (32 - shift)
+    return (lanes & ((1 << width) - 1)).T.reshape(len(packed), BLOCK)
 
 
 def _by_width(headers: np.ndarray) -> list[tuple[int, np.ndarray]]:

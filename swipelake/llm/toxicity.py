@@ -127,7 +127,11 @@ def train_on_labels(documents: DataFrame, labels: DataFrame, training: Training
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, by the text alone. A null or empty text gets the lowest that any text can."""
+    """Add `score`, from 0 to 1, by the text alone.
+
+    Texts of any length are read whole, and a null or empty one scores like any other without a telling word. Every
+    row gets its score, repeated ones too, and a column of the same name is replaced.
+    """
     return annotate(documents, model.score, "score double")
 
 

@@ -20,8 +20,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "12345 !?",
-    "nul\0byte nul\0byte\0 no break wide",
-    "ÉCOLE école İstanbul ſ K 日本語のテキスト 🙂🙂 é",
+    "nul\0byte nul\0byte\0 no\u00a0break\u2003wide",
+    "ÉCOLE école İstanbul ſ K 日本語のテキスト 🙂🙂 e\u0301",
     "it's  we'll\n\n  <|endoftext|> a'b 1,5×2 ",
     "x" * 20_000,
 ]

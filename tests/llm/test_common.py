@@ -41,7 +41,7 @@ def test_an_annotation_is_computed_once_even_if_it_is_filtered_on(spark):
 
 def test_arrays_are_summed_over_all_tasks(spark):
     def histogram(batches):
-        return sum((np.bincount(batch["id"].to_numpy() % 9001, minlength=20_000) for batch in batches), np.zeros(20_000))
+        return np.bincount(np.concatenate([batch["id"] for batch in batches]) % 9001, minlength=20_000)
 
     expected = np.bincount(np.arange(30_000) % 9001, minlength=20_000)
     assert (summed(spark.range(30_000, numPartitions=3), histogram, 20_000) == expected).all()

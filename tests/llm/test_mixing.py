@@ -49,7 +49,7 @@ def test_the_stream_has_no_gaps_and_keeps_the_shares_throughout(skewed):
 
 def test_no_document_is_repeated_before_its_source_has_given_all(skewed):
     *_, rows = skewed
-    copies = {source: {len(row["positions"]) for row in rows if row["source"] == source} for source in ("hot", "b", None)}
+    copies = {name: {len(row["positions"]) for row in rows if row["source"] == name} for name in ("hot", "b", None)}
     assert copies == {"hot": {0, 1}, "b": {1, 2}, None: {2}}
 
 

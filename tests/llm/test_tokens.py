@@ -16,7 +16,7 @@ from swipelake.llm.tokens.files import read_token_files, write_token_files
 from swipelake.llm.tokens.shards import ShardReader, ShardWriter
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, records, sample_table, with_clashing_columns
 
-FRAGMENTS = [*"aZé×ß日🙂1.,'|<\0 \t\r\n\x1c\x85\xa0 ", "'s", "'ll", "  ", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé×ß日🙂1.,'|<\0 \t\r\n\x1c\x85\xa0\u2003", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -51,5 +51,5 @@ def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir):
     for row in scored:
         assert row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0)
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
-    outcomes = [(row["predicted"], truths[row["doc_id"]]) for row in scored if row["held_out"] and row["doc_id"] in truths]
+    outcomes = [(row["predicted"], truths.get(row["doc_id"])) for row in scored if row["held_out"]]
     assert outcomes.count((1, 1)) > outcomes.count((0, 1)) and outcomes.count((1, 0)) <= 1
