@@ -14,7 +14,9 @@ from swipelake.workspace import job_folder, materialize_if_large
 _BATCH_IN_NAME = r"_(\d+)\.csv\z"
 
 
-def compare_gold(gold: DataFrame, silver: DataFrame, closed_until: Column, windows: Windows = CARD_MINUTES) -> DataFrame:
+def compare_gold(
+    gold: DataFrame, silver: DataFrame, closed_until: Column, windows: Windows = CARD_MINUTES
+) -> DataFrame:
     """The closed windows for which gold counts other payments than silver holds, with the totals of both.
 
     A window that gold holds in several pieces is added up.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from swipelake.folders import Folder
 from swipelake.schemas import PAYMENT
@@ -42,7 +42,9 @@ def restore_mirror(files: DataFrame, folder: Folder) -> None:
 
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
-    return F.when(text.rlike(_DECIMAL), text.cast("double")).alias(field.name) if field.dataType == DoubleType() else text
+    if field.dataType == StringType():
+        return text
+    return F.when(text.rlike(_DECIMAL), text.cast(field.dataType)).alias(field.name)
 
 
 def _unescaped(text: Column) -> Column:

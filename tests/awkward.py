@@ -46,7 +46,8 @@ def _gold_pieces(chance: random.Random, history: list[dict]) -> list[tuple]:
     """A row per payment, of which some are lost and some doubled, and one that no payment accounts for."""
     payments = [row for row in history if row["event_time"]]
     stray = {"card_id": "unknown", "event_time": _START, "amount": None}
-    starts = ((row, row["event_time"].replace(second=0, microsecond=0)) for row in [*chance.choices(payments, k=600), stray])
+    counted = [*chance.choices(payments, k=600), stray]
+    starts = ((row, row["event_time"].replace(second=0, microsecond=0)) for row in counted)
     return [(row["card_id"], start, start + timedelta(minutes=1), 1, *[row["amount"]] * 3) for row, start in starts]
 
 

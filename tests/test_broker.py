@@ -108,7 +108,8 @@ def test_the_outbox_and_the_redrive_publish_to_a_broker(spark, tmp_path, topic_f
     store(tmp_path, "outgoing_payments", [{"txn_id": "new", "card_id": "a"}])
     renamed = message(txn_id="recovered").replace("txn_id", "transaction_id")
     data_dir = store(tmp_path, "quarantine_archive", 2 * [(renamed, at("10:00:00"))])
-    for job, txn_id, topic in ((stream_outbox_publish, "new", "transactions"), (quarantine_redrive, "recovered", RETRY_TOPIC)):
+    cases = (stream_outbox_publish, "new", "transactions"), (quarantine_redrive, "recovered", RETRY_TOPIC)
+    for job, txn_id, topic in cases:
         assert_rows(job(spark, data_dir, servers="broker:9092").select("txn_id"), [(txn_id,)])
         assert json.loads(topic_file.read_text())["options"]["topic"] == topic
 

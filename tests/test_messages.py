@@ -96,7 +96,8 @@ def test_reading_fewer_fields_accepts_the_same_messages(spark):
 def test_damaged_messages_are_judged_as_a_strict_parser_judges_them(spark):
     draw, whole = random.Random(0), message(txn_id="t", merchant='a "b"', city="Pune", device={"tags": [1]}, lat="x")
     cuts = (draw.randrange(len(whole)) for _ in range(5000))
-    texts = {whole[:cut] + draw.choice([*'{}[]",:\\\n1e-', "\\q}", ""]) + whole[cut + draw.randrange(9) :] for cut in cuts}
+    insertions = [*'{}[]",:\\\n1e-', "\\q}", ""]
+    texts = {whole[:cut] + draw.choice(insertions) + whole[cut + draw.randrange(9) :] for cut in cuts}
 
     def is_acceptable(text: str) -> bool:
         try:

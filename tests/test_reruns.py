@@ -110,7 +110,8 @@ def test_the_progress_log_is_exact_and_a_rerun_logs_nothing(spark, any_tables, o
     with connect(any_tables) as connection:
         expected = rows(connection.sql(sql_for(stream_progress_log, "progress_without_durations")))
     for _ in range(2):
-        assert_rows(stream_progress_log(spark, any_tables, output).where("duration_ms >= 0").drop("duration_ms"), expected)
+        log = stream_progress_log(spark, any_tables, output)
+        assert_rows(log.where("duration_ms >= 0").drop("duration_ms"), expected)
 
 
 def test_a_new_country_alerts_only_in_the_run_that_first_sees_it(after, topic):
