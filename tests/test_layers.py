@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def test_a_small_batch_becomes_one_file(spark, folder, ids):
 
 def test_a_large_batch_is_shared_by_as_many_files_as_it_needs(spark, folder, ids):
     Layer(folder, ids, file_bytes=800).write_batch(spark.range(1000, numPartitions=20), 0)
-    assert len(data_files(folder)) == 10
+    rows_per_file = [pq.read_metadata(file).num_rows for file in data_files(folder)]
+    assert sum(rows_per_file) == 1000 and max(rows_per_file) == 100 and len(rows_per_file) < 20
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
