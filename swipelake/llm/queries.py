@@ -142,3 +142,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_on_labels(documents.where(~held_out), labels.where(~held_out))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+REPORTS = (
+    personal_data,
+    leaked_secrets,
+    language_id,
+    pseudo_likelihood,
+    toxicity_scores,
+    jaccard_groups,
+    benchmark_overlap,
+    source_mix,
+    token_files,
+    nearest_vectors,
+)

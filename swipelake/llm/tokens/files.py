@@ -37,7 +37,12 @@ _ENCODE_BYTES = 8 << 20
 
 
 def write_token_files(
-    documents: DataFrame, folder: Folder, tokenizer_file: str | Path, end_id: int = 0, percentile: float = PERCENTILE
+    documents: DataFrame,
+    folder: Folder,
+    tokenizer_file: str | Path,
+    end_id: int = 0,
+    percentile: float = PERCENTILE,
+    order: str = "doc_id",
 ) -> None:
     """Encode every text, append `end_id` to each, and write the ids in ascending order of `doc_id`.
 
@@ -47,6 +52,7 @@ def write_token_files(
     Args:
         folder: a new folder on a file system that pyarrow reaches too, such as a shared mount, HDFS or S3.
         percentile: the share of a block's ids that its packed width must hold; the rest become exceptions.
+        order: another column to sort by, such as the position in a mix.
     """
     if (folder / "manifest").exists():
         raise FileExistsError(f"{folder} already holds token files")
@@ -70,9 +76,8 @@ def write_token_files(
         columns = [pa.array([number], pa.int32()), [name], [n_documents], [n_tokens]]
         yield pa.record_batch(columns, names=["number", "file", "n_documents", "n_tokens"])
 
-    texts = documents.select("doc_id", whole_text())
-    in_order = texts.repartitionByRange("doc_id", F.xxhash64("text"))
-    in_order = in_order.sortWithinPartitions("doc_id", F.xxhash64("text"))
+    texts = documents.select(*dict.fromkeys(["doc_id", order]), whole_text())
+    in_order = texts.repartitionByRange(order, F.xxhash64("text")).sortWithinPartitions(order, F.xxhash64("text"))
     with working_tables():
         shards = materialize(in_order.mapInArrow(write_shard, _SHARD))
         with_offsets(shards, ["number"], start="n_tokens").hint("rebalance").write.parquet((folder / "manifest").path)

@@ -33,7 +33,7 @@ def prose(seed: int, words: int, syllables: str = "ba de fi go hu ka le mi no pu
     return " ".join("".join(draw.choices(sounds, k=draw.randint(2, 4))) for _ in range(words))
 
 
-LONG_TEXT = prose(-1, 90_000)
+LONG_TEXT = prose(10**7, 90_000)
 
 
 def document_table(rows) -> pa.Table:

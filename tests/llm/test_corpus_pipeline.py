@@ -7,7 +7,7 @@ import corpus_pipeline
 from swipelake.workspace import materialize
 from tests.llm.corpora import LONG_TEXT, document_table, id_counts, prose, records, with_clashing_columns
 
-PASSAGE = prose(-2, 25)
+PASSAGE = prose(999, 25)
 
 
 def store_corpus(data_dir, rows: list[dict], toxic: dict[int, int]) -> str:

@@ -4,6 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from swipelake.llm.common.models import load_model, save_model
 from swipelake.llm.language import CharacterGrams, identify_languages, train_language_model
 from swipelake.llm.queries import language_id
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, prose, records, sample_table, with_clashing_columns
@@ -52,6 +53,15 @@ def test_equally_likely_languages_give_the_first(spark):
     assert {(row["lang_pred"], row["score"]) for row in found} == {("a", 0.5)}
 
 
+def test_the_newest_stored_model_predicts_alike(folder, model):
+    with pytest.raises(FileNotFoundError):
+        load_model(folder)
+    for version in ("an older model", model):
+        save_model(version, folder)
+    texts = pa.array([prose(0, 5, sounds) for sounds in SYLLABLES.values()])
+    assert list(load_model(folder).predict(texts)[0]) == list(SYLLABLES)
+
+
 def test_empty_tables(spark, model):
     untrained = train_language_model(documents(spark, []))
     assert records(identify_languages(documents(spark, ["word"]), untrained))[0]["lang_pred"] == "und"

@@ -102,6 +102,12 @@ def test_odd_rows_come_back_in_the_order_of_their_ids(spark, folder, tmp_path, t
     assert [row["start"] for row in found] == list(accumulate((row["n_tokens"] for row in found[:-1]), initial=0))
 
 
+def test_a_mix_is_written_in_its_own_order(spark, folder):
+    mixed = documents(spark, ["a", "b", "c"]).selectExpr("*", "-doc_id AS position")
+    write_token_files(mixed, folder, standard_tokenizer(), order="position")
+    assert [row["start"] for row in records(read_token_files(folder))] == [4, 2, 0]
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_twice(spark, folder):
     write_token_files(documents(spark, []), folder, standard_tokenizer())
     assert read_token_files(folder).isEmpty()
