@@ -4,6 +4,8 @@ Every stage takes a session, the documents so far, and the data folder with the
 lists. All but the last return rows of their input unchanged, with all of its columns, and nothing for an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from swipelake.llm.queries import read_corpus_table, standard_recipe, standard_t
 from swipelake.llm.similarity.join import drop_near_duplicates
 from swipelake.llm.tokens.files import checksum_token_files, write_token_files
 from swipelake.llm.toxicity import drop_toxic, train_on_labels
+from swipelake.session import build_session
 from swipelake.workspace import job_folder, materialize, working_tables
 
 
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return pack(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    with build_session() as spark:
+        run(spark, arguments.data, arguments.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS ids").show()
+
+
+if __name__ == "__main__":
+    main()
