@@ -65,7 +65,10 @@ def bronze_replay_silver(spark: SparkSession, data_dir: str, output: str | None
 
 
 def bronze_replay_gold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild gold from the bronze archive, with every window and the late rows that the stream dropped."""
+    """Rebuild gold from the bronze archive, with every window and the late rows that the stream dropped.
+
+    For a lake whose stream is to go on, use `Pipeline.replay`, which leaves the open windows to it.
+    """
     # Parsing comes first, so that removing doubly stored records shuffles a few numbers and no messages.
     payments = timed_payments(read_table(spark, data_dir, "bronze_archive"), "card_id", "amount")
     gold = per_window(payments, CARD_MINUTES, amount_measures(), distinct_on=[*POSITION, "amount"])
