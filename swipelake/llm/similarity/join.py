@@ -2,7 +2,7 @@
 
 1. Documents with the same set of shingles become one node, so that copies cost nothing further.
 2. Nodes that share a signature (see `prefixes`) share a bucket. Buckets with the same members are merged.
-3. Pairs from a bucket whose sizes and reaches allow a link are verified on their whole texts.
+3. Pairs that share enough signatures, early enough in their prefixes, are verified on their whole texts.
 
 For groups it is enough to know that two nodes are connected somehow. So each bucket's members are first verified
 against one leader, and afterwards only against members that are still in another group. A million near copies
@@ -28,7 +28,8 @@ NEAR_DUPLICATES = Similarity(words=5, percent=80)
 # The members of a bucket along each side of a tile.
 TILE = 512
 
-_DESCRIPTION = "size long, fingerprint binary, postings array<struct<signature: long, reach: long>>"
+_MEMBER = ("size", "node", "spare", "signatures", "reach")
+_DESCRIPTION = "size long, spare long, fingerprint binary, postings array<struct<signature: long, reach: long>>"
 
 
 def similar_pairs(
@@ -54,7 +55,8 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = NEAR_DUPLIC
 
     The component is named by the smallest id that links lead to, the row's own included, and `is_first` marks
     that document. A text that is null or has no words is linked with nothing. Repeated rows get equal results.
-    Rows with a null id are linked like any others, and name a component only if it has no other.
+    Rows with a null id are linked like any others, and name a component only if it has no other. Texts of any length
+    are read whole, other columns play no part, and an empty table gives an empty result.
     """
     index = _Index(documents, similarity, tile)
     led = materialize(index.pairs_with_leaders())
@@ -95,7 +97,7 @@ class _Index:
     Attributes:
         rows: each document's `size` and the `fingerprint` of its set.
         nodes: each distinct non-empty set, with a number `node` and its `first` document.
-        members: the nodes of each `bucket` that has several, with their `size` and `reach`.
+        members: the nodes that may have a partner in a `bucket`, with their `signatures` there and their `reach`.
     """
 
     def __init__(self, documents: DataFrame, similarity: Similarity, tile: int):
@@ -104,34 +106,31 @@ class _Index:
         prefixes = Prefixes.counted_over(documents, similarity)
         self.rows = materialize(annotate(texts, prefixes.describe, _DESCRIPTION).drop("text"))
 
-        sets = self.rows.where(F.col("size") > 0).groupBy("fingerprint", "size")
+        sets = self.rows.where(F.col("size") > 0).groupBy("fingerprint", "size", "spare")
         sets = sets.agg(F.min(_precedence()).alias("first"), F.first("postings").alias("postings"))
         self.nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+        self.members = materialize(self._near_another_in_size(materialize(_shared_buckets(self.nodes))))
 
-        postings = self.nodes.select("node", "size", F.inline("postings"))
-        # A bucket is named after its members. Should two names collide, that only adds pairs to verify.
-        buckets = postings.groupBy("signature").agg(F.bit_xor(F.xxhash64("node")).alias("bucket"), F.count("*").alias("n"))
-        shared = postings.join(materialize(buckets.where(F.col("n") > 1).drop("n")), "signature")
-        self.members = materialize(shared.groupBy("bucket", "node", "size").agg(F.max("reach").alias("reach")))
-
+        shared = self.members.groupBy("node").agg(F.sum("signatures").alias("shared"))
+        involved = self.nodes.join(shared, "node").where(F.col("shared") > F.col("spare"))
+        involved = involved.select("node", "first.row_key")
         # A row that is repeated whole has its text fetched once.
-        involved = self.nodes.join(self._with_possible_partner(), "node", "left_semi").select("node", "first.row_key")
         self._texts = materialize(texts.join(involved, "row_key").dropDuplicates(["row_key"]).select("node", "text"))
 
     def pairs_with_leaders(self) -> DataFrame:
-        """Each bucket's leader `a` with each member `b` that it may be linked with.
+        """The pairs of a bucket's leader and another member that may be linked.
 
         The leader has the least share of tokens before the bucket's. Of near copies that is the least edited.
         """
-        merit = F.struct((F.col("reach") / F.col("size")).alias("share"), "size", "reach", "node")
+        merit = F.struct((F.col("reach") / F.col("size")).alias("share"), *_MEMBER)
         leaders = materialize(self.members.groupBy("bucket").agg(F.max(merit).alias("a")))
-        pairs = self.members.select("bucket", _member().alias("b")).join(leaders, "bucket")
-        return _distinct_pairs(pairs.where((F.col("a.node") != F.col("b.node")) & self._may_link()))
+        meetings = self.members.select("bucket", F.struct(*_MEMBER).alias("b")).join(leaders, "bucket")
+        return self._candidates(meetings.where(F.col("a.node") != F.col("b.node")))
 
     def pairs_across(self, members: DataFrame) -> DataFrame:
-        """All pairs in a bucket that may be linked and are not in the same `group` yet.
+        """All pairs that may be linked and are not in the same `group` yet.
 
-        Every such pair has a member outside the bucket's largest group. So only those outsiders look for
+        In a bucket, every such pair has a member outside the largest group. So only those outsiders look for
         partners, and a bucket that is nearly one group takes little work however large it is.
         """
         groups = members.groupBy("bucket", "group").count()
@@ -141,15 +140,17 @@ class _Index:
             F.max_by("group", "count").alias("largest"),
         )
         members = members.join(materialize(buckets.where(F.col("outsiders") > 0)), "bucket")
+        members = members.withColumn("is_outsider", F.col("group") != F.col("largest"))
+        member = F.struct(*_MEMBER, "group", "is_outsider")
         rows, columns = (F.ceil(F.col(count) / self._tile) for count in ("outsiders", "members"))
         own_row, own_column = (F.pmod(F.xxhash64("node"), count) for count in (rows, columns))
         every_row, every_column = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (rows, columns))
 
-        seekers = members.where(F.col("group") != F.col("largest"))
-        seekers = seekers.select("bucket", own_row.alias("row"), every_column.alias("column"), _member("group").alias("a"))
-        sought = members.select("bucket", every_row.alias("row"), own_column.alias("column"), _member("group").alias("b"))
-        pairs = seekers.join(sought, ["bucket", "row", "column"])
-        return _distinct_pairs(pairs.where((F.col("a.group") != F.col("b.group")) & self._may_link()))
+        tile = ["bucket", "row", "column"]
+        seekers = members.where("is_outsider").select("bucket", own_row, every_column, member).toDF(*tile, "a")
+        sought = members.select("bucket", every_row, own_column, member).toDF(*tile, "b")
+        once = ~F.col("b.is_outsider") | (F.col("a.node") < F.col("b.node"))
+        return self._candidates(seekers.join(sought, tile).where((F.col("a.group") != F.col("b.group")) & once))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """Those pairs of nodes (`a`, `b`) whose texts are linked."""
@@ -163,24 +164,33 @@ class _Index:
             pairs = pairs.join(self._texts.toDF(end, f"text_{end}"), end)
         return pairs.where(is_linked("text_a", "text_b")).select("a", "b")
 
-    def _with_possible_partner(self) -> DataFrame:
-        """The members for which some other member of a bucket is of about the right size.
+    def _near_another_in_size(self, members: DataFrame) -> DataFrame:
+        """The members for which another member of the bucket is of about the right size. Most meet only by chance.
 
-        Most nodes share a bucket only by chance, and this spares fetching their texts. Sizes are put into bands
-        as wide as the threshold allows, so a partner is in the same band or the next.
+        Sizes are put into bands a little wider than the threshold allows, so a partner is in the same band or the next.
         """
         band = F.floor(F.log(100.5 / self._similarity.percent, "size"))
-        banded = self.members.select("node", "bucket", F.explode(F.array(band, band + 1)).alias("band"))
-        meetings = banded.groupBy("bucket", "band").count().where(F.col("count") > 1)
-        return banded.join(materialize(meetings), ["bucket", "band"]).select("node")
-
-    def _may_link(self) -> Column:
-        return self._similarity.is_enough(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"))
+        banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
+        shared_bands = materialize(banded.groupBy("bucket", "band").count().where(F.col("count") > 1))
+        return banded.join(shared_bands, ["bucket", "band"], "left_semi").drop("band").distinct()
 
+    def _candidates(self, meetings: DataFrame) -> DataFrame:
+        """The pairs whose meetings in buckets add up to more signatures within reach than they have spare."""
+        spare = F.least("a.spare", "b.spare")
+        in_reach = self._similarity.is_enough(F.least("a.reach", "b.reach") + spare, F.col("a.size") + F.col("b.size"))
+        pair = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
+        is_enough = F.sum(F.least("a.signatures", "b.signatures")) > F.min(spare)
+        return meetings.where(in_reach).groupBy(*pair).agg(is_enough.alias("enough")).where("enough").drop("enough")
 
-def _member(*more: str) -> Column:
-    return F.struct("node", "size", "reach", *more)
 
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """The members of all buckets that have several.
 
-def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    A bucket is named after its members. Should two names collide, that only adds pairs to verify.
+    """
+    postings = nodes.select("node", "size", "spare", F.inline("postings"))
+    name = F.bit_xor(F.xxhash64("node"))
+    named = postings.groupBy("signature").agg(name.alias("bucket"), F.count("*").alias("nodes"))
+    shared = postings.join(materialize(named.where(F.col("nodes") > 1)), "signature")
+    members = shared.groupBy("bucket", "node", "size", "spare")
+    return members.agg(F.count("*").alias("signatures"), F.max("reach").alias("reach"))

@@ -8,6 +8,8 @@ a partner that shares no combination lacks at least n - k + 1. See Wang et al.,
 unstructured text", SIGMOD 2016.
 
 Tokens combine only within a lane, and larger sets have more lanes, so signatures stay proportional to size.
+Every prefix also has a few spare tokens. Partners then share as many more signatures, which sets that meet by
+chance hardly ever do (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
 """
 
 from __future__ import annotations
@@ -77,9 +79,14 @@ class Similarity:
         """The fewest tokens that a set shares with any partner, and so the size of its smallest partner."""
         return -(-self.percent * size // 100)
 
+    def spare(self, size: int) -> int:
+        """The spare tokens of a set's prefix. They leave three quarters of the least overlap for combining tokens."""
+        overlap = self.least_overlap(size)
+        return max(min(2 + (size - overlap) // 32, overlap // 4 - 1), 0)
+
     def cells(self, tokens: np.ndarray) -> np.ndarray:
         """The counter of each token."""
-        return (tokens & self.counters - 1).view(np.int64)
+        return (tokens & (self.counters - 1)).view(np.int64)
 
 
 class Prefixes:
@@ -107,23 +114,26 @@ class Prefixes:
 
         return cls(similarity, summed(documents.select(whole_text()), count, similarity.counters))
 
-    def describe(self, texts: pa.Array) -> tuple[list, list, pa.Array]:
-        """For each text: the size of its set, a 128-bit fingerprint of the set, and its signatures with their reach."""
+    def describe(self, texts: pa.Array) -> tuple[list, list, list, pa.Array]:
+        """For each text's set: its size, its spare tokens, a 128-bit fingerprint, and its `signatures`."""
         sets = list(self._similarity.sets(texts))
         signatures, reaches = zip(*map(self.signatures, sets))
         fields = np.concatenate(signatures).view(np.int64), np.concatenate(reaches)
         offsets = offsets_of([len(own) for own in signatures]).astype(np.int32)
         postings = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["signature", "reach"]))
-        return [len(tokens) for tokens in sets], [hashlib.sha256(tokens).digest()[:16] for tokens in sets], postings
+        sizes = [len(tokens) for tokens in sets]
+        fingerprints = [hashlib.sha256(tokens).digest()[:16] for tokens in sets]
+        return sizes, list(map(self._similarity.spare, sizes)), fingerprints, postings
 
     def signatures(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of a set, and the reach of each.
 
         The reach is the most tokens that the set can have in common with a partner that shares no earlier signature.
+        Each earlier one that it does share adds at most one.
         """
         size = len(tokens)
         smallest_partner = self._similarity.least_overlap(size)
-        needed = min(size - smallest_partner + 1, size)
+        needed = min(size - smallest_partner + 1 + self._similarity.spare(size), size)
         counts = self._counts[self._similarity.cells(tokens)]
         order = counts.argsort(kind="stable")
         singles = min(np.count_nonzero(counts <= _RARE), needed)
@@ -147,7 +157,7 @@ class Prefixes:
         A lane of pairs and one of threes extend the prefix by up to three tokens, which the set must have.
         """
         percent = self._similarity.percent
-        return 1 << (size * min(100 - percent, percent // 4) // 100).bit_length() >> 1
+        return (1 << (size * min(100 - percent, percent // 4) // 100).bit_length()) // 2
 
 
 def _combinations(
