@@ -25,8 +25,8 @@ def whole_object(text: Column | str, schema: StructType) -> Column:
     """An array of one struct: the members that `schema` names, or null unless `text` begins with a complete object.
 
     Spark's parser takes a syntax error inside a member that it reads for a mere wrong type, and keeps the other
-    members. So the few texts in which it finds any flaw are checked once more, without types. That makes the
-    verdict on a text the same under every schema.
+    members. So the few texts in which it finds any flaw are checked once more, without types. A text is thus
+    judged alike under every schema.
     """
 
     def checked(read: Column) -> Column:
