@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from swipelake.llm.common.arrays import offsets_of, tally
 from swipelake.llm.common.learning import Adam, sigmoid
 from swipelake.llm.common.tasks import annotate, whole_text
-from swipelake.llm.common.words import ALPHANUMERIC, Words
+from swipelake.llm.common.words import ALPHANUMERIC, Words, window_hashes
 from swipelake.workspace import materialize, working_tables
 
 THRESHOLD = 0.5
@@ -34,6 +34,8 @@ _FIRST_BIAS = -3.0
 # The log-likelihood ratio that chance alone exceeds once in a hundred times.
 _SIGNIFICANT = 3.3
 
+_FAMILY_SHINGLE = 5
+
 
 @dataclass(frozen=True)
 class Training:
@@ -170,19 +172,27 @@ def _examples(documents: DataFrame, confirmed: DataFrame, training: Training) ->
 def _telling_words(examples: DataFrame, most: int) -> list[int]:
     """The words whose excess among the confirmed examples is the least likely to be chance, by a G-test.
 
-    Copies of a text count once here, as they are no further evidence.
+    A family of near copies counts as one example, or every word of a much repeated text would look telling. Texts
+    are of one family if the least hash of their shingles is the same.
     """
 
-    def distinct_words(texts: pa.Array) -> list[list[np.ndarray]]:
+    def describe(texts: pa.Array) -> tuple[list[int], list[np.ndarray]]:
         words = _words(texts)
-        return [[tally(own)[0] for own in np.split(words.hashes().view(np.int64), words.offsets[1:-1])]]
-
-    is_confirmed = F.col("confirmed") > 0
-    share = examples.agg(F.avg(is_confirmed.cast("double"))).first()[0]
+        per_text = np.split(words.hashes(), words.offsets[1:-1])
+        shingles = (window_hashes(own, min(len(own), _FAMILY_SHINGLE) or 1) for own in per_text)
+        families = [own.view(np.int64).min(initial=np.iinfo(np.int64).max) for own in shingles]
+        return families, [tally(own.view(np.int64))[0] for own in per_text]
+
+    described = materialize(annotate(examples, describe, "family long, words array<long>").drop("text"))
+    # At most a row per example, so it is safe to broadcast. As decimals, the weights add up alike in any order.
+    weights = described.groupBy("family").agg((1 / F.count("*")).cast("decimal(8, 7)").alias("weight"))
+    hit = F.when(F.col("confirmed") > 0, F.col("weight"))
+    weighted = described.join(F.broadcast(weights), "family").withColumn("hit", hit)
+    share = weighted.agg((F.sum("hit") / F.sum("weight")).cast("double")).first()[0]
     if not share or share == 1:
         return []
-    occurrences = annotate(examples, distinct_words, "words array<long>").withColumn("word", F.explode("words"))
-    counts = occurrences.groupBy("word").agg(F.count_if(is_confirmed).alias("hits"), F.count("*").alias("texts"))
+    by_word = weighted.withColumn("word", F.explode("words")).groupBy("word")
+    counts = by_word.agg(F.sum("hit").alias("hits"), F.sum("weight").alias("texts"))
     hits, texts = F.col("hits"), F.col("texts")
     sides = (hits, texts * share), (texts - hits, texts * (1 - share))
     surprise = sum(F.coalesce(seen * F.log(seen / expected), F.lit(0)) for seen, expected in sides)

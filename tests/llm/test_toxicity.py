@@ -1,6 +1,7 @@
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from swipelake.llm.queries import toxicity_scores
@@ -34,6 +35,15 @@ def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     assert [row["score"] >= 0.5 for row in records(score_toxicity(documents(spark, texts), model))] == [False, True]
 
 
+def test_a_crowd_of_near_copies_of_one_toxic_text_does_not_push_the_insults_out(spark):
+    crowd = [f"{prose(5000, 300)} {INSULTS[0]} edit{n}" for n in range(600)]
+    corpus = documents(spark, [*(text(n, toxic=n % 5 == 0) for n in range(1200)), *crowd])
+    confirmed = spark.range(0, 1200, 15).union(spark.range(1200, 1800, 3)).toDF("doc_id")
+    model = train_toxicity_model(corpus, confirmed, prior=840 / 1800, training=Training(max_words=16))
+    (scores,) = model.score(pa.array([*(3 * f"{insult} " for insult in INSULTS), text(6000, toxic=False)]))
+    assert list(scores >= 0.5) == [True] * len(INSULTS) + [False]
+
+
 def test_dropping_keeps_odd_but_harmless_rows_as_they_are(spark, model):
     rows = with_clashing_columns(documents(spark, [{}, {}, *ODD_TEXTS, text(7, toxic=True)]), "score")
     assert records(drop_toxic(rows, model)) == records(rows)[:-1]
