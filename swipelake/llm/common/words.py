@@ -62,6 +62,12 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def spellings(self) -> pa.Array:
+        """Each word as a string, followed by a space."""
+        edges = np.append(np.column_stack([self.starts, self.ends + 1]), len(self.data))
+        with_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return with_gaps.take(np.arange(0, len(with_gaps), 2))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, over all of its bytes."""
         eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

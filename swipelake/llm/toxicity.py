@@ -5,22 +5,23 @@ Moderation confirms what is toxic, but seldom what is harmless. Unlabelled text
 be negative. Whenever its estimate is, the model is memorizing, and the step goes the other way instead. See
 Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", NeurIPS 2017.
 
-The classifier is linear in the counts of the words that are markedly more common in the confirmed documents.
+The classifier is linear in the counts of the terms that are markedly more common in the confirmed documents. Terms
+are words and their stems, so an insult is recognized in forms that no confirmed document has.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.common.arrays import offsets_of, tally
+from swipelake.llm.common.arrays import offsets_of
 from swipelake.llm.common.learning import Adam, sigmoid
 from swipelake.llm.common.tasks import annotate, whole_text
-from swipelake.llm.common.words import ALPHANUMERIC, Words, window_hashes
+from swipelake.llm.common.terms import STEM_LENGTHS, Terms
+from swipelake.llm.common.words import window_hashes
 from swipelake.workspace import materialize, working_tables
 
 THRESHOLD = 0.5
@@ -44,16 +45,16 @@ class Training:
     Attributes:
         max_confirmed, max_unlabelled: the most documents of each kind that are learned from. If there are more,
             they are drawn by a hash of their id.
-        max_words: the most words that get a weight.
-        sparsity: the penalty on each unit of weight, which keeps words that merely accompany insults at 0. It is
-            divided by the number of confirmed documents.
+        max_terms: the most terms that get a weight.
+        sparsity: the penalty on each unit of weight, which keeps words that merely accompany insults at 0, and
+            prefers one stem to its many forms. It is divided by the number of confirmed documents.
         steps, rate: of the gradient descent.
     """
 
     max_confirmed: int = 4_000
     max_unlabelled: int = 16_000
-    max_words: int = 256
-    sparsity: float = 2e-3
+    max_terms: int = 256
+    sparsity: float = 0.05
     steps: int = 300
     rate: float = 0.2
 
@@ -66,31 +67,24 @@ class ToxicityModel:
     """A linear classifier of texts.
 
     Attributes:
-        words: the hashes of the weighted words.
+        terms: the weighted words and stems, spelled as in `Terms`.
         weights: a non-negative weight for each, and last the bias.
         drift: the weight that a word of harmless text may carry on average. It is taken off again beyond the
             usual length, so that no text becomes toxic by its length alone.
     """
 
-    words: pd.Index
+    terms: pa.Array
     weights: np.ndarray
     drift: float = 0.0
 
-    def features(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse matrix of texts by words, as the rows, columns and counts of its non-zero cells."""
-        columns = self.words.get_indexer(words.hashes().view(np.int64))
-        cells, counts = tally((words.owners() * len(self.weights) + columns)[columns >= 0])
-        rows, columns = np.divmod(cells, len(self.weights))
-        return rows, columns, counts
-
     def margins(self, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The log-odds of texts, given their `features` and their numbers of words."""
+        """The log-odds of texts, given the sparse counts of their terms and their numbers of words."""
         evidence = np.bincount(rows, counts * self.weights[columns], len(lengths))
         return (evidence - self.drift * np.maximum(lengths - _USUAL_WORDS, 0)) / _damping(lengths) + self.weights[-1]
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
-        words = _words(texts)
-        return [sigmoid(self.margins(*self.features(words), words.counts))]
+        found = Terms(texts)
+        return [sigmoid(self.margins(*found.count(self.terms), found.words.counts))]
 
 
 def train_toxicity_model(
@@ -105,14 +99,13 @@ def train_toxicity_model(
         raise ValueError("the prior is a share, from 0 to 1")
     with working_tables():
         examples = materialize(_examples(documents, confirmed, training))
-        words = _telling_words(examples, training.max_words)
-        model = ToxicityModel(pd.Index(words, dtype=np.int64), np.append(np.zeros(len(words)), _FIRST_BIAS))
+        terms = pa.array(_telling_terms(examples, training.max_terms), pa.large_string())
+        model = ToxicityModel(terms, np.append(np.zeros(len(terms)), _FIRST_BIAS))
 
         def listed_features(texts: pa.Array) -> list:
-            text_words = _words(texts)
-            rows, *cells = model.features(text_words)
-            offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-            return [text_words.counts, *(pa.ListArray.from_arrays(offsets, values) for values in cells)]
+            found = Terms(texts)
+            rows, *cells = found.count(terms)
+            return [found.words.counts, *(_per_text(texts, rows, values) for values in cells)]
 
         sample = annotate(examples, listed_features, "length long, columns array<long>, counts array<long>")
         return _fitted(model, sample.drop("text").toArrow().sort_by("digest"), prior, training)
@@ -131,7 +124,7 @@ def train_on_labels(documents: DataFrame, labels: DataFrame, training: Training
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, by the text alone.
 
-    Texts of any length are read whole, and a null or empty one scores like any other without a telling word. Every
+    Texts of any length are read whole, and a null or empty one scores like any other without a telling term. Every
     row gets its score, repeated ones too, and a column of the same name is replaced.
     """
     return annotate(documents, model.score, "score double")
@@ -143,10 +136,6 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(texts), ALPHANUMERIC)
-
-
 def _damping(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(lengths / _USUAL_WORDS, 1))
 
@@ -169,21 +158,29 @@ def _examples(documents: DataFrame, confirmed: DataFrame, training: Training) ->
     return flagged.groupBy(F.xxhash64("text").alias("digest"), "text").agg(*copies)
 
 
-def _telling_words(examples: DataFrame, most: int) -> list[int]:
-    """The words whose excess among the confirmed examples is the least likely to be chance, by a G-test.
+def _per_text(texts: pa.Array, rows: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
+    """The cells of a sparse matrix, as a list for each text."""
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32), values)
 
-    A family of near copies counts as one example, or every word of a much repeated text would look telling. Texts
-    are of one family if the least hash of their shingles is the same.
-    """
 
-    def describe(texts: pa.Array) -> tuple[list[int], list[np.ndarray]]:
-        words = _words(texts)
-        per_text = np.split(words.hashes(), words.offsets[1:-1])
-        shingles = (window_hashes(own, min(len(own), _FAMILY_SHINGLE) or 1) for own in per_text)
-        families = [own.view(np.int64).min(initial=np.iinfo(np.int64).max) for own in shingles]
-        return families, [tally(own.view(np.int64))[0] for own in per_text]
+def _family_and_terms(texts: pa.Array) -> tuple[list[int], pa.Array]:
+    """For each text: the least hash of its shingles, which most of its near copies share, and its distinct terms."""
+    terms = Terms(texts)
+    per_text = np.split(terms.words.hashes(), terms.words.offsets[1:-1])
+    shingles = (window_hashes(own, min(len(own), _FAMILY_SHINGLE) or 1) for own in per_text)
+    families = [own.view(np.int64).min(initial=np.iinfo(np.int64).max) for own in shingles]
+    distinct = terms.distinct()
+    rows, columns, _ = terms.count(distinct)
+    return families, _per_text(texts, rows, distinct.cast(pa.string()).take(columns))
 
-    described = materialize(annotate(examples, describe, "family long, words array<long>").drop("text"))
+
+def _telling_terms(examples: DataFrame, most: int) -> list[str]:
+    """The terms whose excess among the confirmed examples is the least likely to be chance, by a G-test.
+
+    A family of near copies counts as one example, or every word of a much repeated text would look telling. A stem
+    is left out if a narrower term occurs in just the same examples, as nothing then speaks for its other words.
+    """
+    described = materialize(annotate(examples, _family_and_terms, "family long, terms array<string>").drop("text"))
     # At most a row per example, so it is safe to broadcast. As decimals, the weights add up alike in any order.
     weights = described.groupBy("family").agg((1 / F.count("*")).cast("decimal(8, 7)").alias("weight"))
     hit = F.when(F.col("confirmed") > 0, F.col("weight"))
@@ -191,13 +188,15 @@ def _telling_words(examples: DataFrame, most: int) -> list[int]:
     share = weighted.agg((F.sum("hit") / F.sum("weight")).cast("double")).first()[0]
     if not share or share == 1:
         return []
-    by_word = weighted.withColumn("word", F.explode("words")).groupBy("word")
-    counts = by_word.agg(F.sum("hit").alias("hits"), F.sum("weight").alias("texts"))
+    by_term = weighted.withColumn("term", F.explode("terms")).groupBy("term")
+    counts = by_term.agg(F.sum("hit").alias("hits"), F.sum("weight").alias("texts"), F.bit_xor("digest").alias("where"))
     hits, texts = F.col("hits"), F.col("texts")
     sides = (hits, texts * share), (texts - hits, texts * (1 - share))
     surprise = sum(F.coalesce(seen * F.log(seen / expected), F.lit(0)) for seen, expected in sides)
     telling = counts.where((hits > texts * share) & (surprise > _SIGNIFICANT))
-    return [row.word for row in telling.orderBy(surprise.desc(), "word").limit(most).collect()]
+    alike = telling.groupBy(F.left("term", F.lit(STEM_LENGTHS[0])), "where")
+    narrowest = alike.agg(F.max("term").alias("term"), F.max(surprise).alias("surprise"))
+    return [row.term for row in narrowest.orderBy(F.desc("surprise"), "term").limit(most).collect()]
 
 
 def _fitted(model: ToxicityModel, sample: pa.Table, prior: float, training: Training) -> ToxicityModel:
@@ -222,7 +221,7 @@ def _fitted(model: ToxicityModel, sample: pa.Table, prior: float, training: Trai
         harmless_slope = harmless * scores * (1 - scores)
         is_memorizing = (harmless * scores).sum() < 0
         by_margin = -harmless_slope if is_memorizing else harmless_slope - toxic * (1 - scores)
-        by_word = np.bincount(columns, by_margin[rows] * values, len(model.words)) + penalty
+        by_word = np.bincount(columns, by_margin[rows] * values, len(model.terms)) + penalty
         optimizer.step(np.append(by_word, by_margin.sum()), scale=1 - step / training.steps)
         np.maximum(model.weights[:-1], 0, out=model.weights[:-1])
 

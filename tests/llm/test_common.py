@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swipelake.llm.common.rows import with_offsets
 from swipelake.llm.common.tasks import annotate, summed
+from swipelake.llm.common.terms import STEM_LENGTHS, Terms
 from swipelake.llm.common.words import SPACED, Words, chunks
 from tests.llm.corpora import documents
 
@@ -22,6 +24,20 @@ def test_words_have_equal_hashes_just_if_they_are_equal(texts):
     assert len(set(zip(spellings, hashes))) == len(set(spellings)) == len(set(hashes))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aaabBé日 ,", max_size=60), min_size=1, max_size=8))
+def test_terms_against_brute_force(texts):
+    expected = Counter(
+        (row, term)
+        for row, text in enumerate(texts)
+        for word in re.findall("[^ ,]+", text.lower())
+        for term in (f"{word} ", *(word[:length] for length in STEM_LENGTHS if length <= len(word)))
+    )
+    terms = Terms(pa.array(texts))
+    distinct = terms.distinct()
+    assert {(row, distinct[column].as_py()): count for row, column, count in zip(*terms.count(distinct))} == expected
+
+
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     words = ["a" * 999 + "b", "a" * 1000, "a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]
     assert len(set(Words(pa.array(words), SPACED).hashes())) == 4

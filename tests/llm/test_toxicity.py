@@ -39,11 +39,26 @@ def test_a_crowd_of_near_copies_of_one_toxic_text_does_not_push_the_insults_out(
     crowd = [f"{prose(5000, 300)} {INSULTS[0]} edit{n}" for n in range(600)]
     corpus = documents(spark, [*(text(n, toxic=n % 5 == 0) for n in range(1200)), *crowd])
     confirmed = spark.range(0, 1200, 15).union(spark.range(1200, 1800, 3)).toDF("doc_id")
-    model = train_toxicity_model(corpus, confirmed, prior=840 / 1800, training=Training(max_words=16))
+    model = train_toxicity_model(corpus, confirmed, prior=840 / 1800, training=Training(max_terms=16))
     (scores,) = model.score(pa.array([*(3 * f"{insult} " for insult in INSULTS), text(6000, toxic=False)]))
     assert list(scores >= 0.5) == [True] * len(INSULTS) + [False]
 
 
+def test_an_insult_is_recognized_in_a_form_that_no_confirmed_text_has(spark):
+    def inflected(seed: int) -> str:
+        return " ".join(f"гробник{ending}" for ending in prose(seed, 3).split())
+
+    corpus = documents(spark, [f"{prose(n, 60)} {inflected(-n) * (n % 5 == 0)}" for n in range(600)])
+    model = train_toxicity_model(corpus, spark.range(0, 600, 15).toDF("doc_id"), prior=0.2)
+    (scores,) = model.score(pa.array(["Гробниками, гробнику, гробников!", "гробница гробницы гробнице"]))
+    assert list(scores >= 0.5) == [True, False]
+
+
+def test_an_insult_that_never_inflects_does_not_taint_words_that_begin_like_it(model):
+    (scores,) = model.score(pa.array(["grobnikal snarfles zibbitry " * 5]))
+    assert scores[0] < 0.5 and "grobnik " in model.terms.to_pylist()
+
+
 def test_dropping_keeps_odd_but_harmless_rows_as_they_are(spark, model):
     rows = with_clashing_columns(documents(spark, [{}, {}, *ODD_TEXTS, text(7, toxic=True)]), "score")
     assert records(drop_toxic(rows, model)) == records(rows)[:-1]
