@@ -47,12 +47,13 @@ def write_token_files(
     """Encode every text, append `end_id` to each, and write the ids in ascending order of `doc_id`.
 
     A null or empty text gives the end id alone. Null ids come first. Rows with the same id are all written,
-    in an order that depends only on their texts. Other columns are ignored. The texts are shuffled once.
+    in an order that depends only on their texts, and a crowd of them fills several shards. Other columns are
+    ignored, and an empty table gives a manifest without shards. Texts of any length are shuffled once, whole.
 
     Args:
         folder: a new folder on a file system that pyarrow reaches too, such as a shared mount, HDFS or S3.
         percentile: the share of a block's ids that its packed width must hold; the rest become exceptions.
-        order: another column to sort by, such as the position in a mix.
+        order: another column to sort by, such as the position in a mix. Ties go by `doc_id`.
     """
     if (folder / "manifest").exists():
         raise FileExistsError(f"{folder} already holds token files")
@@ -76,8 +77,10 @@ def write_token_files(
         columns = [pa.array([number], pa.int32()), [name], [n_documents], [n_tokens]]
         yield pa.record_batch(columns, names=["number", "file", "n_documents", "n_tokens"])
 
-    texts = documents.select(*dict.fromkeys(["doc_id", order]), whole_text())
-    in_order = texts.repartitionByRange(order, F.xxhash64("text")).sortWithinPartitions(order, F.xxhash64("text"))
+    # The task's number lets a range end among the repeats of one row. Unlike a random salt it is the same in a rerun.
+    texts = documents.select("doc_id", whole_text(), F.col(order).alias("place"), F.spark_partition_id().alias("task"))
+    key = "place", "doc_id", F.xxhash64("text")
+    in_order = texts.repartitionByRange(*key, "task").sortWithinPartitions(*key).select("doc_id", "text")
     with working_tables():
         shards = materialize(in_order.mapInArrow(write_shard, _SHARD))
         with_offsets(shards, ["number"], start="n_tokens").hint("rebalance").write.parquet((folder / "manifest").path)

@@ -14,7 +14,9 @@ from swipelake.llm.tokens import encoding, pfor
 from swipelake.llm.tokens.encoding import TextEncoder
 from swipelake.llm.tokens.files import read_token_files, write_token_files
 from swipelake.llm.tokens.shards import ShardReader, ShardWriter
+from swipelake.workspace import materialize
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, records, sample_table, with_clashing_columns
+from tests.samples import configured
 
 FRAGMENTS = [*"aZé×ß日🙂1.,'|<\0 \t\r\n\x1c\x85\xa0\u2003", "'s", "'ll", "  ", "the", "<|endoftext|>"]
 
@@ -108,6 +110,15 @@ def test_a_mix_is_written_in_its_own_order(spark, folder):
     assert [row["start"] for row in records(read_token_files(folder))] == [4, 2, 0]
 
 
+def test_a_crowd_of_repeats_of_one_row_is_shared_by_several_shards(spark, folder):
+    crowd = spark.range(4000, numPartitions=8).selectExpr("7L AS doc_id", "'same' AS text")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(materialize(crowd), folder, standard_tokenizer())
+    shards = spark.read.parquet((folder / "manifest").path).collect()
+    assert max(shard.n_documents for shard in shards) <= 2000
+    assert sorted(row["start"] for row in records(read_token_files(folder))) == list(range(0, 8000, 2))
+
+
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_twice(spark, folder):
     write_token_files(documents(spark, []), folder, standard_tokenizer())
     assert read_token_files(folder).isEmpty()
