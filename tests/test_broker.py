@@ -1,4 +1,4 @@
-"""The broker ends of the job, with a stand-in for Spark's Kafka connector that keeps its topic in a file."""
+"""The broker ends of the job, with a stand-in for Spark's Kafka connector that keeps its topics in a file."""
 
 import json
 from pathlib import Path
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swipelake.plans.ingest.layers import live_topic_ingest
 from swipelake.plans.ingest.publishing import keyed_publish, stream_outbox_publish
-from swipelake.plans.maintenance.replay import RETRY_TOPIC, quarantine_redrive
+from swipelake.plans.maintenance.replay import RETRY_TOPIC, quarantine_redrive, stream_recovery_loop
 from swipelake.sinks import topics as topic_sinks
 from swipelake.sources import topics as topic_sources
 from swipelake.sources.topics import Subscription, broker_options
@@ -24,9 +24,12 @@ def stand_in_connector(topic_file: Path) -> type[datasource.DataSource]:
     """The classes are local, so that Spark ships them to its workers whole."""
     arrival = at("10:00:00")
 
-    def stored(topic: str) -> list[tuple]:
-        sent = enumerate(json.loads(topic_file.read_text())["messages"])
-        return [(key.encode(), value.encode(), topic, 0, offset, arrival, 0) for offset, (key, value) in sent]
+    def all_messages() -> list:
+        return json.loads(topic_file.read_text())["messages"] if topic_file.exists() else []
+
+    def stored(topics: str) -> list[tuple]:
+        sent = enumerate(entry for entry in all_messages() if entry[0] in topics.split(","))
+        return [(key.encode(), value.encode(), topic, 0, offset, arrival, 0) for offset, (topic, key, value) in sent]
 
     class Connector(datasource.DataSource):
         def schema(self):
@@ -71,8 +74,8 @@ def stand_in_connector(topic_file: Path) -> type[datasource.DataSource]:
             self.options = options
 
         def write(self, rows):
-            if sent := [(row.key.decode(), row.value.decode()) for row in rows]:
-                topic_file.write_text(json.dumps({"options": self.options, "messages": sent}))
+            if sent := [(self.options["topic"], row.key.decode(), row.value.decode()) for row in rows]:
+                topic_file.write_text(json.dumps({"options": self.options, "messages": all_messages() + sent}))
             return datasource.WriterCommitMessage()
 
     return Connector
@@ -114,10 +117,20 @@ def test_the_outbox_and_the_redrive_publish_to_a_broker(spark, tmp_path, topic_f
         assert json.loads(topic_file.read_text())["options"]["topic"] == topic
 
 
+def test_the_recovery_loop_lands_a_renamed_payment_once_through_a_broker(spark, topic_file, output):
+    renamed = message(txn_id="recovered").replace("txn_id", "transaction_id")
+    sent = [("transactions", "a", value) for value in (message(), renamed, renamed, "broken")]
+    topic_file.write_text(json.dumps({"messages": sent}))
+    for _ in range(2):
+        totals = stream_recovery_loop(spark, "unused", output, servers="broker:9092").select("layer", "row_count")
+        assert_rows(totals, [("bronze", 5), ("quarantine", 3), ("silver", 2), ("raw_csv", 2), ("gold", 0)])
+
+
 def test_the_live_job_skips_the_backlog_and_passes_on_its_trigger_and_retention(spark, topic_file, output, monkeypatch):
     def send(*txn_ids: str) -> None:
         draft = topic_file.with_suffix(".draft")
-        draft.write_text(json.dumps({"messages": [("a", message(txn_id=txn_id)) for txn_id in txn_ids]}))
+        sent = [("transactions", "a", message(txn_id=txn_id)) for txn_id in txn_ids]
+        draft.write_text(json.dumps({"messages": sent}))
         draft.replace(topic_file)
 
     def run_without_pauses(*queries, trigger, stop_when_idle):
