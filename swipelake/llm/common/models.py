@@ -1,17 +1,55 @@
 """Keeping trained models, so that they need not be trained again for each run."""
 
+import io
 import pickle
 
+from pyspark.sql import DataFrame
+
 from swipelake.folders import Folder
 from swipelake.sinks.numbered import VERSION, NumberedFolders
 
 _FILE = "model.pickle"
 
 
+class _Pickler(pickle.Pickler):
+    """Sets a model's Spark tables aside in `tables`, and pickles only their names."""
+
+    def __init__(self, file: io.BytesIO):
+        super().__init__(file)
+        self.tables: dict[str, DataFrame] = {}
+
+    def persistent_id(self, value: object) -> str | None:
+        if not isinstance(value, DataFrame):
+            return None
+        name = f"table-{len(self.tables)}"
+        self.tables[name] = value
+        return name
+
+
+class _Unpickler(pickle.Unpickler):
+    """Reads the model in a folder, with the tables that lie beside it."""
+
+    def __init__(self, version: Folder):
+        super().__init__(io.BytesIO(version.spark.read.load((version / _FILE).path, "binaryFile").first().content))
+        self._version = version
+
+    def persistent_load(self, name: str) -> DataFrame:
+        return self._version.spark.read.parquet((self._version / name).path)
+
+
 def save_model(model: object, folder: Folder) -> None:
-    """Store a model or scanner as the newest version in `folder`."""
-    content = pickle.dumps(model)
-    NumberedFolders(folder, VERSION).write_next(lambda path: Folder(folder.spark, path).add_file(_FILE, content))
+    """Store a model or scanner, with any tables that it holds, as the newest version in `folder`."""
+    content = io.BytesIO()
+    pickler = _Pickler(content)
+    pickler.dump(model)
+
+    def write(path: str) -> None:
+        version = Folder(folder.spark, path)
+        version.add_file(_FILE, content.getvalue())
+        for name, table in pickler.tables.items():
+            table.write.parquet((version / name).path)
+
+    NumberedFolders(folder, VERSION).write_next(write)
 
 
 def load_model(folder: Folder):
@@ -19,5 +57,4 @@ def load_model(folder: Folder):
     versions = NumberedFolders(folder, VERSION)
     if not versions.numbers():
         raise FileNotFoundError(f"{folder} holds no model")
-    file = versions[versions.numbers()[-1]] / _FILE
-    return pickle.loads(folder.spark.read.format("binaryFile").load(file.path).first().content)
+    return _Unpickler(versions[versions.numbers()[-1]]).load()

@@ -24,27 +24,39 @@ from swipelake.llm.common.rows import fold
 from swipelake.llm.common.tasks import Batches, annotate, summed, whole_text
 from swipelake.llm.common.words import SPACED, Words, chunks
 from swipelake.llm.likelihood.network import Shape, WindowNetwork
-from swipelake.llm.likelihood.vocabulary import EDGE, Vocabulary
+from swipelake.llm.likelihood.vocabulary import EDGE, UNLISTED_WORDS, Vocabulary
+from swipelake.workspace import materialize
 
 SMALL_NETWORK = Shape()
 
 _BATCH_WORDS = 4096
 
+_SCORES = "n_tokens long, pseudo_log_likelihood double"
+
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and a network. Their size is fixed by the settings, whatever the size of the corpus."""
+    """A vocabulary and a network. Only the vocabulary's tail, which stays in Spark, grows with the corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words and the pseudo-log-likelihood of each text."""
+        """The number of words and the pseudo-log-likelihood of each text, by a model without a tail."""
+        if self.vocabulary.tail is not None:
+            raise ValueError("some of this model's word counts are in a Spark table: use score_likelihood")
+        return self._score(Words(texts, SPACED))
+
+    def score_by_head(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Like `score` with all unlisted words spelled out, followed by those words."""
         words = Words(texts, SPACED)
+        return *self._score(words), self.vocabulary.unlisted(words)
+
+    def _score(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         symbols, log_probabilities = self.vocabulary.look_up(words)
         for chosen, windows in self._batches(words, symbols):
             log_probabilities[chosen] += self.network.log_probabilities(windows, symbols[chosen])
-        return words.counts, np.bincount(words.owners(), log_probabilities, len(texts))
+        return words.counts, np.bincount(words.owners(), log_probabilities, len(words.counts))
 
     def learn(self, batches: Batches, rate: float) -> np.ndarray:
         """Train a copy on one task's texts. Returns its weights times the words seen, followed by that number."""
@@ -83,27 +95,46 @@ def train_masked_model(
     """Learn from every word of every text. Repeated rows all count, and an empty table gives an untrained model.
 
     Args:
-        max_words: how many words at most have a count of their own in the model, which is broadcast.
+        max_words: how many word counts are broadcast. The others are joined, so the scores don't depend on it.
         stages: the relative shares of the documents that are learned from between two averagings. Short stages
             come first, while the tasks' weights would still drift apart. The learning `rate` falls after each.
     """
     if shape.symbols <= EDGE:
         raise ValueError(f"the network needs more than {EDGE} symbols")
     vocabulary = Vocabulary.counted_over(documents, shape.symbols, max_words)
-    model = MaskedModel(vocabulary, WindowNetwork.untrained(shape, vocabulary.symbol_counts))
+    model = MaskedModel(vocabulary.head(), WindowNetwork.untrained(shape, vocabulary.symbol_counts))
     for done, (first, end) in enumerate(list(pairwise(offsets_of(stages).tolist())) * epochs):
         texts = documents.where(fold(sum(stages)).between(first, end - 1)).select(whole_text())
         total = summed(texts, partial(model.learn, rate=rate / (1 + done)), len(model.network.weights) + 1, np.float64)
         if total[-1]:
-            model = MaskedModel(vocabulary, WindowNetwork(shape, (total[:-1] / total[-1]).astype(np.float32)))
-    return model
+            model = replace(model, network=WindowNetwork(shape, (total[:-1] / total[-1]).astype(np.float32)))
+    return replace(model, vocabulary=vocabulary)
 
 
-def score_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def score_likelihood(documents: DataFrame, model: MaskedModel, keep_text: bool = True) -> DataFrame:
     """Add `n_tokens`, `pseudo_log_likelihood`, and `pseudo_perplexity`, which is higher for odder texts.
 
     Texts of any length are read whole. One that is null or has no words gets 0, 0 and null. Every row gets its
-    result, repeated ones too, and columns of the same names are replaced.
+    result, repeated ones too, and columns of the same names are replaced. A model with a tail stores and shuffles
+    the rows once, which is far cheaper without `keep_text`.
     """
-    scored = annotate(documents, model.score, "n_tokens long, pseudo_log_likelihood double")
+    dropped = [] if keep_text else ["text"]
+    if model.vocabulary.tail is None:
+        scored = annotate(documents, model.score, _SCORES).drop(*dropped)
+    else:
+        scored = _scored_with_tail(documents, model, dropped)
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens")))
+
+
+def _scored_with_tail(documents: DataFrame, model: MaskedModel, dropped: Sequence[str]) -> DataFrame:
+    head = replace(model, vocabulary=model.vocabulary.head())
+    # The rows' own columns go by numbers for a while, so that none can clash with the working ones.
+    names = documents.drop(*dropped, "n_tokens", "pseudo_log_likelihood").columns
+    numbered = [f"column_{number}" for number in range(len(names))]
+    kept = (F.col(f"`{name.replace('`', '``')}`").alias(alias) for name, alias in zip(names, numbered))
+    by_head = annotate(documents.select("text", *kept), head.score_by_head, f"{_SCORES}, unlisted {UNLISTED_WORDS}")
+    # Stored, so that both readers below see the same ids and the network runs once.
+    rows = materialize(by_head.drop("text").withColumn("id", F.monotonically_increasing_id()))
+    total = F.col("pseudo_log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    scored = rows.join(model.vocabulary.tail_gains(rows), "id", "left").select(*numbered, "n_tokens", total)
+    return scored.toDF(*names, "n_tokens", "pseudo_log_likelihood")

@@ -2,13 +2,15 @@
 
 The most frequent words have a symbol each. All others share symbols by their ending, which tells much about a
 word's language and role. The probability of a word is that of its symbol, times the word's share of the
-symbol's occurrences in the corpus. Words too rare to be listed have one share together, and each must then be
+symbol's occurrences in the corpus. Words that do not repeat have one share together, and each must then be
 spelled out. So a word never vouches for itself by its single occurrence, and gibberish is costly.
+
+Every word that repeats keeps its count. The frequent ones are listed in memory, and the rest stay in a table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.llm.common.arrays import tally
+from swipelake.llm.common.arrays import offsets_of, tally
 from swipelake.llm.common.tasks import Batches, ship_library, spread, whole_text
 from swipelake.llm.common.words import SPACED, Words, chunks
 from swipelake.workspace import materialize, working_tables
@@ -28,6 +30,11 @@ EDGE = ENDINGS
 # About the entropy of a letter in running text.
 _NATS_PER_SPELLED_BYTE = 3
 
+# As whole numbers of these units, log-probabilities add up alike in any order.
+_UNITS_PER_NAT = 1 << 24
+
+UNLISTED_WORDS = "array<struct<key: long, occurrences: int, bytes: int>>"
+
 
 def word_keys(words: Words) -> np.ndarray:
     """A hash of each word, whose lowest byte depends only on the word's last two bytes."""
@@ -42,40 +49,78 @@ class Vocabulary:
 
     Attributes:
         symbol_counts: how often each symbol occurs in the corpus.
+        tail: the `key` and `count` of each word that repeats but is not listed, or None if there is no such word.
     """
 
     keys: pd.Index
     symbols: np.ndarray
     log_shares: np.ndarray
     symbol_counts: np.ndarray
+    tail: DataFrame | None = None
 
     @classmethod
     def counted_over(cls, documents: DataFrame, symbols: int, max_words: int) -> Vocabulary:
-        """Count all words of all texts, and list the at most `max_words` most frequent of those that repeat."""
-        with working_tables():
+        """Count all words of all texts. Of those that repeat, list the most frequent and store the rest as `tail`.
+
+        At most `max_words` are listed, but always all that have a symbol of their own.
+        """
+        with working_tables() as tables:
             counts = materialize(_word_counts(documents))
-            is_listed = F.col("count") >= _least_listed_count(counts, max_words)
-            listed = counts.where(is_listed).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-            by_ending = counts.where(~is_listed).groupBy(F.pmod("key", F.lit(ENDINGS)))
-            unlisted = dict(by_ending.sum("count").collect())
+            listed, tail = _head_and_tail(counts.where(F.col("count") > 1), symbols - EDGE - 1, max_words)
+            singles = _occurrences_by_ending(counts.where(F.col("count") == 1))
+            if tail is not None:
+                # The model needs it for as long as the application runs.
+                tail = materialize(tail)
+                tables.pop()
 
         # Each ending has one occurrence to spare, for the words that the corpus lacks.
-        frequencies = np.append(listed["count"], [unlisted.get(ending, 0) + 1 for ending in range(ENDINGS)])
+        frequencies = np.append(listed["count"], singles + 1)
         keys = listed["key"].to_numpy()
         own = EDGE + 1 + np.arange(len(keys))
         assigned = np.append(np.where(own < symbols, own, keys % ENDINGS), np.arange(ENDINGS))
         symbol_counts = np.bincount(assigned, frequencies, symbols)
-        shares = frequencies / symbol_counts[assigned]
-        return cls(pd.Index(keys), assigned.astype(np.int32), np.log(shares).astype(np.float32), symbol_counts)
+        if tail is not None:
+            symbol_counts[:ENDINGS] += _occurrences_by_ending(tail)
+        log_shares = np.log(frequencies / symbol_counts[assigned]).astype(np.float32)
+        return cls(pd.Index(keys), assigned.astype(np.int32), log_shares, symbol_counts, tail)
+
+    def head(self) -> Vocabulary:
+        """The part that tasks can be sent. It spells out the words of the tail, which `tail_gains` makes up for."""
+        return replace(self, tail=None)
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol and the log-share of each word."""
+        """The symbol and the log-share of each word, with all that are not listed spelled out."""
         keys = word_keys(words)
         rows = self.keys.get_indexer(keys)
         spelled_bytes = (words.ends - words.starts) * (rows < 0)
         rows = np.where(rows < 0, len(self.keys) + (keys & (ENDINGS - 1)), rows)
         return self.symbols[rows], self.log_shares[rows] - _NATS_PER_SPELLED_BYTE * spelled_bytes
 
+    def unlisted(self, words: Words) -> pa.Array:
+        """For each text, its distinct words that are not listed, as `UNLISTED_WORDS`."""
+        keys = word_keys(words)
+        at = np.flatnonzero(self.keys.get_indexer(keys) < 0)
+        numbers, distinct = pd.factorize(keys[at])
+        lengths = np.empty(len(distinct), np.int32)
+        lengths[numbers] = words.ends[at] - words.starts[at]
+        cells, occurrences = tally(words.owners()[at] * len(distinct) + numbers)
+        texts, numbers = np.divmod(cells, len(distinct))
+        fields = distinct[numbers], occurrences.astype(np.int32), lengths[numbers]
+        offsets = offsets_of(np.bincount(texts, minlength=len(words.counts))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["key", "occurrences", "bytes"]))
+
+    def tail_gains(self, texts: DataFrame) -> DataFrame:
+        """The `gain` in log-probability of each text once its words in the tail have their own shares.
+
+        `texts` have a unique `id` and their `unlisted` words. Those without a word in the tail are left out.
+        """
+        pooled = np.log(self.symbol_counts[:ENDINGS]) + self.log_shares[-ENDINGS:]
+        log_singles = F.lit(pooled.tolist())[F.pmod("key", F.lit(ENDINGS))]
+        each = F.log("count") - log_singles + F.col("bytes").cast("long") * _NATS_PER_SPELLED_BYTE
+        units = F.rint(each * _UNITS_PER_NAT).cast("long") * F.col("occurrences")
+        counted = texts.select("id", F.inline("unlisted")).join(self.tail, "key")
+        return counted.groupBy("id").agg((F.sum(units) / _UNITS_PER_NAT).alias("gain"))
+
 
 def _word_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
@@ -88,6 +133,24 @@ def _word_counts(documents: DataFrame) -> DataFrame:
     return by_batch.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _occurrences_by_ending(counts: DataFrame) -> np.ndarray:
+    totals = dict(counts.groupBy(F.pmod("key", F.lit(ENDINGS))).sum("count").collect())
+    return np.array([totals.get(ending, 0) for ending in range(ENDINGS)])
+
+
+def _head_and_tail(repeated: DataFrame, min_words: int, max_words: int) -> tuple[pa.Table, DataFrame | None]:
+    """The most frequent words, in falling order, and the others if there are any."""
+    key, count = F.col("key"), F.col("count")
+    head = repeated.where(count >= _least_listed_count(repeated, max_words)).toArrow()
+    if len(head) < min_words:
+        head = repeated.orderBy(count.desc(), key).limit(min_words).toArrow()
+    head, tail = head.sort_by([("count", "descending"), ("key", "ascending")]), repeated
+    if len(head):
+        last_key, last_count = head["key"][-1].as_py(), head["count"][-1].as_py()
+        tail = repeated.where((count < last_count) | ((count == last_count) & (key > last_key)))
+    return head, None if tail.isEmpty() else tail
+
+
 def _least_listed_count(counts: DataFrame, max_words: int) -> int:
     """Words that are equally frequent are listed together or not at all."""
     # A corpus of n words has fewer than the square root of 2n different counts.

@@ -90,7 +90,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how well each document's words fit their neighbours, by a model of the corpus itself."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_likelihood(documents, train_masked_model(documents)).drop("text")
+    return score_likelihood(documents, train_masked_model(documents), keep_text=False)
 
 
 def token_files(

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from swipelake.llm.common.models import load_model, save_model
 from swipelake.llm.common.words import SPACED, Words
 from swipelake.llm.likelihood.network import Shape, WindowNetwork
 from swipelake.llm.likelihood.scoring import score_likelihood, train_masked_model
@@ -75,6 +76,34 @@ def test_the_vocabulary_is_bounded_but_accounts_for_every_word(spark):
     assert np.bincount(symbols, np.exp(log_shares)).max() <= 1 + 1e-5
 
 
+@pytest.mark.parametrize("max_words", [0, 1000])
+def test_scores_do_not_depend_on_how_many_counts_are_broadcast(spark, max_words):
+    corpus = documents(spark, [prose(seed, 2000) for seed in range(10)])
+    texts = [{"text": prose(0, 300)}, {"text": prose(0, 300)}, *ODD_TEXTS, prose(99, 5000)]
+    rows = with_clashing_columns(documents(spark, texts), "n_tokens", "id", "gain", "unlisted")
+    whole, split = (train_masked_model(corpus, max_words=most, stages=[1]) for most in (20_000, max_words))
+    expected, scored = (records(score_likelihood(rows, each)) for each in (whole, split))
+    # The network rounds by a word's place in its batch. The join must add no difference of its own between repeats.
+    gaps = [each[0]["pseudo_log_likelihood"] - each[1]["pseudo_log_likelihood"] for each in (expected, scored)]
+    assert gaps[0] == pytest.approx(gaps[1], abs=1e-10)
+    for row, wanted in zip(scored, expected, strict=True):
+        if wanted["n_tokens"]:
+            for name in ("pseudo_log_likelihood", "pseudo_perplexity"):
+                assert row.pop(name) == pytest.approx(wanted.pop(name), rel=1e-5)
+        assert row == wanted
+
+
+def test_a_saved_model_keeps_the_counts_that_are_not_broadcast(spark, folder):
+    corpus = documents(spark, [prose(seed, 2000) for seed in range(10)])
+    trained = train_masked_model(corpus, max_words=1000, stages=[1])
+    save_model(trained, folder / "model")
+    loaded = load_model(folder / "model")
+    assert not set(loaded.vocabulary.tail.inputFiles()) & set(trained.vocabulary.tail.inputFiles())
+    assert records(score_likelihood(corpus, loaded)) == records(score_likelihood(corpus, trained))
+    with pytest.raises(ValueError, match="score_likelihood"):
+        loaded.score(pa.array(["any words"]))
+
+
 def test_odd_rows(spark, model):
     rows = documents(spark, [{"text": "open1"}, {"text": "open1"}, *ODD_TEXTS, LONG_TEXT])
     scored = records(score_likelihood(with_clashing_columns(rows, "n_tokens", "pseudo_perplexity"), model))
