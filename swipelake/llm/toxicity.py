@@ -45,7 +45,7 @@ class Training:
     Attributes:
         max_confirmed, max_unlabelled: the most documents of each kind that are learned from. If there are more,
             they are drawn by a hash of their id.
-        max_terms: the most terms that get a weight.
+        max_terms: if given, only so many of the significant terms are fitted. Otherwise all of them are.
         sparsity: the penalty on each unit of weight, which keeps words that merely accompany insults at 0, and
             prefers one stem to its many forms. It is divided by the number of confirmed documents.
         steps, rate: of the gradient descent.
@@ -53,7 +53,7 @@ class Training:
 
     max_confirmed: int = 4_000
     max_unlabelled: int = 16_000
-    max_terms: int = 256
+    max_terms: int | None = None
     sparsity: float = 0.05
     steps: int = 300
     rate: float = 0.2
@@ -174,7 +174,7 @@ def _family_and_terms(texts: pa.Array) -> tuple[list[int], pa.Array]:
     return families, _per_text(texts, rows, distinct.cast(pa.string()).take(columns))
 
 
-def _telling_terms(examples: DataFrame, most: int) -> list[str]:
+def _telling_terms(examples: DataFrame, most: int | None) -> list[str]:
     """The terms whose excess among the confirmed examples is the least likely to be chance, by a G-test.
 
     A family of near copies counts as one example, or every word of a much repeated text would look telling. A stem
@@ -196,11 +196,13 @@ def _telling_terms(examples: DataFrame, most: int) -> list[str]:
     telling = counts.where((hits > texts * share) & (surprise > _SIGNIFICANT))
     alike = telling.groupBy(F.left("term", F.lit(STEM_LENGTHS[0])), "where")
     narrowest = alike.agg(F.max("term").alias("term"), F.max(surprise).alias("surprise"))
-    return [row.term for row in narrowest.orderBy(F.desc("surprise"), "term").limit(most).collect()]
+    # The sample bounds the number of terms.
+    ranked = sorted(narrowest.select("term", "surprise").collect(), key=lambda row: (-row.surprise, row.term))
+    return [row.term for row in ranked[:most]]
 
 
 def _fitted(model: ToxicityModel, sample: pa.Table, prior: float, training: Training) -> ToxicityModel:
-    """Minimize the non-negative risk estimate.
+    """Minimize the non-negative risk estimate, and keep the terms that it leaves a weight.
 
     Missing a toxic text costs the logistic loss, which never gives up on an example. Flagging a harmless one costs
     the sigmoid loss, which is bounded, so that the toxic texts among the unlabelled ones cannot lead the fit astray.
@@ -228,4 +230,6 @@ def _fitted(model: ToxicityModel, sample: pa.Table, prior: float, training: Trai
     is_harmless = model.margins(rows, columns, counts, lengths) < 0
     stray_weight = (counts * model.weights[columns])[is_harmless[rows]].sum()
     # Doubled, because the words were chosen for being scarce in these very texts.
-    return replace(model, drift=2 * stray_weight / max(lengths[is_harmless].sum(), 1))
+    drift = 2 * stray_weight / max(lengths[is_harmless].sum(), 1)
+    weighted = np.flatnonzero(model.weights[:-1])
+    return ToxicityModel(model.terms.take(weighted), model.weights[np.append(weighted, -1)], drift)

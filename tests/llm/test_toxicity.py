@@ -44,6 +44,16 @@ def test_a_crowd_of_near_copies_of_one_toxic_text_does_not_push_the_insults_out(
     assert list(scores >= 0.5) == [True] * len(INSULTS) + [False]
 
 
+def test_every_one_of_many_insults_is_learned(spark):
+    # Made up for the test: 300 insults that share no stem.
+    insults = [f"z{n:03}" for n in range(300)]
+    toxic = [f"{insult} {prose(n, 3)} {insult} {prose(-n, 3)} {insult}" for n, insult in enumerate(insults * 5)]
+    corpus = documents(spark, [*toxic, *(prose(n, 9) for n in range(2000, 8000))])
+    model = train_toxicity_model(corpus, spark.range(len(toxic)).toDF("doc_id"), prior=0.2)
+    (scores,) = model.score(pa.array([*(3 * f"{insult} " for insult in insults), prose(9000, 9)]))
+    assert list(scores >= 0.5) == [True] * len(insults) + [False]
+
+
 def test_an_insult_is_recognized_in_a_form_that_no_confirmed_text_has(spark):
     def inflected(seed: int) -> str:
         return " ".join(f"гробник{ending}" for ending in prose(seed, 3).split())
