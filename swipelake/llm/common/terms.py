@@ -32,8 +32,15 @@ class Terms:
 
     def count(self, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse matrix of texts by `wanted` terms, as the rows, columns and counts of its non-zero cells."""
-        table = pc.index_in(self._table, wanted).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+        table = self._places_in(wanted)
         hits = np.flatnonzero((table >= 0).any(axis=0)[self._word_numbers])
         columns = table[:, self._word_numbers[hits]]
         cells, counts = tally((self.words.owners()[hits] * len(wanted) + columns)[columns >= 0])
         return *np.divmod(cells, len(wanted)), counts
+
+    def weigh(self, wanted: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """For each word of the texts, the total of the `weights` of its terms among the `wanted` ones."""
+        return np.append(weights, 0)[self._places_in(wanted)].sum(axis=0)[self._word_numbers]
+
+    def _places_in(self, wanted: pa.Array) -> np.ndarray:
+        return pc.index_in(self._table, wanted).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)

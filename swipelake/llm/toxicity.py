@@ -6,7 +6,8 @@ be negative. Whenever its estimate is, the model is memorizing, and the step goe
 Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator", NeurIPS 2017.
 
 The classifier is linear in the counts of the terms that are markedly more common in the confirmed documents. Terms
-are words and their stems, so an insult is recognized in forms that no confirmed document has.
+are words and their stems, so an insult is recognized in forms that no confirmed document has. A text scores as its
+worst passage does, of whatever length, so no amount of harmless text around an abusive passage hides it.
 """
 
 from dataclasses import dataclass, replace
@@ -37,6 +38,9 @@ _SIGNIFICANT = 3.3
 
 _FAMILY_SHINGLE = 5
 
+# As whole numbers of these units, the weights in a text add up alike whatever texts come before it.
+_UNITS_PER_WEIGHT = 1 << 24
+
 
 @dataclass(frozen=True)
 class Training:
@@ -80,11 +84,40 @@ class ToxicityModel:
     def margins(self, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The log-odds of texts, given the sparse counts of their terms and their numbers of words."""
         evidence = np.bincount(rows, counts * self.weights[columns], len(lengths))
-        return (evidence - self.drift * np.maximum(lengths - _USUAL_WORDS, 0)) / _damping(lengths) + self.weights[-1]
+        return self._strength(evidence, lengths) + self.weights[-1]
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         found = Terms(texts)
-        return [sigmoid(self.margins(*found.count(self.terms), found.words.counts))]
+        by_word = found.weigh(self.terms, self.weights[:-1])
+        return [sigmoid(self._strongest_passages(by_word, found.words.offsets) + self.weights[-1])]
+
+    def _strength(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return (evidence - self.drift * np.maximum(lengths - _USUAL_WORDS, 0)) / _damping(lengths)
+
+    def _strongest_passages(self, by_word: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The greatest strength of any run of words in each text, found exactly by branch and bound.
+
+        The best run begins and ends at a hit, a word with a weight. A candidate stands for the run from its `first`
+        to its `last` hit, and for those with fewer than `step` hits cut off either end. None of them has more
+        evidence than the longest or fewer words than the shortest, which bounds their strength.
+        """
+        hits = np.flatnonzero(by_word)
+        totals = offsets_of(np.rint(by_word[hits] * _UNITS_PER_WEIGHT).astype(np.int64))
+        starts = np.searchsorted(hits, offsets)
+        texts = np.flatnonzero(np.diff(starts))
+        first, last = starts[texts], starts[texts + 1] - 1
+        best, step = np.zeros(len(offsets) - 1), 1 << int((last - first).max(initial=0)).bit_length()
+        while len(texts):
+            evidence = (totals[last + 1] - totals[first]) / _UNITS_PER_WEIGHT
+            np.maximum.at(best, texts, self._strength(evidence, hits[last] - hits[first] + 1))
+            shortest = hits[np.maximum(last - step + 1, first)] - hits[np.minimum(first + step - 1, last)] + 1
+            promising = self._strength(evidence, shortest) > best[texts]
+            step //= 2
+            first = (first[promising, None] + [0, 0, step, step]).ravel()
+            last = (last[promising, None] - [0, step, 0, step]).ravel()
+            is_run = first <= last
+            texts, first, last = texts[promising].repeat(4)[is_run], first[is_run], last[is_run]
+        return best
 
 
 def train_toxicity_model(
@@ -122,7 +155,7 @@ def train_on_labels(documents: DataFrame, labels: DataFrame, training: Training
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, by the text alone.
+    """Add `score`, from 0 to 1, by the text alone: the highest that any passage of it would get by itself.
 
     Texts of any length are read whole, and a null or empty one scores like any other without a telling term. Every
     row gets its score, repeated ones too, and a column of the same name is replaced.

@@ -1,11 +1,20 @@
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from swipelake.llm.common.learning import sigmoid
 from swipelake.llm.queries import toxicity_scores
-from swipelake.llm.toxicity import Training, drop_toxic, score_toxicity, train_on_labels, train_toxicity_model
+from swipelake.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    drop_toxic,
+    score_toxicity,
+    train_on_labels,
+    train_toxicity_model,
+)
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, prose, records, sample_table, with_clashing_columns
 
 # Made up for the test, in place of real insults.
@@ -35,6 +44,27 @@ def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     assert [row["score"] >= 0.5 for row in records(score_toxicity(documents(spark, texts), model))] == [False, True]
 
 
+def test_a_short_abusive_passage_counts_anywhere_in_a_long_text(spark, model):
+    words, passage = LONG_TEXT.split(), text(7, toxic=True)
+    hidden = (" ".join([*words[:at], passage, *words[at:]]) for at in (0, 139, 45_000, len(words)))
+    assert [row["doc_id"] for row in records(drop_toxic(documents(spark, [LONG_TEXT, passage, *hidden]), model))] == [0]
+
+
+def test_a_text_scores_as_its_worst_passage_of_any_length():
+    weighted = ToxicityModel(pa.array(["a ", "b "], pa.large_string()), np.array([0.1, 0.03, -3.0]), drift=0.001)
+    draw = np.random.default_rng(0)
+    texts, expected = [], []
+    for length in draw.integers(1, 300, 40):
+        rates = draw.uniform(0, 0.6, 5).repeat(length) ** 2
+        kinds = draw.integers(1, 3, len(rates)) * (draw.random(len(rates)) < rates)
+        totals = np.append(0, np.array([0, 0.1, 0.03])[kinds].cumsum())
+        first, end = np.triu_indices(len(totals))
+        words = np.maximum(end - first, 200)
+        texts.append(" ".join("cab"[kind] for kind in kinds))
+        expected.append(((totals[end] - totals[first] - 0.001 * (words - 200)) / np.sqrt(words / 200)).max() - 3)
+    assert weighted.score(pa.array(texts))[0] == pytest.approx(sigmoid(np.array(expected)), abs=1e-5)
+
+
 def test_a_crowd_of_near_copies_of_one_toxic_text_does_not_push_the_insults_out(spark):
     crowd = [f"{prose(5000, 300)} {INSULTS[0]} edit{n}" for n in range(600)]
     corpus = documents(spark, [*(text(n, toxic=n % 5 == 0) for n in range(1200)), *crowd])
