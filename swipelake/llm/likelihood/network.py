@@ -2,7 +2,8 @@
 
 The embeddings of the window feed one layer of rectified units. The output is factored (Goodman, 2001): one
 softmax chooses among groups of symbols and another within the group, which is exact and costs only the square
-root of a softmax over all symbols.
+root of a softmax over all symbols. Where a symbol has variants, a third softmax chooses among them, and each adds an
+embedding of its own to the symbol's.
 """
 
 from __future__ import annotations
@@ -23,22 +24,32 @@ class Shape:
     Attributes:
         radius: the symbols that it sees on each side.
         groups: it knows this many groups of as many symbols each.
+        split: how many of the first symbols come in `variants` each. The first variant is the symbol itself. The
+            second ones are numbered on from the last symbol, then the third ones, and so on.
     """
 
     radius: int = 2
     dimensions: int = 8
     hidden: int = 32
     groups: int = 32
+    split: int = 0
+    variants: int = 1
 
     @property
     def symbols(self) -> int:
         return self.groups**2
 
     def parts(self) -> tuple[tuple[int, ...], ...]:
-        """The shapes of the embeddings, the hidden layer, its bias, and the two output layers with their biases."""
-        embeddings, hidden = (self.symbols, self.dimensions), (self.hidden, 2 * self.radius * self.dimensions)
-        outputs = (self.groups, self.hidden + 1)
-        return embeddings, hidden, (self.hidden, 1), outputs, (self.groups, *outputs)
+        """The shapes of the two kinds of embeddings, the hidden layer, its bias, and the three output layers."""
+        embeddings = (self.symbols, self.dimensions), (self.variants - 1, self.split, self.dimensions)
+        hidden = (self.hidden, 2 * self.radius * self.dimensions), (self.hidden, 1)
+        choices = (self.groups,), (self.groups, self.groups), (self.split, self.variants)
+        return *embeddings, *hidden, *((*each, self.hidden + 1) for each in choices)
+
+    def symbols_and_variants(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The symbol that each number belongs to, and which of its variants it is."""
+        later, symbols = np.divmod(numbers - self.symbols, max(self.split, 1))
+        return np.where(later < 0, numbers, symbols), np.maximum(later + 1, 0)
 
 
 @dataclass(frozen=True)
@@ -50,13 +61,16 @@ class WindowNetwork:
 
     @classmethod
     def untrained(cls, shape: Shape, symbol_counts: np.ndarray, seed: int = 0) -> WindowNetwork:
-        """A network that ignores the window, and predicts each symbol as often as it occurs."""
+        """A network that ignores the window, and predicts each symbol and variant as often as it occurs."""
         weights = np.zeros(sum(map(math.prod, shape.parts())), np.float32)
-        embeddings, to_hidden, _, to_group, to_member = split_weights(weights, *shape.parts())
+        embeddings, _, to_hidden, _, to_group, to_member, to_variant = split_weights(weights, *shape.parts())
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
         to_hidden[:] = random.normal(0, math.sqrt(2 / to_hidden.shape[1]), to_hidden.shape)
-        counts = (symbol_counts + 1e-3).reshape(shape.groups, shape.groups)
+        by_variant = np.zeros((shape.symbols, shape.variants))
+        by_variant[shape.symbols_and_variants(np.arange(len(symbol_counts)))] = symbol_counts + 1e-3
+        to_variant[:, :, -1] = np.log(by_variant[: shape.split])
+        counts = by_variant.sum(axis=1).reshape(shape.groups, shape.groups)
         to_group[:, -1], to_member[:, :, -1] = np.log(counts.sum(axis=1)), np.log(counts)
         return cls(shape, weights)
 
@@ -73,16 +87,21 @@ class WindowNetwork:
 
 
 class _Pass:
-    """The activations for one batch, a column per example. Examples are sorted so that each group is one slice."""
+    """The activations for one batch, a column per example. They are sorted so that each symbol is one slice."""
 
     def __init__(self, network: WindowNetwork, windows: np.ndarray, masked: np.ndarray):
         shape, self._network = network.shape, network
-        embeddings, to_hidden, bias, to_group, to_member = split_weights(network.weights, *shape.parts())
-        self.order = masked.astype(np.min_scalar_type(shape.symbols)).argsort(kind="stable")
-        self._windows = windows.take(self.order, axis=0)
-        self._choices = groups, members = np.divmod(masked[self.order], shape.groups)
+        embeddings, added, to_hidden, bias, to_group, to_member, to_variant = self._parts(network.weights)
+        symbols, variants = shape.symbols_and_variants(masked)
+        self.order = symbols.astype(np.min_scalar_type(shape.symbols)).argsort(kind="stable")
+        self._windows, symbols = windows.take(self.order, axis=0), symbols[self.order]
+        self._choices = groups, members = np.divmod(symbols, shape.groups)
         self._slices = [slice(*ends) for ends in pairwise(np.searchsorted(groups, range(shape.groups + 1)).tolist())]
+        starts = np.searchsorted(symbols, np.arange(shape.split + 1)).tolist()
+        self._split = [(symbol, slice(*ends)) for symbol, ends in enumerate(pairwise(starts)) if ends[0] < ends[1]]
+        self._variants = variants[self.order[: starts[-1]]]
 
+        embeddings = np.concatenate([embeddings, *(embeddings[: shape.split] + added)])
         self._inputs = embeddings.take(self._windows, axis=0).reshape(len(masked), -1)
         # The last unit is always 1, and carries the biases of the output layers.
         self._hidden = np.ones((shape.hidden + 1, len(masked)), np.float32)
@@ -97,11 +116,19 @@ class _Pass:
             np.matmul(layer, self._hidden[:, own], out=by_member[:, own])
         self.log_probabilities = _softmax(by_group, groups) + _softmax(by_member, members)
 
+        self._by_variant = np.empty((shape.variants, starts[-1]), np.float32)
+        for symbol, own in self._split:
+            np.matmul(to_variant[symbol], self._hidden[:, own], out=self._by_variant[:, own])
+        self.log_probabilities[: starts[-1]] += _softmax(self._by_variant, self._variants)
+
+    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
+        return split_weights(flat, *self._network.shape.parts())
+
     def backward(self) -> np.ndarray:
-        parts, examples = self._network.shape.parts(), np.arange(len(self.order))
+        shape, examples = self._network.shape, np.arange(len(self.order))
         gradient = np.zeros_like(self._network.weights)
-        _, to_hidden, _, to_group, to_member = split_weights(self._network.weights, *parts)
-        d_embeddings, d_to_hidden, d_bias, d_to_group, d_to_member = split_weights(gradient, *parts)
+        _, _, to_hidden, _, to_group, to_member, to_variant = self._parts(self._network.weights)
+        d_embeddings, d_added, d_to_hidden, d_bias, d_to_group, d_to_member, d_to_variant = self._parts(gradient)
 
         group_errors, member_errors = self._outputs
         for errors, chosen in zip(self._outputs, self._choices):
@@ -112,10 +139,18 @@ class _Pass:
             d_layer[:] = member_errors[:, own] @ self._hidden[:, own].T
             d_units[:, own] += layer[:, :-1].T @ member_errors[:, own]
 
+        variant_errors = self._by_variant
+        variant_errors[self._variants, examples[: len(self._variants)]] -= 1
+        for symbol, own in self._split:
+            d_to_variant[symbol] = variant_errors[:, own] @ self._hidden[:, own].T
+            d_units[:, own] += to_variant[symbol, :, :-1].T @ variant_errors[:, own]
+
         d_units *= self._active
         d_to_hidden[:] = d_units @ self._inputs
         d_bias[:] = d_units.sum(axis=1, keepdims=True)
-        add_embedding_gradient(d_embeddings, self._windows, to_hidden.T @ d_units)
+        d_both = gradient[: d_embeddings.size + d_added.size].reshape(-1, shape.dimensions)
+        add_embedding_gradient(d_both, self._windows, to_hidden.T @ d_units)
+        d_embeddings[: shape.split] += d_added.sum(axis=0)
         return gradient / len(examples)
 
 

@@ -24,10 +24,10 @@ from swipelake.llm.common.rows import fold
 from swipelake.llm.common.tasks import Batches, annotate, summed, whole_text
 from swipelake.llm.common.words import SPACED, Words, chunks
 from swipelake.llm.likelihood.network import Shape, WindowNetwork
-from swipelake.llm.likelihood.vocabulary import EDGE, UNLISTED_WORDS, Vocabulary
+from swipelake.llm.likelihood.vocabulary import EDGE, ENDINGS, UNLISTED_WORDS, Vocabulary
 from swipelake.workspace import materialize
 
-SMALL_NETWORK = Shape()
+SMALL_NETWORK = Shape(split=ENDINGS, variants=32)
 
 _BATCH_WORDS = 4096
 
@@ -101,7 +101,9 @@ def train_masked_model(
     """
     if shape.symbols <= EDGE:
         raise ValueError(f"the network needs more than {EDGE} symbols")
-    vocabulary = Vocabulary.counted_over(documents, shape.symbols, max_words)
+    if shape.variants > 1 and shape.split != ENDINGS:
+        raise ValueError(f"the symbols with variants must be the {ENDINGS} endings")
+    vocabulary = Vocabulary.counted_over(documents, shape.symbols, max_words, shape.variants)
     model = MaskedModel(vocabulary.head(), WindowNetwork.untrained(shape, vocabulary.symbol_counts))
     for done, (first, end) in enumerate(list(pairwise(offsets_of(stages).tolist())) * epochs):
         texts = documents.where(fold(sum(stages)).between(first, end - 1)).select(whole_text())

@@ -1,8 +1,9 @@
 """From the words of a corpus to the fixed number of symbols that the network reads and predicts.
 
 The most frequent words have a symbol each. All others share symbols by their ending, which tells much about a
-word's language and role. The probability of a word is that of its symbol, times the word's share of the
-symbol's occurrences in the corpus. Words that do not repeat have one share together, and each must then be
+word's language and role, and a hash of the whole word picks a variant of that symbol, so that the network tells
+apart words that end alike. The probability of a word is that of its symbol's variant, times the word's share of the
+variant's occurrences in the corpus. Words that do not repeat have one share together, and each must then be
 spelled out. So a word never vouches for itself by its single occurrence, and gibberish is costly.
 
 Every word that repeats keeps its count. The frequent ones are listed in memory, and the rest stay in a table.
@@ -10,6 +11,7 @@ Every word that repeats keeps its count. The frequent ones are listed in memory,
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -45,7 +47,10 @@ def word_keys(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The listed words' `keys`, and a symbol and a log-share for each of them and then for each ending.
+    """The listed words' `keys`, and a symbol and a log-share for each of them and then for each class.
+
+    A class is an ending and a variant, the remainder of a word's key. Variants count as symbols here, and are
+    numbered as the network's `Shape` says.
 
     Attributes:
         symbol_counts: how often each symbol occurs in the corpus.
@@ -59,31 +64,42 @@ class Vocabulary:
     tail: DataFrame | None = None
 
     @classmethod
-    def counted_over(cls, documents: DataFrame, symbols: int, max_words: int) -> Vocabulary:
+    def counted_over(cls, documents: DataFrame, symbols: int, max_words: int, variants: int = 1) -> Vocabulary:
         """Count all words of all texts. Of those that repeat, list the most frequent and store the rest as `tail`.
 
         At most `max_words` are listed, but always all that have a symbol of their own.
         """
+        classes = ENDINGS * variants
         with working_tables() as tables:
             counts = materialize(_word_counts(documents))
             listed, tail = _head_and_tail(counts.where(F.col("count") > 1), symbols - EDGE - 1, max_words)
-            singles = _occurrences_by_ending(counts.where(F.col("count") == 1))
+            singles = _occurrences_by_class(counts.where(F.col("count") == 1), classes)
             if tail is not None:
                 # The model needs it for as long as the application runs.
                 tail = materialize(tail)
                 tables.pop()
 
-        # Each ending has one occurrence to spare, for the words that the corpus lacks.
+        # Each class has one occurrence to spare, for the words that the corpus lacks.
         frequencies = np.append(listed["count"], singles + 1)
         keys = listed["key"].to_numpy()
         own = EDGE + 1 + np.arange(len(keys))
-        assigned = np.append(np.where(own < symbols, own, keys % ENDINGS), np.arange(ENDINGS))
+        shared = np.r_[:ENDINGS, symbols : symbols + classes - ENDINGS]
+        assigned = np.append(np.where(own < symbols, own, shared[keys % classes]), shared)
         symbol_counts = np.bincount(assigned, frequencies, symbols)
         if tail is not None:
-            symbol_counts[:ENDINGS] += _occurrences_by_ending(tail)
+            symbol_counts[shared] += _occurrences_by_class(tail, classes)
         log_shares = np.log(frequencies / symbol_counts[assigned]).astype(np.float32)
         return cls(pd.Index(keys), assigned.astype(np.int32), log_shares, symbol_counts, tail)
 
+    @property
+    def classes(self) -> int:
+        return len(self.symbols) - len(self.keys)
+
+    @property
+    def _variant_nats(self) -> float:
+        """What a word's variant already tells of its spelling, and is not charged a second time."""
+        return math.log(self.classes / ENDINGS)
+
     def head(self) -> Vocabulary:
         """The part that tasks can be sent. It spells out the words of the tail, which `tail_gains` makes up for."""
         return replace(self, tail=None)
@@ -93,8 +109,9 @@ class Vocabulary:
         keys = word_keys(words)
         rows = self.keys.get_indexer(keys)
         spelled_bytes = (words.ends - words.starts) * (rows < 0)
-        rows = np.where(rows < 0, len(self.keys) + (keys & (ENDINGS - 1)), rows)
-        return self.symbols[rows], self.log_shares[rows] - _NATS_PER_SPELLED_BYTE * spelled_bytes
+        rows = np.where(rows < 0, len(self.keys) + keys % self.classes, rows)
+        spelling = np.maximum(_NATS_PER_SPELLED_BYTE * spelled_bytes - self._variant_nats, 0)
+        return self.symbols[rows], self.log_shares[rows] - spelling
 
     def unlisted(self, words: Words) -> pa.Array:
         """For each text, its distinct words that are not listed, as `UNLISTED_WORDS`."""
@@ -114,11 +131,13 @@ class Vocabulary:
 
         `texts` have a unique `id` and their `unlisted` words. Those without a word in the tail are left out.
         """
-        pooled = np.log(self.symbol_counts[:ENDINGS]) + self.log_shares[-ENDINGS:]
-        log_singles = F.lit(pooled.tolist())[F.pmod("key", F.lit(ENDINGS))]
-        each = F.log("count") - log_singles + F.col("bytes").cast("long") * _NATS_PER_SPELLED_BYTE
+        pooled = np.log(self.symbol_counts[self.symbols[-self.classes :]]) + self.log_shares[-self.classes :]
+        by_class = texts.sparkSession.createDataFrame(pa.table({"class": range(self.classes), "log_singles": pooled}))
+        spelling = F.greatest(F.col("bytes").cast("long") * _NATS_PER_SPELLED_BYTE - self._variant_nats, F.lit(0.0))
+        each = F.log("count") - F.col("log_singles") + spelling
         units = F.rint(each * _UNITS_PER_NAT).cast("long") * F.col("occurrences")
         counted = texts.select("id", F.inline("unlisted")).join(self.tail, "key")
+        counted = counted.join(F.broadcast(by_class), F.pmod("key", F.lit(self.classes)) == F.col("class"))
         return counted.groupBy("id").agg((F.sum(units) / _UNITS_PER_NAT).alias("gain"))
 
 
@@ -133,9 +152,9 @@ def _word_counts(documents: DataFrame) -> DataFrame:
     return by_batch.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _occurrences_by_ending(counts: DataFrame) -> np.ndarray:
-    totals = dict(counts.groupBy(F.pmod("key", F.lit(ENDINGS))).sum("count").collect())
-    return np.array([totals.get(ending, 0) for ending in range(ENDINGS)])
+def _occurrences_by_class(counts: DataFrame, classes: int) -> np.ndarray:
+    totals = dict(counts.groupBy(F.pmod("key", F.lit(classes))).sum("count").collect())
+    return np.array([totals.get(number, 0) for number in range(classes)])
 
 
 def _head_and_tail(repeated: DataFrame, min_words: int, max_words: int) -> tuple[pa.Table, DataFrame | None]:

@@ -1,5 +1,6 @@
 import math
 import random
+from dataclasses import replace
 from statistics import median
 
 import numpy as np
@@ -57,6 +58,34 @@ def test_held_out_words_are_predicted_from_both_sides(spark, model):
     assert scored[0]["pseudo_perplexity"] < 0.5 * math.sqrt(12) and scored[1]["pseudo_perplexity"] > 24
 
 
+def test_rarer_words_that_end_alike_are_told_apart_by_their_neighbours(spark):
+    def paired(seed: int, pairs: int, shift: int = 0) -> str:
+        numbers = random.Random(seed).choices(range(12), k=pairs)
+        return " ".join(f"{n}opening {(n + shift) % 12}closing" for n in numbers)
+
+    # These words are more frequent than the pairs, and take all the symbols that words can have to themselves.
+    frequent = " ".join(f"word{n}" for n in range(800))
+    corpus = documents(spark, [text for seed in range(1000) for text in (frequent, paired(seed, 9))])
+    trained = train_masked_model(corpus, stages=(1, 1))
+    counts, (fitting, mismatched) = trained.score(pa.array([paired(5000, 200), paired(5000, 200, shift=1)]))
+    assert (fitting - mismatched) / counts[0] > 1
+
+
+def test_a_network_with_variants_is_normalized_and_has_the_right_gradient():
+    shape, draw = replace(TINY, split=3, variants=4), np.random.default_rng(2)
+    weights = draw.normal(0, 0.5, len(WindowNetwork.untrained(shape, np.ones(25)).weights)).astype(np.float32)
+    network, windows, masked = WindowNetwork(shape, weights), draw.integers(0, 25, (25, 4)), np.arange(25)
+    assert np.exp(network.log_probabilities(windows[[0] * 25], masked)).sum() == pytest.approx(1, abs=1e-5)
+
+    def loss(change: np.ndarray) -> float:
+        return -WindowNetwork(shape, weights + change).log_probabilities(windows, masked).mean(dtype=float)
+
+    # A step may cross the kink of a rectified unit, so the slope on the other side is the one that counts.
+    steps = 1e-3 * np.eye(len(weights), dtype=np.float32)
+    slopes = np.array([[side * (loss(side * step) - loss(0 * step)) / 1e-3 for step in steps] for side in (-1, 1)])
+    assert np.abs(slopes - network.gradient(windows, masked)).min(axis=0).max() < 2e-3
+
+
 def test_a_score_is_the_sum_over_its_words_whatever_texts_lie_beside_it(model):
     texts = ["open1 close1 unheard OPEN2", "", "close3", bracketed(5, 9)]
     for text, score in zip(texts, model.score(pa.array(texts))[1]):
