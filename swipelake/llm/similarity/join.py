@@ -2,6 +2,7 @@
 
 1. Documents with the same set of shingles become one node, so that copies cost nothing further.
 2. Nodes that share a signature (see `prefixes`) share a bucket. Buckets with the same members are merged.
+   Chance meetings, which multiply as a corpus grows, are left out as soon as sizes or counts rule out a link.
 3. Pairs that share enough signatures, early enough in their prefixes, are verified on their whole texts.
 
 For groups it is enough to know that two nodes are connected somehow. So each bucket's members are first verified
@@ -13,7 +14,7 @@ the shape in which Spark's adaptive execution splits a hot key.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.llm.common.rows import fetch_rows, row_key
@@ -109,7 +110,11 @@ class _Index:
         sets = self.rows.where(F.col("size") > 0).groupBy("fingerprint", "size", "spare")
         sets = sets.agg(F.min(_precedence()).alias("first"), F.first("postings").alias("postings"))
         self.nodes = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
-        self.members = materialize(self._near_another_in_size(materialize(_shared_buckets(self.nodes))))
+        postings = self.nodes.select("node", "size", "spare", F.inline("postings").alias("bucket", "reach"))
+        members = materialize(_sharing_enough(_shared_buckets(postings.withColumn("signatures", F.lit(1)), similarity)))
+        # Buckets that differed only in a chance member are equal now.
+        members = materialize(_shared_buckets(members, similarity).drop("nodes"))
+        self.members = materialize(self._near_another_in_size(members))
 
         shared = self.members.groupBy("node").agg(F.sum("signatures").alias("shared"))
         involved = self.nodes.join(shared, "node").where(F.col("shared") > F.col("spare"))
@@ -165,12 +170,8 @@ class _Index:
         return pairs.where(is_linked("text_a", "text_b")).select("a", "b")
 
     def _near_another_in_size(self, members: DataFrame) -> DataFrame:
-        """The members for which another member of the bucket is of about the right size. Most meet only by chance.
-
-        Sizes are put into bands a little wider than the threshold allows, so a partner is in the same band or the next.
-        """
-        band = F.floor(F.log(100.5 / self._similarity.percent, "size"))
-        banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
+        """The members for which another member of the bucket is of about the right size."""
+        banded = members.withColumn("band", F.explode(F.array(*_size_bands(self._similarity))))
         shared_bands = materialize(banded.groupBy("bucket", "band").count().where(F.col("count") > 1))
         return banded.join(shared_bands, ["bucket", "band"], "left_semi").drop("band").distinct()
 
@@ -183,14 +184,37 @@ class _Index:
         return meetings.where(in_reach).groupBy(*pair).agg(is_enough.alias("enough")).where("enough").drop("enough")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of all buckets that have several.
+def _size_bands(similarity: Similarity) -> tuple[Column, Column]:
+    """The band of a set's `size` and the next. Bands are wider than the threshold allows, so partners share one."""
+    band = F.floor(F.log(100.5 / similarity.percent, "size"))
+    return band, band + 1
+
 
-    A bucket is named after its members. Should two names collide, that only adds pairs to verify.
+def _sharing_enough(members: DataFrame) -> DataFrame:
+    """The members that may share more signatures with one other member than they have spare, as partners do.
+
+    Two nodes have at most one bucket to themselves. Whatever else they share lies in buckets of three or more.
+    """
+    node = Window.partitionBy("node")
+    in_pair = F.when(F.col("nodes") == 2, F.col("signatures"))
+    in_larger = F.sum(F.when(F.col("nodes") > 2, F.col("signatures")).otherwise(0)).over(node)
+    at_most = in_larger + F.coalesce(in_pair, F.max(in_pair).over(node), F.lit(0))
+    return members.withColumn("enough", at_most > F.col("spare")).where("enough").drop("enough", "nodes")
+
+
+def _shared_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the buckets in which two may be of about the same size, with each bucket's number of `nodes`.
+
+    Buckets are renamed after their members, which merges equal ones. Should two names collide, that only adds pairs
+    to verify.
     """
-    postings = nodes.select("node", "size", "spare", F.inline("postings"))
     name = F.bit_xor(F.xxhash64("node"))
-    named = postings.groupBy("signature").agg(name.alias("bucket"), F.count("*").alias("nodes"))
-    shared = postings.join(materialize(named.where(F.col("nodes") > 1)), "signature")
-    members = shared.groupBy("bucket", "node", "size", "spare")
-    return members.agg(F.count("*").alias("signatures"), F.max("reach").alias("reach"))
+    # Each node sets a bit for either of its bands, so fewer than two bits a node are set if any share a band.
+    one = F.lit(1).cast("long")
+    lower, upper = (F.call_function("shiftleft", one, (band % 64).cast("int")) for band in _size_bands(similarity))
+    bands = F.bit_count(F.bit_or(lower.bitwiseOR(upper)))
+    named = members.groupBy("bucket").agg(name.alias("name"), F.count("*").alias("nodes"), bands.alias("bands"))
+    shared = members.join(materialize(named.where(F.col("bands") < 2 * F.col("nodes")).drop("bands")), "bucket")
+    return shared.groupBy(F.col("name").alias("bucket"), "node", "size", "spare").agg(
+        F.sum("signatures").alias("signatures"), F.max("reach").alias("reach"), F.max("nodes").alias("nodes")
+    )

@@ -81,6 +81,8 @@ def test_linked_sets_share_enough_signatures_within_reach(words, percent, counts
     candidates = {pair for pair, count in shared.items() if count > spare(*pair)}
     links = brute_force_links([shingles(text, words) for text in texts], percent)
     assert links and links <= candidates
+    met = Counter((a, b) for members in buckets.values() for (a, _), (b, _) in combinations(members, 2))
+    assert all(met[a, b] > max(spare(a), spare(b)) for a, b in links)
 
 
 def test_combinations_of_frequent_tokens_stay_proportional_to_the_size():
@@ -126,6 +128,26 @@ def test_a_crowd_of_near_copies_among_odd_rows_takes_few_checks_and_leaves_one(s
     assert sum(checked) < 10 * len(crowd)
 
 
+def test_chance_meetings_do_not_make_the_buckets_outgrow_the_corpus(spark, monkeypatch):
+    similarity, draw, texts = Similarity(1, 90, counters=1 << 11), random.Random(4), []
+    # Made-up texts, which have words in common only by chance. Every tenth has a near copy.
+    for number in range(500):
+        words = [f"w{word}" for word in draw.sample(range(200_000), int(20 * 15 ** draw.random()))]
+        texts += [" ".join(words[cut:]) for cut in range(1 + (number % 10 == 0))]
+    compared, near_in_size = [], join._Index._near_another_in_size
+
+    def counting(index, members):
+        compared.append(members.count())
+        return near_in_size(index, members)
+
+    monkeypatch.setattr(join._Index, "_near_another_in_size", counting)
+    for corpus in (texts[: len(texts) // 5], texts):
+        found = records(similarity_groups(documents(spark, corpus), similarity))
+        assert [(row["n_shingles"], row["component_id"]) for row in found] == brute_force_groups(corpus, similarity)
+    in_a_fifth, in_all = compared
+    assert in_all < 2 * 5 * in_a_fifth
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, []), Similarity(counters=64)).isEmpty()
 
