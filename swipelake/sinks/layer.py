@@ -61,11 +61,14 @@ class Layer:
             with staged(rows.select(*self.schema.names), self.folder) as stored:
                 self.write_batch(stored, batch_id, measured(stored, row_bytes(stored)))
         elif size.rows:
-            self._publish(batch_id, self._drafted(rows.coalesce(size.files(self._file_bytes)), size))
+            self._publish(batch_id, self._drafted(size.gathered(rows, size.files(self._file_bytes)), size))
 
     def write_through(self, rows: DataFrame, batch_id: int, at_most: BatchSize) -> None:
         """Like `write_batch`, for rows that are parsed on their way to the files, from records of a known size."""
-        draft = self._drafted(rows.coalesce(parsing_file_count(at_most.bytes, self._file_bytes)), at_most)
+        if not at_most.rows:
+            self.folder.create()
+            return
+        draft = self._drafted(at_most.gathered(rows, parsing_file_count(at_most.bytes, self._file_bytes)), at_most)
         if read_files(draft.spark, [draft.path], self.schema, self._format).isEmpty():
             draft.remove()
         else:

@@ -1,7 +1,7 @@
 """Choosing how many files to write: one for a little data, and parallel tasks for a lot."""
 
 import math
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 from swipelake.operators.joins import lookup_join
 from swipelake.session import shuffle_width
+from swipelake.sizes import fits_one_task, stored_bytes
 from swipelake.workspace import materialize
 
 FILE_BYTES = 128 << 20
@@ -26,10 +27,27 @@ _MAX_WAVES = 16
 
 
 class BatchSize(NamedTuple):
-    """The rows of a batch, and their rough bytes before compression."""
+    """The rows of a batch, and their rough bytes before compression.
+
+    Attributes:
+        sparse: whether they are a small part of much data, all of which is read to find them.
+    """
 
     rows: int
     bytes: int
+    sparse: bool = False
+
+    def within(self, source: DataFrame) -> Self:
+        """The same size, for rows that a filter picks from the stored `source`."""
+        return self._replace(sparse=not fits_one_task(source) and (stored_bytes(source) or 0) > 2 * self.bytes)
+
+    def gathered(self, rows: DataFrame, writers: int) -> DataFrame:
+        """The batch in at most so many tasks.
+
+        Merged tasks also take over all the reading before them. A sparse batch has too few writers for that,
+        so its rows are shuffled to them.
+        """
+        return rows.repartition(writers) if self.sparse else rows.coalesce(writers)
 
     def files(self, file_bytes: int) -> int:
         return file_count(self.bytes, file_bytes)

@@ -200,7 +200,8 @@ class _RowLayers:
         if name == "quarantine":
             layer.write_batch(rows, batch_id)
         else:
-            layer.write_through(rows, batch_id, measured(records, F.octet_length("value")))
+            # The files may also hold a backlog that lies before the start position.
+            layer.write_through(rows, batch_id, measured(records, F.octet_length("value")).within(records))
 
     def _for_each_layer(self, spark: SparkSession, write: Callable[[str], None]) -> None:
         with ThreadPoolExecutor(len(self.layers)) as pool:
