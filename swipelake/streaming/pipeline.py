@@ -161,9 +161,10 @@ class Pipeline:
 
 @dataclass(frozen=True)
 class _RowLayers:
-    """A sink that writes one batch of records to several layers at the same time, without a shuffle.
+    """A sink that writes one batch of records to several layers at the same time.
 
-    Whatever its size, a batch is parsed once, fetched from a broker once, and never held in memory.
+    Whatever its size, a batch is parsed once, fetched from a broker once, and never held in memory. Only a layer
+    that keeps a small part of a large batch, as quarantine usually does, has its rows shuffled.
     """
 
     layers: Mapping[str, Layer]
@@ -187,7 +188,7 @@ class _RowLayers:
 
         def write(name: str) -> None:
             shaped = _FROM_PARSED[name](rows) if name in _FROM_PARSED else rows
-            self.layers[name].write_batch(shaped, batch_id, BatchSize(*sizes[name]))
+            self.layers[name].write_batch(shaped, batch_id, BatchSize(*sizes[name]).within(rows))
 
         with staged(parsed.withColumn("_bytes", F.octet_length("value")), self.staging) as rows:
             sizes = rows.agg(*(batch_size(F.col("_bytes"), shares[name]).alias(name) for name in self.layers)).first()

@@ -1,6 +1,7 @@
 """Many tasks share the reading of a large batch, however little of it a layer keeps. All messages are made up."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,13 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.plans.ingest.drills import lake_replay_repair
 from swipelake.plans.ingest.positions import stream_start_latest
 from swipelake.sinks.sizing import BatchSize
 from swipelake.sources import topics
 from swipelake.sources.files import stream_files
+from swipelake.streaming import pipeline
+from swipelake.workspace import staged
 from tests.compare import assert_rows
 from tests.samples import AS_IF_MEDIUM, configured, message, record
 
@@ -60,3 +64,29 @@ def test_a_skipped_backlog_is_not_left_to_one_task(spark, topic, output, reads,
     assert_rows(bronze.select("offset"), [(offset,) for offset in (38, 39, 1000) if offset >= first_offset])
     assert set(files_per_batch(output, "bronze")) == {1}
     assert reads.most_in_a_task() == FILE_ROWS
+
+
+@pytest.fixture
+def staged_reads(reads, monkeypatch) -> Reads:
+    """The reads of the parsed batches, from which each row layer picks its own."""
+
+    @contextmanager
+    def watched_stage(rows, parent):
+        with staged(rows, parent) as stored:
+            yield reads.watched(stored)
+
+    monkeypatch.setattr(pipeline, "staged", watched_stage)
+    return reads
+
+
+def send_two_hours(topic, usual: str, rare: str) -> None:
+    """Three files an hour, each with one `rare` message."""
+    for arrival in ("10:00:00", "11:00:00") * 3:
+        topic.send(rare, *[usual] * (FILE_ROWS - 1), arrival=arrival)
+
+
+def test_a_lake_under_repair_shares_the_search_for_its_few_rejects(spark, topic, output, staged_reads):
+    send_two_hours(topic, usual=message(), rare="broken")
+    totals = lake_replay_repair(spark, topic.data_dir, output)
+    assert_rows(totals.where("layer = 'quarantine'").select("stage", "row_count"), [(1, 3), (2, 3), (3, 3), (4, 6)])
+    assert staged_reads.most_in_a_task() == FILE_ROWS
