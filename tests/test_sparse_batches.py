@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from swipelake.plans.ingest.drills import lake_replay_repair
 from swipelake.plans.ingest.positions import stream_start_latest
+from swipelake.plans.maintenance.replay import stream_recovery_loop
 from swipelake.sinks.sizing import BatchSize
 from swipelake.sources import topics
 from swipelake.sources.files import stream_files
@@ -90,3 +91,11 @@ def test_a_lake_under_repair_shares_the_search_for_its_few_rejects(spark, topic,
     totals = lake_replay_repair(spark, topic.data_dir, output)
     assert_rows(totals.where("layer = 'quarantine'").select("stage", "row_count"), [(1, 3), (2, 3), (3, 3), (4, 6)])
     assert staged_reads.most_in_a_task() == FILE_ROWS
+
+
+def test_the_recovery_loop_shares_the_search_for_its_few_rejects(spark, topic, output, staged_reads):
+    send_two_hours(topic, usual=message(), rare=message().replace("txn_id", "transaction_id"))
+    totals = stream_recovery_loop(spark, topic.data_dir, output).select("layer", "row_count")
+    assert_rows(totals, [("bronze", 61), ("quarantine", 6), ("silver", 55), ("raw_csv", 55), ("gold", 0)])
+    assert files_per_batch(output, "quarantine") == [1, 1]
+    assert staged_reads.most_in_a_task() == FILE_ROWS
