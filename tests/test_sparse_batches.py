@@ -10,7 +10,7 @@ from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.plans.ingest.drills import lake_replay_repair
+from swipelake.plans.ingest.drills import lake_replay_repair, medallion_restart
 from swipelake.plans.ingest.positions import stream_start_latest
 from swipelake.plans.maintenance.replay import stream_recovery_loop
 from swipelake.sinks.sizing import BatchSize
@@ -99,3 +99,12 @@ def test_the_recovery_loop_shares_the_search_for_its_few_rejects(spark, topic, o
     assert_rows(totals, [("bronze", 61), ("quarantine", 6), ("silver", 55), ("raw_csv", 55), ("gold", 0)])
     assert files_per_batch(output, "quarantine") == [1, 1]
     assert staged_reads.most_in_a_task() == FILE_ROWS
+
+
+def test_a_restarted_job_shares_the_search_for_a_few_payments_among_rejects(spark, topic, output, staged_reads):
+    send_two_hours(topic, usual="broken", rare=message())
+    totals = medallion_restart(spark, topic.data_dir, output).select("run", "layer", "row_count")
+    each_run = {"bronze": 30, "quarantine": 27, "silver": 3, "raw_csv": 3, "gold": 0}
+    assert_rows(totals, [(run, *added) for run in (1, 2) for added in each_run.items()])
+    assert files_per_batch(output, "silver") == files_per_batch(output, "raw_csv") == [1, 1]
+    assert staged_reads.most_in_a_task() == FILE_ROWS
