@@ -26,7 +26,7 @@ from swipelake.operators import messages
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat
 from swipelake.operators.windows import CARD_MINUTES, Windows, to_gold
 from swipelake.sinks.layer import Layer
-from swipelake.sinks.sizing import FILE_BYTES, BatchSize, batch_size, measured
+from swipelake.sinks.sizing import FILE_BYTES, BatchSize, batch_size, measured, row_bytes
 from swipelake.sizes import stored_bytes
 from swipelake.sources.files import no_rows
 from swipelake.sources.topics import Subscription, subscribe
@@ -190,7 +190,7 @@ class _RowLayers:
             shaped = _FROM_PARSED[name](rows) if name in _FROM_PARSED else rows
             self.layers[name].write_batch(shaped, batch_id, BatchSize(*sizes[name]).within(rows))
 
-        with staged(parsed.withColumn("_bytes", F.octet_length("value")), self.staging) as rows:
+        with staged(parsed.withColumn("_bytes", row_bytes(bronze)), self.staging) as rows:
             sizes = rows.agg(*(batch_size(F.col("_bytes"), shares[name]).alias(name) for name in self.layers)).first()
             self._for_each_layer(rows.sparkSession, write)
 
@@ -202,7 +202,7 @@ class _RowLayers:
             layer.write_batch(rows, batch_id)
         else:
             # The files may also hold a backlog that lies before the start position.
-            layer.write_through(rows, batch_id, measured(records, F.octet_length("value")).within(records))
+            layer.write_through(rows, batch_id, measured(records, row_bytes(records)).within(records))
 
     def _for_each_layer(self, spark: SparkSession, write: Callable[[str], None]) -> None:
         with ThreadPoolExecutor(len(self.layers)) as pool:
