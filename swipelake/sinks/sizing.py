@@ -42,12 +42,12 @@ class BatchSize(NamedTuple):
         return self._replace(sparse=not fits_one_task(source) and (stored_bytes(source) or 0) > 2 * self.bytes)
 
     def gathered(self, rows: DataFrame, writers: int) -> DataFrame:
-        """The batch in at most so many tasks.
+        """The batch in about so many tasks.
 
         Merged tasks also take over all the reading before them. A sparse batch has too few writers for that,
         so its rows are shuffled to them.
         """
-        return rows.repartition(writers) if self.sparse else rows.coalesce(writers)
+        return rows.repartition(writers) if self.sparse else _merged_evenly(rows, writers)
 
     def files(self, file_bytes: int) -> int:
         return file_count(self.bytes, file_bytes)
@@ -57,6 +57,18 @@ class BatchSize(NamedTuple):
         return max(self.rows * file_bytes // max(self.bytes, 1), 1)
 
 
+def _merged_evenly(rows: DataFrame, writers: int) -> DataFrame:
+    """Merge tasks as far as none gets more than a writer's share of them. Fewer than twice `writers` remain.
+
+    Forcing eleven tasks into ten would save one file, and leave the batch waiting for a task that reads double.
+    """
+    if writers > 1:
+        tasks = rows.rdd.getNumPartitions()
+        if tasks > writers:
+            writers = math.ceil(tasks / (tasks // writers))
+    return rows.coalesce(writers)
+
+
 def file_count(batch_bytes: int, file_bytes: int, writers: int = _WRITERS) -> int:
     """How many files to write: full ones, or down to an eighth full if that puts up to `writers` tasks to work."""
     full_files = batch_bytes / file_bytes

@@ -6,11 +6,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from swipelake.plans.ingest import layers
+from swipelake.plans.ingest.drills import medallion_restart
 from swipelake.plans.maintenance.replay import stream_recovery_loop
+from swipelake.sinks.sizing import BatchSize
 from swipelake.streaming.pipeline import PipelineSettings
-from tests.samples import configured
+from tests.compare import assert_rows
+from tests.samples import configured, message
 
 FILE_ROWS = 10
 
@@ -42,3 +46,23 @@ def test_records_without_a_message_are_not_left_to_one_writer(
     for layer in written:
         rows = rows_per_writer(output, layer)
         assert sum(rows) == 4 * FILE_ROWS and max(rows) <= FILE_ROWS
+
+
+def test_no_writer_of_a_restarted_job_reads_twice_as_much_as_the_others(spark, topic, output, monkeypatch):
+    # Each run is read by nine tasks, and is large enough for eight writers.
+    monkeypatch.setattr(layers, "PipelineSettings", partial(PipelineSettings, file_bytes=4000))
+    for arrival in ("10:00:00", "11:00:00") * 9:
+        topic.send(*[message()] * FILE_ROWS, arrival=arrival)
+    totals = medallion_restart(spark, topic.data_dir, output).select("run", "layer", "row_count")
+    each_run = {"bronze": 90, "quarantine": 0, "silver": 90, "raw_csv": 90, "gold": 0}
+    assert_rows(totals, [(run, *added) for run in (1, 2) for added in each_run.items()])
+    assert set(rows_per_writer(output, "bronze")) == set(rows_per_writer(output, "silver")) == {FILE_ROWS}
+
+
+@pytest.mark.parametrize(
+    ("tasks", "writers", "shares"),
+    [(11, 10, [1] * 11), (12, 5, [2] * 6), (12, 4, [3] * 4), (12, 1, [12]), (3, 8, [1] * 3), (0, 8, [])],
+)
+def test_a_writer_takes_over_no_more_than_its_share_of_tasks(spark, tasks, writers, shares):
+    merged = BatchSize(rows=tasks, bytes=8 * tasks).gathered(spark.range(tasks, numPartitions=tasks or 1), writers)
+    assert [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()] == shares
