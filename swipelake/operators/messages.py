lake_replay_repair: stop reading the same stored rows again

Symptom: Repairing a lake of 658,268 records read 14,791,794 rows, in 65 file scans and 92 stages.
Evidence: Each replay scanned and parsed bronze three times, once per rebuilt layer (3,177,354 rows), and the totals scanned the layers stage by stage (16 scans, 5,706,586 rows).
Fix: Share one scan among its readers. Silver's write sets the rejects aside for quarantine, gold is added up from the new silver, and each layer is totalled for all stages at once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1402 -> 1378 s, shuffle 0.31 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 12.73 -> 8.23 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5811 -> 5566 s, shuffle 1.86 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 76.14 -> 49.16 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1392 -> 1355 s, shuffle 0.31 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 12.73 -> 8.23 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -94,9 +94,13 @@ def to_quarantine(parsed: DataFrame) -> DataFrame:
     )
 
 
-def to_silver(parsed: DataFrame) -> DataFrame:
-    """The accepted payments among parsed bronze rows, typed, with their message and event time."""
-    return parsed.where("accepted").withColumnRenamed("value", "json_str").select(*SILVER.names)
+def to_silver(parsed: DataFrame, with_rejects: bool = False) -> DataFrame:
+    """The accepted payments among parsed bronze rows, typed, with their message and event time.
+
+    `with_rejects` keeps the other rows and the flag `accepted` too, for a write that sets them aside.
+    """
+    rows = parsed.withColumnRenamed("value", "json_str")
+    return rows.select(*SILVER.names, "accepted") if with_rejects else rows.where("accepted").select(*SILVER.names)
 
 
 def to_mirror(parsed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.payments import all_present
 from swipelake.functions.times import DAY, MINUTE, interval, micros, period_start, shifted
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat, timed_payments
+from swipelake.schemas import SILVER
 
 LATENESS = 5 * MINUTE
 
@@ -131,9 +132,10 @@ def merged_measures() -> list[Column]:
 def to_gold(
     records: DataFrame, windows: Windows = CARD_MINUTES, message_format: MessageFormat = PAYMENT_FORMAT
 ) -> DataFrame:
-    """Count, total, mean and largest amount per key and window, from records or bronze rows.
+    """Count, total, mean and largest amount per key and window, from records, bronze rows or silver rows.
 
     Repeated messages all count. Currencies and statuses are added together unless they are keys.
     """
-    payments = timed_payments(records, *windows.keys, "amount", message_format=message_format)
+    is_parsed = records.columns == SILVER.names
+    payments = records if is_parsed else timed_payments(records, *windows.keys, "amount", message_format=message_format)
     return per_window(payments, windows, amount_measures())

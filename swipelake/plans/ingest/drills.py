@@ -3,8 +3,6 @@
 Run them against new storage or a new Spark version before trusting it with the live job.
 """
 
-from functools import reduce
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,9 +105,9 @@ def lake_replay_repair(spark: SparkSession, data_dir: str, output: str | None =
         Pipeline.replay,
         lambda job: inbox.feed(hours[-1:], job.queries()),
     )
-    totals = []
-    for number, stage in enumerate(stages, 1):
+    snapshots = []
+    for stage in stages:
         pipeline = catch_up_pipeline(root, inbox.topic)
         stage(pipeline)
-        totals.append(pipeline.totals().select(F.lit(number).alias("stage"), "*"))
-    return reduce(DataFrame.union, totals)
+        snapshots.append(pipeline.snapshot())
+    return pipeline.totals(stages=snapshots)

@@ -1,7 +1,7 @@
 """A layer: a folder that gains one subfolder `batch_id=N` of few, compact files per batch."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -9,13 +9,22 @@ from pyspark.sql.types import StructType
 
 from swipelake.batches import BATCH_ID, Batches
 from swipelake.folders import Draft, Folder
+from swipelake.session import with_settings
 from swipelake.sinks.numbered import VERSION
 from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, measured, parsing_file_count, row_bytes
-from swipelake.sources.files import FORMAT_OPTIONS, read_files, stream_files
+from swipelake.sources.files import FORMAT_OPTIONS, no_rows, read_files, stream_files
 from swipelake.workspace import staged
 
 log = logging.getLogger(__name__)
 
+# Spark sorts the rows of a partitioned write, unless a task may keep more files open than it needs.
+_TWO_FILES_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
+# Each open file buffers a row group. Two of these take as much memory as one of Parquet's usual size.
+_HALF_ROW_GROUPS = {"parquet.block.size": str(64 << 20)}
+
+type RejectSink = Callable[[DataFrame], None]
+
 
 class Layer:
     """Writes, reads and prunes the batches of one layer.
@@ -78,14 +87,15 @@ class Layer:
         """Publish the result of a batch job as the next batch, in the files that its tasks produce."""
         self._publish(max(self.batch_ids(), default=-1) + 1, self._drafted(rows))
 
-    def replace(self, rows: DataFrame, through: int | None = None) -> None:
+    def replace(self, rows: DataFrame, through: int | None = None, set_aside: RejectSink | None = None) -> None:
         """Let `rows` take the place of all batches, or of those `through` a number. A stream may then add more.
 
         What they replace stays in storage, for readers that are under way, and is listed by `expired`.
+        With `set_aside`, the layer keeps the rows whose flag `accepted` is true, and hands the others to it.
         """
         if self.folder.numbers(VERSION):
             raise FileExistsError(f"{self.folder} holds a table with versions, not a layer")
-        self._batches.replace_all(self._drafted(rows), through)
+        self._batches.replace_all(self._sifted(rows, set_aside) if set_aside else self._drafted(rows), through)
 
     def backfill(self, rows: DataFrame, scatter: Column) -> None:
         """Publish all batches of rows that carry a `batch_id` in one write, then apply retention.
@@ -104,16 +114,23 @@ class Layer:
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all. A missing layer is an empty one."""
         current = self._batches.current()
-        paths = [current[batch_id].path for batch_id in (current if batch_ids is None else batch_ids)]
-        # Under retention a batch may expire while it is read. Otherwise a missing file is an error.
-        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": str(self._keep is not None)}
-        return read_files(self.folder.spark, paths, self.schema, self._format, **options)
+        return self._read([current[batch_id].path for batch_id in (current if batch_ids is None else batch_ids)])
 
     def read_batches(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """Like `read`, with each row's `batch_id`."""
         number = F.regexp_extract("_metadata.file_path", r"=(-?\d+)/[^/]+\z", 1)
         return self.read(batch_ids).withColumn(BATCH_ID, number.cast("bigint"))
 
+    def snapshot(self) -> set[str]:
+        """The folders in which readers find the rows now. New batches and replays leave those as they are."""
+        return {folder.path for folder in self._batches.current().values()}
+
+    def read_snapshots(self, snapshots: Sequence[set[str]]) -> tuple[DataFrame, list[Column]]:
+        """The rows of several snapshots in one scan, and for each snapshot the condition that it holds a row."""
+        folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        rows = self._read(sorted(set().union(*snapshots))).withColumn("_folder", folder_name)
+        return rows, [F.col("_folder").isin([path.rpartition("/")[2] for path in paths]) for paths in snapshots]
+
     def stream(self) -> DataFrame:
         """The rows of a Parquet layer's present and future batches, as a stream."""
         self.folder.create()
@@ -128,6 +145,11 @@ class Layer:
         """The stored folders that are beyond retention or were replaced. They can be removed by hand."""
         return self._batches.expired(self._keep)
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        # Under retention a batch may expire while it is read. Otherwise a missing file is an error.
+        options = {"recursiveFileLookup": "true", "ignoreMissingFiles": str(self._keep is not None)}
+        return read_files(self.folder.spark, paths, self.schema, self._format, **options)
+
     def _drafted(self, rows: DataFrame, size: BatchSize | None = None) -> Draft:
         writer = self._writer(rows.select(*self.schema.names))
         if size:
@@ -136,6 +158,23 @@ class Layer:
             writer.save(draft.path)
         return draft
 
+    def _sifted(self, rows: DataFrame, set_aside: RejectSink) -> Draft:
+        """A draft of the `accepted` rows. The same write stores the others apart, so `set_aside` reads only those."""
+        spark = rows.sparkSession
+        writer = self._writer(rows.select(*self.schema.names, F.col("accepted").cast("int")))
+        with self.folder.drafting() as both:
+            with with_settings(spark, _TWO_FILES_UNSORTED):
+                writer.options(**_HALF_ROW_GROUPS).partitionBy("accepted").save(both.path)
+            kept, others = both.part("accepted", 1), both.part("accepted", 0)
+            rejects = read_files(spark, [others.path] if others.exists() else [], self.schema, self._format)
+            set_aside(rejects.withColumn("accepted", F.lit(False)))
+            if kept.exists():
+                kept.move_to(Draft(self.folder))
+            else:
+                kept = self._drafted(no_rows(spark, self.schema))
+            both.remove()
+        return kept
+
     def _publish(self, batch_id: int, draft: Draft) -> None:
         self._batches.publish(batch_id, draft)
         log.info("published batch %d of %s", batch_id, self.folder)

@@ -11,13 +11,13 @@ rows that it has yet to see.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake import schemas
@@ -43,6 +43,8 @@ PREVIEW_ROWS = 10
 
 _FROM_PARSED = {"quarantine": messages.to_quarantine, "silver": messages.to_silver, "raw_csv": messages.to_mirror}
 
+type Snapshot = Mapping[str, set[str]]
+
 
 @dataclass(frozen=True)
 class PipelineSettings:
@@ -97,17 +99,26 @@ class Pipeline:
 
         Gold gets every row of the windows that the stream has closed, the late ones too. Open windows stay in
         the checkpoint, so the job can go on afterwards. Bronze and the CSV mirror are not touched.
+
+        Bronze is parsed once: silver's write sets the rejects aside, and gold is added up from the new silver.
         """
         if self._settings.keep_batches or "bronze" not in self.layers:
             raise ValueError("a replay needs a bronze layer from which retention removes nothing")
         bronze, message_format = self.layers["bronze"], self._settings.message_format
         if not bronze.has_batches():
             return
-        for name in self.layers.keys() & {"quarantine", "silver"}:
-            self.layers[name].replace(_rows_of(name, bronze.read(), message_format), through=bronze.batch_ids()[-1])
+        last = bronze.batch_ids()[-1]
+        silver, quarantine = self.layers.get("silver"), self.layers.get("quarantine")
+        if silver and quarantine:
+            rows = _rows_of("silver", bronze.read(), message_format, with_rejects=True)
+            silver.replace(rows, last, set_aside=lambda rejects: quarantine.replace(_quarantined(rejects), last))
+        else:
+            for name in self.layers.keys() & {"quarantine", "silver"}:
+                self.layers[name].replace(_rows_of(name, bronze.read(), message_format), last)
         if "gold" in self.layers and (done := last_committed(self._checkpoints / "gold")):
             is_closed = self._settings.windows.is_closed_by(F.timestamp_millis(F.lit(done.watermark_millis)))
-            self.layers["gold"].replace(self._gold(bronze.read()).where(is_closed), through=done.batch_id)
+            payments = silver.read([last]) if silver and self._silver_suffices_for_gold() else bronze.read()
+            self.layers["gold"].replace(self._gold(payments).where(is_closed), through=done.batch_id)
 
     def queries(self) -> list[Query]:
         """Subscribe to the topic, and describe the queries that make up the job."""
@@ -123,13 +134,22 @@ class Pipeline:
         """The batches that each layer holds."""
         return {name: set(layer.batch_ids()) for name, layer in self.layers.items()}
 
-    def totals(self, batch_ids: Mapping[str, set[int]] | None = None) -> DataFrame:
+    def snapshot(self) -> Snapshot:
+        """Where readers find each layer now."""
+        return {name: layer.snapshot() for name, layer in self.layers.items()}
+
+    def totals(self, batch_ids: Mapping[str, set[int]] | None = None, stages: Sequence[Snapshot] = ()) -> DataFrame:
         """Per layer, as read back: its rows, the records that they stand for, and their total amount.
 
-        `batch_ids` limits each layer to some of its batches.
+        `batch_ids` limits each layer to some of its batches. With `stages` instead, each of those snapshots is
+        totalled as a `stage`, numbered from 1. A batch that several of them share is read once.
         """
-        batch_ids = batch_ids or self.batch_ids()
-        parts = (_layer_totals(name, layer.read(batch_ids[name])) for name, layer in self.layers.items())
+        if stages:
+            held = {name: layer.read_snapshots([each[name] for each in stages]) for name, layer in self.layers.items()}
+            parts = (_layer_totals(name, rows, in_stages) for name, (rows, in_stages) in held.items())
+        else:
+            batch_ids = batch_ids or self.batch_ids()
+            parts = (_layer_totals(name, layer.read(batch_ids[name])) for name, layer in self.layers.items())
         return reduce(DataFrame.union, parts)
 
     def _queries_on(self, records: DataFrame) -> list[Query]:
@@ -147,6 +167,11 @@ class Pipeline:
     def _gold(self, records: DataFrame) -> DataFrame:
         return to_gold(records, self._settings.windows, self._settings.message_format)
 
+    def _silver_suffices_for_gold(self) -> bool:
+        """It doesn't if gold is keyed by something that silver leaves out, such as the broker partition."""
+        kept = {member.name for member in self._settings.message_format.schema if member in schemas.SILVER.fields}
+        return kept >= {*self._settings.windows.keys, "amount"}
+
     def _layer(self, root: Folder, name: str) -> Layer:
         fixed = {
             "bronze": schemas.BRONZE,
@@ -224,20 +249,34 @@ def print_batches(stream: DataFrame, checkpoint: Folder) -> Query:
     return Query(stream, show, checkpoint)
 
 
-def _rows_of(name: str, bronze: DataFrame, message_format: MessageFormat) -> DataFrame:
+def _rows_of(name: str, bronze: DataFrame, message_format: MessageFormat, **options: bool) -> DataFrame:
     """What one row layer holds of bronze rows, with a parse of its own that reads no more than it needs."""
     if name == "bronze":
         return bronze
     needed = message_format.narrowed() if name == "quarantine" else message_format
-    return _FROM_PARSED[name](messages.parse(bronze, needed))
+    return _FROM_PARSED[name](messages.parse(bronze, needed), **options)
+
+
+def _quarantined(rejects: DataFrame) -> DataFrame:
+    """The rows that a write of silver has set aside, as quarantine holds them."""
+    return messages.to_quarantine(rejects.withColumnRenamed("json_str", "value"))
 
 
-def _layer_totals(name: str, rows: DataFrame) -> DataFrame:
+def _layer_totals(name: str, rows: DataFrame, in_stages: Sequence[Column] = ()) -> DataFrame:
+    """One row of totals or, given which rows are in each of several stages, one for each."""
     amounts = [column for column in ("amount", "sum_amount") if column in rows.columns]
-    records = F.coalesce(F.sum("txn_count"), F.lit(0)) if name == "gold" else F.count("*")
-    return rows.agg(
-        F.lit(name).alias("layer"),
-        F.count("*").alias("row_count"),
-        records.alias("record_count"),
-        (F.sum(amounts[0]) if amounts else F.lit(None).cast("double")).alias("sum_amount"),
-    )
+    amount = F.col(amounts[0]) if amounts else F.lit(None).cast("double")
+    records = F.col("txn_count") if name == "gold" else F.lit(1)
+
+    def measures(included: Column) -> list[Column]:
+        return [
+            F.lit(name).alias("layer"),
+            F.count_if(included).alias("row_count"),
+            F.coalesce(F.sum(F.when(included, records)), F.lit(0)).alias("record_count"),
+            F.sum(F.when(included, amount)).alias("sum_amount"),
+        ]
+
+    if not in_stages:
+        return rows.agg(*measures(F.lit(True)))
+    stages = (F.struct(F.lit(number).alias("stage"), *measures(is_in)) for number, is_in in enumerate(in_stages, 1))
+    return rows.agg(F.array(*stages).alias("stages")).select(F.inline("stages"))
