@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +11,15 @@ from swipelake.batches import BATCH_ID, Batches
 from swipelake.folders import Draft, Folder
 from swipelake.session import with_settings
 from swipelake.sinks.numbered import VERSION
-from swipelake.sinks.sizing import FILE_BYTES, BatchSize, arranged_in_files, measured, parsing_file_count, row_bytes
+from swipelake.sinks.sizing import (
+    FILE_BYTES,
+    BatchSize,
+    arranged_in_files,
+    batch_size,
+    measured,
+    parsing_file_count,
+    row_bytes,
+)
 from swipelake.sources.files import FORMAT_OPTIONS, no_rows, read_files, stream_files
 from swipelake.workspace import staged
 
@@ -60,17 +68,25 @@ class Layer:
     def has_batches(self) -> bool:
         return bool(self.batch_ids())
 
-    def write_batch(self, rows: DataFrame, batch_id: int, size: BatchSize | None = None) -> None:
+    def write_batch(
+        self, rows: DataFrame, batch_id: int, size: BatchSize | None = None, set_aside: RejectSink | None = None
+    ) -> None:
         """Publish one batch, then apply retention. Writing a batch again leaves one copy of it.
 
         An empty batch is skipped, so that quiet periods don't push real data out. `rows` are computed
-        once: unless their `size` is given, they are staged in a hidden folder to be measured.
+        once: unless their `size` is given, they are staged in a hidden folder, and measured on their way there.
+        `set_aside` works as in `replace`, for a batch whose accepted rows have a known `size` above zero.
         """
+        if set_aside and not (size and size.rows):
+            raise ValueError("rejects can be set aside only from a measured batch that has accepted rows")
         if size is None:
-            with staged(rows.select(*self.schema.names), self.folder) as stored:
-                self.write_batch(stored, batch_id, measured(stored, row_bytes(stored)))
+            rows, observed = rows.select(*self.schema.names), Observation()
+            bytes_per_row = row_bytes(rows)
+            with staged(rows.observe(observed, batch_size(bytes_per_row)), self.folder) as stored:
+                self.write_batch(stored, batch_id, measured(stored, bytes_per_row, observed))
         elif size.rows:
-            self._publish(batch_id, self._drafted(size.gathered(rows, size.files(self._file_bytes)), size))
+            rows = size.gathered(rows, size.files(self._file_bytes))
+            self._publish(batch_id, self._sifted(rows, set_aside, size) if set_aside else self._drafted(rows, size))
 
     def write_through(self, rows: DataFrame, batch_id: int, at_most: BatchSize) -> None:
         """Like `write_batch`, for rows that are parsed on their way to the files, from records of a known size."""
@@ -151,17 +167,15 @@ class Layer:
         return read_files(self.folder.spark, paths, self.schema, self._format, **options)
 
     def _drafted(self, rows: DataFrame, size: BatchSize | None = None) -> Draft:
-        writer = self._writer(rows.select(*self.schema.names))
-        if size:
-            writer = writer.option("maxRecordsPerFile", size.rows_per_file(self._file_bytes))
+        writer = self._writer(rows.select(*self.schema.names), size)
         with self.folder.drafting() as draft:
             writer.save(draft.path)
         return draft
 
-    def _sifted(self, rows: DataFrame, set_aside: RejectSink) -> Draft:
+    def _sifted(self, rows: DataFrame, set_aside: RejectSink, size: BatchSize | None = None) -> Draft:
         """A draft of the `accepted` rows. The same write stores the others apart, so `set_aside` reads only those."""
         spark = rows.sparkSession
-        writer = self._writer(rows.select(*self.schema.names, F.col("accepted").cast("int")))
+        writer = self._writer(rows.select(*self.schema.names, F.col("accepted").cast("int")), size)
         with self.folder.drafting() as both:
             with with_settings(spark, _TWO_FILES_UNSORTED):
                 writer.options(**_HALF_ROW_GROUPS).partitionBy("accepted").save(both.path)
@@ -180,5 +194,6 @@ class Layer:
         log.info("published batch %d of %s", batch_id, self.folder)
         self.prune()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
+    def _writer(self, rows: DataFrame, size: BatchSize | None = None) -> DataFrameWriter:
+        writer = rows.write.format(self._format).options(**FORMAT_OPTIONS[self._format])
+        return writer.option("maxRecordsPerFile", size.rows_per_file(self._file_bytes)) if size else writer

@@ -1,9 +1,11 @@
 """Choosing how many files to write: one for a little data, and parallel tasks for a lot."""
 
 import math
+import time
+from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -25,6 +27,10 @@ _MIN_PARSING_BYTES = 16 << 20
 # A large rewrite gets about a task per file, but at most this many for each of the session's shuffle tasks.
 _MAX_WAVES = 16
 
+# Observed figures come in an event, which a busy application may drop. So the wait for them has a limit.
+_REPORT_SECONDS = 10
+_POLL_SECONDS = 0.01
+
 
 class BatchSize(NamedTuple):
     """The rows of a batch, and their rough bytes before compression.
@@ -86,9 +92,22 @@ def batch_size(bytes_per_row: Column, included: Column | None = None) -> Column:
     return F.struct(F.count_if(included), F.coalesce(F.sum(F.when(included, bytes_per_row)), F.lit(0)))
 
 
-def measured(rows: DataFrame, bytes_per_row: Column) -> BatchSize:
-    """The size of stored rows."""
-    return BatchSize(*rows.agg(batch_size(bytes_per_row)).first()[0])
+def measured(rows: DataFrame, bytes_per_row: Column, observed: Observation | None = None) -> BatchSize:
+    """The size of stored rows; see `measured_parts`."""
+    return measured_parts(rows, [batch_size(bytes_per_row)], observed)[0]
+
+
+def measured_parts(rows: DataFrame, sizes: Sequence[Column], observed: Observation | None = None) -> list[BatchSize]:
+    """Several `batch_size` aggregates of stored rows, which are not read if their write has `observed` the same."""
+    values = observed.get.values() if observed and _is_reported(observed) else rows.agg(*sizes).first()
+    return [BatchSize(*value) for value in values]
+
+
+def _is_reported(observed: Observation) -> bool:
+    report, deadline = observed._jo.future(), time.monotonic() + _REPORT_SECONDS
+    while not report.isCompleted() and time.monotonic() < deadline:
+        time.sleep(_POLL_SECONDS)
+    return report.isCompleted() and observed._jo.getRow().size() > 0
 
 
 def row_bytes(rows: DataFrame) -> Column:

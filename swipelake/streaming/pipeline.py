@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake import schemas
@@ -26,7 +26,7 @@ from swipelake.operators import messages
 from swipelake.operators.messages import PAYMENT_FORMAT, MessageFormat
 from swipelake.operators.windows import CARD_MINUTES, Windows, to_gold
 from swipelake.sinks.layer import Layer
-from swipelake.sinks.sizing import FILE_BYTES, BatchSize, batch_size, measured, row_bytes
+from swipelake.sinks.sizing import FILE_BYTES, batch_size, measured, measured_parts, row_bytes
 from swipelake.sizes import stored_bytes
 from swipelake.sources.files import no_rows
 from swipelake.sources.topics import Subscription, subscribe
@@ -189,7 +189,7 @@ class _RowLayers:
     """A sink that writes one batch of records to several layers at the same time.
 
     Whatever its size, a batch is parsed once, fetched from a broker once, and never held in memory. Only a layer
-    that keeps a small part of a large batch, as quarantine usually does, has its rows shuffled.
+    that searches a large batch for a small part of it, as silver does in a flood of rejects, has its rows shuffled.
     """
 
     layers: Mapping[str, Layer]
@@ -210,13 +210,24 @@ class _RowLayers:
         parsed = messages.parse(bronze, self.message_format) if self.layers.keys() & _FROM_PARSED else bronze
         accepted = F.col("accepted")
         shares = {"bronze": F.lit(True), "quarantine": ~accepted, "silver": accepted, "raw_csv": accepted}
+        measures = [batch_size(F.col("_bytes"), shares[name]).alias(name) for name in self.layers]
+        observed = Observation()
 
-        def write(name: str) -> None:
-            shaped = _FROM_PARSED[name](rows) if name in _FROM_PARSED else rows
-            self.layers[name].write_batch(shaped, batch_id, BatchSize(*sizes[name]).within(rows))
+        def quarantine(rejects: DataFrame) -> None:
+            self.layers["quarantine"].write_batch(_quarantined(rejects), batch_id, sizes["quarantine"].within(rejects))
 
-        with staged(parsed.withColumn("_bytes", row_bytes(bronze)), self.staging) as rows:
-            sizes = rows.agg(*(batch_size(F.col("_bytes"), shares[name]).alias(name) for name in self.layers)).first()
+        def write(name: str) -> None:
+            layer, size = self.layers[name], sizes[name].within(rows)
+            if few_rejects and name == "silver":
+                layer.write_batch(messages.to_silver(rows, with_rejects=True), batch_id, size, set_aside=quarantine)
+            elif not (few_rejects and name == "quarantine"):
+                layer.write_batch(_FROM_PARSED[name](rows) if name in _FROM_PARSED else rows, batch_id, size)
+
+        with staged(parsed.withColumn("_bytes", row_bytes(bronze)).observe(observed, *measures), self.staging) as rows:
+            sizes = dict(zip(self.layers, measured_parts(rows, measures, observed)))
+            # Silver's writers pass every reject anyway, and can spare quarantine its own scan of the whole batch.
+            has_both = sizes.keys() >= {"quarantine", "silver"}
+            few_rejects = has_both and 0 < sizes["quarantine"].bytes < sizes["silver"].bytes
             self._for_each_layer(rows.sparkSession, write)
 
     def _write_only_layer(self, records: DataFrame, batch_id: int) -> None:
