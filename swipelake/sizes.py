@@ -21,6 +21,16 @@ def stored_bytes(table: DataFrame) -> int | None:
     return size if size < _UNKNOWN_BYTES else None
 
 
+def stored_files(table: DataFrame) -> int:
+    """How many files `table` is read from. Their paths are not fetched."""
+    return len(table._jdf.inputFiles())
+
+
+def split_bytes(table: DataFrame) -> int:
+    """How much of `table` one task may scan: `spark.sql.files.maxPartitionBytes`."""
+    return table.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
     return _is_within(table, table._jdf.queryExecution().analyzed().conf().autoBroadcastJoinThreshold())

@@ -1,5 +1,7 @@
 """Reading a CSV mirror back as a typed table, and unpacking an archived one."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from swipelake.folders import Folder
 from swipelake.schemas import PAYMENT
 from swipelake.session import shuffle_width
+from swipelake.sizes import split_bytes, stored_files
 from swipelake.sources.files import read_files
 
 _AS_TEXT = StructType([StructField(name, StringType()) for name in PAYMENT.names])
@@ -14,6 +17,12 @@ _AS_TEXT = StructType([StructField(name, StringType()) for name in PAYMENT.names
 # A cast alone would also take Java's spellings, such as 12f and 0x1p3.
 _DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
+# Spark counts 4 MB for opening a file. Up to this size, starting its many tasks costs more than the parsing does.
+_SMALL_FILE_BYTES = 128 << 10
+
+# By default the CSV parser takes a new buffer of a million characters for every file, however small.
+_READ_OPTIONS = {"ignoreMissingFiles": "true", "recursiveFileLookup": "true", "inputBufferSize": str(16 << 10)}
+
 
 def read_mirror(folder: Folder) -> DataFrame:
     """`file_name` and the 13 payment fields of every record in the CSV files below `folder`.
@@ -22,11 +31,15 @@ def read_mirror(folder: Folder) -> DataFrame:
     are ignored. Files that retention removes during the read are skipped.
     """
     paths = [folder.path] if folder.exists() else []
-    records = read_files(folder.spark, paths, _AS_TEXT, "csv", ignoreMissingFiles="true", recursiveFileLookup="true")
+    records = read_files(folder.spark, paths, _AS_TEXT, "csv", **_READ_OPTIONS)
     subfolder = F.nullif(F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+\z", 1), F.lit(""))
     # A subfolder's name is escaped twice: once on disk, and once more as part of a URI.
     file_name = F.coalesce(_unescaped(_unescaped(subfolder)), _unescaped(F.col("_metadata.file_name")))
-    return records.select(file_name.alias("file_name"), *map(_typed, PAYMENT))
+    columns = [file_name.alias("file_name"), *map(_typed, PAYMENT)]
+    # Each scan opens only its own files. Large ones are not merged, as they would end up in the same few tasks.
+    is_small = F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
+    small, large = (records.where(condition).select(*columns) for condition in (is_small, ~is_small))
+    return large.union(small.coalesce(_small_file_tasks(records)))
 
 
 def restore_mirror(files: DataFrame, folder: Folder) -> None:
@@ -40,6 +53,12 @@ def restore_mirror(files: DataFrame, folder: Folder) -> None:
     spread.write.partitionBy("file_name").text(folder.path, lineSep="\n")
 
 
+def _small_file_tasks(records: DataFrame) -> int:
+    """Enough tasks to keep all cores busy, and to give none more than about one split of small files."""
+    splits = math.ceil(stored_files(records) * _SMALL_FILE_BYTES / split_bytes(records))
+    return max(splits, records.sparkSession.sparkContext.defaultParallelism)
+
+
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == StringType():
